@@ -37,14 +37,15 @@ class ClueModel:
     def fit(
         examples: DataFrame, clues: DataFrame, kinds: Sequence[str], default: float = 0.0
     ) -> ClueModel:
-        """Learn every column of ``examples`` but ``film_id``. Without examples, predict ``default``."""
+        """Learn each column of ``examples`` but ``film_id``; with none, predict ``default``."""
         targets = [name for name in examples.columns if name != "film_id"]
         known = save(
             examples,
             means=F.array(*map(F.avg, targets)),
             spread=sum(F.max(name) - F.min(name) for name in targets),
         )
-        means = dict(zip(targets, known.metrics["means"] if known.count else [default] * len(targets)))
+        averages = known.metrics["means"] if known.count else [default] * len(targets)
+        means = dict(zip(targets, averages))
         centered = known.rows.withColumns({name: F.col(name) - means[name] for name in targets})
         seen = materialize(skew_join(clues, centered, "film_id"))
         totals = materialize(

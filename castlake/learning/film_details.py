@@ -31,7 +31,7 @@ def predict_user_rating(
     """Train and store a model of the score, and apply it to unscored and held-out films."""
     score, low_and_high = F.col("user_rating").cast("double"), FILMS["user_rating"].between
     clues = film_clues(films, film_actors, film_category, SCORE_CLUES)
-    examples = films.where(score.isNotNull() & ~is_held_out()).select("film_id", score.alias("score"))
+    examples = films.where(~is_held_out()).select("film_id", score.alias("score")).dropna()
     model = ClueModel.fit(examples, clues, SCORE_CLUES, default=sum(low_and_high) / 2)
     model.save(model_path)
 
@@ -55,7 +55,7 @@ def score_films(model: ClueModel, films: DataFrame, clues: DataFrame) -> DataFra
 def predict_certificate(
     films: DataFrame, film_actors: DataFrame, film_category: DataFrame, model_path: str
 ) -> Proposals:
-    """Train and store a model of the certificate, and apply it where that is unusable or held out."""
+    """Train and store a model of the certificate; apply it where that is unusable or held out."""
     certificate = F.when(F.col("rating").isin(*CERTIFICATES), F.col("rating"))
     clues = film_clues(films, film_actors, film_category, CERTIFICATE_CLUES)
     one_hot = [(certificate == c).cast("double").alias(t) for t, c in _CERTIFICATE_TARGETS.items()]
@@ -116,7 +116,7 @@ def suggest_categories(
 def _hit_rates(suggested: DataFrame, assigned: DataFrame) -> dict[str, float | None]:
     """How often the first suggestion, and the most common category, is right for held-out films."""
     sizes = group_count(assigned.where(~is_held_out()), "category_name")
-    most_common = sizes.agg(F.max(F.struct("row_count", "category_name"))["category_name"]).first()[0]
+    [most_common] = sizes.agg(F.max_by("category_name", "row_count")).first()
     firsts = suggested.where(F.col("place") == 1).select(
         "film_id", F.col("category_name").alias("first")
     )

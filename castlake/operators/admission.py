@@ -23,9 +23,8 @@ def outbid_batches(claims: DataFrame, batch: str, key: Sequence[str]) -> DataFra
     refused = [claims.select(batch).limit(0)]
     is_waiting = F.col(batch) != F.col("_first")
     while True:
-        queues = claims.groupBy(*key).agg(F.min(batch).alias("_first"), F.max(batch).alias("_last"))
-        contested = queues.where(F.col("_first") < F.col("_last")).drop("_last")
-        queued = save(by_key.join(claims, contested))
+        queues = by_key.with_totals(claims, _first=F.min(batch), _claims=F.count("*"))
+        queued = save(queues.where(F.col("_claims") > 1).drop("_claims"))
         if not queued.count:
             return union_all(refused)
 

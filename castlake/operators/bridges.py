@@ -38,9 +38,13 @@ def bridge_left_join(
 
 
 def shared_member_join(
-    bridge: DataFrame, entities: DataFrame, entity_key: str, member_key: str, origins: DataFrame
+    bridge: DataFrame,
+    entities: DataFrame,
+    entity_key: str,
+    member_key: str,
+    origins: DataFrame | None = None,
 ) -> DataFrame:
-    """One row per path that starts at an entity in ``origins``.
+    """One row per path, or per path that starts at an entity in ``origins``.
 
     The entity at the far end has its columns prefixed with ``other_``; they are null, but for its
     key, if it is missing from ``entities``. Use :func:`shared_member_avg` to summarize all paths
@@ -48,7 +52,9 @@ def shared_member_join(
     """
     links = bridge.select(entity_key, member_key)
     by_entity = HotKeys(links, entity_key)
-    starts = by_entity.join(links, origins.select(entity_key), "left_semi")
+    starts = links
+    if origins is not None:
+        starts = by_entity.join(links, origins.select(entity_key), "left_semi")
     paths = skew_join(links, starts.withColumnRenamed(entity_key, "_origin"), member_key)
     return by_entity.join(paths, entities, "left").select(
         F.col("_origin").alias(entity_key),

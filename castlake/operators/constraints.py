@@ -46,9 +46,7 @@ def check_primary_key(df: DataFrame, columns: Key) -> DataFrame:
 def check_foreign_key(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
     """The child rows whose non-null ``column`` matches no ``key`` of the parent."""
     known = parent.select(F.col(key).alias(column))
-    return skew_join(child.where(F.col(column).isNotNull()), known, column, "left_anti").select(
-        *child.columns
-    )
+    return skew_join(child.where(F.col(column).isNotNull()), known, column, "left_anti")
 
 
 def check_range(df: DataFrame, column: str, low: Any, high: Any) -> DataFrame:

@@ -52,7 +52,8 @@ def run_data_tests(tables: Mapping[str, DataFrame], tests: Iterable[DataTest]) -
             labeled(repeats, table_name=test.table, column_name=test.column, rule=UNIQUE)
         )
     for table, columns in required.items():
-        reports.append(labeled(count_nulls(tables[table], columns), table_name=table, rule=NOT_NULL))
+        nulls = count_nulls(tables[table], columns)
+        reports.append(labeled(nulls, table_name=table, rule=NOT_NULL))
     if not reports:
         raise ValueError("no tests are declared")
     return with_verdict(union_all(reports).select("table_name", "column_name", "rule", "failures"))

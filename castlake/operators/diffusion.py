@@ -9,6 +9,7 @@ repeated averaging, above all along chains, and each operator stops on a proven
 after a fixed number of steps.
 """
 
+from collections import ChainMap
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -61,7 +62,9 @@ def harmonic_fill(
     known = values.select(node, F.col(value).cast("double").alias("_known"))
     valued = skew_join(links.select(group, node), known, node)
     groups = valued.groupBy(group).agg(
-        F.count("*").alias("_size"), F.count("_known").alias("_anchors"), total("_known").alias("_sum")
+        F.count("*").alias("_size"),
+        F.count("_known").alias("_anchors"),
+        total("_known").alias("_sum"),
     )
     gaps = materialize(by_group.join(valued.where(F.col("_known").isNull()), groups))
 
@@ -107,8 +110,8 @@ class _Progress:
     step: float = 0.0
     momentum: float = 0.0
 
-    def after(self, metrics: Mapping[str, float], name: str) -> "_Progress":
-        residual, least, greatest, energy, curvature = (metrics[m] for m in _metrics(name))
+    def after(self, metrics: Sequence[float]) -> "_Progress":
+        residual, least, greatest, energy, curvature = metrics
         if residual <= _NEGLIGIBLE:
             return _Progress(residual, least, greatest)
         momentum = energy / self.energy if self.step else 0.0
@@ -116,6 +119,37 @@ class _Progress:
         return _Progress(residual, least, greatest, energy, step, momentum)
 
 
+class _Unknown:
+    """The columns that hold one system's state, and the expressions over them."""
+
+    def __init__(self, name: str):
+        self.name = name
+        self.columns = [name, f"{name}_residual", f"{name}_direction", f"{name}_effect"]
+        self.inflow = f"{name}_inflow"
+        self._solution, self._residual, self._direction, self._effect = map(F.col, self.columns)
+        self.correction = self._residual / F.col("pivot")
+        self._correction_effect = F.col("weight") * self.correction - F.col(self.inflow)
+        self.metrics = F.array(
+            F.max(F.abs(self._residual) / F.col("weight")),
+            F.min(F.abs(self._solution)),
+            F.max(F.abs(self._solution)),
+            F.sum(self._residual * self.correction),
+            F.sum(self._correction_effect * self.correction),
+        )
+
+    def start(self) -> dict[str, Column]:
+        """Start from zero, where the residual is the target."""
+        zero, target = F.lit(0.0), self._solution.cast("double")
+        return dict(zip(self.columns, [zero, target, zero, zero]))
+
+    def advance(self, progress: _Progress) -> dict[str, Column]:
+        direction = self.correction + progress.momentum * self._direction
+        effect = self._correction_effect + progress.momentum * self._effect
+        solution = self._solution + progress.step * direction
+        residual = self._residual - progress.step * effect
+        return dict(zip(self.columns, [solution, residual, direction, effect]))
+
+
 def _solve(
     system: DataFrame,
     links: DataFrame,
@@ -129,64 +163,26 @@ def _solve(
 
     ``system`` also has each node's ``weight`` and ``pivot``, a positive preconditioner.
     """
-    zero = F.lit(0.0)
-    state = system.select(
-        node, "weight", "pivot", *(c for n in names for c in _state(n, zero, F.col(n), zero, zero))
-    )
+    unknowns = [_Unknown(name) for name in names]
+    sent = [u.correction.alias(u.name) for u in unknowns]
+    pooled = [pool(u.name).alias(u.name) for u in unknowns]
+    received = [F.sum(u.name).alias(u.inflow) for u in unknowns]
+    metrics = {u.name: u.metrics for u in unknowns}
+
+    state = system.withColumns(dict(ChainMap(*(u.start() for u in unknowns))))
     progress, saved = dict.fromkeys(names, _Progress()), None
     with indexed_links(links.select(node, group), node, group) as (by_node, by_group):
         while True:
-            sent = state.select(node, *(_correction(name).alias(name) for name in names))
-            pooled = by_node.join(sent).groupBy(group).agg(*(pool(n).alias(n) for n in names))
-            received = by_group.join(pooled).groupBy(node)
-            inflow = received.agg(*(F.sum(name).alias(f"{name}_inflow") for name in names))
-            metrics = {key: value for name in names for key, value in _metrics(name).items()}
+            pools = by_node.join(state.select(node, *sent)).groupBy(group).agg(*pooled)
+            inflow = by_group.join(pools).groupBy(node).agg(*received)
             previous, saved = saved, save(state.join(inflow.hint("shuffle_hash"), node), **metrics)
             if previous:
                 previous.discard()
             if not saved.count:
                 return saved.rows
 
-            progress = {name: progress[name].after(saved.metrics, name) for name in names}
+            progress = {name: progress[name].after(saved.metrics[name]) for name in names}
             if is_settled(progress) or not any(p.step for p in progress.values()):
                 return saved.rows
-            advanced = (column for name in names for column in _advance(name, progress[name]))
-            state = saved.rows.select(node, "weight", "pivot", *advanced)
-
-
-def _state(
-    name: str, solution: Column, residual: Column, direction: Column, effect: Column
-) -> list[Column]:
-    return [
-        solution.alias(name),
-        residual.cast("double").alias(f"{name}_residual"),
-        direction.alias(f"{name}_direction"),
-        effect.alias(f"{name}_effect"),
-    ]
-
-
-def _correction(name: str) -> Column:
-    return F.col(f"{name}_residual") / F.col("pivot")
-
-
-def _effect_of_correction(name: str) -> Column:
-    return F.col("weight") * _correction(name) - F.col(f"{name}_inflow")
-
-
-def _advance(name: str, progress: _Progress) -> list[Column]:
-    direction = _correction(name) + progress.momentum * F.col(f"{name}_direction")
-    effect = _effect_of_correction(name) + progress.momentum * F.col(f"{name}_effect")
-    solution = F.col(name) + progress.step * direction
-    residual = F.col(f"{name}_residual") - progress.step * effect
-    return _state(name, solution, residual, direction, effect)
-
-
-def _metrics(name: str) -> dict[str, Column]:
-    residual = F.col(f"{name}_residual")
-    return {
-        f"{name}_residual": F.max(F.abs(residual) / F.col("weight")),
-        f"{name}_least": F.min(F.abs(name)),
-        f"{name}_greatest": F.max(F.abs(name)),
-        f"{name}_energy": F.sum(residual * _correction(name)),
-        f"{name}_curvature": F.sum(_effect_of_correction(name) * _correction(name)),
-    }
+            advanced = dict(ChainMap(*(u.advance(progress[u.name]) for u in unknowns)))
+            state = saved.rows.withColumns(advanced).drop(*(u.inflow for u in unknowns))

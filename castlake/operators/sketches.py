@@ -57,7 +57,8 @@ def frequent_values(df: DataFrame, column: str, share: float = 0.01) -> DataFram
     return (
         summary.select("rows", F.inline("top"))
         .where(F.col("count") >= cutoff * F.col("rows"))
-        .select(F.col("item").cast("string").alias("key_value"), F.col("count").alias("approx_rows"))
+        .select(F.col("item").cast("string"), "count")
+        .toDF("key_value", "approx_rows")
     )
 
 

@@ -9,11 +9,11 @@ import math
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from castlake.functions.scalar import constant
-from castlake.runtime.sizing import fits_broadcast, shuffle_partitions
+from castlake.runtime.sizing import fits_broadcast, fits_one_task, shuffle_partitions
 
 HOT_KEY_SETTING = "spark.castlake.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 20_000
@@ -24,6 +24,7 @@ MAX_HOT_KEYS = 1000
 _SAMPLED_ROWS_PER_HOT_KEY = 20
 _PIECES_PER_PARTITION = 4
 _SALT = "_salt"
+_FILTERING_JOINS = ("left_semi", "left_anti")
 
 Key = str | Sequence[str]
 
@@ -49,11 +50,32 @@ class HotKeys:
         A lookup under the broadcast threshold needs no shuffle. Otherwise each hot key's rows are
         spread over many tasks, and only its own lookup rows are repeated for each of them.
         """
-        if how not in ("inner", "left", "left_semi", "left_anti"):
+        if how not in ("inner", "left", *_FILTERING_JOINS):
             raise ValueError(f"a {how} join would return the repeated lookup rows")
-        if fits_broadcast(lookup) or not self.row_estimates:
-            return rows.join(lookup, self.key, how)
-        return self.join_salted(self.salt(rows), lookup, how)
+        if self._is_small or fits_broadcast(lookup) or not self.row_estimates:
+            joined = rows.join(lookup, self.key, how)
+        else:
+            joined = self.join_salted(self.salt(rows), lookup, how)
+        return joined.select(*rows.columns) if how in _FILTERING_JOINS else joined
+
+    def with_totals(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
+        """Add aggregates over each row's key, which is not null.
+
+        Without hot keys that is a window, which takes one shuffle. With them it is a partial
+        aggregation joined back, since a window would send each key to a single task.
+        """
+        if not self.row_estimates:
+            same_key = Window.partitionBy(*self.key)
+            return rows.withColumns({name: a.over(same_key) for name, a in aggregates.items()})
+        totals = rows.groupBy(*self.key).agg(*(a.alias(name) for name, a in aggregates.items()))
+        return self.join(rows, totals)
+
+    def group_for_lists(self, rows: DataFrame) -> GroupedData:
+        """Group rows for an aggregate that lists them, and so gains nothing from combining early.
+
+        Partial lists are built before the shuffle only if there are hot keys to spread.
+        """
+        return (rows if self.row_estimates else rows.repartition(*self.key)).groupBy(*self.key)
 
     def salt(self, rows: DataFrame) -> DataFrame:
         """Assign each row to a piece of its key, by content, so that a retried task agrees."""
@@ -84,6 +106,8 @@ class HotKeys:
     @cached_property
     def row_estimates(self) -> dict[int, float]:
         """Estimated rows by fingerprint of each hot key, heaviest first."""
+        if self._is_small:
+            return {}
         settings = self._values.sparkSession.conf
         threshold = int(settings.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
         rate = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
@@ -97,6 +121,10 @@ class HotKeys:
         )
         return {fingerprint: hits / rate for fingerprint, hits in heaviest.collect()}
 
+    @cached_property
+    def _is_small(self) -> bool:
+        return fits_one_task(self._values)
+
     @cached_property
     def _fingerprint(self) -> Column:
         # The cast makes both sides of a join agree even if one has a narrower key type.

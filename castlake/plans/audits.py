@@ -62,7 +62,8 @@ def feed_lag(feeds: DataFrame) -> DataFrame:
     )
     lags = exact_percentiles(facts, day, "lag", _LAG_PERCENTILES)
     in_seconds = [(F.col(name) / MICROS_PER_SECOND).alias(name) for name in _LAG_PERCENTILES]
-    return counts.join(lags, day).select(*day, "changes", "redelivered", *in_seconds, "out_of_order")
+    report = counts.join(lags, day)
+    return report.select(*day, "changes", "redelivered", *in_seconds, "out_of_order")
 
 
 def cast_changes_as_of(

@@ -70,7 +70,8 @@ def dump_drift(
     reports = []
     for spec, lines in _parse_tables(script, specs).items():
         dumped = lines.where(F.col(REJECT_REASON).isNull()).dropna(subset=spec.key)
-        keys = compare_keys(today[spec.name].select(spec.names), dumped.select(spec.names), spec.key)
+        current = today[spec.name].select(*spec.names)
+        keys = compare_keys(current, dumped.select(*spec.names), spec.key)
         reports.append(labeled(keys.agg(*counts), table_name=spec.name))
     return union_all(reports)
 

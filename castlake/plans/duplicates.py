@@ -38,7 +38,8 @@ def near_duplicate_casts(
 def duplicate_user_groups(users: DataFrame) -> DataFrame:
     """Group accounts that chains of equal addresses, or equal names and birthdays, connect."""
     person = ["first_name", "last_name", "date_of_birth"]
-    cleaned = users.withColumns({name: folded(name) for name in ("first_name", "last_name", "email")})
+    texts = ["first_name", "last_name", "email"]
+    cleaned = users.withColumns({name: folded(name) for name in texts})
     edges = union_all(
         star_edges(cleaned.select("id", *match), match, "id") for match in (["email"], person)
     )

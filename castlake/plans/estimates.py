@@ -25,10 +25,10 @@ PRICE_PERCENTS = (10, 25, 50, 75, 90, 99)
 
 def actor_sketches(films: DataFrame, film_actors: DataFrame, film_category: DataFrame) -> DataFrame:
     """A mergeable ``sketch`` of the distinct actors of each category and decade."""
-    dated = films.where(F.col("release_date").isNotNull())
-    cells = categorized(dated.select("film_id", decade("release_date").alias("decade")), film_category)
-    credits = skew_join(film_actors, cells, "film_id")
-    return credits.groupBy("category_name", "decade").agg(distinct_sketch("actor_id").alias("sketch"))
+    dated = films.select("film_id", decade("release_date").alias("decade")).dropna()
+    credits = skew_join(film_actors, categorized(dated, film_category), "film_id")
+    cells = credits.groupBy("category_name", "decade")
+    return cells.agg(distinct_sketch("actor_id").alias("sketch"))
 
 
 def combine_actor_sketches(sketches: DataFrame) -> DataFrame:
@@ -76,14 +76,11 @@ def sample_catalog(
 
     def of_chosen(child: DataFrame) -> DataFrame:
         # The same draw thins a child table in its scan, before any shuffle.
-        return skew_join(child.where(is_drawn), chosen, "film_id", "left_semi").select(child.columns)
+        return skew_join(child.where(is_drawn), chosen, "film_id", "left_semi")
 
     by_actor = HotKeys(film_actors.where(is_drawn), "actor_id")
     credits = by_actor.join(of_chosen(film_actors), actors.select("actor_id"), "left_semi")
-    children = {
-        FILM_ACTORS.name: credits.select(film_actors.columns),
-        FILM_CATEGORY.name: of_chosen(film_category),
-    }
+    children = {FILM_ACTORS.name: credits, FILM_CATEGORY.name: of_chosen(film_category)}
     write_tables(children, destination)
     credited = destination.read(FILM_ACTORS.name).select("actor_id").distinct()
     destination.replace(ACTORS.name, actors.join(credited, "actor_id", "left_semi"))

@@ -121,7 +121,7 @@ def purge_withdrawn_films(warehouse: Warehouse, film_changes: DataFrame) -> Data
     report = materialize_table(removed, warehouse, PURGED_FILMS)
 
     def purge(name: str) -> None:
-        warehouse.replace(name, by_film[name].join(tables[name], withdrawn, "left_anti").select(tables[name].columns))
+        warehouse.replace(name, by_film[name].join(tables[name], withdrawn, "left_anti"))
 
     run_for_each(warehouse.spark, [FILM_ACTORS.name, FILM_CATEGORY.name], purge)
     purge(FILMS.name)

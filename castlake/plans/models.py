@@ -63,7 +63,7 @@ def film_ratings(films: DataFrame, film_actors: DataFrame, actors: DataFrame) ->
     """
     by_film = HotKeys(film_actors, "film_id")
     totals = member_totals(film_actors, films, by_film, "actor_id", "user_rating")
-    return _rate(films, film_actors, actors, totals)
+    return _rate(films, film_actors, actors, totals, by_film)
 
 
 def film_ratings_of(
@@ -80,21 +80,21 @@ def film_ratings_of(
         credits,
         actors.join(cast, "actor_id", "left_semi"),
         member_totals(careers, films, by_film, "actor_id", "user_rating"),
+        by_film,
     )
 
 
-def _rate(films: DataFrame, links: DataFrame, actors: DataFrame, totals: DataFrame) -> DataFrame:
+def _rate(
+    films: DataFrame, links: DataFrame, actors: DataFrame, totals: DataFrame, by_film: HotKeys
+) -> DataFrame:
     # Names and totals are joined first, so that the links, the largest table, meet both at once.
     named = actors.select("actor_id", "actor_name", F.lit(True).alias("exists"))
     per_actor = named.join(totals, "actor_id", "full")
-    casts = (
-        skew_join(links.select(*FILM_ACTORS.names), per_actor, "actor_id")
-        .groupBy("film_id")
-        .agg(
-            sorted_list("actor_name").alias("actors"),
-            F.count("exists").alias("actor_count"),
-            path_mean(films.schema["user_rating"].dataType).alias("cast_mean"),
-        )
+    credits = skew_join(links.select(*FILM_ACTORS.names), per_actor, "actor_id")
+    casts = by_film.group_for_lists(credits).agg(
+        sorted_list("actor_name").alias("actors"),
+        F.count("exists").alias("actor_count"),
+        path_mean(films.schema["user_rating"].dataType).alias("cast_mean"),
     )
     return project_columns(
         enrich_left_join(films.select(*FILMS.names), [casts], "film_id"),

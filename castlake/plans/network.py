@@ -58,7 +58,8 @@ def actor_separation(films: DataFrame, film_actors: DataFrame, title: str) -> Da
     cast = skew_join(film_actors, origins, "film_id", "left_semi")
     reached = breadth_first(film_actors, "film_id", "actor_id", cast)
     credited = film_actors.select("actor_id").distinct()
-    return enrich_left_join(credited, [reached], "actor_id").withColumnRenamed("via", "via_actor_id")
+    placed = enrich_left_join(credited, [reached], "actor_id")
+    return placed.withColumnRenamed("via", "via_actor_id")
 
 
 def actor_influence(film_actors: DataFrame) -> DataFrame:

@@ -27,12 +27,10 @@ def sync_loaded_films(warehouse: Warehouse, films: DataFrame) -> DataFrame:
         .when(F.col("equal_rows") == 0, "update")
         .when(F.col("copy_rows") > 1, "dedupe")
     )
-    compared = compare_keys(films.select(*FILMS.names), warehouse.read(LOADED_FILMS.name), FILMS.key)
-    work = materialize(
-        compared.withColumns({"action": action, "synced_at": F.current_timestamp()}).where(
-            F.col("action").isNotNull()
-        )
-    )
+    stored = warehouse.read(LOADED_FILMS.name)
+    compared = compare_keys(films.select(*FILMS.names), stored, FILMS.key)
+    planned = compared.withColumns({"action": action, "synced_at": F.current_timestamp()})
+    work = materialize(planned.where(F.col("action").isNotNull()))
 
     was_in_both = F.col("action").isin("update", "dedupe")
     log = work.select(

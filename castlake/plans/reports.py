@@ -5,6 +5,7 @@ import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from castlake.catalog import LOWEST_BAND, RATING_BANDS
 from castlake.functions.aggregates import sorted_list, total
 from castlake.functions.dates import age_on, decade, floor_to
 from castlake.functions.scalar import coalesce_default
@@ -117,9 +118,8 @@ def category_year_summary(
             F.count("user_rating").alias("rated"),
         )
     )
-    recent = (
-        Window.partitionBy("category_name").orderBy("release_year").rangeBetween(1 - moving_years, 0)
-    )
+    by_year = Window.partitionBy("category_name").orderBy("release_year")
+    recent = by_year.rangeBetween(1 - moving_years, Window.currentRow)
     moving = score_mean(F.sum("units").over(recent), F.sum("rated").over(recent))
     return years.withColumn("moving_avg_rating", moving).drop("units", "rated")
 
@@ -127,37 +127,63 @@ def category_year_summary(
 def catalog_cube(films: DataFrame, film_actors: DataFrame, actors: DataFrame) -> DataFrame:
     """Films, prices, credits and distinct actors by every subset of decade, certificate and band.
 
-    ``rolled_up`` adds 4, 2 and 1 for each of these that is left out. Films and credits are reduced
-    to the finest cells before the cube multiplies the rows by eight.
+    ``rolled_up`` adds 4, 2 and 1 for each of these that is left out.
     """
     placed = films.withColumns(
         {"decade": decade("release_date"), "rating_category": rating_category()}
     )
-    film_cells = placed.groupBy(*_CUBE_AXES).agg(
+    cells = placed.groupBy(*_CUBE_AXES).agg(
         F.count("*").alias("films"),
         F.sum(price_units()).alias("units"),
         F.count("price").alias("priced"),
     )
-    known = skew_join(film_actors, actors.select("actor_id"), "actor_id", "left_semi")
-    credits = HotKeys(film_actors, "film_id").join(known, placed.select("film_id", *_CUBE_AXES))
-    actor_cells = group_count(credits, [*_CUBE_AXES, "actor_id"], "credits")
-    measures = {
-        "film_count": total("films"),
-        "avg_price": price_mean(F.sum("units"), F.sum("priced")),
-        "credit_count": total("credits"),
-        "distinct_actors": F.count_distinct("actor_id"),
-    }
+    of_films = cells.cube(*_CUBE_AXES).agg(
+        F.grouping_id().cast("int").alias("rolled_up"),
+        F.sum("films").alias("films"),
+        price_mean(F.sum("units"), F.sum("priced")).alias("avg_price"),
+    )
+    credits = skew_join(film_actors, placed.select("film_id", *_CUBE_AXES), "film_id")
+    known = HotKeys(film_actors, "actor_id").join(credits, actors.select("actor_id"), "left_semi")
     return (
-        union_all([film_cells, actor_cells])
-        .cube(*_CUBE_AXES)
+        union_all([of_films, _credit_cube(known)])
+        .groupBy("rolled_up", *_CUBE_AXES)
         .agg(
-            F.grouping_id().cast("int").alias("rolled_up"),
-            *(measure.alias(name) for name, measure in measures.items()),
+            total("films").alias("film_count"),
+            F.max("avg_price").alias("avg_price"),
+            total("credits").alias("credit_count"),
+            total("actors").alias("distinct_actors"),
         )
-        .select("rolled_up", *_CUBE_AXES, *measures)
     )
 
 
+def _credit_cube(credits: DataFrame) -> DataFrame:
+    """Credits and distinct actors per group of the cube.
+
+    A distinct count shuffles each actor once per group. The four bands travel as columns instead
+    of groups, which leaves less than a third of those rows.
+    """
+    bands = [label for _, label in RATING_BANDS] + [LOWEST_BAND]
+    subsets = [["decade", "rating"], ["decade"], ["rating"], []]
+    per_actor = credits.groupingSets(
+        [["actor_id", *axes] for axes in subsets], "actor_id", "decade", "rating"
+    ).agg(
+        (F.grouping_id() * 2).cast("int").alias("rolled_up"),
+        *(F.count_if(F.col("rating_category") == band).alias(band) for band in bands),
+    )
+    credits_by_band = {band: F.col(band) for band in bands} | {None: sum(map(F.col, bands))}
+    measures = [
+        F.struct(
+            (F.col("rolled_up") + int(band is None)).alias("rolled_up"),
+            F.lit(band).cast("string").alias("rating_category"),
+            F.sum(count).alias("credits"),
+            F.count_if(count > 0).alias("actors"),
+        )
+        for band, count in credits_by_band.items()
+    ]
+    groups = per_actor.groupBy("rolled_up", "decade", "rating").agg(F.array(*measures).alias("all"))
+    return groups.select("decade", "rating", F.inline("all")).where(F.col("credits") > 0)
+
+
 def top_films_per_category(films: DataFrame, film_category: DataFrame, n: int = 10) -> DataFrame:
     """Each category's best-scored films; ties go to the smaller id."""
     scored = films.where(F.col("user_rating").isNotNull()).select("film_id", "title", "user_rating")
@@ -190,7 +216,7 @@ def top_actors_per_category(
 
 
 def category_pairs(film_category: DataFrame) -> DataFrame:
-    """Categories that share films. A ``lift`` above 1 means more often than chance would have it."""
+    """Categories that share films. A ``lift`` above 1 means more often than by chance."""
     links = materialize(category_links(film_category))
     film_count = links.select("film_id").distinct().count()
     sizes = group_count(links, "category_name")

@@ -8,8 +8,50 @@ Where plain SQL can state a result, the folder ``sql`` defines it in DuckDB's di
 clarity and not for scale. The tests hold each query to its definition.
 """
 
+import inspect
+from collections.abc import Callable
 from importlib import resources
 
+from pyspark.sql import DataFrame, SparkSession
+
+from castlake.queries import (
+    changes,
+    duplicates,
+    estimates,
+    learning,
+    loading,
+    models,
+    network,
+    quality,
+    reports,
+    streams,
+)
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+_SUBJECTS = (
+    loading,
+    models,
+    quality,
+    changes,
+    streams,
+    duplicates,
+    reports,
+    network,
+    estimates,
+    learning,
+)
+
+
+def all_queries() -> dict[str, Query]:
+    """The queries by the names of their functions."""
+    return {
+        name: function
+        for module in _SUBJECTS
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
 
 def definition(name: str) -> str:
     """The SQL that defines a result, over views named like the tables."""

@@ -60,26 +60,31 @@ all_keys (table_name, is_current, is_dumped, differs) AS (
     SELECT 'users', count(today.id) > 0, count(dumped.id) > 0,
            bool_or(today IS DISTINCT FROM dumped)
     FROM users today FULL JOIN dumped_users dumped USING (id)
+    WHERE id IS NOT NULL
     GROUP BY id
     UNION ALL
     SELECT 'films', count(today.film_id) > 0, count(dumped.film_id) > 0,
            bool_or(today IS DISTINCT FROM dumped)
     FROM films today FULL JOIN dumped_films dumped USING (film_id)
+    WHERE film_id IS NOT NULL
     GROUP BY film_id
     UNION ALL
     SELECT 'film_category', count(today.category_id) > 0, count(dumped.category_id) > 0,
            bool_or(today IS DISTINCT FROM dumped)
     FROM film_category today FULL JOIN dumped_film_category dumped USING (category_id)
+    WHERE category_id IS NOT NULL
     GROUP BY category_id
     UNION ALL
     SELECT 'actors', count(today.actor_id) > 0, count(dumped.actor_id) > 0,
            bool_or(today IS DISTINCT FROM dumped)
     FROM actors today FULL JOIN dumped_actors dumped USING (actor_id)
+    WHERE actor_id IS NOT NULL
     GROUP BY actor_id
     UNION ALL
     SELECT 'film_actors', count(today.film_id) > 0, count(dumped.film_id) > 0,
            bool_or(today IS DISTINCT FROM dumped)
     FROM film_actors today FULL JOIN dumped_film_actors dumped USING (film_id, actor_id)
+    WHERE film_id IS NOT NULL AND actor_id IS NOT NULL
     GROUP BY film_id, actor_id
 )
 SELECT table_name,

@@ -1,6 +1,8 @@
 WITH survivors AS (
     SELECT actor_id, min(actor_id) OVER (PARTITION BY name) AS survivor
-    FROM (SELECT *, lower(trim(regexp_replace(actor_name, ' +', ' ', 'g'), ' ')) AS name FROM actors)
+    FROM (
+        SELECT *, lower(trim(regexp_replace(actor_name, ' +', ' ', 'g'), ' ')) AS name FROM actors
+    )
     WHERE name <> ''
 )
 SELECT film_id, ifnull(survivor, actor_id) AS actor_id, count(*) AS source_links,

@@ -1,19 +1,20 @@
-"""Size estimates that choose between join strategies and partition counts."""
+"""Size estimates that choose between join strategies and partition counts. They read no data."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-_STORED_BYTES_PER_PARTITION = 8 * 1024 * 1024
+_SINGLE_TASK_BYTES = 4 * 1024 * 1024
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate. It reads no data and is very high after a join."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether the optimizer's estimate of ``df`` lies under the session's broadcast threshold."""
+    limit = _broadcast_threshold(df.sparkSession)
+    return limit >= 0 and _plan_bytes(df._jdf.queryExecution().optimizedPlan()) <= limit
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether ``df`` lies under the session's broadcast threshold."""
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return limit >= 0 and estimated_bytes(df) <= limit
+def fits_one_task(df: DataFrame) -> bool:
+    """Whether all that ``df`` reads is so small that dividing it isn't worth a job."""
+    limit = min(_SINGLE_TASK_BYTES, _broadcast_threshold(df.sparkSession))
+    return limit >= 0 and _input_bytes(df) <= limit
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -23,5 +24,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def partitions_for(df: DataFrame) -> int:
     """A fixed partition count for ``df``: one per core, or more up to the session's setting."""
     spark = df.sparkSession
-    by_size = estimated_bytes(df) // _STORED_BYTES_PER_PARTITION
+    by_size = _input_bytes(df) // _SINGLE_TASK_BYTES
     return min(shuffle_partitions(spark), max(spark.sparkContext.defaultParallelism, by_size))
+
+
+def _input_bytes(df: DataFrame) -> int:
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(_plan_bytes(leaves.apply(index)) for index in range(leaves.size()))
+
+
+def _plan_bytes(plan) -> int:
+    return int(plan.stats().sizeInBytes())
+
+
+def _broadcast_threshold(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

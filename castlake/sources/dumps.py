@@ -115,7 +115,7 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     typed = lines.withColumn("_fields", F.split("line_text", SEPARATOR)).withColumns(
         {field.name: decode_field(fields[field.name], field.dataType) for field in schema}
     )
-    unreadable = any_of((text != NULL_FIELD) & F.col(name).isNull() for name, text in fields.items())
+    unreadable = any_of((raw != NULL_FIELD) & F.col(name).isNull() for name, raw in fields.items())
     reason = F.when(F.size("_fields") != len(schema), "field_count").when(unreadable, "field_type")
     return typed.withColumn(REJECT_REASON, reason).drop("_fields")
 

@@ -1,0 +1,33 @@
+"""Turn the text that names a store into the store."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import SparkSession
+
+from castlake.sources.dumps import DumpFolder
+from castlake.sources.jdbc import JdbcDatabase
+from castlake.sources.tables import Destination, ParquetFolder, Source
+from castlake.sources.warehouse import Warehouse
+
+_JDBC, _DUMP = "jdbc:", "dump:"
+
+
+def open_source(
+    spark: SparkSession, location: str, jdbc_options: Mapping[str, str] | None = None
+) -> Source:
+    """Open a JDBC URL, ``dump:PATH``, a folder of ``NAME.parquet`` tables or a warehouse."""
+    if location.startswith(_JDBC):
+        return JdbcDatabase(spark, location, jdbc_options)
+    if location.startswith(_DUMP):
+        return DumpFolder(spark, location.removeprefix(_DUMP))
+    plain = ParquetFolder(spark, location)
+    return plain if plain.tables() else Warehouse(spark, location)
+
+
+def open_destination(
+    spark: SparkSession, location: str, jdbc_options: Mapping[str, str] | None = None
+) -> Destination:
+    """Open a JDBC URL or a warehouse."""
+    if location.startswith(_JDBC):
+        return JdbcDatabase(spark, location, jdbc_options)
+    return Warehouse(spark, location)

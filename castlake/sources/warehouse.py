@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from castlake.operators.changes import DELETED, is_live, without_keys
 from castlake.operators.relational import latest_per_key, union_all
@@ -18,8 +18,8 @@ from castlake.sources.tables import MissingTable
 
 # Small folders are rewritten into one when a table has this many.
 MAX_PARTS = 32
-# Merged rows are folded into the table once they exceed this share of it.
-MAX_PATCH_SHARE = 0.5
+# Merges are folded into the table once they add up to half of it, but never fewer than this many.
+MIN_FOLDED_PATCHES = 3
 
 _PATCH_NUMBER = "_patch"
 
@@ -122,18 +122,11 @@ class Warehouse:
         if current and current.key and list(current.key) != list(key):
             raise ValueError(f"{name} is merged by {list(current.key)}, not by {list(key)}")
         version = dataclasses.replace(_successor(current, rows), key=list(key))
-        patch = self._write(name, rows.withColumn(_PATCH_NUMBER, F.lit(version.number).cast("long")))
+        patch = self._write(name, rows.withColumn(_PATCH_NUMBER, F.lit(version.number)))
         if current and not patch.rows and version.schema == current.schema:
             return
-        is_due = len(version.patches) >= MAX_PARTS or (
-            _rows(version.patches) > MAX_PATCH_SHARE * _rows(version.parts)
-            and len(version.patches) > 1
-        )
         version = dataclasses.replace(version, patches=[*version.patches, patch])
-        if is_due:
-            folded = self._write(name, self._read(name, version))
-            version = dataclasses.replace(version, parts=[folded], patches=())
-        self._commit(name, version)
+        self._commit(name, self._compacted(name, version))
 
     def superseded_paths(self, name: str) -> list[str]:
         """Data folders that the table no longer uses. Ask while no job is writing it."""
@@ -141,15 +134,29 @@ class Warehouse:
         in_use = {part.folder for part in (*current.parts, *current.patches)}
         return self._log(name).paths_except(in_use)
 
+    def _compacted(self, name: str, version: _Version) -> _Version:
+        """Fold large patches into the table, or many small ones into one."""
+        patches = version.patches
+        if len(patches) >= MIN_FOLDED_PATCHES and _rows(patches) * 2 > _rows(version.parts):
+            folded = self._write(name, self._read(name, version))
+            return dataclasses.replace(version, parts=[folded], patches=())
+        if len(patches) >= MAX_PARTS:
+            joined = self._write(name, self._newest_patched(name, version))
+            return dataclasses.replace(version, patches=[joined])
+        return version
+
     def _read(self, name: str, version: _Version) -> DataFrame:
         rows = self._scan(name, version, version.parts)
         if not version.patches:
             return rows
-        patches = self._scan(name, version, version.patches, StructField(_PATCH_NUMBER, LongType()))
-        untouched = without_keys(rows, patches, version.key)
-        if len(version.patches) > 1:
-            patches = latest_per_key(patches, version.key, _PATCH_NUMBER)
-        return untouched.unionByName(patches.drop(_PATCH_NUMBER))
+        untouched = without_keys(rows, self._scan(name, version, version.patches), version.key)
+        return untouched.unionByName(self._newest_patched(name, version).drop(_PATCH_NUMBER))
+
+    def _newest_patched(self, name: str, version: _Version) -> DataFrame:
+        rows = self._scan(name, version, version.patches, StructField(_PATCH_NUMBER, IntegerType()))
+        if len(version.patches) == 1:
+            return rows
+        return latest_per_key(rows, version.key, _PATCH_NUMBER)
 
     def _scan(
         self, name: str, version: _Version, parts: Sequence[Part], *extra: StructField

@@ -98,9 +98,8 @@ def _match_credits(warehouse: Warehouse, batch: DataFrame) -> None:
     of_touched = skew_join(recent, touched.rows, "film_id").where(instant >= F.col("since"))
     events = materialize(of_touched.drop("since").distinct())
 
-    films, credits = (
-        filter_equals(events, "feed", spec.name).drop("feed") for spec in (FILM_CHANGES, CAST_CHANGES)
-    )
+    films = filter_equals(events, "feed", FILM_CHANGES.name)
+    credits = filter_equals(events, "feed", CAST_CHANGES.name)
     counted = count_following(films, credits, "film_id", "changed_at", CASTING_PERIOD).select(
         "change_id",
         "film_id",
