@@ -24,8 +24,8 @@ from castlake.operators.data_tests import declare_tests
 from castlake.operators.profiling import measure_tables
 from castlake.plans.backups import restore_dump, restore_report
 from castlake.plans.elt import build_models, check_models, run_elt
-from castlake.plans.incremental import refresh_film_ratings
 from castlake.plans.models import MODEL_TESTS
+from castlake.plans.refresh import refresh_film_ratings
 from castlake.queries import all_queries
 from castlake.runtime.session import build_session
 from castlake.sources.dumps import DumpFolder, read_script

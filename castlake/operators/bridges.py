@@ -10,9 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, IntegralType
 
-from castlake.functions.aggregates import mean_of_units, to_units
+from castlake.functions.aggregates import mean_of_units, to_units, total
 from castlake.operators.skew import HotKeys, Key, key_columns, skew_join
 
+# The exact sum and the count of a measure. Unlike means, they can be added and subtracted.
+TOTALS = ("measure_units", "measure_count")
+
 
 def bridge_left_join(
     entities: DataFrame, bridge: DataFrame, members: DataFrame, entity_key: str, member_key: str
@@ -87,9 +90,14 @@ def member_totals(
     )
 
 
-def path_mean(measure_type: DataType) -> Column:
-    """Aggregate an entity's :func:`member_totals` to the mean over the ends of its paths."""
-    return mean_of_units(F.sum("measure_units"), F.sum("measure_count"), _places(measure_type))
+def summed_totals() -> list[Column]:
+    """Aggregate totals. Those of an entity's members add up to the totals over its paths."""
+    return [total(name).alias(name) for name in TOTALS]
+
+
+def totals_mean(measure_type: DataType) -> Column:
+    """The mean that a row's totals stand for; null if they count nothing."""
+    return mean_of_units(*TOTALS, _places(measure_type))
 
 
 def shared_member_avg(
@@ -107,8 +115,10 @@ def shared_member_avg(
     ``also`` are further aggregates over the entity's links, computed in the same shuffle.
     """
     totals = member_totals(bridge, entities, HotKeys(bridge, entity_key), member_key, measure)
-    mean = path_mean(entities.schema[measure].dataType).alias("shared_avg")
-    return skew_join(bridge, totals, member_key, "left").groupBy(entity_key).agg(mean, *also)
+    links = skew_join(bridge, totals, member_key, "left")
+    summed = links.groupBy(entity_key).agg(*summed_totals(), *also)
+    mean = totals_mean(entities.schema[measure].dataType)
+    return summed.withColumn("shared_avg", mean).drop(*TOTALS)
 
 
 def _places(measure_type: DataType) -> int:

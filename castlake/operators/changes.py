@@ -17,15 +17,19 @@ from castlake.schema import TableSpec
 
 LAST_CHANGE = "last_change_id"
 DELETED = "_deleted"
+# What a stored row must remember in order to be updated without being recomputed.
+STATE = "_state"
 
 
 def is_delete() -> Column:
     return F.col("change_type") == "delete"
 
 
-def is_live() -> Column:
-    """Whether a row is not a deletion marker."""
-    return ~coalesce_default(DELETED, False)
+def live_rows(df: DataFrame) -> DataFrame:
+    """The rows that are not deletion markers."""
+    if DELETED not in df.columns:
+        return df
+    return df.where(~coalesce_default(DELETED, False)).drop(DELETED)
 
 
 def deciding_changes(feed: DataFrame, spec: TableSpec) -> DataFrame:
@@ -58,7 +62,7 @@ def without_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFr
 
 def apply_changes(table: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """The table as it is after the deciding changes."""
-    written = changes.where(is_live()).select(*table.columns)
+    written = live_rows(changes).select(*table.columns)
     return without_keys(table, changes, key).unionByName(written)
 
 

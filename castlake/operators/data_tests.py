@@ -1,69 +1,142 @@
 """Declared tests on columns of built tables, evaluated together into one report."""
 
-from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from castlake.operators.constraints import check_unique
+from castlake.functions.aggregates import total
+from castlake.operators.constraints import check_foreign_key, check_unique
 from castlake.operators.relational import labeled, union_all
 
 NOT_NULL = "not_null"
 UNIQUE = "unique"
+ACCEPTED_VALUES = "accepted_values"
+RANGE = "range"
+MAX_LENGTH = "max_length"
+FOREIGN_KEY = "foreign_key"
+
+OFFENDER_KEY = ("column_name", "rule", "value")
+
+# The rules that judge each row by itself: when a value fails, given the test's arguments.
+_ROW_RULES = {
+    NOT_NULL: lambda value: value.isNull(),
+    ACCEPTED_VALUES: lambda value, *accepted: ~value.isin(*accepted),
+    RANGE: lambda value, low, high: ~value.between(low, high),
+    MAX_LENGTH: lambda value, code_points: F.length(value) > code_points,
+}
+
+Suite = Mapping[str, Mapping[str, Sequence[str] | Mapping[str, Sequence[Any]]]]
 
 
 @dataclass(frozen=True)
 class DataTest:
-    """``not_null`` fails once per null row, ``unique`` once per repeated non-null value."""
+    """One rule for one column. Null fails ``not_null`` and no other rule.
+
+    ``unique`` fails once per repeated value, and the others once per row. The ``arguments`` are
+    the values for ``accepted_values``, both ends for ``range``, the code points for ``max_length``,
+    and the parent's table and column for ``foreign_key``.
+    """
 
     table: str
     column: str
     rule: str
+    arguments: tuple = ()
 
     def __post_init__(self):
-        if self.rule not in (NOT_NULL, UNIQUE):
+        if self.rule not in (*_ROW_RULES, UNIQUE, FOREIGN_KEY):
             raise ValueError(f"unknown rule {self.rule!r} for {self.table}.{self.column}")
+        if bool(self.arguments) == (self.rule in (NOT_NULL, UNIQUE)):
+            raise ValueError(f"wrong arguments for {self.rule} on {self.table}.{self.column}")
+
 
+def declare_tests(suite: Suite) -> list[DataTest]:
+    """Expand the form in which suites are written down, in Python or in JSON.
 
-def declare_tests(suite: Mapping[str, Mapping[str, Iterable[str]]]) -> list[DataTest]:
-    """Expand ``{table: {rule: [column, ...]}}``, the form in which suites are written down."""
+    It is ``{table: {rule: [column, ...]}}``, or ``{table: {rule: {column: [argument, ...]}}}``.
+    """
     return [
-        DataTest(table, column, rule)
+        DataTest(table, name, rule, tuple(columns[name]) if isinstance(columns, Mapping) else ())
         for table, rules in suite.items()
         for rule, columns in rules.items()
-        for column in columns
+        for name in columns
     ]
 
 
+def tested_tables(tests: Iterable[DataTest]) -> list[str]:
+    """The tables that the tests read, parents included."""
+    parents = {test.arguments[0] for test in tests if test.rule == FOREIGN_KEY}
+    return sorted({test.table for test in tests} | parents)
+
+
 def run_data_tests(tables: Mapping[str, DataFrame], tests: Iterable[DataTest]) -> DataFrame:
     """One row per test: ``table_name``, ``column_name``, ``rule``, ``failures`` and ``passed``.
 
-    All null tests of a table share one scan. A failing test is a row like any other.
+    All row rules of a table share one scan. A failing test is a row like any other.
     """
-    required, reports = defaultdict(list), []
+    row_counts, reports = {}, []
     for test in dict.fromkeys(tests):
-        if test.rule == NOT_NULL:
-            required[test.table].append(test.column)
-            continue
-        repeats = check_unique(tables[test.table], test.column).agg(F.count("*").alias("failures"))
-        reports.append(
-            labeled(repeats, table_name=test.table, column_name=test.column, rule=UNIQUE)
-        )
-    for table, columns in required.items():
-        nulls = count_nulls(tables[table], columns)
-        reports.append(labeled(nulls, table_name=table, rule=NOT_NULL))
+        if test.rule in _ROW_RULES:
+            row_counts.setdefault(test.table, {})[test] = F.count_if(_fails(test))
+        else:
+            report = _report(_broken_keys(tables, test), {test: F.count("*")})
+            reports.append(labeled(report, table_name=test.table))
+    for table, counts in row_counts.items():
+        reports.append(labeled(_report(tables[table], counts), table_name=table))
     if not reports:
         raise ValueError("no tests are declared")
-    return with_verdict(union_all(reports).select("table_name", "column_name", "rule", "failures"))
-
+    return union_all(reports)
 
-def count_nulls(df: DataFrame, columns: list[str]) -> DataFrame:
-    """One row per ``column_name``, with its number of nulls as ``failures``."""
-    counts = df.agg(*(F.count_if(F.col(name).isNull()).alias(name) for name in columns))
-    return counts.unpivot([], columns, "column_name", "failures")
 
+def find_offenders(df: DataFrame, tests: Iterable[DataTest]) -> DataFrame:
+    """Each ``value`` that fails a test of one table, as text, with its ``row_count``.
 
-def with_verdict(report: DataFrame) -> DataFrame:
+    It is a single aggregation, so ``df`` may be a stream. That excludes foreign keys.
+    """
+    suspects = []
+    for test in tests:
+        if test.rule == FOREIGN_KEY:
+            raise ValueError(f"{test.table}.{test.column} can't be tested without its parent")
+        value = F.col(test.column)
+        is_suspect = value.isNotNull() if test.rule == UNIQUE else _fails(test)
+        suspects.append(F.when(is_suspect, _described(test, value.cast("string").alias("value"))))
+    return (
+        df.select(F.inline(F.array(*suspects)))
+        .where(F.col("rule").isNotNull())
+        .groupBy(*OFFENDER_KEY)
+        .agg(F.count("*").alias("row_count"))
+        .where((F.col("rule") != UNIQUE) | (F.col("row_count") > 1))
+    )
+
+
+def report_offenders(offenders: DataFrame, tests: Iterable[DataTest]) -> DataFrame:
+    """The report of one table's tests, given the result of :func:`find_offenders`."""
+    failures = {}
+    for test in tests:
+        is_own = (F.col("column_name") == test.column) & (F.col("rule") == test.rule)
+        failures[test] = total(F.when(is_own, 1 if test.rule == UNIQUE else F.col("row_count")))
+    return _report(offenders, failures)
+
+
+def _fails(test: DataTest) -> Column:
+    return _ROW_RULES[test.rule](F.col(test.column), *test.arguments)
+
+
+def _broken_keys(tables: Mapping[str, DataFrame], test: DataTest) -> DataFrame:
+    if test.rule == UNIQUE:
+        return check_unique(tables[test.table], test.column)
+    parent, key = test.arguments
+    return check_foreign_key(tables[test.table], test.column, tables[parent], key)
+
+
+def _report(df: DataFrame, failures: Mapping[DataTest, Column]) -> DataFrame:
+    """One row per test, from the aggregates that count their failures."""
+    results = [_described(test, count.alias("failures")) for test, count in failures.items()]
+    report = df.agg(F.array(*results).alias("results")).select(F.inline("results"))
     return report.withColumn("passed", F.col("failures") == 0)
+
+
+def _described(test: DataTest, finding: Column) -> Column:
+    return F.struct(F.lit(test.column).alias("column_name"), F.lit(test.rule).alias("rule"), finding)

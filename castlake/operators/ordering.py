@@ -16,6 +16,9 @@ from castlake.functions.scalar import (
 from castlake.operators.skew import HotKeys, Key, key_columns
 from castlake.runtime.scratch import materialize
 
+# The cuts between slices are sent to every task, so their number is bounded.
+MAX_SLICES = 20_000
+
 _SAMPLED_ROWS_PER_SLICE = 10
 _SLICE = "_slice"
 
@@ -130,10 +133,11 @@ def _running_in_slices(
 
 def _cuts(df: DataFrame, groups: HotKeys, position: Column) -> list[list[int]]:
     """Positions that divide the hot rows evenly, from a sample of a fixed size per slice."""
-    wanted = groups.piece_budget * _SAMPLED_ROWS_PER_SLICE
+    wanted = min(groups.piece_budget, MAX_SLICES) * _SAMPLED_ROWS_PER_SLICE
     rate = min(1.0, wanted / sum(groups.row_estimates.values()))
-    sample = df.where(groups.is_hot).select(position).sample(rate, seed=0)
-    return sorted(row[0] for row in sample.collect())[::_SAMPLED_ROWS_PER_SLICE]
+    drawn = df.where(groups.is_hot).select(position.alias("position")).sample(rate, seed=0)
+    sample = drawn.orderBy(F.xxhash64("position")).limit(wanted)
+    return sorted(row.position for row in sample.collect())[::_SAMPLED_ROWS_PER_SLICE]
 
 
 def _nearest(value: Column) -> Column:

@@ -24,6 +24,16 @@ def project_columns(
     return df.select(*keep, *(value.alias(name) for name, value in (derived or {}).items()))
 
 
+def with_costly_columns(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add new columns that are computed once per row, however often later steps refer to them.
+
+    Spark copies an ordinary column's expression into every filter on it, so text would be parsed
+    once for each use. It doesn't look behind a generator, here of exactly one row.
+    """
+    row = F.struct(*(value.alias(name) for name, value in columns.items()))
+    return df.select("*", F.inline(F.array(row)))
+
+
 def labeled(df: DataFrame, **labels: str) -> DataFrame:
     """Put constant columns in front, to tell the parts of a union apart."""
     return df.select(*(F.lit(value).alias(name) for name, value in labels.items()), "*")

@@ -9,7 +9,7 @@ from castlake.catalog import SOURCE_TABLES
 from castlake.functions.scalar import coalesce_default
 from castlake.operators.comparison import compare_keys
 from castlake.operators.profiling import measure_tables
-from castlake.operators.relational import filter_equals, group_count, labeled, union_all
+from castlake.operators.relational import group_count, labeled, project_columns, union_all
 from castlake.runtime.scratch import materialize
 from castlake.schema import TableSpec
 from castlake.sources.dumps import REJECT_REASON, data_lines, parse_lines
@@ -27,14 +27,7 @@ def restore_dump(
     A line with the wrong number of fields, or with a field that isn't of its column's type, goes
     to the table ``rejected_lines`` with its ``line_no`` and the reason.
     """
-    parsed = _parse_tables(script, specs)
-    is_readable = F.col(REJECT_REASON).isNull()
-    tables = {spec.name: parsed[spec].where(is_readable).select(*spec.names) for spec in specs}
-    tables[REJECTED_LINES] = union_all(
-        lines.where(~is_readable).select("table_name", "line_no", "line_text", REJECT_REASON)
-        for lines in parsed.values()
-    )
-    write_tables(tables, destination)
+    write_tables(_parse_tables(script, specs), destination)
 
 
 def restore_report(
@@ -67,20 +60,22 @@ def dump_drift(
         F.count_if(is_current & differs).alias("changed"),
         F.count_if(is_current & is_dumped & ~differs).alias("unchanged"),
     ]
-    reports = []
-    for spec, lines in _parse_tables(script, specs).items():
-        dumped = lines.where(F.col(REJECT_REASON).isNull()).dropna(subset=spec.key)
+    dumped, reports = _parse_tables(script, specs), []
+    for spec in specs:
         current = today[spec.name].select(*spec.names)
-        keys = compare_keys(current, dumped.select(*spec.names), spec.key)
+        keys = compare_keys(current, dumped[spec.name].dropna(subset=spec.key), spec.key)
         reports.append(labeled(keys.agg(*counts), table_name=spec.name))
     return union_all(reports)
 
 
-def _parse_tables(script: DataFrame, specs: Sequence[TableSpec]) -> dict[TableSpec, DataFrame]:
-    """Split the script by table in one pass, so that each table then reads only its own lines."""
-    wanted = F.col("table_name").isin([spec.name for spec in specs])
-    lines = materialize(data_lines(script).where(wanted), partition_by="table_name")
-    return {
-        spec: parse_lines(filter_equals(lines, "table_name", spec.name), spec.schema)
-        for spec in specs
-    }
+def _parse_tables(script: DataFrame, specs: Sequence[TableSpec]) -> dict[str, DataFrame]:
+    """The tables and ``rejected_lines``. The script is parsed once, and each reads its columns."""
+    schemas = {spec.name: spec.schema for spec in specs}
+    lines = parse_lines(data_lines(script).where(F.col("table_name").isin(*schemas)), schemas)
+    is_readable = F.col(REJECT_REASON).isNull()
+    outputs = {name: F.when(is_readable, F.col(name)) for name in schemas}
+    outputs[REJECTED_LINES] = F.when(
+        ~is_readable, F.struct("table_name", "line_no", "line_text", REJECT_REASON)
+    )
+    stored = materialize(project_columns(lines, [], outputs))
+    return {name: stored.where(F.col(name).isNotNull()).select(f"{name}.*") for name in outputs}

@@ -5,21 +5,13 @@ any pieces and any order, and again after a stop, with the same outcome.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from castlake.catalog import ACTORS, FILM_ACTORS, FILM_CATEGORY, FILMS
+from castlake.catalog import FILM_ACTORS, FILM_CATEGORY, FILMS
 from castlake.operators.bridges import enrich_left_join
-from castlake.operators.changes import (
-    DELETED,
-    apply_changes,
-    deciding_changes,
-    is_live,
-    not_yet_applied,
-)
-from castlake.operators.relational import group_count, union_all
-from castlake.operators.skew import HotKeys, skew_join
-from castlake.plans.models import FILM_RATINGS, film_ratings_of
-from castlake.runtime.concurrency import run_for_each, run_together
+from castlake.operators.changes import DELETED, deciding_changes, not_yet_applied
+from castlake.operators.relational import group_count
+from castlake.operators.skew import HotKeys
+from castlake.runtime.concurrency import run_for_each
 from castlake.runtime.scratch import materialize
 from castlake.schema import TableSpec
 from castlake.sources.tables import materialize_table
@@ -36,7 +28,7 @@ _PURGE_COUNTS = {
 
 def pending_changes(warehouse: Warehouse, spec: TableSpec, feed: DataFrame) -> DataFrame:
     """Each key's last change in the feed, unless the stored table has it or a later one."""
-    stored = warehouse.read_with_deleted(spec.name)
+    stored = warehouse.read_with_bookkeeping(spec.name)
     return not_yet_applied(deciding_changes(feed, spec), stored, spec.key)
 
 
@@ -45,62 +37,6 @@ def merge_changes(warehouse: Warehouse, spec: TableSpec, feed: DataFrame) -> Non
     warehouse.merge(spec.name, pending_changes(warehouse, spec, feed), spec.key)
 
 
-def refresh_film_ratings(
-    warehouse: Warehouse, film_changes: DataFrame, cast_changes: DataFrame
-) -> None:
-    """Apply both feeds to the stored models, recomputing only the films that they affect.
-
-    The stored ``film_ratings`` ends up equal to a full rebuild. It is written before its inputs,
-    so after a stop the same feeds still show what is left to do.
-    """
-    film_edits, link_edits = run_together(
-        warehouse.spark,
-        lambda: materialize(pending_changes(warehouse, FILMS, film_changes)),
-        lambda: materialize(pending_changes(warehouse, FILM_ACTORS, cast_changes)),
-    )
-    old_films = warehouse.read(FILMS.name).select(*FILMS.names)
-    old_links = warehouse.read(FILM_ACTORS.name).select(*FILM_ACTORS.names)
-    affected = materialize(affected_films(old_films, old_links, film_edits, link_edits))
-
-    recomputed = film_ratings_of(
-        affected,
-        apply_changes(old_films, film_edits, FILMS.key),
-        apply_changes(old_links, link_edits, FILM_ACTORS.key),
-        warehouse.read(ACTORS.name),
-    )
-    removed = film_edits.where(DELETED).select("film_id", DELETED)
-    warehouse.merge(FILM_RATINGS, union_all([recomputed, removed]), FILMS.key)
-    run_together(
-        warehouse.spark,
-        lambda: warehouse.merge(FILMS.name, film_edits, FILMS.key),
-        lambda: warehouse.merge(FILM_ACTORS.name, link_edits, FILM_ACTORS.key),
-    )
-
-
-def affected_films(
-    films: DataFrame, links: DataFrame, film_edits: DataFrame, link_edits: DataFrame
-) -> DataFrame:
-    """The ids of films whose row in the main model the edits can change.
-
-    They are the edited films, the films of edited links, and every film of an actor whose totals
-    move, because a link of theirs was edited or the score of one of their films was.
-    """
-    old_scores = films.join(film_edits.select("film_id"), "film_id", "left_semi").select(
-        "film_id", F.col("user_rating").alias("old_score")
-    )
-    new_score = F.when(is_live(), F.col("user_rating"))
-    rescored = (
-        film_edits.join(old_scores, "film_id", "left")
-        .where(~new_score.eqNullSafe(F.col("old_score")))
-        .select("film_id")
-    )
-    moving_links = union_all([skew_join(links, rescored, "film_id", "left_semi"), link_edits])
-    moved_actors = moving_links.select("actor_id").distinct()
-    through_actors = skew_join(links, moved_actors, "actor_id", "left_semi")
-    parts = (film_edits, link_edits, through_actors)
-    return union_all(part.select("film_id") for part in parts).distinct()
-
-
 def purge_withdrawn_films(warehouse: Warehouse, film_changes: DataFrame) -> DataFrame:
     """Remove the films whose last change is a delete, with their credits and categories.
 

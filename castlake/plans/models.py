@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from castlake.catalog import ACTORS, DEFAULT_TITLE, FILM_ACTORS, FILMS, LOWEST_BAND, RATING_BANDS
 from castlake.functions.aggregates import sorted_list
 from castlake.functions.scalar import coalesce_default, threshold_bucket
-from castlake.operators.bridges import enrich_left_join, member_totals, path_mean
+from castlake.operators.bridges import (
+    TOTALS,
+    enrich_left_join,
+    member_totals,
+    summed_totals,
+    totals_mean,
+)
+from castlake.operators.changes import STATE
 from castlake.operators.data_tests import NOT_NULL, UNIQUE, declare_tests
 from castlake.operators.relational import filter_equals, project_columns
 from castlake.operators.skew import HotKeys, skew_join
@@ -62,8 +69,8 @@ def film_ratings(films: DataFrame, film_actors: DataFrame, actors: DataFrame) ->
     included, and falls back on the film's own score.
     """
     by_film = HotKeys(film_actors, "film_id")
-    totals = member_totals(film_actors, films, by_film, "actor_id", "user_rating")
-    return _rate(films, film_actors, actors, totals, by_film)
+    totals = actor_totals(films, film_actors, by_film)
+    return rate_films(films, film_actors, actors, totals, by_film).drop(STATE)
 
 
 def film_ratings_of(
@@ -75,18 +82,24 @@ def film_ratings_of(
     credits = materialize(by_film.join(links, film_ids, "left_semi"))
     cast = credits.select("actor_id").distinct()
     careers = skew_join(links, cast, "actor_id", "left_semi")
-    return _rate(
+    return rate_films(
         films.join(film_ids, "film_id", "left_semi"),
         credits,
         actors.join(cast, "actor_id", "left_semi"),
-        member_totals(careers, films, by_film, "actor_id", "user_rating"),
+        actor_totals(films, careers, by_film),
         by_film,
-    )
+    ).drop(STATE)
+
 
+def actor_totals(films: DataFrame, links: DataFrame, by_film: HotKeys) -> DataFrame:
+    """The sum and the number of the scores of each actor's films."""
+    return member_totals(links, films, by_film, "actor_id", "user_rating")
 
-def _rate(
+
+def rate_films(
     films: DataFrame, links: DataFrame, actors: DataFrame, totals: DataFrame, by_film: HotKeys
 ) -> DataFrame:
+    """The model's rows for ``films``, given their links and their cast's :func:`actor_totals`."""
     # Names and totals are joined first, so that the links, the largest table, meet both at once.
     named = actors.select("actor_id", "actor_name", F.lit(True).alias("exists"))
     per_actor = named.join(totals, "actor_id", "full")
@@ -94,15 +107,22 @@ def _rate(
     casts = by_film.group_for_lists(credits).agg(
         sorted_list("actor_name").alias("actors"),
         F.count("exists").alias("actor_count"),
-        path_mean(films.schema["user_rating"].dataType).alias("cast_mean"),
+        *summed_totals(),
     )
+    return rating_rows(enrich_left_join(films.select(*FILMS.names), [casts], "film_id"))
+
+
+def rating_rows(summarized: DataFrame) -> DataFrame:
+    """The model's columns from films with a cast summary. Its totals are kept in ``_state``."""
+    cast_mean = totals_mean(summarized.schema["user_rating"].dataType)
     return project_columns(
-        enrich_left_join(films.select(*FILMS.names), [casts], "film_id"),
+        summarized,
         keep=FILMS.names,
         derived={
             "rating_category": rating_category(),
             "actors": F.col("actors"),
             "actor_count": coalesce_default("actor_count", 0),
-            "avg_actor_rating": coalesce_default("cast_mean", F.col("user_rating").cast("double")),
+            "avg_actor_rating": coalesce_default(cast_mean, F.col("user_rating").cast("double")),
+            STATE: F.struct(*(coalesce_default(name, 0).alias(name) for name in TOTALS)),
         },
     )

@@ -88,6 +88,6 @@ def actor_communities(film_actors: DataFrame) -> DataFrame:
     """The circles of actors and films that mostly work among themselves."""
     of_films, of_actors = find_communities(film_actors, "film_id", "actor_id")
     return union_all(
-        labeled(nodes.toDF("node_id", "community_id"), node_type=node_type)
+        labeled(nodes.drop("degree").toDF("node_id", "community_id"), node_type=node_type)
         for node_type, nodes in (("film", of_films), ("actor", of_actors))
     )

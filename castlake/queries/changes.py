@@ -5,11 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from castlake.catalog import CAST_CHANGES, FILM_ACTORS, FILM_CATEGORY, FILM_CHANGES, FILMS
 from castlake.operators.changes import version_history
 from castlake.operators.relational import labeled, union_all
-from castlake.plans import audits, incremental
-from castlake.plans.elt import build_models
+from castlake.plans import audits, incremental, refresh
 from castlake.plans.models import FILM_RATINGS
 from castlake.queries.inputs import new_warehouse, read, read_by_name, warehouse_with
-from castlake.sources.tables import ParquetFolder, materialize_table
+from castlake.sources.tables import materialize_table
 
 
 def merge_film_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,10 +26,10 @@ def merge_cast_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_film_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the models, then update the main one from both feeds without rebuilding it."""
-    warehouse = new_warehouse(spark)
-    build_models(ParquetFolder(spark, data_dir), warehouse)
-    incremental.refresh_film_ratings(warehouse, *read(spark, data_dir, FILM_CHANGES, CAST_CHANGES))
+    """Store the main model, then update it from both feeds without rebuilding it."""
+    warehouse = warehouse_with(spark, data_dir, *refresh.MODEL_INPUTS)
+    refresh.track_film_ratings(warehouse)
+    refresh.refresh_film_ratings(warehouse, *read(spark, data_dir, FILM_CHANGES, CAST_CHANGES))
     return warehouse.read(FILM_RATINGS)
 
 

@@ -13,11 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from castlake.catalog import CAST_CHANGES, FILM_CHANGES, FILM_INSERTS, FILMS, LOADED_FILMS
 from castlake.operators.relational import labeled, union_all
-from castlake.plans.elt import build_models
 from castlake.plans.models import FILM_RATINGS
+from castlake.plans.refresh import MODEL_INPUTS, track_film_ratings
 from castlake.queries.inputs import new_warehouse, read, warehouse_with
 from castlake.schema import TableSpec
-from castlake.sources.tables import ParquetFolder
 from castlake.streaming import replicas, timelines, totals, validation
 from castlake.streaming.replay import replay
 
@@ -31,8 +30,8 @@ def stream_film_replica(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_film_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main model, kept current from both change streams."""
-    warehouse = new_warehouse(spark)
-    build_models(ParquetFolder(spark, data_dir), warehouse)
+    warehouse = warehouse_with(spark, data_dir, *MODEL_INPUTS)
+    track_film_ratings(warehouse)
     job = partial(replicas.start_film_ratings, warehouse)
     _replay(spark, data_dir, job, FILM_CHANGES, CAST_CHANGES)
     return warehouse.read(FILM_RATINGS)

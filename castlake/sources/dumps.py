@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from castlake.functions.dump_text import NULL_FIELD, SEPARATOR, decode_field, encode_line
 from castlake.functions.scalar import any_of, bounds_reached, constant
 from castlake.operators.ordering import last_before, with_running
+from castlake.operators.relational import labeled, with_costly_columns
 from castlake.operators.skew import HotKeys
 from castlake.runtime.concurrency import run_for_each
 from castlake.runtime.folders import Folder
@@ -63,8 +64,8 @@ class DumpFolder:
         schema = StructType.fromJson(record["tables"][name])
         is_intact = F.col(REJECT_REASON).isNull()
         complaint = F.concat(F.lit(f"damaged line in the dump of {name}: "), F.col(REJECT_REASON))
-        parsed = parse_lines(self._lines(record, name), schema)
-        return parsed.where(F.assert_true(is_intact, complaint).isNull()).select(*schema.names)
+        parsed = parse_lines(labeled(self._lines(record, name), table_name="row"), {"row": schema})
+        return parsed.where(F.assert_true(is_intact, complaint).isNull()).select("row.*")
 
     def _record_with(self, name: str) -> dict:
         record = self._log.latest()
@@ -100,7 +101,7 @@ def data_lines(script: DataFrame) -> DataFrame:
     if len(shared) <= MAX_SHARED_BOUNDARIES:
         block = bounds_reached(F.col("line_no"), [row.line_no for row in shared], "bigint")
         tables = constant([_NO_TABLE, *(row["_opens"] for row in shared)], "array<string>")
-        placed = marked.withColumn("table_name", F.get(tables, block))
+        placed = with_costly_columns(marked, {"table_name": F.get(tables, block)})
     else:
         whole = marked.withColumn("_script", F.lit(0))
         groups = HotKeys(whole, "_script")
@@ -109,15 +110,24 @@ def data_lines(script: DataFrame) -> DataFrame:
     return placed.where(inside).select("line_no", "line_text", "table_name")
 
 
-def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Add the typed columns of each ``line_text``, and a ``reject_reason`` if it has none."""
-    fields = {field.name: F.get("_fields", index) for index, field in enumerate(schema)}
-    typed = lines.withColumn("_fields", F.split("line_text", SEPARATOR)).withColumns(
-        {field.name: decode_field(fields[field.name], field.dataType) for field in schema}
-    )
-    unreadable = any_of((raw != NULL_FIELD) & F.col(name).isNull() for name, raw in fields.items())
-    reason = F.when(F.size("_fields") != len(schema), "field_count").when(unreadable, "field_type")
-    return typed.withColumn(REJECT_REASON, reason).drop("_fields")
+def parse_lines(lines: DataFrame, schemas: Mapping[str, StructType]) -> DataFrame:
+    """Read each ``line_text`` as a row of its ``table_name``, all tables in one pass.
+
+    Adds a struct per table, named like it and null in the lines of other tables, and a
+    ``reject_reason`` for a line that is no row of its table.
+    """
+    typed, reasons = {}, []
+    for table, schema in schemas.items():
+        is_own = F.col("table_name") == table
+        raw = {field.name: F.get("_fields", index) for index, field in enumerate(schema)}
+        values = [decode_field(raw[f.name], f.dataType).alias(f.name) for f in schema]
+        typed[table] = F.when(is_own, F.struct(*values))
+        unreadable = any_of((raw[name] != NULL_FIELD) & F.col(table)[name].isNull() for name in raw)
+        reasons.append(F.when(is_own & (F.size("_fields") != len(schema)), "field_count"))
+        reasons.append(F.when(is_own & unreadable, "field_type"))
+    split = with_costly_columns(lines, {"_fields": F.split("line_text", SEPARATOR)})
+    parsed = with_costly_columns(split, typed)
+    return parsed.withColumn(REJECT_REASON, F.coalesce(*reasons)).drop("_fields")
 
 
 def _opened_table(line: Column) -> Column:

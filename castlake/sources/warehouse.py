@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
-from castlake.operators.changes import DELETED, is_live, without_keys
+from castlake.operators.changes import DELETED, STATE, live_rows, without_keys
 from castlake.operators.relational import latest_per_key, union_all
 from castlake.runtime.folders import Folder
 from castlake.sources.commits import CommitLog
@@ -80,12 +80,15 @@ class Warehouse:
         current = self._current(name)
         return current.number if current else 0
 
+    def has_written(self, name: str) -> bool:
+        """Whether the table's last write was made under this warehouse's tag."""
+        return self._is_done(self._current(name))
+
     def read(self, name: str) -> DataFrame:
-        rows = self.read_with_deleted(name)
-        return rows.where(is_live()).drop(DELETED) if DELETED in rows.columns else rows
+        return live_rows(self.read_with_bookkeeping(name)).drop(STATE)
 
-    def read_with_deleted(self, name: str) -> DataFrame:
-        """The table plus the markers of keys that a merge deleted."""
+    def read_with_bookkeeping(self, name: str) -> DataFrame:
+        """The table plus what only incremental jobs see: deletion markers and ``_state``."""
         return self._read(name, self._required(name))
 
     def replace(self, name: str, df: DataFrame) -> None:
@@ -123,10 +126,11 @@ class Warehouse:
             raise ValueError(f"{name} is merged by {list(current.key)}, not by {list(key)}")
         version = dataclasses.replace(_successor(current, rows), key=list(key))
         patch = self._write(name, rows.withColumn(_PATCH_NUMBER, F.lit(version.number)))
-        if current and not patch.rows and version.schema == current.schema:
-            return
-        version = dataclasses.replace(version, patches=[*version.patches, patch])
-        self._commit(name, self._compacted(name, version))
+        if patch.rows or not current:
+            patched = dataclasses.replace(version, patches=[*version.patches, patch])
+            self._commit(name, self._compacted(name, patched))
+        elif self._tag or version.schema != current.schema:
+            self._commit(name, version)
 
     def superseded_paths(self, name: str) -> list[str]:
         """Data folders that the table no longer uses. Ask while no job is writing it."""

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from castlake.catalog import CAST_CHANGES, FILM_CHANGES, FILMS
-from castlake.plans.incremental import merge_changes, refresh_film_ratings
+from castlake.plans.incremental import merge_changes
+from castlake.plans.refresh import refresh_film_ratings
 from castlake.sources.warehouse import Warehouse
 from castlake.streaming.runner import combine_feeds, part_of, start_job
 

@@ -50,10 +50,22 @@ def start_job(
 
     checkpoint = warehouse.folder.child(f"_checkpoints/{name}").path
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(process).trigger(**trigger)
+    writer = stream.writeStream.outputMode("update").foreachBatch(process).trigger(**trigger)
     return writer.option("checkpointLocation", checkpoint).start()
 
 
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch in which it first arrives.
+
+    ``dropDuplicates`` would shuffle every copy of a row to one task, whereas an aggregate combines
+    them first. In a stream the current time is that of the batch.
+    """
+    timed = stream.withColumn("_batch_time", F.current_timestamp())
+    is_first = F.min("_batch_time") == F.max("_batch_time")
+    sightings = timed.groupBy(*stream.columns).agg(is_first.alias("_is_first"))
+    return sightings.where("_is_first").drop("_is_first")
+
+
 class Arrivals:
     """A batch without repeated deliveries. Rows that share ``id_column`` are copies."""
 

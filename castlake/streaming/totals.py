@@ -9,37 +9,39 @@ from pyspark.sql.streaming import StreamingQuery
 
 from castlake.catalog import FILMS
 from castlake.functions.dates import micros, micros_between, utc_hour
-from castlake.operators.changes import is_live
+from castlake.operators.changes import live_rows
 from castlake.operators.relational import union_all
 from castlake.plans.incremental import pending_changes
 from castlake.plans.reports import rating_category_counts
 from castlake.runtime.scratch import materialize
 from castlake.schema import TableSpec
 from castlake.sources.warehouse import Warehouse
-from castlake.streaming.runner import Arrivals, start_job
+from castlake.streaming.runner import first_arrivals, start_job
 
 HOURLY_CHANGES = "hourly_change_counts"
-COUNTED_CHANGES = "hourly_change_counts_seen"
 BAND_COUNTS = "rating_category_counts"
 FILM_SCORES = TableSpec("film_scores", (FILMS["film_id"], FILMS["user_rating"]), key=FILMS.key)
 
 LATE_AFTER = datetime.timedelta(hours=1)
 
 
-def running_totals(
-    warehouse: Warehouse, table: str, increments: DataFrame, keys: Sequence[str]
-) -> DataFrame:
-    """The stored totals, if any, plus ``increments``, whose columns besides ``keys`` are added."""
-    measures = [name for name in increments.columns if name not in keys]
-    parts = [increments, warehouse.read(table)] if warehouse.exists(table) else [increments]
-    return union_all(parts).groupBy(*keys).agg(*(F.sum(name).alias(name) for name in measures))
-
-
 def start_change_counts(
-    warehouse: Warehouse, changes: DataFrame, interval: str | None = None
+    warehouse: Warehouse,
+    changes: DataFrame,
+    interval: str | None = None,
+    max_lateness: str | None = None,
 ) -> StreamingQuery:
-    """Keep ``hourly_change_counts``: changes and late changes per UTC hour of commit and type."""
-    return start_job("change_counts", changes, warehouse, _count_changes, interval)
+    """Keep ``hourly_change_counts``: changes and late changes per UTC hour of commit and type.
+
+    The job remembers every change in order to count it once. If the feed guarantees a
+    ``max_lateness``, such as ``"7 days"``, older changes are forgotten and the state stays bounded.
+    """
+    is_late = micros_between("changed_at", "received_at") > micros(LATE_AFTER)
+    deliveries = changes.select("change_id", "changed_at", "change_type", is_late.alias("is_late"))
+    if max_lateness:
+        deliveries = deliveries.withWatermark("changed_at", max_lateness)
+    fresh = first_arrivals(deliveries)
+    return start_job("change_counts", fresh, warehouse, _count_changes, interval)
 
 
 def start_rating_category_counts(
@@ -56,30 +58,32 @@ def start_rating_category_counts(
     return start_job("rating_category_counts", changes, warehouse, _move_between_bands, interval)
 
 
-def _count_changes(warehouse: Warehouse, batch: DataFrame) -> None:
-    is_late = micros_between("changed_at", "received_at") > micros(LATE_AFTER)
-    changes = batch.select(
-        "change_id",
-        utc_hour("changed_at").alias("window_start"),
-        "change_type",
-        is_late.alias("is_late"),
-    )
-    fresh = Arrivals(changes, "change_id").not_in(warehouse, COUNTED_CHANGES)
+def _count_changes(warehouse: Warehouse, fresh: DataFrame) -> None:
     keys = ["window_start", "change_type"]
-    increments = fresh.groupBy(*keys).agg(
-        F.count("*").alias("change_count"), F.count_if("is_late").alias("late_count")
+    hours = fresh.withColumn("window_start", utc_hour("changed_at")).groupBy(*keys)
+    # The state advances only when the batch is read, also if its write turns out to be done.
+    increments = materialize(
+        hours.agg(F.count("*").alias("change_count"), F.count_if("is_late").alias("late_count"))
     )
-    # Counts go first in both jobs: they are derived from the state as it was before the batch.
-    warehouse.replace(HOURLY_CHANGES, running_totals(warehouse, HOURLY_CHANGES, increments, keys))
-    warehouse.append(COUNTED_CHANGES, fresh.select("change_id"))
+    warehouse.replace(HOURLY_CHANGES, _plus_stored(warehouse, HOURLY_CHANGES, increments, keys))
 
 
 def _move_between_bands(warehouse: Warehouse, batch: DataFrame) -> None:
     edits = materialize(pending_changes(warehouse, FILM_SCORES, batch))
     replaced = warehouse.read(FILM_SCORES.name).join(edits, "film_id", "left_semi")
     leaving = rating_category_counts(replaced).withColumn("film_count", -F.col("film_count"))
-    entering = rating_category_counts(edits.where(is_live()))
+    entering = rating_category_counts(live_rows(edits))
     moves = union_all([entering, leaving])
-    counts = running_totals(warehouse, BAND_COUNTS, moves, ["rating_category"])
+    counts = _plus_stored(warehouse, BAND_COUNTS, moves, ["rating_category"])
+    # The counts go first: they are derived from the scores as they were before the batch.
     warehouse.replace(BAND_COUNTS, counts.where(F.col("film_count") > 0))
     warehouse.merge(FILM_SCORES.name, edits, FILM_SCORES.key)
+
+
+def _plus_stored(
+    warehouse: Warehouse, table: str, increments: DataFrame, keys: Sequence[str]
+) -> DataFrame:
+    """The stored totals, if any, plus ``increments``, whose columns besides ``keys`` are added."""
+    measures = [name for name in increments.columns if name not in keys]
+    parts = [increments, warehouse.read(table)] if warehouse.exists(table) else [increments]
+    return union_all(parts).groupBy(*keys).agg(*(F.sum(name).alias(name) for name in measures))

@@ -5,20 +5,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from castlake.catalog import FILMS
-from castlake.functions.aggregates import total
-from castlake.operators.data_tests import NOT_NULL, UNIQUE, count_nulls, with_verdict
-from castlake.operators.relational import group_count, labeled, union_all
+from castlake.operators.data_tests import OFFENDER_KEY, find_offenders, report_offenders
 from castlake.plans.inserts import judge_film_rows
-from castlake.plans.models import tested_columns
+from castlake.plans.models import MODEL_TESTS
 from castlake.runtime.concurrency import run_together
-from castlake.runtime.scratch import materialize
 from castlake.sources.warehouse import Warehouse
 from castlake.streaming.runner import Arrivals, start_job
-from castlake.streaming.totals import running_totals
 
 ACCEPTED_FILMS = "accepted_films"
 QUARANTINED_FILMS = "quarantined_films"
 TEST_REPORT = "film_test_report"
+TEST_OFFENDERS = "film_test_offenders"
+
+FILM_TESTS = [test for test in MODEL_TESTS if test.table == FILMS.name]
 
 
 def start_film_inserts(
@@ -35,8 +34,13 @@ def start_film_inserts(
 def start_data_tests(
     warehouse: Warehouse, loaded: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep ``film_test_report`` equal to the declared tests of films over all rows so far."""
-    return start_job("data_tests", loaded, warehouse, _update_test_report, interval)
+    """Keep ``film_test_report`` equal to the declared tests of films over all rows so far.
+
+    ``film_test_offenders`` lists the values behind the failures. A batch reads no earlier rows: the
+    state store counts each id, however far apart its rows arrive.
+    """
+    offenders = find_offenders(loaded, FILM_TESTS)
+    return start_job("data_tests", offenders, warehouse, _update_test_report, interval)
 
 
 def _sort_offered_films(warehouse: Warehouse, batch: DataFrame) -> None:
@@ -57,30 +61,7 @@ def _sort_offered_films(warehouse: Warehouse, batch: DataFrame) -> None:
     )
 
 
-def _update_test_report(warehouse: Warehouse, batch: DataFrame) -> None:
-    found = [labeled(count_nulls(batch, tested_columns(FILMS.name, NOT_NULL)), rule=NOT_NULL)]
-    sightings = {}
-    for column in tested_columns(FILMS.name, UNIQUE):
-        table = f"{TEST_REPORT}_seen_{column}"
-        counts = group_count(batch.where(F.col(column).isNotNull()), column)
-        sightings[table] = materialize(counts)
-        repeats = _newly_repeated(warehouse, table, sightings[table], column)
-        found.append(labeled(repeats, column_name=column, rule=UNIQUE))
-
-    report = running_totals(warehouse, TEST_REPORT, union_all(found), ["column_name", "rule"])
-    # The report goes first: a repeated batch must not find its own sightings among earlier ones.
-    warehouse.replace(TEST_REPORT, with_verdict(report))
-    for table, counts in sightings.items():
-        warehouse.append(table, counts)
-
-
-def _newly_repeated(warehouse: Warehouse, table: str, counts: DataFrame, column: str) -> DataFrame:
-    """As ``failures``, the number of values that this batch brings to two rows or more."""
-    sightings = counts.withColumn("is_new", F.lit(True))
-    if warehouse.exists(table):
-        sightings = union_all([sightings, warehouse.read(table).join(counts, column, "left_semi")])
-    rows = F.col("row_count")
-    per_value = sightings.groupBy(column).agg(
-        F.sum(rows).alias("now"), total(F.when(F.col("is_new").isNull(), rows)).alias("before")
-    )
-    return per_value.agg(F.count_if((F.col("before") < 2) & (F.col("now") >= 2)).alias("failures"))
+def _update_test_report(warehouse: Warehouse, offenders: DataFrame) -> None:
+    # These counts are absolute, so writing them again is harmless, and it advances the state.
+    warehouse.tagged(None).merge(TEST_OFFENDERS, offenders, OFFENDER_KEY)
+    warehouse.replace(TEST_REPORT, report_offenders(warehouse.read(TEST_OFFENDERS), FILM_TESTS))

@@ -90,7 +90,7 @@ def test_many_merges_are_compacted_without_losing_deletions(
         changes = [(step, "new", False), (step - 2, None, True), (50, str(step), False)]
         warehouse.merge("t", table(spark, CHANGES, changes), ["k"])
     assert dict(rows(warehouse.read("t"))) == {**expected, 5: "new", 6: "new", 50: "6"}
-    assert warehouse.read_with_deleted("t").where("_deleted").count() == 7
+    assert warehouse.read_with_bookkeeping("t").where("_deleted").count() == 7
     assert len(data_folders(warehouse)) - len(warehouse.superseded_paths("t")) <= 5
 
 
