@@ -12,8 +12,9 @@ from castlake.catalog import (
 )
 from castlake.plans.duplicates import MERGED_ACTOR_IDS, merge_namesake_actors
 from castlake.plans.elt import build_models
-from castlake.plans.incremental import merge_changes, purge_withdrawn_films, refresh_film_ratings
+from castlake.plans.incremental import merge_changes, purge_withdrawn_films
 from castlake.plans.models import FILM_RATINGS
+from castlake.plans.refresh import refresh_film_ratings, track_film_ratings
 from castlake.plans.repairs import SYNC_LOG, WITHOUT_ID, dedupe_loaded_films, sync_loaded_films
 from castlake.queries import definition
 from castlake.queries.inputs import read, warehouse_with
@@ -57,25 +58,29 @@ def test_a_refresh_reaches_co_stars_films_and_no_further(spark, warehouse):
     warehouse.replace("actors", table(spark, ACTORS, []))
     links = [(1, 1), (2, 1), (2, 2), (3, 2), (4, 3), (5, 3)]
     warehouse.replace("film_actors", table(spark, FILM_ACTORS, links))
-    built = build_models(warehouse, warehouse)[FILM_RATINGS]
-    warehouse.replace(FILM_RATINGS, built.withColumn("actors", F.lit("untouched")))
+    track_film_ratings(warehouse)
+    first_files = set(warehouse.read(FILM_RATINGS).inputFiles())
 
     edits = [film(1, "5.0"), film(4, "3.0", title="Renamed")]
     feed = [(change_id, "update", *row, at(), at()) for change_id, row in enumerate(edits)]
-    refresh_film_ratings(warehouse, table(spark, FILM_CHANGES, feed), table(spark, CAST_CHANGES, []))
-    refreshed = warehouse.read(FILM_RATINGS).select("film_id", "title", "actors", "avg_actor_rating")
-    assert rows(refreshed) == [
+    feeds = table(spark, FILM_CHANGES, feed), table(spark, CAST_CHANGES, [])
+    refresh_film_ratings(warehouse, *feeds)
+    refreshed = warehouse.read(FILM_RATINGS)
+    assert rows(refreshed.select("film_id", "title", "actors", "avg_actor_rating")) == [
         (1, "Film", None, 4.0),
         (2, "Film", None, 3.5),
-        (3, "Film", "untouched", 3.0),
+        (3, "Film", None, 3.0),
         (4, "Renamed", None, 3.0),
-        (5, "Film", "untouched", 3.0),
+        (5, "Film", None, 3.0),
     ]
+    rewritten = spark.read.parquet(*set(refreshed.inputFiles()) - first_files)
+    assert rows(rewritten.select("film_id")) == [(1,), (2,), (4,)]
 
 
-@pytest.mark.parametrize("unwritten", ["films", "film_actors"])
+@pytest.mark.parametrize("unwritten", ["films", "film_actors", "film_ratings"])
 def test_a_stopped_refresh_is_finished_by_the_next(spark, awkward_dir, warehouse, unwritten):
     build_models(ParquetFolder(spark, awkward_dir), warehouse)
+    track_film_ratings(warehouse)
     feeds = read(spark, awkward_dir, FILM_CHANGES, CAST_CHANGES)
     with stop_at_commit(unwritten):
         refresh_film_ratings(warehouse, *feeds)

@@ -22,6 +22,7 @@ from tests.support import (
     run_sql,
     stop_at_commit,
     table,
+    write_tables,
 )
 
 
@@ -42,15 +43,20 @@ def catch_up(job, warehouse, landing):
 
 
 def run_with_a_stop(job, warehouse, landing, unwritten):
-    feeds = {spec: awkward_tables()[spec] for spec in STREAM_JOBS[job].feeds}
+    """Returns a folder with the catalog's tables, in which the feeds are all that was delivered."""
+    tables = awkward_tables()
+    feeds = {spec: tables.pop(spec) for spec in STREAM_JOBS[job].feeds}
     for delivery in range(3):
         for spec, data in feeds.items():
-            deliver(landing, spec, data[delivery::3] + random.Random(delivery).sample(data, 15))
+            arriving = data[delivery::3] + random.Random(delivery).sample(data, 15)
+            deliver(landing, spec, arriving)
+            tables.setdefault(spec, []).extend(arriving)
         if delivery == 1:
             with stop_at_commit(unwritten):
                 catch_up(job, warehouse, landing)
         else:
             catch_up(job, warehouse, landing)
+    return write_tables(landing.parent / "delivered", tables)
 
 
 @pytest.mark.parametrize(
@@ -58,8 +64,9 @@ def run_with_a_stop(job, warehouse, landing, unwritten):
     [
         ("film_replica", "films", "films", "merge_film_changes"),
         ("film_ratings", "film_ratings", "film_actors", "refresh_film_ratings"),
-        ("data_tests", validation.TEST_REPORT, "film_test_report_seen_film_id", None),
-        ("change_counts", totals.HOURLY_CHANGES, totals.COUNTED_CHANGES, None),
+        ("data_tests", validation.TEST_REPORT, validation.TEST_OFFENDERS, None),
+        ("data_tests", validation.TEST_REPORT, validation.TEST_REPORT, None),
+        ("change_counts", totals.HOURLY_CHANGES, totals.HOURLY_CHANGES, None),
         ("rating_category_counts", totals.BAND_COUNTS, totals.FILM_SCORES.name, None),
         ("rating_category_moves", timelines.BAND_MOVES, timelines.BAND_STATES, None),
         ("new_film_casting", timelines.NEW_FILM_CASTING, timelines.NEW_FILM_CASTING, None),
@@ -72,9 +79,9 @@ def test_a_stopped_job_resumes_without_losing_or_doubling(
     warehouse.replace("films", source.read("films"))
     if job == "film_ratings":
         build_models(source, warehouse)
-    run_with_a_stop(job, warehouse, landing, unwritten)
+    delivered = run_with_a_stop(job, warehouse, landing, unwritten)
     sql = definition(expected or f"stream_{job}")
-    assert_same_rows(warehouse.read(result), run_sql(awkward_dir, sql))
+    assert_same_rows(warehouse.read(result), run_sql(delivered, sql))
 
 
 def test_each_offered_film_lands_once_in_one_output(awkward_dir, warehouse, landing):
