@@ -4,9 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType, StructType
-
-from castlake.functions.conversion import parse_text
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructType
 
 NULL_FIELD = r"\N"
 SEPARATOR = "\t"
@@ -38,11 +36,14 @@ def encode_line(schema: StructType) -> Column:
     return F.concat_ws(SEPARATOR, *fields)
 
 
-def decode_field(field: Column, data_type: DataType) -> Column:
-    """The value of one field; null for the null marker and for text that isn't of the type."""
-    if isinstance(data_type, StringType):
-        return F.when(field != NULL_FIELD, _replace_in_turn(field, _UNESCAPES))
-    return parse_text(field, data_type)
+def decode_line(line: Column) -> Column:
+    """The texts of a line's fields, with null for the null marker."""
+    fields = F.split(line, SEPARATOR)
+    return F.when(line.contains("\\"), F.transform(fields, _decode_field)).otherwise(fields)
+
+
+def _decode_field(field: Column) -> Column:
+    return F.when(field != NULL_FIELD, _replace_in_turn(field, _UNESCAPES))
 
 
 def _replace_in_turn(text: Column, replacements: Iterable[tuple[str, str]]) -> Column:

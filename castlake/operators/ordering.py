@@ -98,7 +98,8 @@ def with_running(
     """
     order = [as_column(column) for column in order]
     if groups.row_estimates:
-        return _running_in_slices(df, groups, order, columns)
+        # The rows are read for the cuts, the summaries and the windows, but computed only once.
+        return _running_in_slices(materialize(df), groups, order, columns)
     return df.withColumns(
         {
             name: running.combine(running.over(running.value, groups.key, order), F.lit(None))

@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from castlake.functions.aggregates import total
 from castlake.operators.skew import HotKeys, Key, key_columns
 from castlake.runtime.scratch import materialize
 
@@ -15,6 +16,9 @@ _PER_ROW_BITS = 12
 _RANK_ACCURACY = 1000
 _COUNTERS_PER_FREQUENT_VALUE = 50
 
+# The tasks' sketches of a whole table are merged in this many groups before they meet in one.
+_MERGE_GROUPS = 512
+
 # Bounds this close give an estimate within 2.5% with certainty.
 _TIGHT_BOUNDS = 1.05
 
@@ -31,15 +35,21 @@ def merged_estimate(sketch: str) -> Column:
 
 def approx_distincts(df: DataFrame) -> DataFrame:
     """Per ``column_name``, the exact ``non_null_count`` and ``approx_distinct`` (error 0.8%)."""
+    parts = _by_merge_group(df).agg(
+        *(
+            F.struct(F.count(name).alias("rows"), distinct_sketch(name).alias("sketch")).alias(name)
+            for name in df.columns
+        )
+    )
     columns = [
         F.struct(
             F.lit(name).alias("column_name"),
-            F.count(name).alias("non_null_count"),
-            F.hll_sketch_estimate(distinct_sketch(name)).alias("approx_distinct"),
+            total(f"{name}.rows").alias("non_null_count"),
+            merged_estimate(f"{name}.sketch").alias("approx_distinct"),
         )
         for name in df.columns
     ]
-    return df.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+    return parts.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
 
 def frequent_values(df: DataFrame, column: str, share: float = 0.01) -> DataFrame:
@@ -50,15 +60,20 @@ def frequent_values(df: DataFrame, column: str, share: float = 0.01) -> DataFram
     cutoff = 0.75 * share
     most = int(1 / cutoff) + 1
     counters = F.lit(most * _COUNTERS_PER_FREQUENT_VALUE)
-    summary = df.where(F.col(column).isNotNull()).agg(
+    parts = _by_merge_group(df.select(column).dropna()).agg(
         F.count("*").alias("rows"),
-        F.call_function("approx_top_k", F.col(column), F.lit(most), counters).alias("top"),
+        F.call_function("approx_top_k_accumulate", F.col(column), counters).alias("sketch"),
+    )
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
+    summary = parts.groupBy(F.lit(column).alias("column_name")).agg(
+        F.sum("rows").alias("rows"),
+        F.call_function("approx_top_k_estimate", merged, F.lit(most)).alias("top"),
     )
     return (
-        summary.select("rows", F.inline("top"))
+        summary.select("column_name", "rows", F.inline("top"))
         .where(F.col("count") >= cutoff * F.col("rows"))
-        .select(F.col("item").cast("string"), "count")
-        .toDF("key_value", "approx_rows")
+        .select("column_name", F.col("item").cast("string"), "count")
+        .toDF("column_name", "key_value", "approx_rows")
     )
 
 
@@ -110,3 +125,7 @@ def approx_neighborhood_sizes(bridge: DataFrame, entity: str, member: str) -> Da
         "path_count",
         F.least(F.greatest(estimate, F.col("least")), F.col("most")).alias("approx_neighbors"),
     )
+
+
+def _by_merge_group(df: DataFrame) -> GroupedData:
+    return df.withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("_group")

@@ -11,9 +11,10 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from castlake.functions.scalar import constant
-from castlake.runtime.sizing import fits_broadcast, fits_one_task, shuffle_partitions
+from castlake.functions.scalar import all_of, coalesce_default, constant
+from castlake.runtime.sizing import fits_broadcast, reads_at_most, shuffle_partitions
 
 HOT_KEY_SETTING = "spark.castlake.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 20_000
@@ -21,9 +22,14 @@ DEFAULT_HOT_KEY_ROWS = 20_000
 # A key outside the heaviest thousand holds under 0.1% of the rows, and is joined as it is.
 MAX_HOT_KEYS = 1000
 
+# Input this small isn't worth the job that samples it; for a join, which Spark can turn into a
+# broadcast while it runs, that holds a little longer.
+_UNSAMPLED_BYTES = 512 * 1024
+_UNSALTED_JOIN_BYTES = 4 * 1024 * 1024
+
 _SAMPLED_ROWS_PER_HOT_KEY = 20
 _PIECES_PER_PARTITION = 4
-_SALT = "_salt"
+_SALTED_KEY = "_salted_key"
 _FILTERING_JOINS = ("left_semi", "left_anti")
 
 Key = str | Sequence[str]
@@ -52,7 +58,8 @@ class HotKeys:
         """
         if how not in ("inner", "left", *_FILTERING_JOINS):
             raise ValueError(f"a {how} join would return the repeated lookup rows")
-        if self._is_small or fits_broadcast(lookup) or not self.row_estimates:
+        is_small = reads_at_most(self._values, _UNSALTED_JOIN_BYTES)
+        if is_small or fits_broadcast(lookup) or not self.row_estimates:
             joined = rows.join(lookup, self.key, how)
         else:
             joined = self.join_salted(self.salt(rows), lookup, how)
@@ -81,22 +88,42 @@ class HotKeys:
         """Assign each row to a piece of its key, by content, so that a retried task agrees."""
         if not self.row_estimates:
             return rows
-        return rows.withColumn(_SALT, F.pmod(F.xxhash64(*rows.columns), self._pieces).cast("int"))
+        piece = F.pmod(F.xxhash64(*rows.columns), self._piece_count).cast("int")
+        return rows.withColumn(_SALTED_KEY, self._salted(piece))
 
     def join_salted(self, salted: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """The second half of :meth:`join`, for rows that went through :meth:`salt`."""
-        if self.row_estimates:
-            lookup = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._pieces - 1)))
-        return salted.join(lookup, self.salted_key, how).drop(_SALT)
+        if not self.row_estimates:
+            return salted.join(lookup, self.key, how)
+        pieces = F.sequence(F.lit(0), coalesce_default(self._piece_count - 1, 0))
+        theirs = {name: f"_lookup_{name}" for name in [*self.key, _SALTED_KEY]}
+        copies = (
+            lookup.withColumn(_SALTED_KEY, F.explode(pieces))
+            .withColumn(_SALTED_KEY, self._salted(F.col(_SALTED_KEY)))
+            .withColumnsRenamed(theirs)
+        )
+        # A single number sorts and hashes far faster than several columns. The real keys are
+        # compared too, but as a range, which Spark doesn't add to the join key.
+        same_piece = F.col(_SALTED_KEY) == F.col(theirs[_SALTED_KEY])
+        same_key = all_of(
+            F.col(name).between(F.col(theirs[name]), F.col(theirs[name])) for name in self.key
+        )
+        key_first = salted.select(*dict.fromkeys([*self.key, *salted.columns]))
+        joined = key_first.join(copies, same_piece & same_key, how)
+        return joined.drop(_SALTED_KEY, *theirs.values())
 
     @property
     def salted_key(self) -> list[str]:
         """The columns by which salted rows are evenly partitioned."""
-        return [*self.key, _SALT] if self.row_estimates else self.key
+        return [_SALTED_KEY] if self.row_estimates else self.key
 
     @property
     def is_hot(self) -> Column:
-        return self._fingerprint.isin(list(self.row_estimates))
+        return self.is_among_heaviest(MAX_HOT_KEYS)
+
+    def is_among_heaviest(self, n: int) -> Column:
+        """Whether the row has one of the ``n`` hot keys with the most rows."""
+        return self._fingerprint.isin(list(self.row_estimates)[:n])
 
     @property
     def piece_budget(self) -> int:
@@ -106,7 +133,7 @@ class HotKeys:
     @cached_property
     def row_estimates(self) -> dict[int, float]:
         """Estimated rows by fingerprint of each hot key, heaviest first."""
-        if self._is_small:
+        if reads_at_most(self._values, _UNSAMPLED_BYTES):
             return {}
         settings = self._values.sparkSession.conf
         threshold = int(settings.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
@@ -121,23 +148,27 @@ class HotKeys:
         )
         return {fingerprint: hits / rate for fingerprint, hits in heaviest.collect()}
 
-    @cached_property
-    def _is_small(self) -> bool:
-        return fits_one_task(self._values)
-
     @cached_property
     def _fingerprint(self) -> Column:
         # The cast makes both sides of a join agree even if one has a narrower key type.
         return F.xxhash64(*(F.col(f.name).try_cast(f.dataType) for f in self._values.schema))
 
     @cached_property
-    def _pieces(self) -> Column:
+    def _piece_count(self) -> Column:
+        """The number of pieces of the row's key; null unless it is hot."""
         rows_per_piece = sum(self.row_estimates.values()) / self.piece_budget
         counts = [math.ceil(rows / rows_per_piece) for rows in self.row_estimates.values()]
         pieces = F.map_from_arrays(
             constant(list(self.row_estimates), "array<bigint>"), constant(counts, "array<int>")
         )
-        return F.when(self.is_hot, pieces[self._fingerprint]).otherwise(1)
+        return F.when(self.is_hot, pieces[self._fingerprint])
+
+    def _salted(self, piece: Column) -> Column:
+        """One number per key and piece. An integer key stays itself, which compresses best."""
+        [first, *others] = self._values.schema
+        is_integer = isinstance(first.dataType, IntegralType) and not others
+        unsalted = coalesce_default(first.name, 0) if is_integer else self._fingerprint
+        return F.when(piece > 0, F.xxhash64(self._fingerprint, piece)).otherwise(unsalted)
 
 
 def skew_join(rows: DataFrame, lookup: DataFrame, key: Key, how: str = "inner") -> DataFrame:

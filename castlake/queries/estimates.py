@@ -27,11 +27,7 @@ def approx_column_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key values that hold about 1% of their table or more."""
     return union_all(
-        labeled(
-            frequent_values(*read(spark, data_dir, spec), column),
-            table_name=spec.name,
-            column_name=column,
-        )
+        labeled(frequent_values(*read(spark, data_dir, spec), column), table_name=spec.name)
         for spec, column in WATCHED_KEYS
     )
 

@@ -65,9 +65,9 @@ class Saved:
         self.folder.remove()
 
 
-def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
+def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and return a scan of the stored result."""
-    return _write(df, scratch_folder(df.sparkSession, "table"), partition_by)
+    return _write(df, scratch_folder(df.sparkSession, "table"))
 
 
 def save(df: DataFrame, **metrics: Column) -> Saved:
@@ -91,6 +91,6 @@ def _application_path(spark: SparkSession) -> str:
         return _application_paths[application]
 
 
-def _write(df: DataFrame, folder: OwnFolder, partition_by: str | None = None) -> DataFrame:
-    df.write.parquet(folder.path, partitionBy=partition_by)
+def _write(df: DataFrame, folder: OwnFolder) -> DataFrame:
+    df.write.parquet(folder.path)
     return df.sparkSession.read.schema(df.schema).parquet(folder.path)

@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # Results never depend on these settings; the jobs also run in a session made elsewhere.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -17,6 +19,11 @@ RECOMMENDED_SETTINGS = {
     # Iterations and streams run the same stages again and again; keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # The JVM doesn't compile longer methods, so a stage that has one is better run in pieces.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Streams remember every id that they have seen, which belongs on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording each expression's Python call site costs a dozen calls to the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

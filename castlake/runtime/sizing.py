@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-_SINGLE_TASK_BYTES = 4 * 1024 * 1024
+_LEAST_BYTES_PER_TASK = 4 * 1024 * 1024
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -11,9 +11,9 @@ def fits_broadcast(df: DataFrame) -> bool:
     return limit >= 0 and _plan_bytes(df._jdf.queryExecution().optimizedPlan()) <= limit
 
 
-def fits_one_task(df: DataFrame) -> bool:
-    """Whether all that ``df`` reads is so small that dividing it isn't worth a job."""
-    limit = min(_SINGLE_TASK_BYTES, _broadcast_threshold(df.sparkSession))
+def reads_at_most(df: DataFrame, size: int) -> bool:
+    """Whether the input of ``df`` is within ``size`` bytes and the broadcast threshold."""
+    limit = min(size, _broadcast_threshold(df.sparkSession))
     return limit >= 0 and _input_bytes(df) <= limit
 
 
@@ -24,7 +24,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def partitions_for(df: DataFrame) -> int:
     """A fixed partition count for ``df``: one per core, or more up to the session's setting."""
     spark = df.sparkSession
-    by_size = _input_bytes(df) // _SINGLE_TASK_BYTES
+    by_size = _input_bytes(df) // _LEAST_BYTES_PER_TASK
     return min(shuffle_partitions(spark), max(spark.sparkContext.defaultParallelism, by_size))
 
 

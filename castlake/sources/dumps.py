@@ -8,9 +8,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
-from castlake.functions.dump_text import NULL_FIELD, SEPARATOR, decode_field, encode_line
+from castlake.functions.conversion import parse_text
+from castlake.functions.dump_text import decode_line, encode_line
 from castlake.functions.scalar import any_of, bounds_reached, constant
 from castlake.operators.ordering import last_before, with_running
 from castlake.operators.relational import labeled, with_costly_columns
@@ -116,18 +117,21 @@ def parse_lines(lines: DataFrame, schemas: Mapping[str, StructType]) -> DataFram
     Adds a struct per table, named like it and null in the lines of other tables, and a
     ``reject_reason`` for a line that is no row of its table.
     """
+    widest = max(map(len, schemas.values()))
+    fields = {f"_field_{index}": F.get("_fields", index) for index in range(widest)}
     typed, reasons = {}, []
     for table, schema in schemas.items():
         is_own = F.col("table_name") == table
-        raw = {field.name: F.get("_fields", index) for index, field in enumerate(schema)}
-        values = [decode_field(raw[f.name], f.dataType).alias(f.name) for f in schema]
+        texts = dict(zip(schema.names, map(F.col, fields)))
+        values = [parse_text(texts[f.name], f.dataType).alias(f.name) for f in schema]
         typed[table] = F.when(is_own, F.struct(*values))
-        unreadable = any_of((raw[name] != NULL_FIELD) & F.col(table)[name].isNull() for name in raw)
-        reasons.append(F.when(is_own & (F.size("_fields") != len(schema)), "field_count"))
-        reasons.append(F.when(is_own & unreadable, "field_type"))
-    split = with_costly_columns(lines, {"_fields": F.split("line_text", SEPARATOR)})
-    parsed = with_costly_columns(split, typed)
-    return parsed.withColumn(REJECT_REASON, F.coalesce(*reasons)).drop("_fields")
+        converted = [f.name for f in schema if not isinstance(f.dataType, StringType)]
+        lost = any_of(texts[name].isNotNull() & F.col(table)[name].isNull() for name in converted)
+        reason = F.when(F.size("_fields") != len(schema), "field_count").when(lost, "field_type")
+        reasons.append(F.when(is_own, reason))
+    split = with_costly_columns(lines, {"_fields": decode_line(F.col("line_text"))})
+    parsed = with_costly_columns(split, fields).withColumns(typed)
+    return parsed.withColumn(REJECT_REASON, F.coalesce(*reasons)).drop("_fields", *fields)
 
 
 def _opened_table(line: Column) -> Column:

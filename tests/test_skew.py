@@ -54,7 +54,8 @@ def test_a_salted_join_equals_the_plain_one(large_scale, how):
     facts = table(large_scale, "n int, k bigint, s string", [(n, *k) for n, k in enumerate(keys)])
     known = [(1, "a", "x"), (1, "a", "y"), (1, "b", "z"), (None, "a", "n"), (9, "a", "unused")]
     narrower = table(large_scale, "k int, s string, found string", known)
-    salted, plain = skew_join(facts, narrower, ["k", "s"], how), facts.join(narrower, ["k", "s"], how)
+    salted = skew_join(facts, narrower, ["k", "s"], how)
+    plain = facts.join(narrower, ["k", "s"], how)
     assert "_salt" in physical_plan(salted)
     assert rows(salted.select(plain.columns)) == rows(plain)
 
