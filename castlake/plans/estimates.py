@@ -9,6 +9,7 @@ from castlake.catalog import ACTORS, FILM_ACTORS, FILM_CATEGORY, FILMS
 from castlake.functions.dates import decade
 from castlake.functions.scalar import stable_uniform
 from castlake.operators.bridges import enrich_left_join
+from castlake.operators.relational import union_all
 from castlake.operators.sketches import (
     approx_neighborhood_sizes,
     approx_percentiles,
@@ -24,11 +25,19 @@ PRICE_PERCENTS = (10, 25, 50, 75, 90, 99)
 
 
 def actor_sketches(films: DataFrame, film_actors: DataFrame, film_category: DataFrame) -> DataFrame:
-    """A mergeable ``sketch`` of the distinct actors of each category and decade."""
+    """A mergeable ``sketch`` of the distinct actors of each category and decade.
+
+    A film with a huge cast is sketched once, and its categories get the sketch instead of the cast.
+    """
+    cell, cast = ["category_name", "decade"], distinct_sketch("actor_id").alias("sketch")
     dated = films.select("film_id", decade("release_date").alias("decade")).dropna()
-    credits = skew_join(film_actors, categorized(dated, film_category), "film_id")
-    cells = credits.groupBy("category_name", "decade")
-    return cells.agg(distinct_sketch("actor_id").alias("sketch"))
+    placed = categorized(dated, film_category)
+    is_huge = HotKeys(film_actors, "film_id").is_hot
+    parts = [
+        film_actors.where(~is_huge).join(placed, "film_id").groupBy(*cell).agg(cast),
+        film_actors.where(is_huge).groupBy("film_id").agg(cast).join(placed, "film_id"),
+    ]
+    return union_all(parts).groupBy(*cell).agg(F.hll_union_agg("sketch").alias("sketch"))
 
 
 def combine_actor_sketches(sketches: DataFrame) -> DataFrame:

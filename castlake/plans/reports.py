@@ -11,6 +11,7 @@ from castlake.functions.dates import age_on, decade, floor_to
 from castlake.functions.scalar import coalesce_default
 from castlake.functions.text import email_domain
 from castlake.operators.bridges import enrich_left_join, shared_member_avg
+from castlake.operators.cooccurrence import frequent_meetings
 from castlake.operators.overlaps import all_overlaps
 from castlake.operators.relational import group_count, top_per_group, union_all
 from castlake.operators.skew import HotKeys, skew_join
@@ -202,12 +203,14 @@ def top_actors_per_category(
 ) -> DataFrame:
     """Each category's actors with the best mean score over at least ``min_films`` films there."""
     scored = films.where(F.col("user_rating").isNotNull()).select("film_id", "user_rating")
-    records = (
-        skew_join(film_actors, categorized(scored, film_category), "film_id")
-        .groupBy("category_name", "actor_id")
-        .agg(F.count("*").alias("rated_count"), avg_user_rating())
-        .where(F.col("rated_count") >= min_films)
-    )
+    records = frequent_meetings(
+        film_actors,
+        categorized(scored, film_category),
+        "film_id",
+        ("actor_id", "category_name"),
+        min_films,
+        avg_user_rating(),
+    ).withColumnRenamed("meetings", "rated_count")
     order = [F.desc("avg_user_rating"), F.desc("rated_count"), "actor_id"]
     best = top_per_group(records.join(actors, "actor_id"), "category_name", order, n)
     return best.select(
