@@ -1,210 +1,97 @@
 """Run the film catalog's jobs.
 
 A source is a JDBC URL, a folder of NAME.parquet tables, a warehouse, or dump:PATH. A destination is
-a warehouse, which is any folder that Spark can write, or for some commands a JDBC URL.
+a JDBC URL or a warehouse, which is any folder that Spark can write.
 """
 
 import argparse
+import inspect
 import json
 import logging
-from argparse import Namespace
 from collections.abc import Sequence
 from pathlib import Path
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
-
-from castlake.catalog import (
-    CAST_CHANGES,
-    DEFAULT_TITLE,
-    FILM_CHANGES,
-    SOURCE_NAMES,
-    SOURCE_TABLES,
-)
-from castlake.operators.data_tests import declare_tests
-from castlake.operators.profiling import measure_tables
-from castlake.plans.backups import restore_dump, restore_report
-from castlake.plans.elt import build_models, check_models, run_elt
-from castlake.plans.models import MODEL_TESTS
-from castlake.plans.refresh import refresh_film_ratings
+from pyspark.sql import SparkSession
+
+from castlake.catalog import DEFAULT_TITLE
+from castlake.commands import inspection, loading, upkeep
 from castlake.queries import all_queries
 from castlake.runtime.session import build_session
-from castlake.sources.dumps import DumpFolder, read_script
-from castlake.sources.inserts import seed_database
 from castlake.sources.locations import open_destination, open_source
-from castlake.sources.replication import read_tables, replicate_database, snapshot_database
-from castlake.sources.tables import Destination, Source
 from castlake.sources.warehouse import Warehouse
-from castlake.streaming.jobs import STREAM_JOBS, start_stream
-
-_SHOWN_ROWS = 50
-
-
-def elt(spark: SparkSession, args: Namespace) -> None:
-    """Copy the five source tables and rebuild the models from the copy."""
-    warehouse = Warehouse(spark, args.warehouse)
-    _show(measure_tables(run_elt(_source(spark, args), warehouse, args.title, args.run_id)))
-
-
-def replicate(spark: SparkSession, args: Namespace) -> None:
-    """Copy tables unchanged and report what arrived."""
-    _show(replicate_database(_source(spark, args), _destination(spark, args), args.tables))
-
-
-def snapshot(spark: SparkSession, args: Namespace) -> None:
-    """Copy the source tables as of one commit, using the source's journal."""
-    commit = snapshot_database(_source(spark, args), _destination(spark, args), SOURCE_TABLES)
-    print(f"copied as of commit {commit}")
-
-
-def transform(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild the models from tables that are already loaded."""
-    _show(measure_tables(build_models(_source(spark, args), _destination(spark, args), args.title)))
-
-
-def check(spark: SparkSession, args: Namespace) -> int:
-    """Run the declared data tests. The exit status is 1 if any fails."""
-    tests = declare_tests(args.suite) if args.suite else MODEL_TESTS
-    report = sorted(check_models(_source(spark, args), tests).collect())
-    for row in report:
-        outcome = "pass" if row.passed else f"FAIL ({row.failures})"
-        print(f"{row.rule}({row.table_name}.{row.column_name}): {outcome}")
-    return 0 if all(row.passed for row in report) else 1
-
-
-def seed(spark: SparkSession, args: Namespace) -> None:
-    """Create the catalog's tables with new serial keys, setting invalid rows aside."""
-    warehouse = Warehouse(spark, args.warehouse)
-    seed_database(read_tables(_source(spark, args), SOURCE_NAMES), SOURCE_TABLES, warehouse)
-    _show(measure_tables(read_tables(warehouse)))
-
-
-def dump(spark: SparkSession, args: Namespace) -> None:
-    """Write tables as a plain-text dump, which can be read again as dump:PATH."""
-    DumpFolder(spark, args.path).write(read_tables(_source(spark, args), args.tables))
-
-
-def restore(spark: SparkSession, args: Namespace) -> None:
-    """Restore the source tables from an SQL script with COPY blocks."""
-    by_name = dict(zip(SOURCE_NAMES, SOURCE_TABLES))
-    specs = [by_name[name] for name in args.tables or SOURCE_NAMES]
-    destination = _destination(spark, args)
-    restore_dump(read_script(spark, args.path), destination, specs)
-    _show(restore_report(destination, specs))
-
-
-def refresh(spark: SparkSession, args: Namespace) -> None:
-    """Apply the source's two change feeds to stored models."""
-    feeds = read_tables(_source(spark, args), [FILM_CHANGES.name, CAST_CHANGES.name])
-    refresh_film_ratings(Warehouse(spark, args.warehouse), *feeds.values())
-
+from castlake.streaming.jobs import STREAM_JOBS
 
-def stream(spark: SparkSession, args: Namespace) -> None:
-    """Start or resume a streaming job."""
-    warehouse = Warehouse(spark, args.warehouse)
-    job = start_stream(args.job, warehouse, args.landing, args.interval, args.batch_bytes)
-    job.awaitTermination()
-
-
-def tables(spark: SparkSession, args: Namespace) -> None:
-    """List tables with their control totals."""
-    _show(measure_tables(read_tables(_source(spark, args), args.tables)))
-
-
-def superseded(spark: SparkSession, args: Namespace) -> None:
-    """Print the data folders that a warehouse no longer uses and that may be deleted."""
-    warehouse = Warehouse(spark, args.warehouse)
-    for name in warehouse.tables():
-        for path in warehouse.superseded_paths(name):
-            print(path)
-
-
-def sql(spark: SparkSession, args: Namespace) -> None:
-    """Run a Spark SQL query over the source's tables."""
-    for name, table in read_tables(_source(spark, args), args.tables).items():
-        table.createOrReplaceTempView(name)
-    _deliver(spark.sql(args.text), args.output)
-
-
-def query(spark: SparkSession, args: Namespace) -> None:
-    """Run a ready-made query on a folder of NAME.parquet tables."""
-    _deliver(all_queries()[args.name](spark, args.path), args.output)
+COMMANDS = (*loading.COMMANDS, *upkeep.COMMANDS, *inspection.COMMANDS)
 
 
 def _json_file(path: str) -> dict:
     return json.loads(Path(path).read_text(encoding="utf-8"))
 
 
-_JDBC_OPTIONS = {"type": _json_file, "help": "JSON file of JDBC options, such as the password"}
-_ARGUMENTS = {
-    "--source": {"required": True},
-    "--source-options": _JDBC_OPTIONS,
-    "--destination": {"required": True},
-    "--destination-options": _JDBC_OPTIONS,
-    "--warehouse": {"required": True},
-    "--tables": {"nargs": "+", "help": "only these tables"},
-    "--title": {"default": DEFAULT_TITLE, "help": "the title that specific_movie looks up"},
-    "--run-id": {"help": "repeat the id of a stopped run to finish it"},
-    "--suite": {"type": _json_file, "help": "JSON file of the form {table: {rule: [column]}}"},
-    "--landing": {"required": True, "help": "folder with a subfolder of Parquet files per feed"},
-    "--interval": {"help": "such as '1 minute'; by default, stop when caught up"},
-    "--batch-bytes": {"type": int, "help": "most input bytes per batch and feed"},
-    "--output": {"help": "write the whole result to this new folder instead of showing its start"},
+_POSITIONALS = {
     "job": {"choices": STREAM_JOBS},
     "name": {"choices": all_queries(), "metavar": "name", "help": "one of %(choices)s"},
+    "subject": {"choices": upkeep.PROPOSAL_SUBJECTS},
     "path": {},
     "text": {},
 }
-_SOURCE = ("--source", "--source-options")
-_DESTINATION = ("--destination", "--destination-options")
-_COMMANDS = {
-    elt: (*_SOURCE, "--warehouse", "--title", "--run-id"),
-    replicate: (*_SOURCE, *_DESTINATION, "--tables"),
-    snapshot: (*_SOURCE, *_DESTINATION),
-    transform: (*_SOURCE, *_DESTINATION, "--title"),
-    check: (*_SOURCE, "--suite"),
-    seed: (*_SOURCE, "--warehouse"),
-    dump: ("path", *_SOURCE, "--tables"),
-    restore: ("path", *_DESTINATION, "--tables"),
-    refresh: (*_SOURCE, "--warehouse"),
-    stream: ("job", "--landing", "--warehouse", "--interval", "--batch-bytes"),
-    tables: (*_SOURCE, "--tables"),
-    superseded: ("--warehouse",),
-    sql: ("text", *_SOURCE, "--tables", "--output"),
-    query: ("name", "path", "--output"),
+_OPTIONS = {
+    "source": {"required": True},
+    "destination": {"required": True},
+    "warehouse": {"required": True},
+    "tables": {"nargs": "+", "help": "only these tables"},
+    "title": {"default": DEFAULT_TITLE, "help": "the title that specific_movie looks up"},
+    "run_id": {"help": "repeat the id of a stopped run to finish it without doubling anything"},
+    "suite": {"type": _json_file, "help": "JSON file of the form {table: {rule: [column]}}"},
+    "fraction": {"type": float, "default": 0.1, "help": "each film's chance to be chosen"},
+    "landing": {"required": True, "help": "folder with a subfolder of Parquet files per feed"},
+    "interval": {"help": "such as '1 minute'; by default, stop when caught up"},
+    "batch_bytes": {"type": int, "help": "most input bytes per batch and feed"},
+    "output": {"help": "write the whole result to this new folder instead of showing its start"},
 }
+_JDBC_OPTIONS = {"type": _json_file, "help": "JSON file of JDBC options, such as the password"}
+_STORES = {"source": open_source, "destination": open_destination}
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit status."""
-    parser = argparse.ArgumentParser(prog="castlake", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="command")
-    for command, arguments in _COMMANDS.items():
-        summary = command.__doc__
-        subparser = commands.add_parser(command.__name__, help=summary, description=summary)
-        subparser.set_defaults(command=command)
-        for argument in arguments:
-            subparser.add_argument(argument, **_ARGUMENTS[argument])
-    args = parser.parse_args(argv)
-
+    given = vars(_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("castlake").setLevel(logging.INFO)
-    return args.command(spark or build_session(), args) or 0
-
-
-def _source(spark: SparkSession, args: Namespace) -> Source:
-    return open_source(spark, args.source, args.source_options)
 
+    spark, command = spark or build_session(), given["command"]
+    parameters = inspect.signature(command).parameters
+    return command(*(_argument(spark, name, given) for name in parameters)) or 0
 
-def _destination(spark: SparkSession, args: Namespace) -> Destination:
-    return open_destination(spark, args.destination, args.destination_options)
 
-
-def _deliver(result: DataFrame, output: str | None) -> None:
-    if output:
-        result.write.parquet(output)
-    else:
-        _show(result)
-
-
-def _show(result: DataFrame) -> None:
-    result.show(_SHOWN_ROWS, truncate=60)
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="castlake", description=__doc__)
+    subparsers = parser.add_subparsers(required=True, metavar="command")
+    for command in COMMANDS:
+        summary = command.__doc__
+        own = subparsers.add_parser(_dashed(command.__name__), help=summary, description=summary)
+        own.set_defaults(command=command)
+        for name in inspect.signature(command).parameters:
+            if name in _POSITIONALS:
+                own.add_argument(name, **_POSITIONALS[name])
+            if name in _OPTIONS:
+                own.add_argument(f"--{_dashed(name)}", **_OPTIONS[name])
+            if name in _STORES:
+                own.add_argument(f"--{name}-options", **_JDBC_OPTIONS)
+    return parser
+
+
+def _argument(spark: SparkSession, name: str, given: dict[str, Any]) -> Any:
+    """The value of a command's parameter, with locations opened."""
+    if name == "spark":
+        return spark
+    if name == "warehouse":
+        return Warehouse(spark, given[name])
+    if name in _STORES:
+        return _STORES[name](spark, given[name], given[f"{name}_options"])
+    return given[name]
+
+
+def _dashed(name: str) -> str:
+    return name.replace("_", "-")

@@ -50,5 +50,6 @@ def segment_actors(
         standardized[name] = coalesce_default(F.try_divide(axis - mean, F.lit(deviation)), 0.0)
     assembler = VectorAssembler(inputCols=list(axes), outputCol="features")
     features = assembler.transform(points.rows.withColumns(standardized))
-    model = KMeans(k=segments, seed=seed, tol=_SETTLED, predictionCol="segment").fit(features)
-    return model.transform(features).select(*careers.columns, "segment")
+    # Spark's block solver fails on fewer distinct points than segments.
+    kmeans = KMeans(k=segments, seed=seed, tol=_SETTLED, solver="row", predictionCol="segment")
+    return kmeans.fit(features).transform(features).select(*careers.columns, "segment")

@@ -11,7 +11,8 @@ from castlake.catalog import CERTIFICATES, FILMS
 from castlake.learning import evidence
 from castlake.learning.clue_model import ClueModel
 from castlake.learning.evidence import SMOOTHING, film_clues, is_held_out
-from castlake.learning.proposals import Proposals, report
+from castlake.learning.proposals import Proposals
+from castlake.operators.cooccurrence import commonest_labels
 from castlake.operators.relational import group_count, top_per_group
 from castlake.operators.skew import HotKeys, skew_join
 from castlake.plans.measures import categorized
@@ -42,7 +43,7 @@ def predict_user_rating(
         rmse=F.sqrt(F.avg(F.pow(F.col("predicted_rating") - score, 2))),
         baseline_rmse=F.sqrt(F.avg(F.pow(model.means["score"] - score, 2))),
     )
-    return report("scores", proposed.rows, proposed.metrics)
+    return Proposals("scores", proposed.rows, proposed.metrics)
 
 
 def score_films(model: ClueModel, films: DataFrame, clues: DataFrame) -> DataFrame:
@@ -70,7 +71,7 @@ def predict_certificate(
         accuracy=_share(certificate == F.col("predicted_certificate")),
         baseline_accuracy=_share(certificate == most_common),
     )
-    return report("certificates", proposed.rows, proposed.metrics)
+    return Proposals("certificates", proposed.rows, proposed.metrics)
 
 
 def certify_films(model: ClueModel, films: DataFrame, clues: DataFrame) -> DataFrame:
@@ -96,21 +97,17 @@ def suggest_categories(
     clues = film_clues(films, film_actors, film_category, CATEGORY_CLUES).drop("kind")
     by_film, by_clue = HotKeys(clues, "film_id"), HotKeys(clues, "clue")
 
-    counts = materialize(group_count(by_film.join(clues, training), ["clue", "category_name"]))
-    typical = top_per_group(counts, "clue", [F.desc("row_count"), "category_name"], n)
-    totals = counts.groupBy("clue").agg(F.sum("row_count").alias("total"))
-    share = F.col("row_count") / (F.col("total") + SMOOTHING)
+    typical = commonest_labels(clues, training, "film_id", ("clue", "category_name"), n)
+    share = F.col("meetings") / (F.col("total") + SMOOTHING)
     # Decimal votes add up the same in any order, so ties break the same way in every run.
-    votes = typical.join(totals, "clue").select(
-        "clue", "category_name", share.cast("decimal(7,6)").alias("vote")
-    )
+    votes = typical.select("clue", "category_name", share.cast("decimal(7,6)").alias("vote"))
 
     wanted = films.select("film_id").join(training.select("film_id").distinct(), "film_id", "anti")
     ballots = by_clue.join(by_film.join(clues, wanted, "left_semi"), votes)
     tallies = ballots.groupBy("film_id", "category_name").agg(F.sum("vote").alias("votes"))
     best = top_per_group(tallies, "film_id", [F.desc("votes"), "category_name"], n)
     suggested = materialize(best.select("film_id", "place", "category_name"))
-    return report("categories", suggested, _hit_rates(suggested, assigned))
+    return Proposals("categories", suggested, _hit_rates(suggested, assigned))
 
 
 def _hit_rates(suggested: DataFrame, assigned: DataFrame) -> dict[str, float | None]:

@@ -4,12 +4,13 @@ A feed has the columns ``change_id`` (greater is later; rows that share one are
 ``change_type``, and the whole row as it is after the change.
 """
 
+import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from castlake.functions.scalar import all_of, coalesce_default
+from castlake.functions.scalar import all_of, coalesce_default, names_where
 from castlake.operators.ordering import first_after, last_before, sum_before, with_running
 from castlake.operators.relational import latest_per_key, union_all
 from castlake.operators.skew import HotKeys
@@ -66,6 +67,14 @@ def apply_changes(table: DataFrame, changes: DataFrame, key: Sequence[str]) -> D
     return without_keys(table, changes, key).unionByName(written)
 
 
+def table_as_of(
+    table: DataFrame, feed: DataFrame, spec: TableSpec, instant: datetime.datetime
+) -> DataFrame:
+    """The table as it stood at ``instant``, given an extract and the changes committed since."""
+    committed = feed.where(F.col("changed_at") <= F.lit(instant))
+    return apply_changes(table, deciding_changes(committed, spec), spec.key)
+
+
 def version_history(table: DataFrame, feed: DataFrame, spec: TableSpec) -> DataFrame:
     """Every version of each row with the period in which it held: a type 2 dimension.
 
@@ -73,37 +82,69 @@ def version_history(table: DataFrame, feed: DataFrame, spec: TableSpec) -> DataF
     ``valid_to`` for a version that still holds. A change that alters nothing starts no version,
     and a delete only ends one.
     """
-    key, values = list(spec.key), spec.value_names
-    present = ~is_delete()
-    # Every absent state is the same value, and unlike null it is carried to the next row.
-    state = F.struct(
-        present.alias("present"), *(F.when(present, F.col(name)).alias(name) for name in values)
-    )
-    initial = table.withColumn("change_type", F.lit("insert"))
-    logged = feed.select(*spec.names, "change_id", "change_type", "changed_at").distinct()
-    states = union_all([initial, logged]).select(
-        *key, "change_id", state.alias("state"), F.col("changed_at").alias("valid_from")
-    )
-
-    groups = HotKeys(feed, key)
-    order = change_order()
-    compared = with_running(states, groups, order, previous=last_before("state"))
+    groups = HotKeys(feed, spec.key)
     periods = with_running(
-        compared.where(~F.col("state").eqNullSafe(F.col("previous"))),
+        _transitions(table, feed, spec, groups).where(_alters_state()),
         groups,
-        order,
+        change_order(),
         earlier_versions=sum_before(F.col("state.present").cast("int")),
-        valid_to=first_after("valid_from"),
+        valid_to=first_after("changed_at"),
     )
     return periods.where("state.present").select(
-        *key,
+        *spec.key,
         (F.col("earlier_versions") + 1).alias("version"),
-        *(f"state.{name}" for name in values),
-        "valid_from",
+        *(f"state.{name}" for name in spec.value_names),
+        F.col("changed_at").alias("valid_from"),
         "valid_to",
     )
 
 
+def change_effects(table: DataFrame, feed: DataFrame, spec: TableSpec) -> DataFrame:
+    """What each change did to its row: ``created``, ``removed``, ``altered`` or ``none``.
+
+    ``changed_columns`` compares a row that exists before and after. A change ``contradicts_state``
+    if it inserts a row that exists, or updates or deletes one that doesn't, which is the sign of
+    a feed that has lost changes or started from another extract.
+    """
+    is_present, was_present = F.col("state.present"), coalesce_default("previous.present", False)
+    effect = (
+        F.when(is_present & ~was_present, "created")
+        .when(was_present & ~is_present, "removed")
+        .when(is_present & _alters_state(), "altered")
+        .otherwise("none")
+    )
+    differs = {
+        name: ~F.col("state")[name].eqNullSafe(F.col("previous")[name]) for name in spec.value_names
+    }
+    steps = _transitions(table, feed, spec, HotKeys(feed, spec.key))
+    return steps.where(F.col("change_id").isNotNull()).select(
+        "change_id",
+        *spec.key,
+        "change_type",
+        effect.alias("effect"),
+        F.when(is_present & was_present, names_where(differs)).alias("changed_columns"),
+        ((F.col("change_type") == "insert") == was_present).alias("contradicts_state"),
+    )
+
+
 def change_order() -> list[Column]:
     """Commit order, with the initial row, which has no ``change_id``, before every change."""
     return [F.col("change_id").isNotNull().cast("int"), coalesce_default("change_id", 0)]
+
+
+def _transitions(table: DataFrame, feed: DataFrame, spec: TableSpec, groups: HotKeys) -> DataFrame:
+    """Each row of ``table`` and each distinct change as a ``state``, with the ``previous`` one."""
+    present = ~is_delete()
+    # Every absent state is the same value, and unlike null it is carried to the next row.
+    values = [F.when(present, F.col(name)).alias(name) for name in spec.value_names]
+    state = F.struct(present.alias("present"), *values)
+    initial = table.withColumn("change_type", F.lit("insert"))
+    logged = feed.select(*spec.names, "change_id", "change_type", "changed_at").distinct()
+    states = union_all([initial, logged]).select(
+        *spec.key, "change_id", "change_type", "changed_at", state.alias("state")
+    )
+    return with_running(states, groups, change_order(), previous=last_before("state"))
+
+
+def _alters_state() -> Column:
+    return ~F.col("state").eqNullSafe(F.col("previous"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from castlake.functions.aggregates import total
 from castlake.operators.constraints import check_foreign_key, check_unique
 from castlake.operators.relational import labeled, union_all
+from castlake.schema import TableSpec
 
 NOT_NULL = "not_null"
 UNIQUE = "unique"
@@ -65,7 +66,19 @@ def declare_tests(suite: Suite) -> list[DataTest]:
     ]
 
 
-def tested_tables(tests: Iterable[DataTest]) -> list[str]:
+def limit_tests(spec: TableSpec) -> list[DataTest]:
+    """A test for every length, range and foreign key that a table declares."""
+    tests = []
+    for column in spec.columns:
+        length = None if column.max_length is None else (column.max_length,)
+        limits = {MAX_LENGTH: length, RANGE: column.between, FOREIGN_KEY: column.parent}
+        for rule, arguments in limits.items():
+            if arguments:
+                tests.append(DataTest(spec.name, column.name, rule, arguments))
+    return tests
+
+
+def tested_tables(tests: Sequence[DataTest]) -> list[str]:
     """The tables that the tests read, parents included."""
     parents = {test.arguments[0] for test in tests if test.rule == FOREIGN_KEY}
     return sorted({test.table for test in tests} | parents)
@@ -139,4 +152,5 @@ def _report(df: DataFrame, failures: Mapping[DataTest, Column]) -> DataFrame:
 
 
 def _described(test: DataTest, finding: Column) -> Column:
-    return F.struct(F.lit(test.column).alias("column_name"), F.lit(test.rule).alias("rule"), finding)
+    column, rule = F.lit(test.column).alias("column_name"), F.lit(test.rule).alias("rule")
+    return F.struct(column, rule, finding)

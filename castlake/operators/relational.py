@@ -24,6 +24,13 @@ def project_columns(
     return df.select(*keep, *(value.alias(name) for name, value in (derived or {}).items()))
 
 
+def with_descriptions(df: DataFrame, descriptions: Mapping[str, str]) -> DataFrame:
+    """Give columns the comments that readers of a stored table will see. Others keep theirs."""
+    for name in descriptions.keys() & df.columns:
+        df = df.withMetadata(name, {"comment": descriptions[name]})
+    return df
+
+
 def with_costly_columns(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add new columns that are computed once per row, however often later steps refer to them.
 

@@ -1,14 +1,17 @@
-"""Audits of an extracted database and of its change feeds."""
+"""Audits of an extracted database, of the loads that copied it and of its change feeds."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from castlake.catalog import SOURCE_TABLES
+from castlake.catalog import CERTIFICATES, FILMS, SOURCE_TABLES
+from castlake.functions.aggregates import total
 from castlake.functions.dates import MICROS_PER_SECOND, micros_between, utc_date
+from castlake.functions.scalar import coalesce_default
 from castlake.operators.changes import is_delete
 from castlake.operators.constraints import check_foreign_key
+from castlake.operators.data_tests import ACCEPTED_VALUES, DataTest, limit_tests
 from castlake.operators.ordering import least_after, with_running
 from castlake.operators.profiling import exact_percentiles
 from castlake.operators.relational import group_count, labeled, union_all
@@ -17,6 +20,12 @@ from castlake.operators.temporal import as_of_join
 from castlake.runtime.scratch import materialize
 from castlake.schema import TableSpec
 
+# What the source tables should meet beyond their keys and required columns.
+LIMIT_TESTS = [
+    *(test for spec in SOURCE_TABLES for test in limit_tests(spec)),
+    DataTest(FILMS.name, "rating", ACCEPTED_VALUES, CERTIFICATES),
+]
+
 _LAG_PERCENTILES = {"median_lag": 50, "p99_lag": 99, "max_lag": 100}
 
 
@@ -35,6 +44,32 @@ def dangling_rows(
     return union_all(broken)
 
 
+def audit_loads(loaded: DataFrame) -> DataFrame:
+    """Account for every row that each load appended, which shows the loads that were run twice.
+
+    A film's first row in a load counts under ``new_films`` or, if an earlier load had the film,
+    ``reloaded_films``. Its further rows in that load are ``repeated_rows``.
+    """
+    has_id, copies = F.col("film_id").isNotNull(), F.col("copies")
+    deliveries = group_count(loaded, ["loaded_at", "film_id"], "copies")
+    loads = deliveries.groupBy("loaded_at").agg(
+        F.sum(copies).alias("row_count"),
+        F.count("film_id").alias("films"),
+        total(F.when(has_id, copies - 1)).alias("repeated_rows"),
+        total(F.when(~has_id, copies)).alias("rows_without_id"),
+    )
+    debuts = loaded.where(has_id).groupBy("film_id").agg(F.min("loaded_at").alias("loaded_at"))
+    new_films = coalesce_default("debuts", 0)
+    return loads.join(group_count(debuts, "loaded_at", "debuts"), "loaded_at", "left").select(
+        "loaded_at",
+        "row_count",
+        new_films.alias("new_films"),
+        (F.col("films") - new_films).alias("reloaded_films"),
+        "repeated_rows",
+        "rows_without_id",
+    )
+
+
 def feed_lag(feeds: DataFrame) -> DataFrame:
     """Per ``feed`` and UTC day of commit, how late, repeated and out of order changes arrive.
 

@@ -13,7 +13,6 @@ from castlake.operators.graphs import connected_components, star_edges
 from castlake.operators.overlaps import similar_sets
 from castlake.operators.relational import union_all
 from castlake.operators.skew import skew_join
-from castlake.runtime.scratch import materialize
 from castlake.sources.tables import materialize_table
 from castlake.sources.warehouse import Warehouse
 

@@ -24,6 +24,18 @@ SPECIFIC_MOVIE = "specific_movie"
 PASS_THROUGH_MODELS = (FILMS.name, FILM_ACTORS.name, ACTORS.name)
 MODEL_NAMES = (*PASS_THROUGH_MODELS, SPECIFIC_MOVIE, FILM_RATINGS)
 
+MODEL_DESCRIPTIONS = {
+    **{spec.name: spec.descriptions for spec in (FILMS, FILM_ACTORS, ACTORS)},
+    SPECIFIC_MOVIE: FILMS.descriptions,
+    FILM_RATINGS: {
+        **FILMS.descriptions,
+        "rating_category": "Band of the viewers' score",
+        "actors": "Names of the cast, sorted and joined by commas",
+        "actor_count": "Number of credited actors that have a record",
+        "avg_actor_rating": "Mean score of the cast's films, once per shared actor",
+    },
+}
+
 MODEL_TESTS = declare_tests(
     {
         FILMS.name: {UNIQUE: ["film_id"], NOT_NULL: FILMS.names},

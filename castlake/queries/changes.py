@@ -1,15 +1,19 @@
 """Batch jobs over the two change feeds."""
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from castlake.catalog import CAST_CHANGES, FILM_ACTORS, FILM_CATEGORY, FILM_CHANGES, FILMS
-from castlake.operators.changes import version_history
+from castlake.operators.changes import change_effects, table_as_of, version_history
 from castlake.operators.relational import labeled, union_all
 from castlake.plans import audits, incremental, refresh
 from castlake.plans.models import FILM_RATINGS
 from castlake.queries.inputs import new_warehouse, read, read_by_name, warehouse_with
 from castlake.sources.tables import materialize_table
 
+RECOVERY_POINT = datetime.datetime(2026, 3, 2, tzinfo=datetime.timezone.utc)
+
 
 def merge_film_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the film feed into a stored copy of films."""
@@ -39,6 +43,22 @@ def film_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize_table(history, new_warehouse(spark), "film_history")
 
 
+def cast_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every period in which each actor was credited on each film."""
+    history = version_history(*read(spark, data_dir, FILM_ACTORS, CAST_CHANGES), FILM_ACTORS)
+    return materialize_table(history, new_warehouse(spark), "cast_history")
+
+
+def films_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover the films table as it stood one day after the extract."""
+    return table_as_of(*read(spark, data_dir, FILMS, FILM_CHANGES), FILMS, RECOVERY_POINT)
+
+
+def film_change_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each film change really altered, and whether it fits the state before it."""
+    return change_effects(*read(spark, data_dir, FILMS, FILM_CHANGES), FILMS)
+
+
 def cast_changes_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cast change with its film as it stood at that moment."""
     return audits.cast_changes_as_of(*read(spark, data_dir, CAST_CHANGES, FILM_CHANGES, FILMS))

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from castlake.catalog import CAST_INSERTS, FILM_ACTORS, FILM_INSERTS, FILMS, LOADED_FILMS
 from castlake.operators import constraints, profiling
 from castlake.operators.comparison import compare_rows
+from castlake.operators.data_tests import run_data_tests
 from castlake.operators.relational import count_rows, labeled, union_all
 from castlake.plans import audits, repairs
 from castlake.queries.inputs import new_warehouse, read, read_by_name, warehouse_with
@@ -21,6 +22,11 @@ def verify_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_rows(*read(spark, data_dir, FILMS, LOADED_FILMS))
 
 
+def audit_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each nightly load appended: new films, films loaded before, repeats and null ids."""
+    return audits.audit_loads(*read(spark, data_dir, LOADED_FILMS))
+
+
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loaded rows behind each failed not-null test."""
     return constraints.check_not_null(*read(spark, data_dir, LOADED_FILMS), FILMS.names)
@@ -54,6 +60,11 @@ def check_type_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.check_type_bounds(offered, FILMS, ["row_id"]).distinct()
 
 
+def check_declared_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One report on all lengths, ranges, certificates and references of the source tables."""
+    return run_data_tests(read_by_name(spark, data_dir), audits.LIMIT_TESTS)
+
+
 def constraint_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why the source table would refuse the loaded films: offenders per column and rule."""
     loaded, films = read(spark, data_dir, LOADED_FILMS, FILMS)

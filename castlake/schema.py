@@ -57,6 +57,10 @@ class TableSpec:
     def foreign_keys(self) -> list[ColumnSpec]:
         return [column for column in self.columns if column.parent]
 
+    @property
+    def descriptions(self) -> dict[str, str]:
+        return {column.name: column.description for column in self.columns}
+
     @property
     def schema(self) -> StructType:
         """The Spark schema, with the descriptions as column comments."""

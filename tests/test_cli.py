@@ -1,13 +1,14 @@
 import json
-import shutil
 
 import pytest
 
+from castlake.catalog import FILM_CHANGES, LOADED_FILMS, SOURCE_NAMES
 from castlake.cli import main
+from castlake.learning.proposals import QUALITY_LOG
 from castlake.queries import definition
 from castlake.sources.jdbc import embedded_database
-from tests.awkward_catalog import DUMP
-from tests.support import assert_same_rows, run_sql
+from tests.awkward_catalog import DUMP, awkward_tables
+from tests.support import assert_same_rows, rows, run_sql, write_tables
 
 
 @pytest.fixture
@@ -22,7 +23,8 @@ def run(spark, capsys):
 def test_a_night_and_the_morning_after(run, awkward_dir, warehouse, tmp_path):
     models = warehouse.layer("model")
     run("elt", "--source", awkward_dir, "--warehouse", warehouse.folder.path, "--title", "NULL")
-    assert "specific_movie" in run("tables", "--source", models.folder.path)
+    assert "specific_movie" in run("totals", "--source", models.folder.path)
+    assert "film_ratings.rating:string  Age" in run("describe", "--source", models.folder.path)
     statement = "SELECT DISTINCT lower(title) || '!' FROM specific_movie"
     assert "null!" in run("sql", statement, "--source", models.folder.path)
     assert "not_null(films.price): FAIL" in run("check", "--source", models.folder.path, status=1)
@@ -35,7 +37,7 @@ def test_a_night_and_the_morning_after(run, awkward_dir, warehouse, tmp_path):
     assert_same_rows(models.read("film_ratings"), expected)
 
 
-def test_a_table_travels_through_a_dump_and_a_database(spark, run, awkward_dir, warehouse, tmp_path):
+def test_a_table_travels_through_dump_and_database(spark, run, awkward_dir, warehouse, tmp_path):
     run("dump", tmp_path / "dump", "--source", awkward_dir, "--tables", "films")
     with embedded_database(spark) as database:
         run("replicate", "--source", f"dump:{tmp_path}/dump", "--destination", database.url)
@@ -57,3 +59,55 @@ def test_a_query_result_can_be_saved(spark, run, awkward_dir, tmp_path):
     run("query", "check_unique", awkward_dir, "--output", tmp_path / "result")
     saved = spark.read.parquet(str(tmp_path / "result"))
     assert_same_rows(saved, run_sql(awkward_dir, definition("check_unique")))
+
+
+@pytest.fixture
+def copied(run, awkward_dir, warehouse):
+    """The options that name the catalog as the source and a fresh copy of it as the warehouse."""
+    tables = ("--tables", *SOURCE_NAMES, LOADED_FILMS.name)
+    run("replicate", "--source", awkward_dir, "--destination", warehouse.folder.path, *tables)
+    return "--source", awkward_dir, "--warehouse", warehouse.folder.path
+
+
+def test_a_copy_verifies_until_changes_are_merged(run, copied, awkward_dir, warehouse):
+    both_sides = ("--source", awkward_dir, "--destination", warehouse.folder.path)
+    assert "films: 0 missing, 0 surplus" in run("verify", *both_sides)
+    run("merge", *copied)
+    run("verify", *both_sides, "--tables", "films", status=1)
+    expected = run_sql(awkward_dir, definition("merge_cast_changes"))
+    assert_same_rows(warehouse.read("film_actors"), expected)
+
+
+def test_upkeep_of_a_warehouse(run, copied, awkward_dir, warehouse):
+    before = warehouse.read("films").count()
+    for _ in range(2):
+        run("insert-films", *copied, "--run-id", "monday")
+    added = run_sql(awkward_dir, definition("insert_film_batches")).num_rows
+    assert warehouse.read("films").count() == before + added
+    assert "admitted" in run("insert-credits", *copied)
+    assert "cast_rows" in run("purge", *copied)
+    assert "dedupe" in run("sync", *copied)
+
+
+def test_a_stream_catches_up_and_stops(run, copied, awkward_dir, warehouse, tmp_path):
+    write_tables(tmp_path / FILM_CHANGES.name, {FILM_CHANGES: awkward_tables()[FILM_CHANGES]})
+    run("stream", "film_replica", "--landing", tmp_path, "--warehouse", warehouse.folder.path)
+    expected = run_sql(awkward_dir, definition("merge_film_changes"))
+    assert_same_rows(warehouse.read("films"), expected)
+
+
+def test_a_development_catalog_from_sample_to_publication(run, awkward_dir, warehouse):
+    cut, seeded, public = (warehouse.layer(name) for name in ("cut", "seeded", "public"))
+    run("sample", "--source", awkward_dir, "--destination", cut.folder.path, "--fraction", 0.5)
+    run("replicate", "--source", awkward_dir, "--destination", cut.folder.path, "--tables", "users")
+    run("seed", "--source", cut.folder.path, "--warehouse", seeded.folder.path)
+    run("transform", "--source", seeded.folder.path, "--destination", seeded.folder.path)
+    run("publish", "--source", seeded.folder.path, "--destination", public.folder.path)
+    ids = [row[0] for name in public.tables() for row in rows(public.read(name))]
+    assert ids and sorted(ids) == list(range(1, seeded.read("films").count() + 1))
+
+
+def test_proposals_are_stored_with_their_quality(run, awkward_dir, warehouse):
+    run("propose", "scores", "--source", awkward_dir, "--warehouse", warehouse.folder.path)
+    assert warehouse.tables() == [QUALITY_LOG, "proposed_scores"]
+    assert dict(rows(warehouse.read(QUALITY_LOG).select("measure", "value")))["rmse"] > 0

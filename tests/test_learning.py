@@ -71,7 +71,8 @@ def test_held_out_values_influence_no_prediction(
 ):
     films, *others = read(large_scale, awkward_dir, *EVIDENCE)
     altered = films.withColumn(column, F.when(is_held_out(), other_value).otherwise(F.col(column)))
-    first, second = (predict(df, *others, str(tmp_path)).rows.drop(column) for df in (films, altered))
+    first = predict(films, *others, str(tmp_path)).rows.drop(column)
+    second = predict(altered, *others, str(tmp_path)).rows.drop(column)
     assert_same_rows(first, second)
     assert all(value in CERTIFICATES or 1 <= value <= 5 for *_, value in rows(first))
 
@@ -127,8 +128,8 @@ def test_every_film_gets_as_many_new_actors_as_exist(spark, large_scale, awkward
     casts, offers = grouped(rows(training)), grouped(suggested)
     everyone = {actor for cast in casts.values() for actor in cast}
     for film_id, cast in casts.items():
-        available = everyone - set(cast)
-        assert len(available & set(offers[film_id])) == len(offers[film_id]) == min(5, len(available))
+        available, offered = everyone - set(cast), offers[film_id]
+        assert len(available & set(offered)) == len(offered) == min(5, len(available))
 
 
 def test_career_segments_are_tight(spark, medium_dir):

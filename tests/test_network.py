@@ -11,6 +11,8 @@ from castlake.plans import network
 from castlake.queries.inputs import read
 from tests.support import film, rows, table
 
+CASES = [("spark", "small_dir"), ("large_scale", "awkward_dir")]
+
 
 def incidence(links, film_ids):
     """A matrix with a row per film and a column per linked actor."""
@@ -29,7 +31,7 @@ def test_components_of_a_long_chain_a_star_and_a_loner(any_scale):
     assert rows(connected_components(nodes, edges)) == rows(expected)
 
 
-@pytest.mark.parametrize(("session", "data"), [("spark", "small_dir"), ("large_scale", "awkward_dir")])
+@pytest.mark.parametrize(("session", "data"), CASES)
 def test_influence_is_within_a_percent_of_the_direct_solution(request, session, data):
     [film_actors] = read(*map(request.getfixturevalue, (session, data)), FILM_ACTORS)
     links = rows(film_actors)
@@ -45,7 +47,7 @@ def test_influence_in_a_graph_where_all_are_alike(spark):
     assert dict(rows(network.actor_influence(links))) == pytest.approx({1: 1, 2: 1, 3: 1})
 
 
-@pytest.mark.parametrize(("session", "data"), [("spark", "small_dir"), ("large_scale", "awkward_dir")])
+@pytest.mark.parametrize(("session", "data"), CASES)
 def test_propagated_ratings_solve_their_equations(request, session, data):
     films, film_actors = read(*map(request.getfixturevalue, (session, data)), FILMS, FILM_ACTORS)
     film_ids, scores = zip(*rows(films.select("film_id", "user_rating")))
@@ -73,9 +75,10 @@ def test_ratings_propagate_where_repeated_averaging_would_crawl(spark):
     films = table(spark, FILMS, [film(film_id, scores.get(film_id)) for film_id in film_ids])
     filled = network.propagate_ratings(films, table(spark, FILM_ACTORS, links))
 
-    expected = {film_id: 1 + film_id / 2 for film_id in range(9)} | dict.fromkeys([20, 21, 22])
-    expected |= dict.fromkeys(range(100, 3000), 2.5)
-    assert dict(rows(filled.drop("origin"))) == pytest.approx(expected, rel=0.001)
+    found = dict(rows(filled.drop("origin")))
+    assert [found.pop(film_id) for film_id in (20, 21, 22)] == [None] * 3
+    expected = {film_id: 1 + film_id / 2 for film_id in range(9)}
+    assert found == pytest.approx(expected | dict.fromkeys(range(100, 3000), 2.5), rel=0.001)
 
 
 def test_communities_are_modular_and_do_not_depend_on_partitioning(spark, large_scale, medium_dir):
