@@ -22,11 +22,11 @@ def run(spark, capsys):
 
 def test_a_night_and_the_morning_after(run, awkward_dir, warehouse, tmp_path):
     models = warehouse.layer("model")
-    run("elt", "--source", awkward_dir, "--warehouse", warehouse.folder.path, "--title", "NULL")
+    run("elt", "--source", awkward_dir, "--warehouse", warehouse.folder.path, "--title", "%_")
     assert "specific_movie" in run("totals", "--source", models.folder.path)
     assert "film_ratings.rating:string  Age" in run("describe", "--source", models.folder.path)
     statement = "SELECT DISTINCT lower(title) || '!' FROM specific_movie"
-    assert "null!" in run("sql", statement, "--source", models.folder.path)
+    assert "%_!" in run("sql", statement, "--source", models.folder.path)
     assert "not_null(films.price): FAIL" in run("check", "--source", models.folder.path, status=1)
 
     suite = tmp_path / "suite.json"

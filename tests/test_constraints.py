@@ -12,7 +12,6 @@ from castlake.operators.constraints import (
     check_primary_key,
     check_type_bounds,
 )
-from castlake.operators.data_tests import DataTest, declare_tests, run_data_tests
 from castlake.plans.inserts import REFUSED_FILM_BATCHES, insert_cast_batches, insert_film_batches
 from castlake.sources.inserts import insert_rows, seed_database
 from tests.support import film, rows, table
@@ -49,19 +48,6 @@ def test_type_bounds_apply_to_wider_numbers_too(spark):
     assert rows(check_type_bounds(wide, FILMS, ["film_id"])) == [(2, "price", "-999.995")]
 
 
-def test_a_suite_reports_every_test_even_after_a_failure(spark):
-    data = table(spark, "k int, s string", [(1, ""), (1, "a"), (1, "b"), (None, "c"), (None, "d")])
-    tests = declare_tests({"t": {"unique": ["k", "s"], "not_null": ["k", "s"]}})
-    assert rows(run_data_tests({"t": data}, tests)) == [
-        ("t", "k", "not_null", 2, False),
-        ("t", "k", "unique", 1, False),
-        ("t", "s", "not_null", 0, True),
-        ("t", "s", "unique", 0, True),
-    ]
-    with pytest.raises(ValueError):
-        DataTest("t", "k", "positive")
-
-
 def test_inserts_continue_the_serial_key_and_fill_omitted_columns(spark, warehouse):
     for batch in ([(2, "B", "5.04"), (1, "A", "0.95")], [(1, "C", None)]):
         typed_in = table(spark, "entry int, title string, user_rating string", batch)

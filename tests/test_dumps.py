@@ -1,12 +1,14 @@
 """Dumps and restores. The damaged lines here are made up for the tests."""
 
+import re
+
 import pytest
 
-from castlake.catalog import ACTORS, DUMP_LINES
+from castlake.catalog import ACTORS, DUMP_LINES, SOURCE_TABLES
 from castlake.plans.backups import REJECTED_LINES, restore_dump
 from castlake.queries.inputs import read, read_by_name
 from castlake.sources import dumps
-from castlake.sources.dumps import DumpFolder, data_lines, read_script
+from castlake.sources.dumps import DumpFolder, data_lines, parse_lines, read_script
 from tests.support import FAULT, failing, physical_plan, rows, table
 
 
@@ -73,3 +75,10 @@ def test_a_script_read_in_many_splits_keeps_its_line_order(spark, tmp_path):
     numbered = rows(read_script(session, str(tmp_path / "dump.sql")))
     assert [text for _, text in numbered] == lines
     assert len({number for number, _ in numbered}) == len(lines)
+
+
+def test_the_parsing_stage_is_short_enough_for_the_jvm_to_compile(spark, awkward_dir, capsys):
+    lines = data_lines(*read(spark, awkward_dir, DUMP_LINES))
+    parse_lines(lines, {spec.name: spec.schema for spec in SOURCE_TABLES}).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert 0 < max(map(int, sizes)) < 7500

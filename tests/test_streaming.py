@@ -12,6 +12,7 @@ from castlake.queries import definition
 from castlake.sources.tables import ParquetFolder
 from castlake.streaming import timelines, totals, validation
 from castlake.streaming.jobs import STREAM_JOBS, start_stream
+from castlake.streaming.runner import read_feed
 from tests.awkward_catalog import awkward_tables
 from tests.support import (
     arrow_table,
@@ -120,3 +121,18 @@ def test_a_late_change_amends_and_then_withdraws_a_move(spark, warehouse, landin
         assert log_after(5, "4.4") == [(3, "Poor", "Average"), (5, "Average", "GOOD")]
     finally:
         running.stop()
+
+
+def test_bounded_lateness_forgets_old_changes_but_keeps_their_counts(spark, warehouse, landing):
+    def remembered_after(*days):
+        changes = [(day, "update", *film(1), at(days=day), at(days=day)) for day in days]
+        deliver(landing, FILM_CHANGES, changes)
+        feed = read_feed(spark, str(landing / FILM_CHANGES.name), FILM_CHANGES)
+        job = totals.start_change_counts(warehouse, feed, max_lateness="7 days")
+        job.awaitTermination()
+        return job.lastProgress.stateOperators[0].numRowsTotal
+
+    assert remembered_after(0, 1, 1) == 2
+    assert remembered_after(1, 20) == 1
+    counts = warehouse.read(totals.HOURLY_CHANGES).select("window_start", "change_count")
+    assert rows(counts) == [(at(days=day), 1) for day in (0, 1, 20)]
