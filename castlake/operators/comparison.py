@@ -1,24 +1,31 @@
-"""Compare a table with a copy of it, exactly: null equals null, and repeated rows count.
+"""Compare a table with a copy of it, exactly: null equals null, and repeated rows count."""
 
-Both sides are stacked and counted instead of joined, so any number of rows under one key are
-reduced before the shuffle.
-"""
+from collections.abc import Sequence
 
-from collections.abc import Iterable, Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from castlake.functions.aggregates import total
-from castlake.functions.scalar import names_where
+from castlake.functions.scalar import any_of, names_where
 from castlake.operators.relational import union_all
+from castlake.operators.skew import skew_join
 
 
 def compare_rows(source: DataFrame, copy: DataFrame) -> DataFrame:
-    """One row that counts both sides and the rows that only one has, on the source's columns."""
-    in_source, in_copy = F.col("source_rows"), F.col("copy_rows")
+    """One row that counts both sides and the rows that only one has, on the source's columns.
+
+    The sides are stacked and counted instead of joined, so copies are reduced before the shuffle.
+    """
+    stacked = union_all(
+        [source.withColumn("_in_source", F.lit(True)), copy.withColumn("_in_source", F.lit(False))]
+    )
+    tally = stacked.groupBy(*source.columns).agg(
+        F.count_if("_in_source").alias("_source_rows"),
+        F.count_if(~F.col("_in_source")).alias("_copy_rows"),
+    )
+    in_source, in_copy = F.col("_source_rows"), F.col("_copy_rows")
     in_both = F.least(in_source, in_copy)
-    counts = _tally(source, copy).agg(
+    counts = tally.agg(
         total(in_source).alias("source_rows"),
         total(in_copy).alias("dest_rows"),
         total(in_source - in_both).alias("missing_rows"),
@@ -28,39 +35,27 @@ def compare_rows(source: DataFrame, copy: DataFrame) -> DataFrame:
 
 
 def compare_keys(source: DataFrame, copy: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row per key on either side. The source has each key at most once.
+    """One row per key of the copy. The source has each key at most once, and none that is null.
 
-    ``source_rows`` and ``copy_rows`` count the key's rows, and ``equal_rows`` those of the copy
-    that equal the source's. ``changed_columns`` lists the columns in which any two of them differ.
-    ``wanted`` is the source's row; the columns that only the copy has take their greatest value
-    among the equal rows.
+    ``in_source`` says whether the source has the key. ``copy_rows`` counts the key's rows,
+    ``equal_rows`` those that equal the source's, and ``changed_columns`` lists the columns in which
+    any differs. The columns that only the copy has take their greatest value among the equal rows.
     """
     values = [name for name in source.columns if name not in key]
     extras = [name for name in copy.columns if name not in source.columns]
-    from_source = F.col("source_rows") > 0
+    originals = source.select(*key, F.struct(*values).alias("_original"))
+    in_source = F.col("_original").isNotNull()
+    differs = {name: ~F.col(name).eqNullSafe(F.col("_original")[name]) for name in values}
+    is_equal = in_source & ~any_of(differs.values())
+    changed = names_where({name: F.bool_or(condition) for name, condition in differs.items()})
     return (
-        _tally(source, copy, [F.max(name).alias(name) for name in extras])
+        skew_join(copy, originals, key, "left")
         .groupBy(*key)
         .agg(
-            F.sum("source_rows").alias("source_rows"),
-            F.sum("copy_rows").alias("copy_rows"),
-            total(F.when(from_source, F.col("copy_rows"))).alias("equal_rows"),
-            names_where({name: _varies(F.col(name)) for name in values}).alias("changed_columns"),
-            F.any_value(F.when(from_source, F.struct(*values, *extras)), True).alias("wanted"),
+            F.bool_or(in_source).alias("in_source"),
+            F.count("*").alias("copy_rows"),
+            F.count_if(is_equal).alias("equal_rows"),
+            changed.alias("changed_columns"),
+            *(F.max(F.when(is_equal, F.col(name))).alias(name) for name in extras),
         )
     )
-
-
-def _tally(source: DataFrame, copy: DataFrame, also: Iterable[Column] = ()) -> DataFrame:
-    """Each distinct row with the number of times that either side has it."""
-    stacked = union_all(
-        [source.withColumn("_in_source", F.lit(True)), copy.withColumn("_in_source", F.lit(False))]
-    )
-    in_source = F.col("_in_source")
-    return stacked.groupBy(*source.columns).agg(
-        F.count_if(in_source).alias("source_rows"), F.count_if(~in_source).alias("copy_rows"), *also
-    )
-
-
-def _varies(value: Column) -> Column:
-    return (F.min(value) != F.max(value)) | F.count(value).between(1, F.count("*") - 1)

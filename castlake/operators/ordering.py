@@ -97,26 +97,23 @@ def with_running(
     row per slice carries the running value across the cuts.
     """
     order = [as_column(column) for column in order]
-    if groups.row_estimates:
-        # The rows are read for the cuts, the summaries and the windows, but computed only once.
-        return _running_in_slices(materialize(df), groups, order, columns)
-    return df.withColumns(
-        {
-            name: running.combine(running.over(running.value, groups.key, order), F.lit(None))
-            for name, running in columns.items()
-        }
-    )
+    windowed = {
+        name: running.combine(running.over(running.value, groups.key, order), F.lit(None))
+        for name, running in columns.items()
+    }
+    if not groups.row_estimates:
+        return df.withColumns(windowed)
+    hot = _running_in_slices(materialize(df.where(groups.is_hot)), groups, order, columns)
+    return df.where(~groups.is_hot).withColumns(windowed).unionByName(hot)
 
 
 def _running_in_slices(
-    df: DataFrame, groups: HotKeys, order: list[Column], columns: dict[str, Running]
+    hot: DataFrame, groups: HotKeys, order: list[Column], columns: dict[str, Running]
 ) -> DataFrame:
     position = F.array(*(column.cast("bigint") for column in order))
-    reached = bounds_reached(position, _cuts(df, groups, position), "array<bigint>")
+    reached = bounds_reached(position, _cuts(hot, groups, position), "array<bigint>")
     # As a struct, a null key equals itself in the join below, just as it does in a window.
-    sliced = df.withColumns(
-        {"_group": F.struct(*groups.key), _SLICE: F.when(groups.is_hot, reached).otherwise(0)}
-    )
+    sliced = hot.withColumns({"_group": F.struct(*groups.key), _SLICE: reached})
     piece = ["_group", _SLICE]
 
     summaries, carried, near, results = [], [], {}, {}
@@ -127,16 +124,16 @@ def _running_in_slices(
         near[name] = running.over(value, piece, order)
         results[name] = running.combine(F.col(name), F.col(far))
 
-    carries = sliced.where(groups.is_hot).groupBy(*piece).agg(*summaries).select(*piece, *carried)
+    carries = sliced.groupBy(*piece).agg(*summaries).select(*piece, *carried)
     joined = sliced.withColumns(near).join(carries, piece, "left")
     return joined.withColumns(results).drop(*carries.columns)
 
 
-def _cuts(df: DataFrame, groups: HotKeys, position: Column) -> list[list[int]]:
+def _cuts(hot: DataFrame, groups: HotKeys, position: Column) -> list[list[int]]:
     """Positions that divide the hot rows evenly, from a sample of a fixed size per slice."""
     wanted = min(groups.piece_budget, MAX_SLICES) * _SAMPLED_ROWS_PER_SLICE
     rate = min(1.0, wanted / sum(groups.row_estimates.values()))
-    drawn = df.where(groups.is_hot).select(position.alias("position")).sample(rate, seed=0)
+    drawn = hot.select(position.alias("position")).sample(rate, seed=0)
     sample = drawn.orderBy(F.xxhash64("position")).limit(wanted)
     return sorted(row.position for row in sample.collect())[::_SAMPLED_ROWS_PER_SLICE]
 

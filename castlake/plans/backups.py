@@ -9,7 +9,13 @@ from castlake.catalog import SOURCE_TABLES
 from castlake.functions.scalar import coalesce_default
 from castlake.operators.comparison import compare_keys
 from castlake.operators.profiling import measure_tables
-from castlake.operators.relational import group_count, labeled, project_columns, union_all
+from castlake.operators.relational import (
+    count_rows,
+    group_count,
+    labeled,
+    project_columns,
+    union_all,
+)
 from castlake.runtime.scratch import materialize
 from castlake.schema import TableSpec
 from castlake.sources.dumps import REJECT_REASON, data_lines, parse_lines
@@ -52,19 +58,19 @@ def dump_drift(
 
     Unreadable lines and those with a null in the key are skipped.
     """
-    is_current, is_dumped = F.col("source_rows") > 0, F.col("copy_rows") > 0
-    differs = F.col("equal_rows") < F.col("copy_rows")
+    is_kept, differs = F.col("in_source"), F.col("equal_rows") < F.col("copy_rows")
     counts = [
-        F.count_if(~is_dumped).alias("added"),
-        F.count_if(~is_current).alias("removed"),
-        F.count_if(is_current & differs).alias("changed"),
-        F.count_if(is_current & is_dumped & ~differs).alias("unchanged"),
+        (F.max("row_count") - F.count_if(is_kept)).alias("added"),
+        F.count_if(~is_kept).alias("removed"),
+        F.count_if(is_kept & differs).alias("changed"),
+        F.count_if(is_kept & ~differs).alias("unchanged"),
     ]
     dumped, reports = _parse_tables(script, specs), []
     for spec in specs:
         current = today[spec.name].select(*spec.names)
         keys = compare_keys(current, dumped[spec.name].dropna(subset=spec.key), spec.key)
-        reports.append(labeled(keys.agg(*counts), table_name=spec.name))
+        report = union_all([keys, count_rows(current)]).agg(*counts)
+        reports.append(labeled(report, table_name=spec.name))
     return union_all(reports)
 
 

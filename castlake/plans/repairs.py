@@ -22,13 +22,13 @@ def sync_loaded_films(warehouse: Warehouse, films: DataFrame) -> DataFrame:
     them to ``loaded_films_sync_log``. A row that was already right keeps its ``loaded_at``.
     """
     action = (
-        F.when(F.col("copy_rows") == 0, "insert")
-        .when(F.col("source_rows") == 0, "delete")
+        F.when(F.col("copy_rows").isNull(), "insert")
+        .when(~F.col("in_source"), "delete")
         .when(F.col("equal_rows") == 0, "update")
         .when(F.col("copy_rows") > 1, "dedupe")
     )
-    stored = warehouse.read(LOADED_FILMS.name)
-    compared = compare_keys(films.select(*FILMS.names), stored, FILMS.key)
+    wanted, stored = films.select(*FILMS.names), warehouse.read(LOADED_FILMS.name)
+    compared = wanted.join(compare_keys(wanted, stored, FILMS.key), "film_id", "full")
     planned = compared.withColumns({"action": action, "synced_at": F.current_timestamp()})
     work = materialize(planned.where(F.col("action").isNotNull()))
 
@@ -36,14 +36,13 @@ def sync_loaded_films(warehouse: Warehouse, films: DataFrame) -> DataFrame:
     log = work.select(
         "film_id",
         "action",
-        F.col("copy_rows").alias("stored_rows"),
+        coalesce_default("copy_rows", 0).alias("stored_rows"),
         F.when(was_in_both, F.col("changed_columns")).alias("changed_columns"),
         "synced_at",
     )
     corrections = work.select(
-        "film_id",
-        *(f"wanted.{name}" for name in FILMS.value_names),
-        coalesce_default("wanted.loaded_at", F.col("synced_at")).alias("loaded_at"),
+        *FILMS.names,
+        coalesce_default("loaded_at", F.col("synced_at")).alias("loaded_at"),
         (F.col("action") == "delete").alias(DELETED),
     )
     # The log comes first: after a stop an action may be logged twice, but never not at all.
