@@ -23,10 +23,12 @@ def frequent_meetings(
 ) -> DataFrame:
     """Each item and label, named in ``pair``, with ``at_least`` so many ``meetings``.
 
-    ``aggregates`` run over their joined rows. Such a pair can't meet in the ``at_least - 1``
-    heaviest groups alone.
+    An item counts once per group, and ``aggregates`` run over the rows of ``labels`` that it meets.
+    Such a pair can't meet in the ``at_least - 1`` heaviest groups alone.
     """
-    met = _meetings(items, labels, group, pair, heavy_groups=at_least - 1)
+    by_group = HotKeys(items, group)
+    distinct = by_group.colocated(items.select(group, pair[0])).distinct()
+    met = _meetings(distinct, labels, by_group, pair, heavy_groups=at_least - 1)
     counted = met.groupBy(*pair).agg(F.count("*").alias("meetings"), *aggregates)
     return counted.where(F.col("meetings") >= at_least)
 
@@ -44,7 +46,7 @@ def commonest_labels(
     once_per_group = F.when(F.col(label) == F.col("_first"), F.col("_labels")).alias("_labels")
     weighed = sized.select(group, label, once_per_group)
     counts = materialize(
-        _meetings(items.select(group, item), weighed, group, pair, heavy_groups=1, first_labels=n)
+        _meetings(items, weighed, HotKeys(items, group), pair, heavy_groups=1, first_labels=n)
         .groupBy(*pair)
         .agg(F.count("*").alias("meetings"), F.sum("_labels").alias("_labels"))
     )
@@ -56,7 +58,7 @@ def commonest_labels(
 def _meetings(
     items: DataFrame,
     labels: DataFrame,
-    group: str,
+    by_group: HotKeys,
     pair: tuple[str, str],
     heavy_groups: int,
     first_labels: int = 0,
@@ -65,8 +67,7 @@ def _meetings(
 
     The ``first_labels`` smallest labels of those groups are still joined to all their items.
     """
-    item, label = pair
-    by_group = HotKeys(items, group)
+    (item, label), [group] = pair, by_group.key
     if not by_group.row_estimates or heavy_groups < 1:
         return by_group.join(items, labels)
 

@@ -9,7 +9,7 @@ import math
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -77,12 +77,13 @@ class HotKeys:
         totals = rows.groupBy(*self.key).agg(*(a.alias(name) for name, a in aggregates.items()))
         return self.join(rows, totals)
 
-    def group_for_lists(self, rows: DataFrame) -> GroupedData:
-        """Group rows for an aggregate that lists them, and so gains nothing from combining early.
+    def colocated(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows by key now, unless there are hot keys to spread.
 
-        Partial lists are built before the shuffle only if there are hot keys to spread.
+        It suits steps that gain nothing from combining early, such as listing rows or dropping
+        rare repeats, and lets the steps on this key after them share the one shuffle.
         """
-        return (rows if self.row_estimates else rows.repartition(*self.key)).groupBy(*self.key)
+        return rows if self.row_estimates else rows.repartition(*self.key)
 
     def salt(self, rows: DataFrame) -> DataFrame:
         """Assign each row to a piece of its key, by content, so that a retried task agrees."""

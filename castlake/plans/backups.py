@@ -69,7 +69,7 @@ def dump_drift(
     for spec in specs:
         current = today[spec.name].select(*spec.names)
         keys = compare_keys(current, dumped[spec.name].dropna(subset=spec.key), spec.key)
-        report = union_all([keys, count_rows(current)]).agg(*counts)
+        report = union_all([keys, count_rows(current.select(*spec.key).distinct())]).agg(*counts)
         reports.append(labeled(report, table_name=spec.name))
     return union_all(reports)
 

@@ -89,6 +89,7 @@ def _verdicts_in_isolation(warehouse: Warehouse, claims: DataFrame) -> DataFrame
         warehouse.read(FILM_ACTORS.name)
         .join(claims.select(*pair).distinct(), pair, "left_semi")
         .select(*pair, F.lit(True).alias("is_stored"))
+        .distinct()
     )
     checked = HotKeys(claims, pair).join(
         look_up_parents(claims, FILM_ACTORS, parents), stored, "left"

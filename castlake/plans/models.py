@@ -116,7 +116,7 @@ def rate_films(
     named = actors.select("actor_id", "actor_name", F.lit(True).alias("exists"))
     per_actor = named.join(totals, "actor_id", "full")
     credits = skew_join(links.select(*FILM_ACTORS.names), per_actor, "actor_id")
-    casts = by_film.group_for_lists(credits).agg(
+    casts = by_film.colocated(credits).groupBy("film_id").agg(
         sorted_list("actor_name").alias("actors"),
         F.count("exists").alias("actor_count"),
         *summed_totals(),

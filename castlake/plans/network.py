@@ -41,8 +41,9 @@ def costar_pairs(film_actors: DataFrame, films: DataFrame) -> DataFrame:
 
 def similar_films(film_actors: DataFrame, films: DataFrame, n: int = 5) -> DataFrame:
     """For each film, the ``n`` films that share the most actors with it, and at least two."""
-    links = materialize(skew_join(film_actors, films.select("film_id"), "film_id", "left_semi"))
-    closest = greatest_overlaps(links, "film_id", "actor_id", n)
+    known = films.select("film_id")
+    links = skew_join(film_actors.select("film_id", "actor_id"), known, "film_id", "left_semi")
+    closest = greatest_overlaps(materialize(links.distinct()), "film_id", "actor_id", n)
     return closest.toDF("film_id", "place", "other_film_id", "shared_actors")
 
 

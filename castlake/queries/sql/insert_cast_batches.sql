@@ -8,7 +8,7 @@ alone AS (
                 WHEN bool_or(is_stored) THEN 'already_stored'
                 ELSE 'admitted' END AS verdict
     FROM offered
-    LEFT JOIN (SELECT *, true AS is_stored FROM film_actors) USING (film_id, actor_id)
+    LEFT JOIN (SELECT *, true AS is_stored FROM (SELECT DISTINCT * FROM film_actors)) USING (film_id, actor_id)
     GROUP BY batch_id
 ),
 claims AS (SELECT * FROM offered JOIN alone USING (batch_id) WHERE verdict = 'admitted'),

@@ -1,5 +1,7 @@
 WITH links AS (
-    SELECT *, count(*) OVER (PARTITION BY film_id) AS members FROM film_actors QUALIFY members >= 3
+    SELECT *, count(*) OVER (PARTITION BY film_id) AS members
+    FROM (SELECT DISTINCT * FROM film_actors)
+    QUALIFY members >= 3
 )
 SELECT a.film_id AS film_id_a, b.film_id AS film_id_b, count(*) AS shared_actors,
        count(*) / (a.members + b.members - count(*)) AS similarity

@@ -1,4 +1,4 @@
-WITH links AS (SELECT * FROM film_actors SEMI JOIN films USING (film_id))
+WITH links AS (SELECT DISTINCT * FROM film_actors SEMI JOIN films USING (film_id))
 SELECT a.film_id,
        row_number() OVER (PARTITION BY a.film_id ORDER BY count(*) DESC, b.film_id)::INT AS place,
        b.film_id AS other_film_id, count(*) AS shared_actors

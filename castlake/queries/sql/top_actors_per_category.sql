@@ -4,7 +4,7 @@ WITH categorized AS (
 records AS (
     SELECT category_name, actor_id, actor_name, count(user_rating) AS rated_count,
            sum((user_rating * 10)::BIGINT) / (10 * count(user_rating)) AS avg_user_rating
-    FROM categorized JOIN film_actors USING (film_id) JOIN actors USING (actor_id)
+    FROM categorized JOIN (SELECT DISTINCT * FROM film_actors) USING (film_id) JOIN actors USING (actor_id)
     GROUP BY ALL
     HAVING rated_count >= 3
 )
