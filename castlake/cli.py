@@ -1,7 +1,7 @@
 """Run the film catalog's jobs.
 
-A source is a JDBC URL, a folder of NAME.parquet tables, a warehouse, or dump:PATH. A destination is
-a JDBC URL or a warehouse, which is any folder that Spark can write.
+A source is a JDBC URL, a folder of NAME.parquet tables, a warehouse, dump:PATH or catalog:SCHEMA.
+A destination is a JDBC URL or a warehouse, which is any folder that Spark can write.
 """
 
 import argparse
@@ -31,7 +31,7 @@ def _json_file(path: str) -> dict:
 
 _POSITIONALS = {
     "job": {"choices": STREAM_JOBS},
-    "name": {"choices": all_queries(), "metavar": "name", "help": "one of %(choices)s"},
+    "name": {"choices": all_queries(), "metavar": "name", "help": "see the command queries"},
     "subject": {"choices": upkeep.PROPOSAL_SUBJECTS},
     "path": {},
     "text": {},

@@ -56,6 +56,12 @@ def sql(text: str, source: Source, tables: list[str] | None, output: str | None)
     deliver(source.spark.sql(text), output)
 
 
+def queries() -> None:
+    """List the ready-made queries with what each one does."""
+    for name, function in all_queries().items():
+        print(f"{name}: {function.__doc__}")
+
+
 def query(spark: SparkSession, name: str, path: str, output: str | None) -> None:
     """Run a ready-made query on a folder of NAME.parquet tables."""
     deliver(all_queries()[name](spark, path), output)
@@ -68,4 +74,4 @@ def superseded(warehouse: Warehouse) -> None:
             print(path)
 
 
-COMMANDS = (check, verify, totals, describe, sql, query, superseded)
+COMMANDS = (check, verify, totals, describe, sql, queries, query, superseded)

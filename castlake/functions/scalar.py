@@ -46,6 +46,12 @@ def names_where(conditions: Mapping[str, Column]) -> Column:
     return F.concat_ws(",", *(F.when(holds, name) for name, holds in conditions.items()))
 
 
+def both_ways(a: str, b: str, first: str, second: str) -> Column:
+    """Two rows with the columns ``first`` and ``second``: one holds (a, b) and the other (b, a)."""
+    ways = [F.struct(F.col(x).alias(first), F.col(y).alias(second)) for x, y in ((a, b), (b, a))]
+    return F.inline(F.array(*ways))
+
+
 def constant(values: list, data_type: str) -> Column:
     """An array literal that reaches the JVM in one call, however long it is."""
     return F.from_json(F.lit(json.dumps(values)), data_type)

@@ -34,10 +34,6 @@ class Folder:
         ascending = self._file_system.globStatus(self.child(pattern)._hadoop_path)
         return ascending[-1].getPath().getName() if ascending else None
 
-    def size(self) -> int:
-        """Total bytes of the files below the folder."""
-        return self._file_system.getContentSummary(self._hadoop_path).getLength()
-
     def read_text(self, name: str) -> str:
         stream = self._file_system.open(self.child(name)._hadoop_path)
         try:

@@ -6,20 +6,22 @@ from pyspark.sql import SparkSession
 
 from castlake.sources.dumps import DumpFolder
 from castlake.sources.jdbc import JdbcDatabase
-from castlake.sources.tables import Destination, ParquetFolder, Source
+from castlake.sources.tables import CatalogSchema, Destination, ParquetFolder, Source
 from castlake.sources.warehouse import Warehouse
 
-_JDBC, _DUMP = "jdbc:", "dump:"
+_JDBC, _DUMP, _CATALOG = "jdbc:", "dump:", "catalog:"
 
 
 def open_source(
     spark: SparkSession, location: str, jdbc_options: Mapping[str, str] | None = None
 ) -> Source:
-    """Open a JDBC URL, ``dump:PATH``, a folder of ``NAME.parquet`` tables or a warehouse."""
+    """Open a JDBC URL, ``dump:PATH``, ``catalog:SCHEMA``, a Parquet folder or a warehouse."""
     if location.startswith(_JDBC):
         return JdbcDatabase(spark, location, jdbc_options)
     if location.startswith(_DUMP):
         return DumpFolder(spark, location.removeprefix(_DUMP))
+    if location.startswith(_CATALOG):
+        return CatalogSchema(spark, location.removeprefix(_CATALOG))
     plain = ParquetFolder(spark, location)
     return plain if plain.tables() else Warehouse(spark, location)
 

@@ -1,4 +1,4 @@
-"""Named tables: the interface that all stores share, and folders of plain Parquet."""
+"""Named tables: the interface that all stores share, and the stores that are only read."""
 
 from typing import Protocol
 
@@ -53,6 +53,21 @@ class ParquetFolder:
         return self._folder.child(name + _SUFFIX).path
 
 
+class CatalogSchema:
+    """The tables and views of one schema in Spark's catalog, in whatever format they are kept."""
+
+    def __init__(self, spark: SparkSession, schema: str):
+        self.spark = spark
+        self._schema = schema
+
+    def tables(self) -> list[str]:
+        listed = self.spark.catalog.listTables(self._schema)
+        return sorted(table.name for table in listed if not table.isTemporary)
+
+    def read(self, name: str) -> DataFrame:
+        return self.spark.table(f"{self._schema}.`{name}`")
+
+
 def scan_source(source: Source, table: str) -> DataFrame:
     """Resolve a table by name and read all of it."""
     known = source.tables()

@@ -55,7 +55,16 @@ def test_restoring_one_table_from_a_script(run, awkward_dir, warehouse, tmp_path
     assert len(run("superseded", "--warehouse", warehouse.folder.path).splitlines()) == 2
 
 
+def test_tables_are_copied_from_a_schema_of_the_catalog(spark, run, awkward_dir, warehouse):
+    spark.sql("CREATE SCHEMA cinema")
+    spark.read.parquet(f"{awkward_dir}/films.parquet").write.saveAsTable("cinema.films")
+    run("replicate", "--source", "catalog:cinema", "--destination", warehouse.folder.path)
+    assert warehouse.tables() == ["films"]
+    assert_same_rows(warehouse.read("films"), run_sql(awkward_dir, "SELECT * FROM films"))
+
+
 def test_a_query_result_can_be_saved(spark, run, awkward_dir, tmp_path):
+    assert "check_unique: The film ids" in run("queries")
     run("query", "check_unique", awkward_dir, "--output", tmp_path / "result")
     saved = spark.read.parquet(str(tmp_path / "result"))
     assert_same_rows(saved, run_sql(awkward_dir, definition("check_unique")))
