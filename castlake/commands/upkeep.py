@@ -34,9 +34,10 @@ def insert_films(source: Source, warehouse: Warehouse, run_id: str | None) -> No
     deliver(count_rows(insert_film_batches(warehouse.tagged(run_id), offered)))
 
 
-def insert_credits(source: Source, warehouse: Warehouse) -> None:
+def insert_credits(source: Source, warehouse: Warehouse, run_id: str | None) -> None:
     """Append the batches of the source's cast_inserts that break no key to film_actors."""
-    verdicts = insert_cast_batches(warehouse, scan_source(source, CAST_INSERTS.name))
+    offered = scan_source(source, CAST_INSERTS.name)
+    verdicts = insert_cast_batches(warehouse.tagged(run_id), offered)
     deliver(group_count(verdicts, "verdict", "batches"))
 
 

@@ -18,7 +18,7 @@ from castlake.schema import TableSpec
 
 LAST_CHANGE = "last_change_id"
 DELETED = "_deleted"
-# What a stored row must remember in order to be updated without being recomputed.
+# What a job notes about a stored row, such as the totals behind it. Readers don't see it.
 STATE = "_state"
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from castlake.catalog import ACTORS, FILM_ACTORS
 from castlake.functions.scalar import coalesce_default
 from castlake.functions.text import clean_name, folded
+from castlake.operators.changes import STATE
 from castlake.operators.duplicates import duplicate_groups, one_edit_pairs
 from castlake.operators.graphs import connected_components, star_edges
 from castlake.operators.overlaps import similar_sets
@@ -68,11 +69,15 @@ def merge_namesake_actors(
         .select("actor_id", F.col("kept_id").alias("surviving_id"))
     )
     mapping = materialize_table(retired, warehouse, MERGED_ACTOR_IDS)
+    origin = F.struct(
+        F.count("*").alias("source_links"), F.count("surviving_id").alias("moved_links")
+    )
     links = (
         skew_join(film_actors.select(*FILM_ACTORS.names), mapping, "actor_id", "left")
         .groupBy("film_id", coalesce_default("surviving_id", F.col("actor_id")).alias("actor_id"))
-        .agg(F.count("*").alias("source_links"), F.count("surviving_id").alias("moved_links"))
+        .agg(origin.alias(STATE))
     )
-    stored_links = materialize_table(links, warehouse, FILM_ACTORS.name)
+    warehouse.replace(FILM_ACTORS.name, links)
     warehouse.replace(ACTORS.name, actors.join(mapping, "actor_id", "left_anti"))
-    return stored_links
+    stored = warehouse.read_with_bookkeeping(FILM_ACTORS.name)
+    return stored.select(*FILM_ACTORS.names, f"{STATE}.*")

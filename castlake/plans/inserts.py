@@ -20,6 +20,7 @@ from castlake.sources.tables import materialize_table
 from castlake.sources.warehouse import Warehouse
 
 REFUSED_FILM_BATCHES = "refused_film_batches"
+CAST_BATCH_VERDICTS = "cast_batch_verdicts"
 
 ADMITTED = "admitted"
 ALREADY_STORED = "already_stored"
@@ -61,7 +62,8 @@ def insert_cast_batches(warehouse: Warehouse, offered: DataFrame) -> DataFrame:
 
     Returns each batch's ``row_count`` and ``verdict``: the first of ``null_key``, ``unknown_film``,
     ``unknown_actor``, ``repeated_in_batch`` and ``already_stored`` that applies, or ``admitted``.
-    A refused batch blocks nothing, so its corrected resend can be admitted.
+    They are kept in ``cast_batch_verdicts``. A refused batch blocks nothing, so its corrected
+    resend can be admitted.
     """
     pair = list(FILM_ACTORS.key)
     claims = materialize(group_count(offered.distinct(), ["batch_id", *pair], "copies"))
@@ -73,10 +75,9 @@ def insert_cast_batches(warehouse: Warehouse, offered: DataFrame) -> DataFrame:
 
     alone = materialize(_verdicts_in_isolation(warehouse, claims))
     outbid = outbid_batches(claims_of_admitted(alone), "batch_id", pair)
-    verdicts = alone.join(outbid.withColumn("outbid", F.lit(ALREADY_STORED)), "batch_id", "left")
-    verdicts = verdicts.select(
-        "batch_id", "row_count", F.coalesce("outbid", "verdict").alias("verdict")
-    )
+    in_turn = alone.join(outbid.withColumn("outbid", F.lit(ALREADY_STORED)), "batch_id", "left")
+    settled = in_turn.withColumn("verdict", F.coalesce("outbid", "verdict")).drop("outbid")
+    verdicts = materialize_table(settled, warehouse, CAST_BATCH_VERDICTS)
     warehouse.append(FILM_ACTORS.name, claims_of_admitted(verdicts).select(*pair))
     return verdicts
 

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from castlake.catalog import FILMS, LOADED_FILMS
 from castlake.functions.scalar import coalesce_default
-from castlake.operators.changes import DELETED
+from castlake.operators.changes import DELETED, STATE
 from castlake.operators.comparison import compare_keys
 from castlake.runtime.scratch import materialize
-from castlake.sources.tables import materialize_table
 from castlake.sources.warehouse import Warehouse
 
 SYNC_LOG = "loaded_films_sync_log"
@@ -52,14 +51,16 @@ def sync_loaded_films(warehouse: Warehouse, films: DataFrame) -> DataFrame:
 
 
 def dedupe_loaded_films(loaded: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Store and return each film's most recently loaded row, with the ``copies`` that it had.
+    """Store each film's most recently loaded row, and return it with the ``copies`` it had.
 
     Ties go to the greatest values in column order, and values of different rows are never mixed.
     Rows without an id are first added to ``loaded_films_without_id``.
     """
     has_id = F.col("film_id").isNotNull()
     newest = F.max(F.struct("loaded_at", *FILMS.value_names)).alias("row")
-    kept = loaded.where(has_id).groupBy("film_id").agg(newest, F.count("*").alias("copies"))
-    repaired = kept.select("film_id", "row.*", "copies").select(*LOADED_FILMS.names, "copies")
+    copies = F.struct(F.count("*").alias("copies")).alias(STATE)
+    kept = loaded.where(has_id).groupBy("film_id").agg(newest, copies).select("*", "row.*")
     warehouse.append(WITHOUT_ID, loaded.where(~has_id))
-    return materialize_table(repaired, warehouse, LOADED_FILMS.name)
+    warehouse.replace(LOADED_FILMS.name, kept.select(*LOADED_FILMS.names, STATE))
+    repaired = warehouse.read_with_bookkeeping(LOADED_FILMS.name)
+    return repaired.select(*LOADED_FILMS.names, f"{STATE}.copies")

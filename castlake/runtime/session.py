@@ -1,4 +1,7 @@
-"""The Spark session that the command line uses."""
+"""The Spark session that the command line uses.
+
+Results never depend on these settings; the jobs also run in a session made elsewhere.
+"""
 
 from collections.abc import Mapping
 
@@ -6,24 +9,25 @@ from pyspark.sql import SparkSession
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-# Results never depend on these settings; the jobs also run in a session made elsewhere.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     # Split skewed joins on keys below the salting threshold too, even at the price of a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Hash instead of sort where every partition of a join's smaller side is measured to fit.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Rows of two ids compress so well that the default of 1 MB leaves cores idle on small steps.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # Iterations and streams run the same stages again and again; keep their compiled code.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.artifact.isolation.enabled": "false",
     # The JVM doesn't compile longer methods, so a stage that has one is better run in pieces.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Streams remember every id that they have seen, which belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_STARTUP_SETTINGS = {
+    # Iterations and streams run the same stages again and again; keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording each expression's Python call site costs a dozen calls to the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -38,4 +42,13 @@ def build_session(
     builder = SparkSession.builder.appName("castlake")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    apply_recommended_settings(spark)
+    return spark
+
+
+def apply_recommended_settings(spark: SparkSession) -> None:
+    """Tune a session for these jobs, leaving alone whatever its user or cluster has set."""
+    for name, value in RECOMMENDED_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)

@@ -88,7 +88,7 @@ class Warehouse:
         return live_rows(self.read_with_bookkeeping(name)).drop(STATE)
 
     def read_with_bookkeeping(self, name: str) -> DataFrame:
-        """The table plus what only incremental jobs see: deletion markers and ``_state``."""
+        """The table plus what only its writers need: deletion markers and ``_state``."""
         return self._read(name, self._required(name))
 
     def replace(self, name: str, df: DataFrame) -> None:

@@ -126,6 +126,7 @@ def test_deduplication_keeps_whole_rows_and_sets_null_ids_aside(spark, warehouse
     tied, without_id = (*film(1, "4.0", None), at(days=1)), (*film(None), at())
     loaded = table(spark, LOADED_FILMS, [older, winner, tied, tied, without_id, without_id])
     assert rows(dedupe_loaded_films(loaded, warehouse)) == [(*winner, 4)]
+    assert rows(warehouse.read(LOADED_FILMS.name)) == [winner]
     assert rows(warehouse.read(WITHOUT_ID)) == [without_id] * 2
 
 
@@ -135,5 +136,4 @@ def test_merging_namesakes_stores_survivors_links_and_the_mapping(spark, warehou
     merge_namesake_actors(actors, links, warehouse)
     assert rows(warehouse.read(MERGED_ACTOR_IDS)) == [(3, 2)]
     assert rows(warehouse.read("actors")) == [(2, "Éva Lee"), (4, ""), (5, " ")]
-    stored_links = warehouse.read("film_actors").select(*FILM_ACTORS.names)
-    assert rows(stored_links) == [(1, 2), (7, 2), (7, 5), (7, 99)]
+    assert rows(warehouse.read("film_actors")) == [(1, 2), (7, 2), (7, 5), (7, 99)]
