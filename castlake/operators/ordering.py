@@ -27,11 +27,13 @@ def assign_serial_ids(df: DataFrame, column: str, order_by: Key, start: int = 1)
     """Number the rows ``start``, ``start + 1`` and so on in ascending order, without gaps.
 
     Rows are range-partitioned, numbered within their range and shifted by the sizes of the ranges
-    before it. They are stored in between, so that a retried task can't renumber them.
+    before it. They are stored in between, so that a retried task can't renumber them. Rows that tie
+    are divided by the partition that they came from.
     """
     order = key_columns(order_by)
     placed = materialize(
-        df.repartitionByRange(*order)
+        df.withColumn("_range", F.spark_partition_id())
+        .repartitionByRange(*order, "_range")
         .sortWithinPartitions(*order)
         .withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
     )

@@ -102,12 +102,14 @@ def approx_neighborhood_sizes(bridge: DataFrame, entity: str, member: str) -> Da
     """
     links = bridge.select(entity, member)
     by_member, by_entity = HotKeys(links, member), HotKeys(links, entity)
-    degrees = links.groupBy(member).agg(F.count("*").alias("degree"))
+    degrees = links.groupBy(member).agg(
+        F.count("*").alias("links"), F.count_distinct(entity).alias("degree")
+    )
     bounds = materialize(
         by_member.join(links, degrees)
         .groupBy(entity)
         .agg(
-            F.sum("degree").alias("path_count"),
+            F.sum("links").alias("path_count"),
             F.max("degree").alias("least"),
             (F.sum(F.col("degree") - 1) + 1).alias("most"),
         )

@@ -86,10 +86,15 @@ class HotKeys:
         return rows if self.row_estimates else rows.repartition(*self.key)
 
     def salt(self, rows: DataFrame) -> DataFrame:
-        """Assign each row to a piece of its key, by content, so that a retried task agrees."""
+        """Assign each row to a piece of its key.
+
+        The piece follows from the row's content and, to spread exact copies too, its partition.
+        Unlike a random number, both are the same when a task is retried.
+        """
         if not self.row_estimates:
             return rows
-        piece = F.pmod(F.xxhash64(*rows.columns), self._piece_count).cast("int")
+        lot = F.xxhash64(F.spark_partition_id(), *rows.columns)
+        piece = F.pmod(lot, self._piece_count).cast("int")
         return rows.withColumn(_SALTED_KEY, self._salted(piece))
 
     def join_salted(self, salted: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:

@@ -5,7 +5,7 @@ import pytest
 from castlake.catalog import FILM_ACTORS
 from castlake.queries import all_queries, definition
 from tests.awkward_catalog import awkward_tables
-from tests.support import assert_same_rows, run_sql, write_tables
+from tests.support import assert_same_rows, rows, run_sql, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -36,3 +36,9 @@ def test_results_about_sets_of_credits_ignore_repeats(any_scale, awkward_dir, re
 def test_the_main_model_counts_every_stored_link(any_scale, repeats_dir):
     rated = all_queries()["film_ratings"](any_scale, repeats_dir)
     assert_same_rows(rated, run_sql(repeats_dir, definition("film_ratings")))
+
+
+def test_repeats_add_paths_but_no_related_films(spark, awkward_dir, repeats_dir):
+    query = all_queries()["approx_related_film_counts"]
+    once, repeated = (query(spark, path).drop("path_count") for path in (awkward_dir, repeats_dir))
+    assert dict(rows(repeated)) == pytest.approx(dict(rows(once)), abs=1)

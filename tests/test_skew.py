@@ -48,6 +48,15 @@ def test_no_task_gets_a_key_that_holds_half_of_the_rows(fixed_partitions, operat
     assert busiest_task_share(operation(half_hot)) < 0.15
 
 
+def test_exact_copies_are_spread_too(fixed_partitions):
+    ids = fixed_partitions.range(0, 60_000, 1, numPartitions=60)
+    half_copies = ids.select((F.col("id") % 2 * F.col("id")).alias("k"))
+    assert busiest_task_share(skew_join(half_copies, half_copies.distinct(), "k")) < 0.15
+    numbered = assign_serial_ids(half_copies, "n", "k")
+    assert max(count for _, count in rows(numbered.groupBy(F.input_file_name()).count())) < 9000
+    assert [serial for _, serial in rows(numbered)] == list(range(1, 60_001))
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_the_plain_one(large_scale, how):
     keys = [(1, "a")] * 40 + [(None, "a")] * 20 + [(2, "a")] * 10 + [(1, "b"), (3, None)]
