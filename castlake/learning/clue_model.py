@@ -10,13 +10,12 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castlake.functions.scalar import coalesce_default
-from castlake.learning.evidence import SMOOTHING
+from castlake.learning.evidence import SMOOTHING, is_of_kind
 from castlake.operators.skew import HotKeys, skew_join
 from castlake.runtime.folders import Folder
 from castlake.runtime.scratch import materialize, save
@@ -99,12 +98,12 @@ def _fit_weights(seen: DataFrame, targets: Sequence[str], kinds: Sequence[str])
         features = [_mean_of_kind(kind, of_others).alias(kind) for kind in kinds]
         cases.append(F.struct(F.max(target).alias("label"), *features))
     rows = seen.groupBy("film_id").agg(F.array(*cases).alias("cases")).select(F.inline("cases"))
-    assembled = VectorAssembler(inputCols=kinds, outputCol="features").transform(materialize(rows))
-    regression = LinearRegression(
-        solver="normal", fitIntercept=False, standardization=False, regParam=_RIDGE
-    )
-    return dict(zip(kinds, regression.fit(assembled).coefficients.toArray().tolist()))
+    # With this few features, the normal equations are one small aggregate in the same pass.
+    products = [F.avg(F.col(a) * F.col(b)) for a in kinds for b in (*kinds, "label")]
+    moments = np.reshape(list(rows.agg(*products).first()), (len(kinds), -1))
+    weights = np.linalg.solve(moments[:, :-1] + _RIDGE * np.eye(len(kinds)), moments[:, -1])
+    return dict(zip(kinds, weights.tolist()))
 
 
 def _mean_of_kind(kind: str, value: Column) -> Column:
-    return coalesce_default(F.avg(F.when(F.col("kind") == kind, value)), 0.0)
+    return coalesce_default(F.avg(F.when(is_of_kind(kind), value)), 0.0)
