@@ -15,6 +15,11 @@ class Folder:
         self.spark = spark
         self.path = str(path).rstrip("/")
 
+    @property
+    def uri(self) -> str:
+        """The path with its file system named, for readers that would take it for a local one."""
+        return self._file_system.makeQualified(self._hadoop_path).toString()
+
     def child(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
@@ -41,13 +46,13 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
+    def create_file(self, name: str, content: bytes) -> None:
         """Add a file that appears whole or not at all. Fails if the name is taken."""
         draft = self.new_child(".draft")._hadoop_path
         target = self.child(name)._hadoop_path
         stream = self._file_system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._file_system.exists(target) or not self._file_system.rename(draft, target):

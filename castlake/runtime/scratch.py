@@ -6,19 +6,24 @@ the optimizer its real size.
 
 import tempfile
 import threading
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
+from functools import wraps
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from castlake.runtime.folders import Folder, OwnFolder
+from castlake.runtime.session import default_settings
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Otherwise shuffle files stay on the executors' disks until a garbage collection finds them unused.
+_PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _scope_path: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 _application_paths: dict[str, str] = {}
 _lock = threading.Lock()
@@ -36,7 +41,8 @@ def shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     """A new shared folder that lasts until the enclosing scope, or the application, ends."""
-    return Folder(spark, _scope_path.get() or _application_path(spark)).new_child(purpose)
+    scope = _scope_path.get()
+    return (Folder(spark, scope) if scope else application_folder(spark)).new_child(purpose)
 
 
 @contextmanager
@@ -81,14 +87,31 @@ def save(df: DataFrame, **metrics: Column) -> Saved:
     return Saved(rows, measured.pop("_count"), measured, folder)
 
 
-def _application_path(spark: SparkSession) -> str:
+def keeps_only_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Materialize what a job returns and free the tables and shuffle files that it made on the way.
+
+    The job's first argument is a DataFrame.
+    """
+
+    @wraps(job)
+    def run(df: DataFrame, *args, **kwargs) -> DataFrame:
+        spark = df.sparkSession
+        folder = scratch_folder(spark, "table")
+        with scratch_scope(spark), default_settings(spark, _PROMPT_CLEANUP):
+            return _write(job(df, *args, **kwargs), folder)
+
+    return run
+
+
+def application_folder(spark: SparkSession) -> Folder:
+    """This application's own part of the shared folder, which is removed when it ends."""
     application = spark.sparkContext.applicationId
     with _lock:
         if application not in _application_paths:
             folder = Folder(spark, shared_root(spark)).new_child("castlake")
             folder.remove_at_exit()
             _application_paths[application] = folder.path
-        return _application_paths[application]
+        return Folder(spark, _application_paths[application])
 
 
 def _write(df: DataFrame, folder: OwnFolder) -> DataFrame:

@@ -3,12 +3,22 @@
 Results never depend on these settings; the jobs also run in a session made elsewhere.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# The JVM doesn't compile longer methods, so a stage that has one is better run in pieces.
+SHORT_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
+# Streams remember every id that they have seen, which belongs on disk and not on the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split skewed joins on keys below the salting threshold too, even at the price of a shuffle.
@@ -17,11 +27,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Rows of two ids compress so well that the default of 1 MB leaves cores idle on small steps.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # The JVM doesn't compile longer methods, so a stage that has one is better run in pieces.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Streams remember every id that they have seen, which belongs on disk and not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    **SHORT_METHODS,
+    **STATE_ON_DISK,
 }
 
 _STARTUP_SETTINGS = {
@@ -52,3 +59,16 @@ def apply_recommended_settings(spark: SparkSession) -> None:
     for name, value in RECOMMENDED_SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of a block, except those that the session already has."""
+    missing = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in missing:
+            spark.conf.unset(name)

@@ -29,7 +29,8 @@ class CommitLog:
 
     def commit(self, record: dict[str, Any]) -> None:
         """Publish a record under its ``number``. Fails if another writer took the number."""
-        self._commits.create_text(f"{record['number']:012d}{_SUFFIX}", json.dumps(record, indent=1))
+        content = json.dumps(record, indent=1).encode()
+        self._commits.create_file(f"{record['number']:012d}{_SUFFIX}", content)
 
     @contextmanager
     def staging(self) -> Iterator[OwnFolder]:
