@@ -12,7 +12,6 @@ from castlake.learning import evidence
 from castlake.learning.clue_model import ClueModel
 from castlake.learning.evidence import SMOOTHING, film_clues, is_held_out
 from castlake.learning.proposals import Proposals
-from castlake.operators.cooccurrence import commonest_labels
 from castlake.operators.relational import group_count, top_per_group
 from castlake.operators.skew import HotKeys, skew_join
 from castlake.plans.measures import categorized
@@ -89,7 +88,8 @@ def suggest_categories(
 ) -> Proposals:
     """Suggest ``n`` categories, best first, for each film that has none or is held out.
 
-    Each clue votes for the ``n`` categories most typical of its training films, with their shares.
+    Each clue votes for every category of its training films, with that category's share. So a
+    credit costs at most one row per category name.
     The clue that all films have makes sure that a film without a cast gets suggestions too.
     """
     assigned = materialize(categorized(films.select("film_id"), film_category))
@@ -97,7 +97,8 @@ def suggest_categories(
     clues = film_clues(films, film_actors, film_category, CATEGORY_CLUES).drop("kind")
     by_film, by_clue = HotKeys(clues, "film_id"), HotKeys(clues, "clue")
 
-    typical = commonest_labels(clues, training, "film_id", ("clue", "category_name"), n)
+    met = group_count(by_film.join(clues, training), ["clue", "category_name"], "meetings")
+    typical = by_clue.with_totals(materialize(met), total=F.sum("meetings"))
     share = F.col("meetings") / (F.col("total") + SMOOTHING)
     # Decimal votes add up the same in any order, so ties break the same way in every run.
     votes = typical.select("clue", "category_name", share.cast("decimal(7,6)").alias("vote"))

@@ -1,14 +1,14 @@
 """Count how often the items of one link table meet the labels of another in a shared group.
 
 Joining the two tables pairs every item of a group with every label of it, which a group that is
-hot in both can't afford. Both operators here leave the heaviest groups out of that join, and look
-them up afterwards for the only pairs that can reach the result. So they stay exact.
+hot in both can't afford. So the heaviest groups are left out of that join, and looked up
+afterwards for the only pairs that can reach the result. The counts stay exact.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from castlake.operators.relational import top_per_group, union_all
+from castlake.operators.relational import union_all
 from castlake.operators.skew import HotKeys, skew_join
 from castlake.runtime.scratch import materialize
 
@@ -33,50 +33,15 @@ def frequent_meetings(
     return counted.where(F.col("meetings") >= at_least)
 
 
-def commonest_labels(
-    items: DataFrame, labels: DataFrame, group: str, pair: tuple[str, str], n: int
-) -> DataFrame:
-    """Each item's ``n`` labels with the most ``meetings``, and its ``total`` over all labels.
-
-    Ties go to the smaller label, so one that an item meets in the heaviest group alone can be
-    listed only if it is among that group's first ``n``.
-    """
-    item, label = pair
-    sized = HotKeys(labels, group).with_totals(labels, _labels=F.count("*"), _first=F.min(label))
-    once_per_group = F.when(F.col(label) == F.col("_first"), F.col("_labels")).alias("_labels")
-    weighed = sized.select(group, label, once_per_group)
-    counts = materialize(
-        _meetings(items, weighed, HotKeys(items, group), pair, heavy_groups=1, first_labels=n)
-        .groupBy(*pair)
-        .agg(F.count("*").alias("meetings"), F.sum("_labels").alias("_labels"))
-    )
-    commonest = top_per_group(counts, item, [F.desc("meetings"), label], n)
-    totals = counts.groupBy(item).agg(F.sum("_labels").alias("total"))
-    return commonest.join(totals, item).select(*pair, "meetings", "total")
-
-
 def _meetings(
-    items: DataFrame,
-    labels: DataFrame,
-    by_group: HotKeys,
-    pair: tuple[str, str],
-    heavy_groups: int,
-    first_labels: int = 0,
+    items: DataFrame, labels: DataFrame, by_group: HotKeys, pair: tuple[str, str], heavy_groups: int
 ) -> DataFrame:
-    """The join of both tables, less the pairs that meet only in the heaviest hot groups.
-
-    The ``first_labels`` smallest labels of those groups are still joined to all their items.
-    """
+    """The join of both tables, less the pairs that meet only in the heaviest hot groups."""
     (item, label), [group] = pair, by_group.key
     if not by_group.row_estimates or heavy_groups < 1:
         return by_group.join(items, labels)
 
     is_heavy = by_group.is_among_heaviest(heavy_groups)
-    postponed, joined_now = materialize(labels.where(is_heavy)), labels.where(~is_heavy)
-    if first_labels:
-        leading = top_per_group(postponed, group, [label], first_labels).drop("place")
-        joined_now = union_all([joined_now, leading])
-        postponed = postponed.join(leading, [group, label], "left_anti")
-    met = materialize(by_group.join(items, joined_now))
+    met = materialize(by_group.join(items, labels.where(~is_heavy)))
     to_check = materialize(met.select(*pair).distinct().join(items.where(is_heavy), item))
-    return union_all([met, skew_join(to_check, postponed, [group, label])])
+    return union_all([met, skew_join(to_check, materialize(labels.where(is_heavy)), [group, label])])

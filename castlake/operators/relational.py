@@ -11,6 +11,8 @@ from castlake.functions.aggregates import sorted_list
 from castlake.functions.scalar import ColumnOrName
 from castlake.operators.skew import Key, key_columns
 
+_NUMBERS_AT_ONCE = 4096
+
 
 def stage_table(df: DataFrame) -> DataFrame:
     """A pass-through model: every row, with whatever columns the source has today."""
@@ -41,6 +43,13 @@ def with_costly_columns(df: DataFrame, columns: Mapping[str, Column]) -> DataFra
     return df.select("*", F.inline(F.array(row)))
 
 
+def repeat_rows(df: DataFrame, count: Column, name: str) -> DataFrame:
+    """Each row ``count`` times, at least once, numbered from 0, without building one long array."""
+    firsts = F.sequence(F.lit(0), count - 1, F.lit(_NUMBERS_AT_ONCE))
+    run = F.sequence(F.col(name), F.least(F.col(name) + _NUMBERS_AT_ONCE, count) - 1)
+    return df.withColumn(name, F.explode(firsts)).withColumn(name, F.explode(run))
+
+
 def labeled(df: DataFrame, **labels: str) -> DataFrame:
     """Put constant columns in front, to tell the parts of a union apart."""
     return df.select(*(F.lit(value).alias(name) for name, value in labels.items()), "*")

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from castlake.operators.cooccurrence import commonest_labels, frequent_meetings
+from castlake.operators.cooccurrence import frequent_meetings
 from tests.support import rows, table
 
 PAIR = ("item", "label")
@@ -33,21 +33,10 @@ def test_frequent_meetings(tables, at_least):
     assert rows(frequent_meetings(*tables, "g", PAIR, at_least)) == rows(expected)
 
 
-def test_commonest_labels(tables):
-    expected = []
-    for item in range(70):
-        ranked = sorted((-count, label) for (i, label), count in MEETINGS.items() if i == item)
-        total = -sum(minus for minus, _ in ranked)
-        expected += [(item, label, -minus, total) for minus, label in ranked[:3]]
-    assert rows(commonest_labels(*tables, "g", PAIR, 3)) == rows(expected)
-
-
 def test_a_group_that_has_every_item_and_every_label_is_not_expanded(spark):
     """Joining that group would take ten billion rows."""
     size = 100_000
     groups = F.explode(F.array("id", F.lit(-1))).alias("g")
     items, labels = (spark.range(size).select(groups, F.col("id").alias(name)) for name in PAIR)
-    repeated = frequent_meetings(items, labels, "g", PAIR, 2)
-    commonest = commonest_labels(items, labels, "g", PAIR, 1)
-    for found in (repeated, commonest):
-        assert rows(found.groupBy(F.expr("item = label"), "meetings").count()) == [(True, 2, size)]
+    found = frequent_meetings(items, labels, "g", PAIR, 2)
+    assert rows(found.groupBy(F.expr("item = label"), "meetings").count()) == [(True, 2, size)]

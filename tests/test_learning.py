@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from castlake.catalog import ACTORS, CERTIFICATES, FILM_ACTORS, FILM_CATEGORY, FILMS
 from castlake.learning import film_details
 from castlake.learning.careers import segment_actors
-from castlake.learning.casting import is_held_out_link, recommend_cast
+from castlake.learning.casting import is_held_out_link, recommend_cast, suggest_actors
 from castlake.learning.clue_model import ClueModel
 from castlake.learning.evidence import film_clues, is_held_out
 from castlake.queries.inputs import read
@@ -132,6 +132,26 @@ def test_every_film_gets_as_many_new_actors_as_exist(spark, large_scale, awkward
         assert len(available & set(offered)) == len(offered) == min(5, len(available))
 
 
+def test_a_film_with_forty_of_its_circles_regulars_is_offered_the_others(spark):
+    troupe = [(f, a) for f in range(30) for a in range(46) if a < 40 or f > 3]
+    elsewhere = [(f, 100 + f % 9) for f in range(100, 640)]
+    suggested = grouped(rows(suggest_actors(table(spark, FILM_ACTORS, troupe + elsewhere), 5)))
+    assert suggested[0] == [40, 41, 42, 43, 44]
+
+
+def test_a_category_that_is_fourth_for_every_actor_can_win(spark):
+    """Each actor of film 0 has three categories of their own three times, and Farce twice."""
+    careers = {a: [f"{a}{kind}" for kind in "xyz"] * 3 + ["Farce"] * 2 for a in range(8)}
+    known = [(a, name) for a, names in careers.items() for name in names]
+    numbered = [(5 * n + 1, *entry) for n, entry in enumerate(known + [(99, c) for c in "ABC" * 20])]
+    proposals = film_details.suggest_categories(
+        table(spark, FILMS, [film(0), *(film(film_id) for film_id, _, _ in numbered)]),
+        table(spark, FILM_ACTORS, [(0, a) for a in careers] + [row[:2] for row in numbered]),
+        table(spark, FILM_CATEGORY, [(f, f, name) for f, _, name in numbered]),
+    )
+    assert rows(proposals.rows)[0] == (0, 1, "Farce")
+
+
 def test_career_segments_are_tight(spark, medium_dir):
     careers = segment_actors(*read(spark, medium_dir, ACTORS, FILM_ACTORS, FILMS)).toPandas()
     points = careers[["avg_user_rating", "avg_release_year"]].assign(n=np.log(careers.film_count))

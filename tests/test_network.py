@@ -93,7 +93,7 @@ def test_communities_are_modular_and_do_not_depend_on_partitioning(spark, large_
     ends = [(community["film", f], community["actor", a]) for f, a in links]
     degrees = Counter(label for pair in ends for label in pair)
     by_chance = sum((degree / (2 * len(ends))) ** 2 for degree in degrees.values())
-    assert sum(a == b for a, b in ends) / len(ends) - by_chance > 0.55
+    assert sum(a == b for a, b in ends) / len(ends) - by_chance > 0.66
 
 
 def test_communities_never_span_islands(spark):
