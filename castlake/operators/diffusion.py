@@ -175,7 +175,7 @@ def _solve(
         while True:
             pools = by_node.join(state.select(node, *sent)).groupBy(group).agg(*pooled)
             inflow = by_group.join(pools).groupBy(node).agg(*received)
-            previous, saved = saved, save(state.join(inflow.hint("shuffle_hash"), node), **metrics)
+            previous, saved = saved, save(state.join(inflow, node), **metrics)
             if previous:
                 previous.discard()
             if not saved.count:

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 _LEAST_BYTES_PER_TASK = 4 * 1024 * 1024
+_MOST_BYTES_PER_TASK = 64 * 1024 * 1024
+_UNKNOWN_SIZE = 2**63 - 1
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -22,15 +24,24 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def partitions_for(df: DataFrame) -> int:
-    """A fixed partition count for ``df``: one per core, or more up to the session's setting."""
-    spark = df.sparkSession
-    by_size = _input_bytes(df) // _LEAST_BYTES_PER_TASK
-    return min(shuffle_partitions(spark), max(spark.sparkContext.defaultParallelism, by_size))
+    """A fixed partition count that keeps the cores busy and grows with the input of ``df``."""
+    spark, size = df.sparkSession, _input_bytes(df)
+    busy = max(spark.sparkContext.defaultParallelism, size // _LEAST_BYTES_PER_TASK)
+    return max(min(shuffle_partitions(spark), busy), _known_bytes(df) // _MOST_BYTES_PER_TASK)
 
 
 def _input_bytes(df: DataFrame) -> int:
+    return sum(_leaf_sizes(df))
+
+
+def _known_bytes(df: DataFrame) -> int:
+    """Leaves out sources, such as JDBC, that Spark takes for huge because it can't measure them."""
+    return sum(size for size in _leaf_sizes(df) if size < _UNKNOWN_SIZE)
+
+
+def _leaf_sizes(df: DataFrame) -> list[int]:
     leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return sum(_plan_bytes(leaves.apply(index)) for index in range(leaves.size()))
+    return [_plan_bytes(leaves.apply(index)) for index in range(leaves.size())]
 
 
 def _plan_bytes(plan) -> int:
