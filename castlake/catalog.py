@@ -19,7 +19,8 @@ LOWEST_BAND = "Poor"
 
 CERTIFICATES = ("ALL", "7+", "12+", "16+", "18+")
 
-# Dates that are entered when the real one is unknown.
+# What is entered when the real name or date is unknown.
+PLACEHOLDER_NAME = "Name Withheld"
 PLACEHOLDER_DATES = (datetime.date(1900, 1, 1), datetime.date(2099, 12, 31))
 
 _ID, _TEXT, _DATE, _INSTANT = LongType(), StringType(), DateType(), TimestampType()
@@ -36,6 +37,7 @@ USERS = TableSpec(
     ),
     key=("id",),
     serial=True,
+    description="One row per account",
 )
 
 FILMS = TableSpec(
@@ -50,6 +52,7 @@ FILMS = TableSpec(
     ),
     key=("film_id",),
     serial=True,
+    description="One row per film",
 )
 
 FILM_CATEGORY = TableSpec(
@@ -61,6 +64,7 @@ FILM_CATEGORY = TableSpec(
     ),
     key=("category_id",),
     serial=True,
+    description="One row per assignment of a category to a film",
 )
 
 ACTORS = TableSpec(
@@ -71,6 +75,7 @@ ACTORS = TableSpec(
     ),
     key=("actor_id",),
     serial=True,
+    description="One row per actor record; a person may have several",
 )
 
 FILM_ACTORS = TableSpec(
@@ -80,6 +85,7 @@ FILM_ACTORS = TableSpec(
         ColumnSpec("actor_id", _ID, "Actor who is credited", required=True, parent=_ACTOR),
     ),
     key=("film_id", "actor_id"),
+    description="One row per credit of an actor on a film",
 )
 
 SOURCE_TABLES = (USERS, FILMS, FILM_CATEGORY, ACTORS, FILM_ACTORS)
@@ -119,3 +125,29 @@ _CHANGE_TIMES = (
 
 FILM_CHANGES = TableSpec("film_changes", _CHANGE + FILMS.columns + _CHANGE_TIMES)
 CAST_CHANGES = TableSpec("cast_changes", _CHANGE + FILM_ACTORS.columns + _CHANGE_TIMES)
+
+SOURCE_JOURNAL = TableSpec(
+    "source_journal",
+    (
+        ColumnSpec("entry_id", _ID, "Position in the source's log; repeats are copies"),
+        ColumnSpec("txn_id", _ID, "Transaction"),
+        ColumnSpec("entry_type", _TEXT, "insert, update, delete, commit or rollback"),
+        ColumnSpec("logged_at", _INSTANT, "Time of the entry"),
+        ColumnSpec("table_name", _TEXT, "Table written to; null at the end of a transaction"),
+        *{column.name: column for spec in SOURCE_TABLES for column in spec.columns}.values(),
+    ),
+)
+
+IMPORTED_ACTORS = TableSpec("imported_actors", ACTORS.columns, ACTORS.key)
+IMPORTED_CREDITS = TableSpec("imported_credits", FILM_ACTORS.columns)
+
+ACTOR_REVIEWS = TableSpec(
+    "actor_reviews",
+    (
+        ColumnSpec("review_id", _ID, "Number of the opinion"),
+        ColumnSpec("actor_id", _ID, "One of the two records"),
+        ColumnSpec("other_actor_id", _ID, "The other record"),
+        ColumnSpec("verdict", _TEXT, "same, different or unsure"),
+    ),
+    key=("review_id",),
+)

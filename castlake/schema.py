@@ -1,5 +1,6 @@
 """Declarations of tables: column types and the constraints that Parquet cannot enforce."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -34,6 +35,7 @@ class TableSpec:
     columns: tuple[ColumnSpec, ...]
     key: tuple[str, ...] = ()
     serial: bool = False
+    description: str = ""
 
     def __post_init__(self):
         if not set(self.key) <= set(self.names):
@@ -70,3 +72,17 @@ class TableSpec:
                 for column in self.columns
             ]
         )
+
+
+def parents_first(specs: Iterable[TableSpec]) -> list[list[TableSpec]]:
+    """The tables in levels, each of which refers only to those before it."""
+    waiting, placed, levels = list(specs), set(), []
+    while waiting:
+        level = [s for s in waiting if all(c.parent.table in placed for c in s.foreign_keys)]
+        if not level:
+            names = sorted(spec.name for spec in waiting)
+            raise ValueError(f"the parents of {names} are missing or form a cycle")
+        levels.append(level)
+        placed.update(spec.name for spec in level)
+        waiting = [spec for spec in waiting if spec not in level]
+    return levels

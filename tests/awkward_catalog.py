@@ -21,6 +21,10 @@ ALL_TABLES = (
     catalog.LOADED_FILMS,
     catalog.FILM_CHANGES,
     catalog.CAST_CHANGES,
+    catalog.SOURCE_JOURNAL,
+    catalog.IMPORTED_ACTORS,
+    catalog.IMPORTED_CREDITS,
+    catalog.ACTOR_REVIEWS,
 )
 
 FILM_IDS = [-5, 0, *range(1, 50), 2**40, 2**62]
@@ -73,6 +77,8 @@ DUMP = [
     "5\tAfter the end\t\\N\t\\N\t\\N\t\\N",
     "COPY public.films_archive (film_id) FROM stdin;",
     "6\tOther table\t\\N\t\\N\t\\N\t\\N",
+    *("\\.", "COPY shop.1 (b, select) FROM stdin;", "\t\\N", "COPY shop.1 (b, b) FROM stdin;"),
+    *("COPY shop.1 (a, b) FROM stdin;", "x\t\U0001f3ac", "COPY shop.unused (a) FROM stdin;"),
     "COPY public.film_actors (film_id, actor_id) FROM stdin;",
     *(f"{film_id}\t1" for film_id in range(12)),
     "1\t\\N",
@@ -102,7 +108,12 @@ def awkward_tables(seed: int = 7) -> dict[TableSpec, list[tuple]]:
     }
     for table in tables.values():
         draw.shuffle(table)
-    return tables
+    return tables | {
+        catalog.SOURCE_JOURNAL: draw.with_copies(draw.journal(tables)),
+        catalog.IMPORTED_ACTORS: list(enumerate(NAMES, 5000)),
+        catalog.IMPORTED_CREDITS: [(film_id, 5000 + film_id % 9) for film_id, _ in links],
+        catalog.ACTOR_REVIEWS: [(1, 5000, 1, "same"), (2, 5000, 1, None), (3, 5001, 2, "unsure")],
+    }
 
 
 class _Draw(random.Random):
@@ -169,3 +180,18 @@ class _Draw(random.Random):
     def cast_change(self, change_id: int, links: list[tuple]) -> tuple:
         new_link = (self.choice([1, 1, 47, *MISSING_IDS]), self.choice(ACTOR_IDS + MISSING_IDS))
         return self.change(change_id, self.mostly(links[:60], [new_link], 0.5))
+
+    def journal(self, tables: dict[TableSpec, list[tuple]]) -> list[tuple]:
+        """Interleaved transactions that write the same keys, and commit, roll back or never end."""
+        entries = []
+        for step in range(160):
+            spec = self.choice(catalog.SOURCE_TABLES)
+            keyed, valued = (dict(zip(spec.names, self.choice(tables[spec][:12]))) for _ in range(2))
+            write = {**valued, spec.key[0]: keyed[spec.key[0]], "table_name": spec.name}
+            kind = self.choice(["insert", "update", "delete"])
+            entries.append({**write, "txn_id": step // 4 + self.randrange(3), "entry_type": kind})
+            if step % 4 == 3:
+                end = self.mostly(["commit"], ["rollback"], 0.25)
+                entries.append({"txn_id": step // 4, "entry_type": end})
+        stamped = [{**e, "entry_id": n, "logged_at": at(seconds=n)} for n, e in enumerate(entries)]
+        return [tuple(map(entry.get, catalog.SOURCE_JOURNAL.names)) for entry in stamped]
