@@ -82,6 +82,7 @@ class _Element:
     content: list[bytes] = field(default_factory=list)
     digest: bytes = b""
     chars: int = 0
+    has_blocks: bool = False
     has_headline: bool = False
     has_main: bool = False
     is_dropped: bool = False
@@ -106,11 +107,14 @@ def page_blocks(html: str | None) -> list[Block]:
             if holder.standing > 1 or linked <= _MAX_LINK_SHARE * len(text):
                 blocks.append((text, holder))
     best = max((holder.standing for _, holder in blocks), default=0)
-    return [
-        Block(text, int.from_bytes(holder.digest, "big", signed=True), best > 1)
-        for text, holder in blocks
-        if holder.standing == best
-    ]
+    chosen = (block for block in blocks if block[1].standing == best)
+    return [Block(text, _subtree(text, holder), best > 1) for text, holder in chosen]
+
+
+def _subtree(text: str, holder: _Element) -> int:
+    """Text that stands loose between block elements is a subtree of its own."""
+    digest = xxh3_64_digest(f"{holder.tag} {text}") if holder.has_blocks else holder.digest
+    return int.from_bytes(digest, "big", signed=True)
 
 
 def _is_shown(element: _Element) -> bool:
@@ -186,6 +190,7 @@ class _Page:
         if parent:
             if element.content:
                 parent.block.content.append(element.digest)
+                parent.block.has_blocks = True
             parent.chars += element.chars
             parent.has_headline |= element.has_headline
             parent.has_main |= element.has_main or (element.role == _ARTICLE and element.has_headline)
