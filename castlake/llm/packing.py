@@ -15,12 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castlake.llm.workers import ship_library
+from castlake.operators.relational import repeat_rows
 from castlake.runtime.scratch import save
 
 # What a sequence costs in token steps: a fixed part, its tokens, and attention between them.
 SEQUENCE_COSTS = {n: 128 + n + n * n / 32_768 for n in (256, 512, 1024, 2048, 4096, 8192)}
 
-_NUMBERS_AT_ONCE = 4096
 _PLACEMENT = ("sequence_id", "sequence_length", "position")
 _RESULT = ("doc_id", "copy", "piece_start", "piece_tokens", *_PLACEMENT)
 
@@ -50,7 +50,8 @@ def pack_sequences(
 
     groups = math.ceil((kinds.metrics["pieces"] or 1) / group_pieces)
     start = F.col("piece") * longest
-    pieces = _numbered(_numbered(kinds.rows, "copy", F.col("count")), "piece", piece_count).select(
+    copies = repeat_rows(kinds.rows, F.col("count"), "copy")
+    pieces = repeat_rows(copies, piece_count, "piece").select(
         F.pmod(F.xxhash64("doc_id", "size", "copy", "piece"), F.lit(groups)).alias("group"),
         "doc_id",
         "size",
@@ -90,14 +91,6 @@ def best_fit(sizes: Sequence[int], costs: Mapping[int, float]) -> list[tuple[int
     return [(index, lengths[index], offset) for index, offset in places]
 
 
-def _numbered(rows: DataFrame, name: str, count: Column) -> DataFrame:
-    """Repeat each row ``count`` times, numbered from 0, without building one long array."""
-    first = F.col(name)
-    last = F.least(first + _NUMBERS_AT_ONCE, count) - 1
-    runs = rows.withColumn(name, F.explode(F.sequence(F.lit(0), count - 1, F.lit(_NUMBERS_AT_ONCE))))
-    return runs.withColumn(name, F.explode(F.sequence(first, last)))
-
-
 def _pack_group(pieces: pa.Table, costs: Mapping[int, float]) -> pa.Table:
     ties = [(name, "ascending") for name in ("doc_id", "size", "copy", "piece_start")]
     pieces = pieces.sort_by([("piece_tokens", "descending"), *ties])

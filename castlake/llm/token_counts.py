@@ -73,7 +73,8 @@ def _state_maps(
     """
     inner = np.flatnonzero(depths)
     offered = np.full(len(chunks), START)
-    offered[inner], _ = transducer.run(offered[inner], chunks[inner - 1, -_LOOK_BACK_CHARS:])
+    just_before = inner[:, None] * chunks.shape[1] + np.arange(-_LOOK_BACK_CHARS, 0)
+    offered[inner], _ = transducer.run(offered[inner], chunks.take(just_before, mode="clip"))
     _, kinds = np.unique((inner - depths[inner]) << 32 | offered[inner], return_inverse=True)
 
     entries, exits, counts = (np.empty((len(chunks), 0), np.int64) for _ in range(3))
