@@ -5,6 +5,7 @@ A destination is a JDBC URL or a warehouse, which is any folder that Spark can w
 """
 
 import argparse
+import datetime
 import inspect
 import json
 import logging
@@ -16,9 +17,9 @@ from pyspark.sql import SparkSession
 
 from castlake.catalog import DEFAULT_TITLE
 from castlake.commands import inspection, loading, upkeep
+from castlake.commands.locations import open_destination, open_source
 from castlake.queries import all_queries
 from castlake.runtime.session import build_session
-from castlake.sources.locations import open_destination, open_source
 from castlake.sources.warehouse import Warehouse
 from castlake.streaming.jobs import STREAM_JOBS
 
@@ -29,6 +30,11 @@ def _json_file(path: str) -> dict:
     return json.loads(Path(path).read_text(encoding="utf-8"))
 
 
+def _utc_instant(text: str) -> datetime.datetime:
+    instant = datetime.datetime.fromisoformat(text)
+    return instant if instant.tzinfo else instant.replace(tzinfo=datetime.timezone.utc)
+
+
 _POSITIONALS = {
     "job": {"choices": STREAM_JOBS},
     "name": {"choices": all_queries(), "metavar": "name", "help": "see the command queries"},
@@ -48,6 +54,8 @@ _OPTIONS = {
     "landing": {"required": True, "help": "folder with a subfolder of Parquet files per feed"},
     "interval": {"help": "such as '1 minute'; by default, stop when caught up"},
     "batch_bytes": {"type": int, "help": "most input bytes per batch and feed"},
+    "cutoff": {"type": _utc_instant, "required": True, "help": "such as 2026-03-22, in UTC"},
+    "keep": {"type": int, "default": 0, "help": "replaced versions to keep of each table"},
     "output": {"help": "write the whole result to this new folder instead of showing its start"},
 }
 _JDBC_OPTIONS = {"type": _json_file, "help": "JSON file of JDBC options, such as the password"}

@@ -9,6 +9,7 @@ from castlake.operators.profiling import measure_tables
 from castlake.operators.relational import labeled, union_all
 from castlake.plans.elt import check_models
 from castlake.plans.models import MODEL_TESTS
+from castlake.plans.upkeep import CurrentTables
 from castlake.queries import all_queries
 from castlake.sources.replication import read_tables
 from castlake.sources.tables import Destination, Source, scan_source
@@ -27,9 +28,10 @@ def check(source: Source, suite: Suite | None) -> int:
 
 def verify(source: Source, destination: Destination, tables: list[str] | None) -> int:
     """Compare the destination's tables with the source's. The exit status is 1 if any differs."""
+    copies = CurrentTables(destination) if isinstance(destination, Warehouse) else destination
     comparisons = union_all(
         labeled(compare_rows(scan_source(source, name), copy), table_name=name)
-        for name, copy in read_tables(destination, tables).items()
+        for name, copy in read_tables(copies, tables).items()
     )
     report = sorted(comparisons.collect())
     for row in report:
@@ -67,11 +69,4 @@ def query(spark: SparkSession, name: str, path: str, output: str | None) -> None
     deliver(all_queries()[name](spark, path), output)
 
 
-def superseded(warehouse: Warehouse) -> None:
-    """Print the data folders that a warehouse no longer uses and that may be deleted."""
-    for name in warehouse.tables():
-        for path in warehouse.superseded_paths(name):
-            print(path)
-
-
-COMMANDS = (check, verify, totals, describe, sql, queries, query, superseded)
+COMMANDS = (check, verify, totals, describe, sql, queries, query)

@@ -3,20 +3,21 @@
 from castlake.catalog import ACTORS, FILM_ACTORS, FILM_CATEGORY, FILMS, SOURCE_NAMES, SOURCE_TABLES
 from castlake.commands.output import deliver
 from castlake.operators.profiling import measure_tables
-from castlake.plans.backups import restore_dump, restore_report
+from castlake.plans.backups import column_report, restore_any_dump, restore_dump, restore_report
+from castlake.plans.documentation import document_models
 from castlake.plans.elt import build_models, publish_tested_film_ratings, run_elt
 from castlake.plans.estimates import sample_catalog
 from castlake.plans.models import FILM_RATINGS
+from castlake.plans.typed_inserts import seed_database
 from castlake.sources.dumps import DumpFolder, read_script
-from castlake.sources.inserts import seed_database
 from castlake.sources.replication import read_tables, replicate_database, snapshot_database
 from castlake.sources.tables import Destination, Source, scan_source
 from castlake.sources.warehouse import Warehouse
 
 
-def elt(source: Source, warehouse: Warehouse, title: str, run_id: str | None) -> None:
+def elt(source: Source, destination: Destination, title: str, run_id: str | None) -> None:
     """Copy the five source tables and rebuild the models from the copy."""
-    deliver(measure_tables(run_elt(source, warehouse, title, run_id)))
+    deliver(measure_tables(run_elt(source, destination, title, run_id)))
 
 
 def replicate(source: Source, destination: Destination, tables: list[str] | None) -> None:
@@ -26,7 +27,7 @@ def replicate(source: Source, destination: Destination, tables: list[str] | None
 
 def snapshot(source: Source, destination: Destination) -> None:
     """Copy the source tables as of one commit, using the source's journal."""
-    print(f"copied as of commit {snapshot_database(source, destination, SOURCE_TABLES)}")
+    print(f"copied as of journal entry {snapshot_database(source, destination, SOURCE_TABLES)}")
 
 
 def transform(source: Source, destination: Destination, title: str) -> None:
@@ -64,4 +65,18 @@ def restore(path: str, destination: Destination, tables: list[str] | None) -> No
     deliver(restore_report(destination, specs))
 
 
-COMMANDS = (elt, replicate, snapshot, transform, publish, seed, sample, dump, restore)
+def restore_any(path: str, destination: Destination) -> None:
+    """Restore every table of an SQL script with COPY blocks, as text."""
+    tables = restore_any_dump(read_script(destination.spark, path), destination)
+    deliver(column_report(destination, tables))
+
+
+def document(source: Source, warehouse: Warehouse) -> None:
+    """Store a catalog of the warehouse's models and of the source tables behind them."""
+    deliver(document_models(source, warehouse))
+
+
+COMMANDS = (
+    *(elt, replicate, snapshot, transform, publish, document),
+    *(seed, sample, dump, restore, restore_any),
+)

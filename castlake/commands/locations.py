@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from castlake.plans.upkeep import CurrentTables
 from castlake.sources.dumps import DumpFolder
 from castlake.sources.jdbc import JdbcDatabase
 from castlake.sources.tables import CatalogSchema, Destination, ParquetFolder, Source
@@ -23,7 +24,7 @@ def open_source(
     if location.startswith(_CATALOG):
         return CatalogSchema(spark, location.removeprefix(_CATALOG))
     plain = ParquetFolder(spark, location)
-    return plain if plain.tables() else Warehouse(spark, location)
+    return plain if plain.tables() else CurrentTables(Warehouse(spark, location))
 
 
 def open_destination(

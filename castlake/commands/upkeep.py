@@ -1,5 +1,7 @@
 """Commands that change the tables of a warehouse in place."""
 
+import datetime
+
 from castlake.catalog import (
     CAST_CHANGES,
     CAST_INSERTS,
@@ -21,6 +23,7 @@ from castlake.plans.incremental import merge_changes, purge_withdrawn_films
 from castlake.plans.inserts import insert_cast_batches, insert_film_batches
 from castlake.plans.refresh import refresh_film_ratings
 from castlake.plans.repairs import sync_loaded_films
+from castlake.plans.upkeep import expire_versions, fold_change_logs, fold_tables
 from castlake.sources.tables import Source, scan_source
 from castlake.sources.warehouse import Warehouse
 from castlake.streaming.jobs import start_stream
@@ -72,6 +75,22 @@ def sync(source: Source, warehouse: Warehouse) -> None:
     deliver(group_count(log, "action", "films"))
 
 
+def fold(warehouse: Warehouse) -> None:
+    """Rewrite the tables that have gathered edits or appends, which makes reading them cheaper."""
+    print(*fold_tables(warehouse), sep="\n")
+
+
+def fold_logs(warehouse: Warehouse, cutoff: datetime.datetime, keep: int) -> None:
+    """Fold the stored feeds' old changes into their tables, and drop what those supersede."""
+    fold_change_logs(warehouse, cutoff, keep)
+
+
+def expire(warehouse: Warehouse, keep: int) -> None:
+    """Print the data folders that only older versions use, and that may be deleted."""
+    for path in expire_versions(warehouse, keep):
+        print(path)
+
+
 def propose(subject: str, source: Source, warehouse: Warehouse) -> None:
     """Learn missing values, and store them with the model's quality on held-out data."""
     specs = (FILMS, FILM_ACTORS, FILM_CATEGORY)
@@ -86,4 +105,7 @@ def propose(subject: str, source: Source, warehouse: Warehouse) -> None:
     learners[subject]().store(warehouse)
 
 
-COMMANDS = (insert_films, insert_credits, merge, refresh, stream, purge, sync, propose)
+COMMANDS = (
+    *(insert_films, insert_credits, merge, refresh, stream),
+    *(purge, sync, fold, fold_logs, expire, propose),
+)

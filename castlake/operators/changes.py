@@ -18,8 +18,6 @@ from castlake.schema import TableSpec
 
 LAST_CHANGE = "last_change_id"
 DELETED = "_deleted"
-# What a job notes about a stored row, such as the totals behind it. Readers don't see it.
-STATE = "_state"
 
 
 def is_delete() -> Column:
@@ -41,15 +39,9 @@ def deciding_changes(feed: DataFrame, spec: TableSpec) -> DataFrame:
     return latest_per_key(rows, spec.key, LAST_CHANGE)
 
 
-def not_yet_applied(changes: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Drop the deciding changes that ``stored``, deletion markers included, has seen or passed."""
-    if LAST_CHANGE not in stored.columns:
-        return changes
-    applied = (
-        stored.where(F.col(LAST_CHANGE).isNotNull())
-        .join(changes.select(*key), list(key), "left_semi")
-        .select(*key, F.col(LAST_CHANGE).alias("_applied"))
-    )
+def not_yet_applied(changes: DataFrame, applied: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Drop the deciding changes that the ``last_change_id`` of their key has reached or passed."""
+    applied = applied.join(changes.select(*key), list(key), "left_semi").toDF(*key, "_applied")
     is_newer = F.col("_applied").isNull() | (F.col(LAST_CHANGE) > F.col("_applied"))
     return changes.join(applied, list(key), "left").where(is_newer).select(*changes.columns)
 

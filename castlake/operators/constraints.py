@@ -9,7 +9,7 @@ from pyspark.sql.types import DataType, DecimalType, StringType
 
 from castlake.functions.conversion import fit_text, is_plain_decimal, overflows, parse_text
 from castlake.functions.scalar import any_of, names_where
-from castlake.operators.relational import count_rows, group_count, labeled, union_all
+from castlake.operators.relational import count_rows, group_count, labeled, repeat_rows, union_all
 from castlake.operators.skew import HotKeys, Key, key_columns, skew_join
 from castlake.schema import ColumnSpec, TableSpec
 
@@ -137,6 +137,15 @@ def flag_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
+def flag_repeated_rows(flagged: DataFrame, spec: TableSpec) -> DataFrame:
+    """After :func:`flag_violations`, fail all but one copy of each valid row as ``primary_key``."""
+    copies = repeat_rows(group_count(flagged, flagged.columns, "_copies"), F.col("_copies"), "_copy")
+    is_surplus = (F.col("_copy") > 0) & F.col("failed_rule").isNull()
+    verdict = {"failed_column": ",".join(spec.key), "failed_rule": "primary_key"}
+    failed = {name: F.when(is_surplus, text).otherwise(F.col(name)) for name, text in verdict.items()}
+    return copies.withColumns(failed).drop("_copies", "_copy")
+
+
 def count_violations(
     batch: DataFrame,
     spec: TableSpec,

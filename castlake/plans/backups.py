@@ -1,4 +1,4 @@
-"""Restore the catalog from a dump script, and see what a restore would lose."""
+"""Restore tables from a dump script, and see what a restore would lose."""
 
 from collections.abc import Mapping, Sequence
 
@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from castlake.catalog import SOURCE_TABLES
+from castlake.functions.aggregates import total
+from castlake.functions.dump_text import decode_line
 from castlake.functions.scalar import coalesce_default
 from castlake.operators.comparison import compare_keys
 from castlake.operators.profiling import measure_tables
@@ -15,10 +17,18 @@ from castlake.operators.relational import (
     labeled,
     project_columns,
     union_all,
+    with_costly_columns,
 )
+from castlake.operators.skew import skew_join
 from castlake.runtime.scratch import materialize
 from castlake.schema import TableSpec
-from castlake.sources.dumps import REJECT_REASON, data_lines, parse_lines
+from castlake.sources.dumps import (
+    REJECT_REASON,
+    block_layouts,
+    data_lines,
+    lines_by_layout,
+    parse_lines,
+)
 from castlake.sources.replication import write_tables
 from castlake.sources.tables import Destination
 
@@ -51,6 +61,52 @@ def restore_report(
     )
 
 
+def restore_any_dump(script: DataFrame, destination: Destination) -> list[str]:
+    """Restore every table of a script as text, knowing nothing beforehand. Returns their names.
+
+    A table is named ``SCHEMA.TABLE`` and has all columns that its blocks list, in the order of first
+    mention; a block that lacks one leaves it null. A line with another number of fields than its
+    block lists goes to ``rejected_lines``. The script is decoded once, however many tables it has.
+    """
+    layouts = materialize(block_layouts(script))
+    mentions = layouts.select("table_name", "line_no", F.posexplode("columns").alias("at", "name"))
+    firsts = mentions.groupBy("table_name", "name").agg(F.min(F.struct("line_no", "at")))
+    tables: dict[str, list[str]] = {}
+    for table, column, _ in sorted(firsts.collect(), key=lambda row: row[2]):
+        tables.setdefault(table, []).append(column)
+
+    placed = skew_join(lines_by_layout(script), layouts.drop("line_no"), "layout")
+    split = with_costly_columns(placed, {"fields": decode_line(F.col("line_text"))})
+    if_rejected = F.when(F.size("fields") != F.size("columns"), F.col("line_text"))
+    lines = materialize(split.withColumn("line_text", if_rejected).sortWithinPartitions("table_name"))
+    is_rejected, row = F.col("line_text").isNotNull(), F.map_from_arrays("columns", "fields")
+    outputs = {
+        table: lines.where((F.col("table_name") == table) & ~is_rejected).select(
+            *(row[column].alias(column) for column in columns)
+        )
+        for table, columns in tables.items()
+    }
+    outputs[REJECTED_LINES] = lines.where(is_rejected).select("table_name", "line_no", "line_text")
+    write_tables(outputs, destination)
+    return list(tables)
+
+
+def column_report(destination: Destination, tables: Sequence[str]) -> DataFrame:
+    """Account for :func:`restore_any_dump`: per column, the rows, rejected lines, nulls and text."""
+    rejected = group_count(destination.read(REJECTED_LINES), "table_name", "rejected")
+    measured = [labeled(_measure_columns(destination.read(t)), table_name=t) for t in tables]
+    none = labeled(_measure_columns(rejected), table_name="").limit(0)
+    return union_all([none, *measured]).join(rejected, "table_name", "left").select(
+        "table_name",
+        "column_name",
+        "position",
+        "loaded_rows",
+        coalesce_default("rejected", 0).alias("rejected_lines"),
+        "null_count",
+        "text_chars",
+    )
+
+
 def dump_drift(
     script: DataFrame, today: Mapping[str, DataFrame], specs: Sequence[TableSpec] = SOURCE_TABLES
 ) -> DataFrame:
@@ -85,3 +141,17 @@ def _parse_tables(script: DataFrame, specs: Sequence[TableSpec]) -> dict[str, Da
     )
     stored = materialize(project_columns(lines, [], outputs))
     return {name: stored.where(F.col(name).isNotNull()).select(f"{name}.*") for name in outputs}
+
+
+def _measure_columns(table: DataFrame) -> DataFrame:
+    columns = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(position).alias("position"),
+            F.count("*").alias("loaded_rows"),
+            F.count_if(F.col(name).isNull()).alias("null_count"),
+            total(F.length(name)).alias("text_chars"),
+        )
+        for position, name in enumerate(table.columns, 1)
+    ]
+    return table.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from castlake.catalog import ACTORS, FILM_ACTORS
 from castlake.functions.scalar import coalesce_default
 from castlake.functions.text import clean_name, folded
-from castlake.operators.changes import STATE
 from castlake.operators.duplicates import duplicate_groups, one_edit_pairs
 from castlake.operators.graphs import connected_components, star_edges
 from castlake.operators.overlaps import similar_sets
 from castlake.operators.relational import union_all
 from castlake.operators.skew import skew_join
+from castlake.plans.edits import rewrite_table
+from castlake.runtime.scratch import materialize
 from castlake.sources.tables import materialize_table
 from castlake.sources.warehouse import Warehouse
 
@@ -58,9 +59,9 @@ def merge_namesake_actors(
 ) -> DataFrame:
     """Fold actors with one cleaned name into their smallest id, and move their credits to it.
 
-    Stores ``merged_actor_ids``, which maps each retired id to its survivor, then ``film_actors``
-    and last ``actors``, so that no credit dangles in between. Returns the new credits with the
-    number of ``source_links`` behind each and how many of these were ``moved_links``.
+    Adds to ``merged_actor_ids``, which maps every id ever retired to its present survivor. Then
+    stores ``film_actors`` and last ``actors``, so that no credit dangles in between. Returns the new
+    credits with the number of ``source_links`` behind each and how many were ``moved_links``.
     """
     named = actors.select("actor_id", clean_name("actor_name").alias("name"))
     retired = (
@@ -68,16 +69,21 @@ def merge_namesake_actors(
         .where(F.col("actor_id") != F.col("kept_id"))
         .select("actor_id", F.col("kept_id").alias("surviving_id"))
     )
+    if warehouse.exists(MERGED_ACTOR_IDS):
+        retired = _followed_by(warehouse.read(MERGED_ACTOR_IDS), materialize(retired))
     mapping = materialize_table(retired, warehouse, MERGED_ACTOR_IDS)
-    origin = F.struct(
-        F.count("*").alias("source_links"), F.count("surviving_id").alias("moved_links")
-    )
-    links = (
+    links = materialize(
         skew_join(film_actors.select(*FILM_ACTORS.names), mapping, "actor_id", "left")
         .groupBy("film_id", coalesce_default("surviving_id", F.col("actor_id")).alias("actor_id"))
-        .agg(origin.alias(STATE))
+        .agg(F.count("*").alias("source_links"), F.count("surviving_id").alias("moved_links"))
     )
-    warehouse.replace(FILM_ACTORS.name, links)
-    warehouse.replace(ACTORS.name, actors.join(mapping, "actor_id", "left_anti"))
-    stored = warehouse.read_with_bookkeeping(FILM_ACTORS.name)
-    return stored.select(*FILM_ACTORS.names, f"{STATE}.*")
+    rewrite_table(warehouse, FILM_ACTORS.name, links.select(*FILM_ACTORS.names))
+    rewrite_table(warehouse, ACTORS.name, actors.join(mapping, "actor_id", "left_anti"))
+    return links
+
+
+def _followed_by(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """One mapping from two, in which an earlier survivor may have been retired since."""
+    others = earlier.join(later, "actor_id", "left_anti")
+    onward = skew_join(others, later.toDF("surviving_id", "final_id"), "surviving_id", "left")
+    return later.union(onward.select("actor_id", F.coalesce("final_id", "surviving_id")))

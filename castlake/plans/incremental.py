@@ -1,20 +1,21 @@
 """Keep stored tables current from change feeds, writing only what changed.
 
-Stored rows and deletion markers remember the change that wrote them. So a feed may be applied in
-any pieces and any order, and again after a stop, with the same outcome.
+A table's edits remember each key's last change, deletions included. So a feed may be applied in any
+pieces and any order, and again after a stop, with the same outcome.
 """
 
 from pyspark.sql import DataFrame
 
 from castlake.catalog import FILM_ACTORS, FILM_CATEGORY, FILMS
 from castlake.operators.bridges import enrich_left_join
-from castlake.operators.changes import DELETED, deciding_changes, not_yet_applied
+from castlake.operators.changes import DELETED, LAST_CHANGE, deciding_changes, not_yet_applied
 from castlake.operators.relational import group_count
 from castlake.operators.skew import HotKeys
+from castlake.plans.edits import applied_changes, current_rows, merge_rows, rewrite_table
 from castlake.runtime.concurrency import run_for_each
 from castlake.runtime.scratch import materialize
 from castlake.schema import TableSpec
-from castlake.sources.tables import materialize_table
+from castlake.sources.tables import MissingTable, materialize_table
 from castlake.sources.warehouse import Warehouse
 
 PURGED_FILMS = "purged_films"
@@ -28,37 +29,50 @@ _PURGE_COUNTS = {
 
 def pending_changes(warehouse: Warehouse, spec: TableSpec, feed: DataFrame) -> DataFrame:
     """Each key's last change in the feed, unless the stored table has it or a later one."""
-    stored = warehouse.read_with_bookkeeping(spec.name)
-    return not_yet_applied(deciding_changes(feed, spec), stored, spec.key)
+    changes, applied = deciding_changes(feed, spec), applied_changes(warehouse, spec.name)
+    return changes if applied is None else not_yet_applied(changes, applied, spec.key)
 
 
 def merge_changes(warehouse: Warehouse, spec: TableSpec, feed: DataFrame) -> None:
     """Upsert and delete rows of a stored table, which gains the column ``last_change_id``."""
-    warehouse.merge(spec.name, pending_changes(warehouse, spec, feed), spec.key)
+    if not warehouse.exists(spec.name):
+        raise MissingTable(f"{spec.name} must be loaded before changes are merged into it")
+    merge_rows(warehouse, spec.name, pending_changes(warehouse, spec, feed), spec.key)
 
 
 def purge_withdrawn_films(warehouse: Warehouse, film_changes: DataFrame) -> DataFrame:
     """Remove the films whose last change is a delete, with their credits and categories.
 
     Dependent rows go first, so no reference dangles at any time, and a rerun completes a stopped
-    purge. Returns the rows removed per film, as stored in ``purged_films``. In a tagged warehouse
+    purge. The deletes, and all changes merged before, stay on record, so a late change revives
+    nothing. Returns the rows removed per film, as stored in ``purged_films``. In a tagged warehouse
     a rerun reports the counts of the whole purge, not of its own part.
     """
-    last_changes = deciding_changes(film_changes, FILMS)
-    withdrawn = materialize(last_changes.where(DELETED).select("film_id"))
-    tables = {name: warehouse.read(name) for name in _PURGE_COUNTS}
+    deletes = deciding_changes(film_changes, FILMS).where(DELETED)
+    withdrawn = materialize(_unless_overtaken(warehouse, deletes))
+    tables = {name: current_rows(warehouse, name) for name in _PURGE_COUNTS}
     by_film = {name: HotKeys(df, "film_id") for name, df in tables.items()}
 
     counts = [
         group_count(by_film[name].join(tables[name], withdrawn, "left_semi"), "film_id", column)
         for name, column in _PURGE_COUNTS.items()
     ]
-    removed = enrich_left_join(withdrawn, counts, "film_id").fillna(0)
+    removed = enrich_left_join(withdrawn.select("film_id"), counts, "film_id").fillna(0)
     report = materialize_table(removed, warehouse, PURGED_FILMS)
 
     def purge(name: str) -> None:
-        warehouse.replace(name, by_film[name].join(tables[name], withdrawn, "left_anti"))
+        rewrite_table(warehouse, name, by_film[name].join(tables[name], withdrawn, "left_anti"))
 
     run_for_each(warehouse.spark, [FILM_ACTORS.name, FILM_CATEGORY.name], purge)
+    merge_rows(warehouse, FILMS.name, withdrawn, FILMS.key)
     purge(FILMS.name)
     return report
+
+
+def _unless_overtaken(warehouse: Warehouse, deletes: DataFrame) -> DataFrame:
+    """Leave out the films that a later change, merged from another delivery, has brought back."""
+    applied = applied_changes(warehouse, FILMS.name)
+    if applied is None:
+        return deletes
+    compared = deletes.join(applied.toDF("film_id", "applied"), "film_id", "left")
+    return compared.where(f"applied IS NULL OR applied <= {LAST_CHANGE}").drop("applied")

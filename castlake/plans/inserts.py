@@ -14,8 +14,9 @@ from castlake.operators.constraints import (
 from castlake.operators.ordering import assign_serial_ids
 from castlake.operators.relational import group_count
 from castlake.operators.skew import HotKeys, skew_join
+from castlake.plans.edits import add_rows, current_rows
+from castlake.plans.typed_inserts import next_serial_id
 from castlake.runtime.scratch import materialize
-from castlake.sources.inserts import next_serial_id
 from castlake.sources.tables import materialize_table
 from castlake.sources.warehouse import Warehouse
 
@@ -35,7 +36,8 @@ def insert_film_batches(warehouse: Warehouse, offered: DataFrame) -> DataFrame:
     """Append the batches of typed-in films whose rows are all valid, and return the new films.
 
     They get consecutive ids after the greatest stored one, by batch and then by row. The table
-    ``refused_film_batches`` lists this run's other batches, each with its first violation.
+    ``refused_film_batches`` lists this run's other batches, each with its first violation. The
+    range of ids is stored with the films, so a repeated run of a tagged warehouse returns them again.
     """
     rows = materialize(judge_film_rows(offered.distinct()))
     violations = rows.where(F.col("failed_rule").isNotNull()).groupBy("batch_id")
@@ -53,8 +55,10 @@ def insert_film_batches(warehouse: Warehouse, offered: DataFrame) -> DataFrame:
     )
     first_id = next_serial_id(warehouse, FILMS)
     numbered = assign_serial_ids(admitted, "film_id", ["batch_id", "row_id"], first_id)
-    warehouse.append(FILMS.name, numbered.select(*FILMS.names))
-    return warehouse.read(FILMS.name).where(F.col("film_id") >= first_id)
+    ids = [first_id, first_id + numbered.count() - 1]
+    stored = add_rows(warehouse, FILMS.name, numbered.select(*FILMS.names), inserted_ids=ids)
+    films = current_rows(warehouse, FILMS.name).select(*FILMS.names)
+    return films.where(F.col("film_id").between(*stored["inserted_ids"]))
 
 
 def insert_cast_batches(warehouse: Warehouse, offered: DataFrame) -> DataFrame:
@@ -78,16 +82,16 @@ def insert_cast_batches(warehouse: Warehouse, offered: DataFrame) -> DataFrame:
     in_turn = alone.join(outbid.withColumn("outbid", F.lit(ALREADY_STORED)), "batch_id", "left")
     settled = in_turn.withColumn("verdict", F.coalesce("outbid", "verdict")).drop("outbid")
     verdicts = materialize_table(settled, warehouse, CAST_BATCH_VERDICTS)
-    warehouse.append(FILM_ACTORS.name, claims_of_admitted(verdicts).select(*pair))
+    add_rows(warehouse, FILM_ACTORS.name, claims_of_admitted(verdicts).select(*pair))
     return verdicts
 
 
 def _verdicts_in_isolation(warehouse: Warehouse, claims: DataFrame) -> DataFrame:
     """What each batch would get if it were the only one."""
     pair = list(FILM_ACTORS.key)
-    parents = {spec.name: warehouse.read(spec.name) for spec in (FILMS, ACTORS)}
+    parents = {spec.name: current_rows(warehouse, spec.name) for spec in (FILMS, ACTORS)}
     stored = (
-        warehouse.read(FILM_ACTORS.name)
+        current_rows(warehouse, FILM_ACTORS.name)
         .join(claims.select(*pair).distinct(), pair, "left_semi")
         .select(*pair, F.lit(True).alias("is_stored"))
         .distinct()

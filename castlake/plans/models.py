@@ -1,39 +1,63 @@
 """The catalog's models, which are the tables derived from its sources, and their declared tests."""
 
+from collections.abc import Mapping
+from dataclasses import dataclass
+from typing import Any
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castlake.catalog import ACTORS, DEFAULT_TITLE, FILM_ACTORS, FILMS, LOWEST_BAND, RATING_BANDS
 from castlake.functions.aggregates import sorted_list
 from castlake.functions.scalar import coalesce_default, threshold_bucket
-from castlake.operators.bridges import (
-    TOTALS,
-    enrich_left_join,
-    member_totals,
-    summed_totals,
-    totals_mean,
-)
-from castlake.operators.changes import STATE
+from castlake.operators.bridges import enrich_left_join, member_totals, summed_totals, totals_mean
 from castlake.operators.data_tests import NOT_NULL, UNIQUE, declare_tests
-from castlake.operators.relational import filter_equals, project_columns
+from castlake.operators.relational import filter_equals, project_columns, with_descriptions
 from castlake.operators.skew import HotKeys, skew_join
 from castlake.runtime.scratch import materialize
+from castlake.sources.tables import Destination
 
 FILM_RATINGS = "film_ratings"
 SPECIFIC_MOVIE = "specific_movie"
 PASS_THROUGH_MODELS = (FILMS.name, FILM_ACTORS.name, ACTORS.name)
 MODEL_NAMES = (*PASS_THROUGH_MODELS, SPECIFIC_MOVIE, FILM_RATINGS)
 
-MODEL_DESCRIPTIONS = {
-    **{spec.name: spec.descriptions for spec in (FILMS, FILM_ACTORS, ACTORS)},
-    SPECIFIC_MOVIE: FILMS.descriptions,
-    FILM_RATINGS: {
-        **FILMS.descriptions,
-        "rating_category": "Band of the viewers' score",
-        "actors": "Names of the cast, sorted and joined by commas",
-        "actor_count": "Number of credited actors that have a record",
-        "avg_actor_rating": "Mean score of the cast's films, once per shared actor",
+
+@dataclass(frozen=True)
+class Model:
+    """What a model and its columns hold, and its direct inputs as ``layer.table``."""
+
+    name: str
+    description: str
+    columns: Mapping[str, str]
+    built_from: tuple[str, ...]
+
+    def store(self, rows: DataFrame, destination: Destination, **notes: Any) -> None:
+        """Replace the model's table. Its descriptions are stored with it every time."""
+        described = with_descriptions(rows, self.columns)
+        destination.replace(self.name, described, description=self.description, **notes)
+
+
+MODELS = {
+    **{
+        spec.name: Model(spec.name, spec.description, spec.descriptions, (f"source.{spec.name}",))
+        for spec in (FILMS, FILM_ACTORS, ACTORS)
     },
+    SPECIFIC_MOVIE: Model(
+        SPECIFIC_MOVIE, "The films of one title", FILMS.descriptions, ("model.films",)
+    ),
+    FILM_RATINGS: Model(
+        FILM_RATINGS,
+        "One row per film, with its rating band, its cast and the cast's mean score",
+        {
+            **FILMS.descriptions,
+            "rating_category": "Band of the viewers' score",
+            "actors": "Names of the cast, sorted and joined by commas",
+            "actor_count": "Number of credited actors that have a record",
+            "avg_actor_rating": "Mean score of the cast's films, once per shared actor",
+        },
+        tuple(f"model.{name}" for name in PASS_THROUGH_MODELS),
+    ),
 }
 
 MODEL_TESTS = declare_tests(
@@ -82,7 +106,7 @@ def film_ratings(films: DataFrame, film_actors: DataFrame, actors: DataFrame) ->
     """
     by_film = HotKeys(film_actors, "film_id")
     totals = actor_totals(films, film_actors, by_film)
-    return rate_films(films, film_actors, actors, totals, by_film).drop(STATE)
+    return rating_rows(films, cast_summaries(film_actors, actors, totals, by_film))
 
 
 def film_ratings_of(
@@ -94,13 +118,9 @@ def film_ratings_of(
     credits = materialize(by_film.join(links, film_ids, "left_semi"))
     cast = credits.select("actor_id").distinct()
     careers = skew_join(links, cast, "actor_id", "left_semi")
-    return rate_films(
-        films.join(film_ids, "film_id", "left_semi"),
-        credits,
-        actors.join(cast, "actor_id", "left_semi"),
-        actor_totals(films, careers, by_film),
-        by_film,
-    ).drop(STATE)
+    named, totals = actors.join(cast, "actor_id", "left_semi"), actor_totals(films, careers, by_film)
+    casts = cast_summaries(credits, named, totals, by_film)
+    return rating_rows(films.join(film_ids, "film_id", "left_semi"), casts)
 
 
 def actor_totals(films: DataFrame, links: DataFrame, by_film: HotKeys) -> DataFrame:
@@ -108,33 +128,36 @@ def actor_totals(films: DataFrame, links: DataFrame, by_film: HotKeys) -> DataFr
     return member_totals(links, films, by_film, "actor_id", "user_rating")
 
 
-def rate_films(
-    films: DataFrame, links: DataFrame, actors: DataFrame, totals: DataFrame, by_film: HotKeys
+def cast_summaries(
+    links: DataFrame, actors: DataFrame, totals: DataFrame, by_film: HotKeys
 ) -> DataFrame:
-    """The model's rows for ``films``, given their links and their cast's :func:`actor_totals`."""
+    """Per credited film id, its cast's names, their number and their summed :func:`actor_totals`."""
     # Names and totals are joined first, so that the links, the largest table, meet both at once.
     named = actors.select("actor_id", "actor_name", F.lit(True).alias("exists"))
     per_actor = named.join(totals, "actor_id", "full")
     credits = skew_join(links.select(*FILM_ACTORS.names), per_actor, "actor_id")
-    casts = by_film.colocated(credits).groupBy("film_id").agg(
+    return by_film.colocated(credits).groupBy("film_id").agg(
         sorted_list("actor_name").alias("actors"),
         F.count("exists").alias("actor_count"),
         *summed_totals(),
     )
-    return rating_rows(enrich_left_join(films.select(*FILMS.names), [casts], "film_id"))
 
 
-def rating_rows(summarized: DataFrame) -> DataFrame:
-    """The model's columns from films with a cast summary. Its totals are kept in ``_state``."""
-    cast_mean = totals_mean(summarized.schema["user_rating"].dataType)
+def rating_rows(films: DataFrame, casts: DataFrame) -> DataFrame:
+    """The model's rows from films and their :func:`cast_summaries`."""
     return project_columns(
-        summarized,
+        enrich_left_join(films.select(*FILMS.names), [casts], "film_id"),
         keep=FILMS.names,
         derived={
             "rating_category": rating_category(),
             "actors": F.col("actors"),
             "actor_count": coalesce_default("actor_count", 0),
-            "avg_actor_rating": coalesce_default(cast_mean, F.col("user_rating").cast("double")),
-            STATE: F.struct(*(coalesce_default(name, 0).alias(name) for name in TOTALS)),
+            "avg_actor_rating": cast_mean(films),
         },
     )
+
+
+def cast_mean(films: DataFrame) -> Column:
+    """The mean that a film's summed totals stand for, or else its own score."""
+    of_totals = totals_mean(films.schema["user_rating"].dataType)
+    return coalesce_default(of_totals, F.col("user_rating").cast("double"))

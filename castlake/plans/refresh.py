@@ -1,126 +1,223 @@
 """Update the stored main model from change feeds without rebuilding it.
 
 A film's cast score is a quotient of two sums over its actors' totals, and sums can be corrected by
-differences. So the totals are stored per actor and per film. Only the films that a change names
-have their casts listed again; every other film of a shifted actor just has the shift added.
+differences. So the totals per actor and per film are narrow ledgers to which a refresh appends its
+differences. Whole rows, with their cast lists, are written only for the films that a change names.
+The credits are kept sorted by film and, in a third ledger, by actor, so that a lookup in either
+direction skips most of them.
+
+A refresh first stores its edits with the versions of all tables, and derives every write from
+those. After a stop, the next refresh makes the missing writes in the same way.
 """
 
 import logging
+from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from castlake.catalog import ACTORS, FILM_ACTORS, FILMS
 from castlake.functions.scalar import any_of
-from castlake.operators.bridges import TOTALS, summed_totals
-from castlake.operators.changes import DELETED, STATE, apply_changes, live_rows
-from castlake.operators.relational import union_all
+from castlake.operators.bridges import TOTALS
+from castlake.operators.changes import DELETED, LAST_CHANGE, apply_changes
+from castlake.operators.lookups import KeyFilter
+from castlake.operators.relational import filter_equals, labeled, union_all
 from castlake.operators.skew import HotKeys, skew_join
+from castlake.plans.edits import current_rows, edits_of, merge_rows, rewrite_table
 from castlake.plans.incremental import pending_changes
-from castlake.plans.models import FILM_RATINGS, actor_totals, rate_films, rating_rows
+from castlake.plans.models import (
+    FILM_RATINGS,
+    MODELS,
+    actor_totals,
+    cast_mean,
+    cast_summaries,
+    rating_rows,
+)
 from castlake.runtime.concurrency import run_together
-from castlake.runtime.scratch import materialize
+from castlake.runtime.scratch import materialize, save, scratch_scope
 from castlake.sources.tables import materialize_table
 from castlake.sources.warehouse import Warehouse
 
 ACTOR_TOTALS = "actor_score_totals"
+FILM_TOTALS = "film_score_totals"
+CREDITS_BY_ACTOR = "credits_by_actor"
+LAST_REFRESH = "film_ratings_last_refresh"
 MODEL_INPUTS = (FILMS, FILM_ACTORS, ACTORS)
 
+# The rows of one key in a ledger add up, and are stored in the order of the key.
+LEDGER_KEYS = {
+    ACTOR_TOTALS: ["actor_id"],
+    FILM_TOTALS: ["film_id"],
+    CREDITS_BY_ACTOR: ["actor_id", "film_id"],
+}
+
+_EDITED = (FILMS.name, FILM_ACTORS.name, FILM_RATINGS)
+_OUTPUTS = (*map(edits_of, _EDITED), *LEDGER_KEYS)
+_WATCHED = (*_OUTPUTS, *_EDITED, ACTORS.name, edits_of(ACTORS.name))
+
 logger = logging.getLogger(__name__)
 
 
+def read_film_ratings(warehouse: Warehouse) -> DataFrame:
+    """The stored model as of its last refresh."""
+    rows = current_rows(warehouse, FILM_RATINGS)
+    if not warehouse.notes(FILM_RATINGS).get("is_tracked"):
+        return rows
+    scored = rows.join(balance(warehouse.read(FILM_TOTALS), FILM_TOTALS), "film_id", "left")
+    return scored.withColumn("avg_actor_rating", cast_mean(rows)).select(*rows.columns)
+
+
 def track_film_ratings(warehouse: Warehouse) -> None:
-    """Build ``film_ratings`` with the totals that a refresh needs, unless they are current.
+    """Make ``film_ratings`` and its ledgers reflect the stored inputs.
 
-    The model records the versions of the inputs that it reflects. So a refresh that stopped
-    halfway, or another job's write to an input, is repaired here and never compounds.
+    That takes a full build only the first time, and after another job has written an input.
     """
-    stamped = _stamped_with_inputs(warehouse)
-    if stamped.has_written(FILM_RATINGS):
+    warehouse = warehouse.tagged(None)
+    if finish_last_refresh(warehouse):
         return
     logger.info("%s doesn't reflect its stored inputs and is built in full", FILM_RATINGS)
     films, links, actors = _read_inputs(warehouse)
-    by_film = HotKeys(links, "film_id")
-    totals = materialize_table(actor_totals(films, links, by_film), stamped, ACTOR_TOTALS)
-    stamped.replace(FILM_RATINGS, rate_films(films, links, actors, totals, by_film))
+
+    def store_model() -> None:
+        by_film = HotKeys(links, "film_id")
+        totals = actor_totals(films, links, by_film).sortWithinPartitions("actor_id")
+        totals = materialize_table(totals, warehouse, ACTOR_TOTALS)
+        casts = materialize(cast_summaries(links, actors, totals, by_film))
+        store_rows = partial(MODELS[FILM_RATINGS].store, is_tracked=True)
+        run_together(
+            warehouse.spark,
+            lambda: warehouse.replace(FILM_TOTALS, casts.select("film_id", *TOTALS)),
+            lambda: store_rows(rating_rows(films, casts), warehouse),
+        )
+
+    by_actor = links.withColumn("copies", F.lit(1).cast("bigint")).sortWithinPartitions("actor_id")
+    with scratch_scope(warehouse.spark):
+        run_together(
+            warehouse.spark,
+            store_model,
+            lambda: warehouse.replace(CREDITS_BY_ACTOR, by_actor),
+            lambda: rewrite_table(warehouse, FILM_ACTORS.name, links.sortWithinPartitions("film_id")),
+        )
+    mark_as_refreshed(warehouse)
 
 
 def refresh_film_ratings(
     warehouse: Warehouse, film_changes: DataFrame, cast_changes: DataFrame
 ) -> None:
-    """Merge both feeds into the stored inputs, and upsert the model's rows that they affect.
+    """Merge both feeds into the stored inputs, and update the model where they reach it.
 
-    The stored ``film_ratings`` ends up equal to a full rebuild. Changes that were applied before
-    alter nothing.
+    :func:`read_film_ratings` then equals a full rebuild. Changes applied before alter nothing.
     """
     warehouse = warehouse.tagged(None)
-    _, film_edits, link_edits = run_together(
-        warehouse.spark,
-        lambda: track_film_ratings(warehouse),
-        lambda: materialize(pending_changes(warehouse, FILMS, film_changes)),
-        lambda: materialize(pending_changes(warehouse, FILM_ACTORS, cast_changes)),
+    track_film_ratings(warehouse)
+    feeds = {FILMS: film_changes, FILM_ACTORS: cast_changes}
+    parts = (labeled(pending_changes(warehouse, s, df), table=s.name) for s, df in feeds.items())
+    with scratch_scope(warehouse.spark):
+        edits = save(union_all(parts))
+        if edits.count:
+            warehouse.replace(LAST_REFRESH, edits.rows, versions=_versions(warehouse), due=_OUTPUTS)
+            _apply_stored_edits(warehouse)
+
+
+def finish_last_refresh(warehouse: Warehouse) -> bool:
+    """Complete a refresh that stopped. False if there was none, or another job has written since."""
+    notes, run = warehouse.notes(LAST_REFRESH), _last_run(warehouse)
+    written = {name for name in notes.get("due", ()) if run.has_written(name)}
+    expected = {name: at + (name in written) for name, at in notes.get("versions", {}).items()}
+    if _versions(warehouse) != expected:
+        return False
+    if written != set(notes["due"]):
+        with scratch_scope(warehouse.spark):
+            _apply_stored_edits(warehouse)
+    return True
+
+
+def mark_as_refreshed(warehouse: Warehouse) -> None:
+    """Record that the model and its ledgers reflect the tables as they are now."""
+    no_edits = warehouse.spark.range(0, numPartitions=1)
+    warehouse.replace(LAST_REFRESH, no_edits, versions=_versions(warehouse), due=[])
+
+
+def balance(entries: DataFrame, ledger: str) -> DataFrame:
+    """The sums of a ledger's entries, for the keys whose entries don't cancel out."""
+    key = LEDGER_KEYS[ledger]
+    amounts = [name for name in entries.columns if name not in key]
+    sums = entries.groupBy(*key).agg(*(F.sum(name).alias(name) for name in amounts))
+    return sums.where(any_of(F.col(name) != 0 for name in amounts))
+
+
+def _apply_stored_edits(warehouse: Warehouse) -> None:
+    spark, run = warehouse.spark, _last_run(warehouse)
+    before = warehouse.as_of(warehouse.notes(LAST_REFRESH)["versions"])
+    edits = warehouse.read(LAST_REFRESH)
+    film_edits, link_edits = (
+        filter_equals(edits, "table", spec.name).select(*spec.names, LAST_CHANGE, DELETED)
+        for spec in (FILMS, FILM_ACTORS)
     )
-    # These keep reading the versions from before the merges below.
-    films, links, actors = _read_inputs(warehouse)
-    edited = union_all(edits.select("film_id") for edits in (film_edits, link_edits)).distinct()
+    films, links, actors = _read_inputs(before)
+    edited_films = KeyFilter(edits, "film_id")
     old_films, old_casts, *_ = run_together(
-        warehouse.spark,
-        lambda: materialize(films.join(edited, "film_id", "left_semi")),
-        lambda: materialize(skew_join(links, edited, "film_id", "left_semi")),
-        lambda: warehouse.merge(FILMS.name, film_edits, FILMS.key),
-        lambda: warehouse.merge(FILM_ACTORS.name, link_edits, FILM_ACTORS.key),
+        spark,
+        lambda: materialize(edited_films.select_from(films)),
+        lambda: materialize(edited_films.select_from(links)),
+        lambda: merge_rows(run, FILMS.name, film_edits, FILMS.key),
+        lambda: merge_rows(run, FILM_ACTORS.name, link_edits, FILM_ACTORS.key),
     )
-    stamped = _stamped_with_inputs(warehouse)
-    if stamped.has_written(FILM_RATINGS):
-        return
-
     new_films = apply_changes(old_films, film_edits, FILMS.key)
     new_casts = apply_changes(old_casts, link_edits, FILM_ACTORS.key)
-    by_film = HotKeys(union_all([old_casts, link_edits]), "film_id")
-    shifts = materialize(
-        _difference(
-            actor_totals(new_films, new_casts, by_film), actor_totals(old_films, old_casts, by_film)
+    credited = union_all([old_casts, link_edits])
+    by_film = HotKeys(credited, "film_id")
+
+    def list_casts_again() -> None:
+        named = KeyFilter(credited, "actor_id").select_from(actors)
+        casts = cast_summaries(new_casts, named, before.read(ACTOR_TOTALS).limit(0), by_film)
+        rows = rating_rows(new_films, casts).drop("avg_actor_rating")
+        deleted = film_edits.where(DELETED).select("film_id", DELETED)
+        merge_rows(run, FILM_RATINGS, union_all([rows, deleted]), FILMS.key)
+
+    def post_differences() -> None:
+        sides = ((new_films, new_casts), (old_films, old_casts))
+        totals = [actor_totals(*side, by_film) for side in sides]
+        credits = [casts.withColumn("copies", F.lit(1)) for _, casts in sides]
+        shifts, moves = run_together(
+            spark,
+            lambda: materialize(_difference(*totals, ACTOR_TOTALS)),
+            lambda: materialize(_difference(*credits, CREDITS_BY_ACTOR)),
         )
-    )
-    added = union_all([warehouse.read(ACTOR_TOTALS), shifts]).groupBy("actor_id")
-    totals = materialize_table(added.agg(*summed_totals()), stamped, ACTOR_TOTALS)
-
-    stored = warehouse.read_with_bookkeeping(FILM_RATINGS)
-    rows = [
-        rate_films(new_films, new_casts, actors, totals, by_film),
-        _shifted_ratings(stored, links, shifts, except_films=edited),
-        film_edits.where(DELETED).select("film_id", DELETED),
-    ]
-    stamped.merge(FILM_RATINGS, union_all(rows), FILMS.key)
-
-
-def _difference(new_totals: DataFrame, old_totals: DataFrame) -> DataFrame:
-    """By how much each actor's totals shift, for the actors whose totals do."""
-    taken_back = old_totals.withColumns({name: -F.col(name) for name in TOTALS})
-    net = union_all([new_totals, taken_back]).groupBy("actor_id").agg(*summed_totals())
-    return net.where(any_of(F.col(name) != 0 for name in TOTALS))
-
-
-def _shifted_ratings(
-    stored: DataFrame, links: DataFrame, shifts: DataFrame, except_films: DataFrame
-) -> DataFrame:
-    """The stored rows of the shifted actors' films, with the shifts added to their totals."""
-    # An anti join would be pushed below the aggregate, where a film still has many rows.
-    per_film = (
-        skew_join(links, shifts, "actor_id")
-        .groupBy("film_id")
-        .agg(*summed_totals())
-        .join(except_films.withColumn("_edited", F.lit(True)), "film_id", "left")
-        .where(F.col("_edited").isNull())
-    )
-    sums = {name: F.col(name) + F.col(STATE)[name] for name in TOTALS}
-    return rating_rows(live_rows(stored).join(per_film, "film_id").withColumns(sums))
+        run_together(
+            spark,
+            lambda: run.append(FILM_TOTALS, _film_shifts(before, shifts, moves)),
+            lambda: run.append(ACTOR_TOTALS, shifts),
+            lambda: run.append(CREDITS_BY_ACTOR, moves),
+        )
+
+    run_together(spark, list_casts_again, post_differences)
+
+
+def _difference(new: DataFrame, old: DataFrame, ledger: str) -> DataFrame:
+    key = LEDGER_KEYS[ledger]
+    taken_back = old.withColumns({name: -F.col(name) for name in old.columns if name not in key})
+    return balance(union_all([new, taken_back]), ledger).sortWithinPartitions(*key)
+
+
+def _film_shifts(before: Warehouse, shifts: DataFrame, moves: DataFrame) -> DataFrame:
+    """An old credit passes on its actor's shift; an added or withdrawn one, the whole new total."""
+    careers = KeyFilter(shifts, "actor_id").narrow(before.read(CREDITS_BY_ACTOR))
+    old_totals = KeyFilter(moves, "actor_id").select_from(before.read(ACTOR_TOTALS))
+    new_totals = balance(union_all([old_totals, shifts]), ACTOR_TOTALS)
+    passed_on = [skew_join(careers, shifts, "actor_id"), skew_join(moves, new_totals, "actor_id")]
+    amounts = [(F.col(name) * F.col("copies")).alias(name) for name in TOTALS]
+    return balance(union_all(passed_on).select("film_id", *amounts), FILM_TOTALS)
 
 
 def _read_inputs(warehouse: Warehouse) -> list[DataFrame]:
-    return [warehouse.read(spec.name).select(*spec.names) for spec in MODEL_INPUTS]
+    return [current_rows(warehouse, spec.name).select(*spec.names) for spec in MODEL_INPUTS]
+
+
+def _versions(warehouse: Warehouse) -> Mapping[str, int]:
+    return {name: warehouse.version(name) for name in _WATCHED}
 
 
-def _stamped_with_inputs(warehouse: Warehouse) -> Warehouse:
-    versions = (f"{spec.name}@{warehouse.version(spec.name)}" for spec in MODEL_INPUTS)
-    return warehouse.tagged(" ".join(versions))
+def _last_run(warehouse: Warehouse) -> Warehouse:
+    return warehouse.tagged(f"{LAST_REFRESH}#{warehouse.version(LAST_REFRESH)}")

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from castlake.catalog import FILMS, LOADED_FILMS
 from castlake.functions.scalar import coalesce_default
-from castlake.operators.changes import DELETED, STATE
+from castlake.operators.changes import DELETED
 from castlake.operators.comparison import compare_keys
+from castlake.plans.edits import current_rows, merge_rows
 from castlake.runtime.scratch import materialize
 from castlake.sources.warehouse import Warehouse
 
@@ -26,7 +27,7 @@ def sync_loaded_films(warehouse: Warehouse, films: DataFrame) -> DataFrame:
         .when(F.col("equal_rows") == 0, "update")
         .when(F.col("copy_rows") > 1, "dedupe")
     )
-    wanted, stored = films.select(*FILMS.names), warehouse.read(LOADED_FILMS.name)
+    wanted, stored = films.select(*FILMS.names), current_rows(warehouse, LOADED_FILMS.name)
     compared = wanted.join(compare_keys(wanted, stored, FILMS.key), "film_id", "full")
     planned = compared.withColumns({"action": action, "synced_at": F.current_timestamp()})
     work = materialize(planned.where(F.col("action").isNotNull()))
@@ -46,7 +47,7 @@ def sync_loaded_films(warehouse: Warehouse, films: DataFrame) -> DataFrame:
     )
     # The log comes first: after a stop an action may be logged twice, but never not at all.
     warehouse.append(SYNC_LOG, log)
-    warehouse.merge(LOADED_FILMS.name, corrections, FILMS.key)
+    merge_rows(warehouse, LOADED_FILMS.name, corrections, FILMS.key)
     return log.drop("synced_at")
 
 
@@ -54,13 +55,16 @@ def dedupe_loaded_films(loaded: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store each film's most recently loaded row, and return it with the ``copies`` it had.
 
     Ties go to the greatest values in column order, and values of different rows are never mixed.
-    Rows without an id are first added to ``loaded_films_without_id``.
+    Rows without an id are first added to ``loaded_films_without_id``, unless it has them already,
+    so a rerun doubles nothing.
     """
     has_id = F.col("film_id").isNotNull()
     newest = F.max(F.struct("loaded_at", *FILMS.value_names)).alias("row")
-    copies = F.struct(F.count("*").alias("copies")).alias(STATE)
-    kept = loaded.where(has_id).groupBy("film_id").agg(newest, copies).select("*", "row.*")
-    warehouse.append(WITHOUT_ID, loaded.where(~has_id))
-    warehouse.replace(LOADED_FILMS.name, kept.select(*LOADED_FILMS.names, STATE))
-    repaired = warehouse.read_with_bookkeeping(LOADED_FILMS.name)
-    return repaired.select(*LOADED_FILMS.names, f"{STATE}.copies")
+    kept = loaded.where(has_id).groupBy("film_id").agg(newest, F.count("*").alias("copies"))
+    repaired = materialize(kept.select("*", "row.*").select(*LOADED_FILMS.names, "copies"))
+    set_aside = loaded.where(~has_id).select(*LOADED_FILMS.names)
+    if warehouse.exists(WITHOUT_ID):
+        set_aside = set_aside.exceptAll(warehouse.read(WITHOUT_ID))
+    warehouse.append(WITHOUT_ID, set_aside)
+    warehouse.replace(LOADED_FILMS.name, repaired.drop("copies"))
+    return repaired

@@ -7,26 +7,28 @@ from pyspark.sql import DataFrame, SparkSession
 from castlake.catalog import CAST_CHANGES, FILM_ACTORS, FILM_CATEGORY, FILM_CHANGES, FILMS
 from castlake.operators.changes import change_effects, table_as_of, version_history
 from castlake.operators.relational import labeled, union_all
-from castlake.plans import audits, incremental, refresh
-from castlake.plans.models import FILM_RATINGS
+from castlake.plans import audits, incremental, refresh, upkeep
+from castlake.plans.edits import current_rows
 from castlake.queries.inputs import new_warehouse, read, read_by_name, warehouse_with
 from castlake.sources.tables import materialize_table
 
 RECOVERY_POINT = datetime.datetime(2026, 3, 2, tzinfo=datetime.timezone.utc)
+FOLD_CUTOFF = datetime.datetime(2026, 3, 22, tzinfo=datetime.timezone.utc)
 
 
 def merge_film_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the film feed into a stored copy of films."""
     warehouse = warehouse_with(spark, data_dir, FILMS)
     incremental.merge_changes(warehouse, FILMS, *read(spark, data_dir, FILM_CHANGES))
-    return warehouse.read(FILMS.name)
+    return current_rows(warehouse, FILMS.name)
 
 
 def merge_cast_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the cast feed into a stored copy of the link table."""
-    warehouse = warehouse_with(spark, data_dir, FILM_ACTORS)
+    """Merge the cast feed into a stored copy of the link table that has each link once."""
+    [links], warehouse = read(spark, data_dir, FILM_ACTORS), new_warehouse(spark)
+    warehouse.replace(FILM_ACTORS.name, links.distinct())
     incremental.merge_changes(warehouse, FILM_ACTORS, *read(spark, data_dir, CAST_CHANGES))
-    return warehouse.read(FILM_ACTORS.name)
+    return current_rows(warehouse, FILM_ACTORS.name)
 
 
 def refresh_film_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +36,17 @@ def refresh_film_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = warehouse_with(spark, data_dir, *refresh.MODEL_INPUTS)
     refresh.track_film_ratings(warehouse)
     refresh.refresh_film_ratings(warehouse, *read(spark, data_dir, FILM_CHANGES, CAST_CHANGES))
-    return warehouse.read(FILM_RATINGS)
+    return refresh.read_film_ratings(warehouse)
+
+
+def fold_change_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold three weeks of both feeds into their tables; return what remains of the logs."""
+    feeds = upkeep.CHANGE_LOGS.values()
+    warehouse = warehouse_with(spark, data_dir, *upkeep.CHANGE_LOGS, *feeds)
+    upkeep.fold_change_logs(warehouse, FOLD_CUTOFF, keep=0)
+    logs = union_all(labeled(warehouse.read(feed.name), feed=feed.name) for feed in feeds)
+    columns = ["feed", "change_id", *FILM_ACTORS.key, "change_type", "state", "expired_changes"]
+    return logs.select(*columns)
 
 
 def film_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,10 +17,11 @@ from castlake.operators.relational import (
     project_columns,
     union_all,
 )
-from castlake.plans import elt, models, network, reports
+from castlake.plans import documentation, elt, models, network, reports
 from castlake.plans.measures import category_links
 from castlake.queries.inputs import FEATURED_TITLE, new_warehouse, read
 from castlake.runtime.scratch import materialize
+from castlake.sources.embedded import embedded_database
 from castlake.sources.tables import ParquetFolder, materialize_table
 
 
@@ -52,6 +53,14 @@ def run_elt(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(labeled(measure_tables(tables), layer=name) for name, tables in layers.items())
 
 
+def run_elt_into_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the nightly job twice into an embedded database; return its tables' sizes and keys."""
+    with embedded_database(spark) as database:
+        for _ in range(2):
+            elt.run_elt(ParquetFolder(spark, data_dir), database, FEATURED_TITLE)
+        return materialize(elt.database_report(database))
+
+
 def build_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the five models from loaded tables; return each one's rows and columns."""
     stored = elt.build_models(ParquetFolder(spark, data_dir), new_warehouse(spark))
@@ -63,6 +72,13 @@ def build_models(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the models, and publish a catalog of their and their sources' columns."""
+    source, warehouse = ParquetFolder(spark, data_dir), new_warehouse(spark)
+    elt.build_models(source, warehouse)
+    return documentation.document_models(source, warehouse)
+
+
 def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the models and run their 21 declared tests."""
     warehouse = new_warehouse(spark)

@@ -8,6 +8,6 @@ merged_links AS (
     FROM last_cast_changes
     WHERE change_type <> 'delete'
     UNION ALL
-    SELECT *, NULL FROM film_actors ANTI JOIN cast_changes USING (film_id, actor_id)
+    SELECT DISTINCT *, NULL FROM film_actors ANTI JOIN cast_changes USING (film_id, actor_id)
 )
 SELECT * FROM merged_links

@@ -26,5 +26,5 @@ SELECT 'film_category', row_number() OVER (ORDER BY category_id), new_film, NULL
 FROM film_category LEFT JOIN new_films USING (film_id)
 WHERE length(category_name) <= 50 AND (film_id IS NULL OR new_film IS NOT NULL)
 UNION ALL
-SELECT 'film_actors', NULL, new_film, new_actor, NULL
+SELECT DISTINCT 'film_actors', NULL, new_film, new_actor, NULL
 FROM film_actors JOIN new_films USING (film_id) JOIN new_actors USING (actor_id)

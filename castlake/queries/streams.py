@@ -13,8 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from castlake.catalog import CAST_CHANGES, FILM_CHANGES, FILM_INSERTS, FILMS, LOADED_FILMS
 from castlake.operators.relational import labeled, union_all
-from castlake.plans.models import FILM_RATINGS
-from castlake.plans.refresh import MODEL_INPUTS, track_film_ratings
+from castlake.plans.edits import current_rows
+from castlake.plans.refresh import MODEL_INPUTS, read_film_ratings, track_film_ratings
 from castlake.queries.inputs import new_warehouse, read, warehouse_with
 from castlake.schema import TableSpec
 from castlake.streaming import replicas, timelines, totals, validation
@@ -25,7 +25,7 @@ def stream_film_replica(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of films, kept current from the change stream."""
     warehouse = warehouse_with(spark, data_dir, FILMS)
     _replay(spark, data_dir, partial(replicas.start_film_replica, warehouse), FILM_CHANGES)
-    return warehouse.read(FILMS.name)
+    return current_rows(warehouse, FILMS.name)
 
 
 def stream_film_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def stream_film_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     track_film_ratings(warehouse)
     job = partial(replicas.start_film_ratings, warehouse)
     _replay(spark, data_dir, job, FILM_CHANGES, CAST_CHANGES)
-    return warehouse.read(FILM_RATINGS)
+    return read_film_ratings(warehouse)
 
 
 def stream_film_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +76,7 @@ def stream_rating_category_moves(spark: SparkSession, data_dir: str) -> DataFram
     warehouse = new_warehouse(spark)
     job = partial(timelines.start_rating_category_moves, warehouse, *read(spark, data_dir, FILMS))
     _replay(spark, data_dir, job, FILM_CHANGES)
-    return warehouse.read(timelines.BAND_MOVES)
+    return current_rows(warehouse, timelines.BAND_MOVES)
 
 
 def stream_new_film_casting(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +84,7 @@ def stream_new_film_casting(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = new_warehouse(spark)
     job = partial(timelines.start_new_film_casting, warehouse)
     _replay(spark, data_dir, job, FILM_CHANGES, CAST_CHANGES)
-    return warehouse.read(timelines.NEW_FILM_CASTING)
+    return current_rows(warehouse, timelines.NEW_FILM_CASTING)
 
 
 def _replay(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 from functools import cached_property
 
@@ -47,16 +48,26 @@ class Folder:
             stream.close()
 
     def create_file(self, name: str, content: bytes) -> None:
-        """Add a file that appears whole or not at all. Fails if the name is taken."""
-        draft = self.new_child(".draft")._hadoop_path
-        target = self.child(name)._hadoop_path
-        stream = self._file_system.create(draft, False)
+        """Add a file that appears whole or not at all. Fails if the name is taken.
+
+        Of two racing writers, HDFS and local disks refuse exactly one. An object store, which has
+        no atomic rename, may accept both.
+        """
+        draft, target = self.new_child(".draft"), self.child(name)._hadoop_path
+        system, source = self._file_system, draft._hadoop_path
+        stream = system.create(source, False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if self._file_system.exists(target) or not self._file_system.rename(draft, target):
-            raise FileExistsError(f"{self.path}/{name} was written by another job")
+        try:
+            if system.getUri().getScheme() == "file":
+                # A local rename overwrites its target, whereas a link doesn't.
+                os.link(*(system.makeQualified(path).toUri().getPath() for path in (source, target)))
+            elif system.exists(target) or not system.rename(source, target):
+                raise FileExistsError(f"{self.path}/{name} was written by another job")
+        finally:
+            draft.remove()
 
     @cached_property
     def _hadoop_path(self):

@@ -15,6 +15,9 @@ from castlake.runtime.folders import Folder, OwnFolder
 _DATA_PREFIX = "data"
 _SUFFIX = ".json"
 
+# The data folders that this process made, by path. No others are ever removed.
+_own_folders: dict[str, OwnFolder] = {}
+
 
 class CommitLog:
     """The commits of one dataset, which has one writer at a time."""
@@ -27,15 +30,19 @@ class CommitLog:
         name = self._commits.last_name(f"*{_SUFFIX}")
         return json.loads(self._commits.read_text(name)) if name else None
 
+    def record(self, number: int) -> dict[str, Any] | None:
+        """An earlier commit; none for the number 0."""
+        return json.loads(self._commits.read_text(_file_name(number))) if number else None
+
     def commit(self, record: dict[str, Any]) -> None:
         """Publish a record under its ``number``. Fails if another writer took the number."""
-        content = json.dumps(record, indent=1).encode()
-        self._commits.create_file(f"{record['number']:012d}{_SUFFIX}", content)
+        self._commits.create_file(_file_name(record["number"]), json.dumps(record).encode())
 
     @contextmanager
     def staging(self) -> Iterator[OwnFolder]:
         """A new data folder, which is removed again if writing it fails."""
         folder = self._folder.new_child(_DATA_PREFIX)
+        _own_folders[folder.path] = folder
         try:
             yield folder
         except Exception:
@@ -54,6 +61,17 @@ class CommitLog:
     def path(self, data_folder: str) -> str:
         return self._folder.child(data_folder).path
 
-    def paths_except(self, current: Collection[str]) -> list[str]:
+    def retain(self, needed: Collection[str]) -> list[str]:
+        """Remove the other data folders that this process made; return those that it didn't."""
         names = [name for name in self._folder.names() if name.startswith(_DATA_PREFIX)]
-        return [self.path(name) for name in names if name not in current]
+        foreign = []
+        for path in (self.path(name) for name in names if name not in needed):
+            if path in _own_folders:
+                _own_folders.pop(path).remove()
+            else:
+                foreign.append(path)
+        return foreign
+
+
+def _file_name(number: int) -> str:
+    return f"{number:012d}{_SUFFIX}"

@@ -28,6 +28,8 @@ MAX_SHARED_BOUNDARIES = 10_000
 
 _OPENER_START = "COPY public."
 _OPENER = r"\ACOPY public\.([^ ]+) "
+_ANY_OPENER = r"\ACOPY ([a-z0-9_]+\.[a-z0-9_]+) \(([a-z0-9_, ]+)\) FROM stdin;\z"
+_COLUMN_NAME = r"\A[a-z0-9_]+\z"
 _CLOSER = "\\."
 _NO_TABLE = ""
 _ROW_IN_TASK = (1 << 33) - 1
@@ -96,19 +98,29 @@ def read_script(spark: SparkSession, path: str) -> DataFrame:
 
 def data_lines(script: DataFrame) -> DataFrame:
     """The lines inside a script's blocks, each with its ``table_name``."""
-    marked = script.withColumn("_opens", _opened_table(F.col("line_text")))
-    boundaries = marked.where(F.col("_opens").isNotNull()).select("line_no", "_opens")
-    shared = boundaries.orderBy("line_no").limit(MAX_SHARED_BOUNDARIES + 1).collect()
-    if len(shared) <= MAX_SHARED_BOUNDARIES:
-        block = bounds_reached(F.col("line_no"), [row.line_no for row in shared], "bigint")
-        tables = constant([_NO_TABLE, *(row["_opens"] for row in shared)], "array<string>")
-        placed = with_costly_columns(marked, {"table_name": F.get(tables, block)})
-    else:
-        whole = marked.withColumn("_script", F.lit(0))
-        groups = HotKeys(whole, "_script")
-        placed = with_running(whole, groups, ["line_no"], table_name=last_before("_opens"))
-    inside = F.col("_opens").isNull() & (F.col("table_name") != _NO_TABLE)
-    return placed.where(inside).select("line_no", "line_text", "table_name")
+    return _lines_in_blocks(script, _opened_table(F.col("line_text")))
+
+
+def block_layouts(script: DataFrame) -> DataFrame:
+    """Each distinct full opener: its ``layout``, ``table_name``, ``columns`` and first ``line_no``.
+
+    A full opener is exactly ``COPY SCHEMA.TABLE (COLUMNS) FROM stdin;``, in any schema, with names
+    of lower-case letters, digits and underscores and no column twice.
+    """
+    openers = script.where(_is_full_opener(F.col("line_text"))).groupBy("line_text")
+    return openers.agg(F.min("line_no").alias("line_no")).select(
+        F.md5("line_text").alias("layout"),
+        F.regexp_extract("line_text", _ANY_OPENER, 1).alias("table_name"),
+        _listed_columns(F.col("line_text")).alias("columns"),
+        "line_no",
+    )
+
+
+def lines_by_layout(script: DataFrame) -> DataFrame:
+    """The lines inside the blocks that :func:`block_layouts` finds, each with its ``layout``."""
+    line = F.col("line_text")
+    opens = F.when(_is_full_opener(line), F.md5(line)).when(line == _CLOSER, _NO_TABLE)
+    return _lines_in_blocks(script, opens).withColumnRenamed("table_name", "layout")
 
 
 def parse_lines(lines: DataFrame, schemas: Mapping[str, StructType]) -> DataFrame:
@@ -134,6 +146,33 @@ def parse_lines(lines: DataFrame, schemas: Mapping[str, StructType]) -> DataFram
     return parsed.withColumn(REJECT_REASON, F.coalesce(*reasons)).drop("_fields", *fields)
 
 
+def _is_full_opener(line: Column) -> Column:
+    columns = _listed_columns(line)
+    are_names = F.forall(columns, lambda name: name.rlike(_COLUMN_NAME))
+    return line.startswith("COPY ") & are_names & (F.array_distinct(columns) == columns)
+
+
+def _listed_columns(line: Column) -> Column:
+    return F.split(F.regexp_extract(line, _ANY_OPENER, 2), ", ")
+
+
+def _lines_in_blocks(script: DataFrame, opens: Column) -> DataFrame:
+    """``opens`` names the block that starts after a line, is empty after a closer and else null."""
+    marked = script.withColumn("_opens", opens)
+    boundaries = marked.where(F.col("_opens").isNotNull()).select("line_no", "_opens")
+    shared = boundaries.orderBy("line_no").limit(MAX_SHARED_BOUNDARIES + 1).collect()
+    if len(shared) <= MAX_SHARED_BOUNDARIES:
+        block = bounds_reached(F.col("line_no"), [row.line_no for row in shared], "bigint")
+        tables = constant([_NO_TABLE, *(row["_opens"] for row in shared)], "array<string>")
+        placed = with_costly_columns(marked, {"table_name": F.get(tables, block)})
+    else:
+        whole = marked.withColumn("_script", F.lit(0))
+        groups = HotKeys(whole, "_script")
+        placed = with_running(whole, groups, ["line_no"], table_name=last_before("_opens"))
+    inside = F.col("_opens").isNull() & (F.col("table_name") != _NO_TABLE)
+    return placed.where(inside).select("line_no", "line_text", "table_name")
+
+
 def _opened_table(line: Column) -> Column:
     """The table whose block starts after this line, empty text after a closer, else null."""
     opens = line.startswith(_OPENER_START) & line.rlike(_OPENER)

@@ -1,20 +1,21 @@
 """Copy whole databases. Executors move each table directly, without a shuffle or a dump file."""
 
+import datetime
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from castlake.catalog import SOURCE_JOURNAL
 from castlake.operators.changes import apply_changes, deciding_changes
 from castlake.operators.profiling import measure_tables
-from castlake.operators.relational import count_rows, labeled, union_all
+from castlake.operators.relational import count_rows, filter_equals, labeled, union_all
+from castlake.operators.skew import skew_join
 from castlake.runtime.concurrency import run_for_each
 from castlake.runtime.scratch import materialize
 from castlake.schema import TableSpec
 from castlake.sources.tables import Destination, Source, scan_source
 
-COMMITS_TABLE = "journal_commits"
-
 
 def read_tables(source: Source, tables: Sequence[str] | None = None) -> dict[str, DataFrame]:
     """Resolve the named tables, or all that the source has. Fails if any can't be read."""
@@ -46,35 +47,39 @@ def replicate_database(
     )
 
 
-def journal_name(table: str) -> str:
-    return f"{table}_journal"
-
+def snapshot_database(
+    source: Source,
+    destination: Destination,
+    specs: Sequence[TableSpec],
+    until: datetime.datetime | None = None,
+) -> int | None:
+    """Copy tables as of one commit while the source takes writes. Returns that commit's entry id.
 
-def snapshot_database(source: Source, destination: Destination, specs: Sequence[TableSpec]) -> int:
-    """Copy tables as of one commit while the source takes writes, and return that commit's id.
+    Tables and slices are read without locks, so each shows another moment. The source's journal is
+    read after them, and every key that a committed transaction wrote is set to its last such write.
+    That completes what a table showed in part; all other rows were the same throughout. Rolled
+    back and unfinished transactions leave no trace.
 
-    Parallel connections each see a different moment. So the source keeps a journal: with its own
-    writes, a transaction adds its ``commit_id``, rising in commit order from 1, to
-    ``journal_commits``, and each changed row to ``NAME_journal``, a change feed that also has the
-    ``commit_id``. The tables are copied without locks. A row that changed meanwhile is then
-    replaced by its last journal entry up to a commit noted after the copy, and all other rows were
-    the same throughout.
+    The journal must reach back to the first read. ``until`` leaves out later commits, and must not
+    lie before the last read.
     """
     by_name = {spec.name: spec for spec in specs}
-    first = _last_commit(source)
     live = read_tables(source, list(by_name))
     copies = run_for_each(source.spark, live, lambda name: materialize(live[name]))
-    last = _last_commit(source)
-
-    def as_of_last(name: str) -> DataFrame:
-        journal = scan_source(source, journal_name(name))
-        meanwhile = journal.where(F.col("commit_id").between(first + 1, last))
-        spec = by_name[name]
-        return apply_changes(copies[name], deciding_changes(meanwhile, spec), spec.key)
-
-    write_tables(run_for_each(source.spark, by_name, as_of_last), destination)
-    return last
-
 
-def _last_commit(source: Source) -> int:
-    return scan_source(source, COMMITS_TABLE).agg(F.max("commit_id")).first()[0] or 0
+    # The last commit is fixed first. Everything up to it is then in the journal for any later read.
+    ends = filter_equals(scan_source(source, SOURCE_JOURNAL.name), "entry_type", "commit")
+    due = ends.where(F.col("logged_at") <= F.lit(until)) if until else ends
+    [last_commit] = due.agg(F.max("entry_id")).first()
+    is_settled = F.col("entry_id") <= F.lit(last_commit)
+    journal = materialize(scan_source(source, SOURCE_JOURNAL.name).where(is_settled))
+    commits = filter_equals(journal, "entry_type", "commit").select("txn_id").distinct()
+    writes = materialize(skew_join(journal, materialize(commits), "txn_id", "left_semi"))
+    feed = writes.withColumnsRenamed({"entry_id": "change_id", "entry_type": "change_type"})
+
+    def settled(spec: TableSpec) -> DataFrame:
+        changes = deciding_changes(filter_equals(feed, "table_name", spec.name), spec)
+        return apply_changes(copies[spec.name], changes, spec.key)
+
+    write_tables({name: settled(spec) for name, spec in by_name.items()}, destination)
+    return last_commit

@@ -27,7 +27,9 @@ class Source(Protocol):
 class Destination(Source, Protocol):
     """A source whose tables can be replaced. A failed replacement keeps the earlier contents."""
 
-    def replace(self, name: str, df: DataFrame) -> None: ...
+    def replace(self, name: str, df: DataFrame, *, description: str = "") -> None: ...
+
+    def layer(self, name: str) -> "Destination": ...
 
 
 class ParquetFolder:

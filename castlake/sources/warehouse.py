@@ -1,61 +1,48 @@
-"""A folder of Parquet tables that can be replaced, appended to and merged into safely."""
+"""A folder of Parquet tables that are replaced and appended to, all or nothing."""
 
 from __future__ import annotations
 
-import dataclasses
-from collections.abc import Sequence
-from typing import NamedTuple
+import copy
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from castlake.operators.changes import DELETED, STATE, live_rows, without_keys
-from castlake.operators.relational import latest_per_key, union_all
 from castlake.runtime.folders import Folder
 from castlake.sources.commits import CommitLog
 from castlake.sources.tables import MissingTable
 
-# Small folders are rewritten into one when a table has this many.
-MAX_PARTS = 32
-# Merges are folded into the table once they add up to half of it, but never fewer than this many.
-MIN_FOLDED_PATCHES = 3
 
-_PATCH_NUMBER = "_patch"
-
-
-class Part(NamedTuple):
-    folder: str
-    rows: int
-
-
-@dataclasses.dataclass(frozen=True)
+@dataclass(frozen=True)
 class _Version:
-    """A table as of one commit. Rows in ``patches`` supersede those in ``parts`` by ``key``."""
+    """A table as of one commit. ``replaced_at`` is the number of its last replacement."""
 
     number: int
+    replaced_at: int
     schema: dict
-    parts: Sequence[Part] = ()
-    patches: Sequence[Part] = ()
-    key: Sequence[str] = ()
-    tag: str | None = None
+    folders: Sequence[str]
+    notes: Mapping[str, Any]
+    tag: str | None
+
 
-    @property
-    def fields(self) -> list[StructField]:
-        return StructType.fromJson(self.schema).fields
+_NO_VERSION = _Version(0, 1, StructType().jsonValue(), (), {}, None)
 
 
 class Warehouse:
     """Tables under one path, each with a single writer.
 
-    A write becomes visible whole or not at all, and may read the table that it writes. Nothing
-    that was published is ever deleted; :meth:`superseded_paths` lists what may be.
+    A write becomes visible whole or not at all, and may read the table that it writes. It can
+    carry a few ``notes``, such as the table's description, which are published along with it.
     """
 
     def __init__(self, spark: SparkSession, path: str, tag: str | None = None):
         self.spark = spark
         self.folder = Folder(spark, path)
         self._tag = tag
+        self._pinned: Mapping[str, int] = {}
 
     def layer(self, name: str) -> Warehouse:
         """A separate set of tables in a subfolder."""
@@ -64,136 +51,93 @@ class Warehouse:
     def tagged(self, tag: str | None) -> Warehouse:
         """The same tables for one run, which writes each of them at most once.
 
-        A write is skipped if the table's last write has this tag, so repeating an interrupted run
-        finishes it without doubling anything.
+        A write is skipped if this was the last tagged run to write the table, so repeating an
+        interrupted run finishes it without doubling anything.
         """
         return Warehouse(self.spark, self.folder.path, tag)
 
+    def as_of(self, versions: Mapping[str, int]) -> Warehouse:
+        """A view for reading in which the named tables are as they were at earlier versions."""
+        view = copy.copy(self)
+        view._pinned = versions
+        return view
+
     def tables(self) -> list[str]:
         return [name for name in self.folder.names() if self.exists(name)]
 
     def exists(self, name: str) -> bool:
-        return self._current(name) is not None
+        return self.version(name) > 0
 
     def version(self, name: str) -> int:
         """How many writes the table has had."""
-        current = self._current(name)
-        return current.number if current else 0
+        return self._current(name).number
+
+    def replaced_at(self, name: str) -> int:
+        """The version since which the table has only been appended to."""
+        return self._current(name).replaced_at
+
+    def notes(self, name: str) -> Mapping[str, Any]:
+        return self._current(name).notes
 
     def has_written(self, name: str) -> bool:
-        """Whether the table's last write was made under this warehouse's tag."""
+        """Whether the run with this warehouse's tag has written the table."""
         return self._is_done(self._current(name))
 
     def read(self, name: str) -> DataFrame:
-        return live_rows(self.read_with_bookkeeping(name)).drop(STATE)
-
-    def read_with_bookkeeping(self, name: str) -> DataFrame:
-        """The table plus what only its writers need: deletion markers and ``_state``."""
-        return self._read(name, self._required(name))
-
-    def replace(self, name: str, df: DataFrame) -> None:
-        """Make ``df`` the table's contents."""
         current = self._current(name)
-        if not self._is_done(current):
-            number = current.number + 1 if current else 1
-            self._commit(name, _Version(number, df.schema.jsonValue(), [self._write(name, df)]))
+        if not current.number:
+            raise MissingTable(f"{self.folder.path} has no table {name!r}")
+        reader = self.spark.read.schema(StructType.fromJson(current.schema))
+        return reader.parquet(*map(self._log(name).path, current.folders))
 
-    def append(self, name: str, df: DataFrame) -> None:
-        """Add rows, creating the table if need be."""
+    def replace(self, name: str, df: DataFrame, **notes: Any) -> None:
+        """Make ``df`` the table's contents and ``notes`` its only notes."""
         current = self._current(name)
         if self._is_done(current):
             return
-        version = _successor(current, df)
-        kept = sorted(version.parts, key=lambda part: part.rows, reverse=True)
-        if version.patches:
-            df, kept = union_all([self._read(name, version), df]), []
-        elif len(kept) >= MAX_PARTS:
-            kept, small = kept[: MAX_PARTS // 2], kept[MAX_PARTS // 2 :]
-            df = union_all([self._scan(name, version, small), df])
-        parts = [*kept, self._write(name, df)]
-        self._commit(name, dataclasses.replace(version, parts=parts, patches=()))
-
-    def merge(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Replace the stored rows of each key in ``rows``, or remove them where ``_deleted``.
-
-        Only ``rows`` are written, so the cost follows the changes and not the table. They have
-        each key at most once.
-        """
-        current = self._current(name)
+        with self._log(name).staging() as folder:
+            df.write.parquet(folder.path)
+        number, tag = current.number + 1, self._tag or current.tag
+        self._commit(name, _Version(number, number, df.schema.jsonValue(), [folder.name], notes, tag))
+
+    def append(self, name: str, df: DataFrame, **notes: Any) -> None:
+        """Add rows and notes, creating the table if need be. Only the new rows are written."""
+        current, written = self._current(name), Observation()
         if self._is_done(current):
             return
-        if current and current.key and list(current.key) != list(key):
-            raise ValueError(f"{name} is merged by {list(current.key)}, not by {list(key)}")
-        version = dataclasses.replace(_successor(current, rows), key=list(key))
-        patch = self._write(name, rows.withColumn(_PATCH_NUMBER, F.lit(version.number)))
-        if patch.rows or not current:
-            patched = dataclasses.replace(version, patches=[*version.patches, patch])
-            self._commit(name, self._compacted(name, patched))
-        elif self._tag or version.schema != current.schema:
-            self._commit(name, version)
-
-    def superseded_paths(self, name: str) -> list[str]:
-        """Data folders that the table no longer uses. Ask while no job is writing it."""
-        current = self._required(name)
-        in_use = {part.folder for part in (*current.parts, *current.patches)}
-        return self._log(name).paths_except(in_use)
-
-    def _compacted(self, name: str, version: _Version) -> _Version:
-        """Fold large patches into the table, or many small ones into one."""
-        patches = version.patches
-        if len(patches) >= MIN_FOLDED_PATCHES and _rows(patches) * 2 > _rows(version.parts):
-            folded = self._write(name, self._read(name, version))
-            return dataclasses.replace(version, parts=[folded], patches=())
-        if len(patches) >= MAX_PARTS:
-            joined = self._write(name, self._newest_patched(name, version))
-            return dataclasses.replace(version, patches=[joined])
-        return version
-
-    def _read(self, name: str, version: _Version) -> DataFrame:
-        rows = self._scan(name, version, version.parts)
-        if not version.patches:
-            return rows
-        untouched = without_keys(rows, self._scan(name, version, version.patches), version.key)
-        return untouched.unionByName(self._newest_patched(name, version).drop(_PATCH_NUMBER))
-
-    def _newest_patched(self, name: str, version: _Version) -> DataFrame:
-        rows = self._scan(name, version, version.patches, StructField(_PATCH_NUMBER, IntegerType()))
-        if len(version.patches) == 1:
-            return rows
-        return latest_per_key(rows, version.key, _PATCH_NUMBER)
-
-    def _scan(
-        self, name: str, version: _Version, parts: Sequence[Part], *extra: StructField
-    ) -> DataFrame:
-        marker = [StructField(DELETED, BooleanType())] if version.key else []
-        schema = StructType([*version.fields, *marker, *extra])
-        paths = [self._log(name).path(part.folder) for part in parts]
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def _write(self, name: str, df: DataFrame) -> Part:
-        written = Observation()
+        schema, tag = _widened(current.schema, df.schema), self._tag or current.tag
         with self._log(name).staging() as folder:
             df.observe(written, F.count(F.lit(1)).alias("rows")).write.parquet(folder.path)
-        return Part(folder.name, written.get["rows"])
+        folders = [*current.folders, folder.name]
+        if current.number and not written.get["rows"]:
+            folder.remove()
+            folders = current.folders
+        if (folders, schema, tag) != (current.folders, current.schema, current.tag):
+            number, notes = current.number + 1, {**current.notes, **notes}
+            self._commit(name, _Version(number, current.replaced_at, schema, folders, notes, tag))
+
+    def expire(self, name: str, keep: int) -> list[str]:
+        """Free all but the ``keep`` last replaced contents of a table, while no job writes it.
+
+        Data that this process wrote is removed. Older data is only listed, for its owner to delete.
+        """
+        log, version = self._log(name), self._current(name)
+        needed = set(version.folders)
+        for _ in range(keep):
+            version = self.as_of({name: version.replaced_at - 1})._current(name)
+            needed.update(version.folders)
+        return log.retain(needed)
 
     def _commit(self, name: str, version: _Version) -> None:
-        self._log(name).commit({**dataclasses.asdict(version), "tag": self._tag})
+        self._log(name).commit(asdict(version))
 
-    def _current(self, name: str) -> _Version | None:
-        record = self._log(name).latest()
-        if record is None:
-            return None
-        parts = {kind: [Part(*part) for part in record[kind]] for kind in ("parts", "patches")}
-        return _Version(**{**record, **parts})
+    def _current(self, name: str) -> _Version:
+        log = self._log(name)
+        record = log.record(self._pinned[name]) if name in self._pinned else log.latest()
+        return _Version(**record) if record else _NO_VERSION
 
-    def _required(self, name: str) -> _Version:
-        current = self._current(name)
-        if current is None:
-            raise MissingTable(f"{self.folder.path} has no table {name!r}")
-        return current
-
-    def _is_done(self, current: _Version | None) -> bool:
-        return self._tag is not None and current is not None and current.tag == self._tag
+    def _is_done(self, current: _Version) -> bool:
+        return self._tag is not None and current.tag == self._tag
 
     def _log(self, name: str) -> CommitLog:
         if not name or name.startswith(".") or "/" in name:
@@ -201,17 +145,11 @@ class Warehouse:
         return CommitLog(self.folder.child(name))
 
 
-def _successor(current: _Version | None, df: DataFrame) -> _Version:
-    """The next version, with any new columns of ``df`` added. Stored types can't change."""
-    current = current or _Version(0, StructType().jsonValue())
-    fields = {field.name: field for field in current.fields}
-    for field in df.drop(DELETED).schema:
+def _widened(stored_schema: dict, offered: StructType) -> dict:
+    """The stored columns and any new ones. Stored types can't change."""
+    fields = {field.name: field for field in StructType.fromJson(stored_schema)}
+    for field in offered:
         stored = fields.setdefault(field.name, field)
         if stored.dataType.simpleString() != field.dataType.simpleString():
             raise TypeError(f"{field.simpleString()} is stored as {stored.simpleString()}")
-    schema = StructType(list(fields.values())).jsonValue()
-    return dataclasses.replace(current, number=current.number + 1, schema=schema)
-
-
-def _rows(parts: Sequence[Part]) -> int:
-    return sum(part.rows for part in parts)
+    return StructType(list(fields.values())).jsonValue()

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep warehouse tables current as files arrive.
 
-No change may be dropped for lateness, so by default nothing is forgotten. What only accumulates,
+No change may be dropped for lateness, so nothing is forgotten. What only accumulates,
 such as the ids seen so far, is a streaming aggregate in Spark's state store. What a late change can
 revise, such as a film's row or its log, is a warehouse table into which each batch merges.
 """

@@ -1,5 +1,6 @@
 """Read arriving files, and apply each batch to a warehouse exactly once."""
 
+import json
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from castlake.operators.relational import filter_equals, labeled, union_all
 from castlake.runtime.scratch import Saved, save, scratch_scope
+from castlake.runtime.session import STATE_ON_DISK, default_settings
 from castlake.schema import TableSpec
 from castlake.sources.warehouse import Warehouse
 
@@ -41,17 +43,21 @@ def start_job(
 
     It looks for files every ``interval``; without one it handles what has arrived and stops. After
     a stop Spark repeats the unfinished batch. ``apply`` gets the warehouse tagged with the batch,
-    so the tables that the batch has already written are skipped.
+    so the tables that the batch has already written are skipped. State is kept in RocksDB unless
+    the session names another store.
     """
+    checkpoint = warehouse.folder.child(f"_checkpoints/{name}")
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        # Batches count from 0 again under a new checkpoint, which has an id of its own.
+        query_id = json.loads(checkpoint.read_text("metadata"))["id"]
         with scratch_scope(warehouse.spark):
-            apply(warehouse.tagged(f"{name}#{batch_id}"), batch)
+            apply(warehouse.tagged(f"{name}#{query_id}#{batch_id}"), batch)
 
-    checkpoint = warehouse.folder.child(f"_checkpoints/{name}").path
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(process).trigger(**trigger)
-    return writer.option("checkpointLocation", checkpoint).start()
+    with default_settings(stream.sparkSession, STATE_ON_DISK):
+        return writer.option("checkpointLocation", checkpoint.path).start()
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from castlake.operators.ordering import last_before, with_running
 from castlake.operators.relational import filter_equals, union_all
 from castlake.operators.skew import HotKeys, skew_join
 from castlake.operators.temporal import count_following
+from castlake.plans.edits import merge_rows
 from castlake.plans.models import rating_category
 from castlake.runtime.scratch import materialize, save
 from castlake.sources.warehouse import Warehouse
@@ -81,7 +82,7 @@ def _log_moves(warehouse: Warehouse, batch: DataFrame) -> None:
         (~is_move).alias(DELETED),
     )
     # The log goes first: once the states are stored, a repeated batch finds nothing new.
-    warehouse.merge(BAND_MOVES, entries, ["change_id"])
+    merge_rows(warehouse, BAND_MOVES, entries, ["change_id"])
     warehouse.append(BAND_STATES, fresh)
 
 
@@ -107,4 +108,4 @@ def _match_credits(warehouse: Warehouse, batch: DataFrame) -> None:
         F.col("event_count").alias("credits_added"),
         F.col("first_event_at").alias("first_credit_at"),
     )
-    warehouse.merge(NEW_FILM_CASTING, counted, ["change_id"])
+    merge_rows(warehouse, NEW_FILM_CASTING, counted, ["change_id"])

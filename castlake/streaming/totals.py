@@ -11,6 +11,7 @@ from castlake.catalog import FILMS
 from castlake.functions.dates import micros, micros_between, utc_hour
 from castlake.operators.changes import live_rows
 from castlake.operators.relational import union_all
+from castlake.plans.edits import current_rows, merge_rows
 from castlake.plans.incremental import pending_changes
 from castlake.plans.reports import rating_category_counts
 from castlake.runtime.scratch import materialize
@@ -26,20 +27,14 @@ LATE_AFTER = datetime.timedelta(hours=1)
 
 
 def start_change_counts(
-    warehouse: Warehouse,
-    changes: DataFrame,
-    interval: str | None = None,
-    max_lateness: str | None = None,
+    warehouse: Warehouse, changes: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
     """Keep ``hourly_change_counts``: changes and late changes per UTC hour of commit and type.
 
-    The job remembers every change in order to count it once. If the feed guarantees a
-    ``max_lateness``, such as ``"7 days"``, older changes are forgotten and the state stays bounded.
+    The job remembers every change in order to count it once, however late it comes again.
     """
     is_late = micros_between("changed_at", "received_at") > micros(LATE_AFTER)
     deliveries = changes.select("change_id", "changed_at", "change_type", is_late.alias("is_late"))
-    if max_lateness:
-        deliveries = deliveries.withWatermark("changed_at", max_lateness)
     fresh = first_arrivals(deliveries)
     return start_job("change_counts", fresh, warehouse, _count_changes, interval)
 
@@ -70,14 +65,14 @@ def _count_changes(warehouse: Warehouse, fresh: DataFrame) -> None:
 
 def _move_between_bands(warehouse: Warehouse, batch: DataFrame) -> None:
     edits = materialize(pending_changes(warehouse, FILM_SCORES, batch))
-    replaced = warehouse.read(FILM_SCORES.name).join(edits, "film_id", "left_semi")
+    replaced = current_rows(warehouse, FILM_SCORES.name).join(edits, "film_id", "left_semi")
     leaving = rating_category_counts(replaced).withColumn("film_count", -F.col("film_count"))
     entering = rating_category_counts(live_rows(edits))
     moves = union_all([entering, leaving])
     counts = _plus_stored(warehouse, BAND_COUNTS, moves, ["rating_category"])
     # The counts go first: they are derived from the scores as they were before the batch.
     warehouse.replace(BAND_COUNTS, counts.where(F.col("film_count") > 0))
-    warehouse.merge(FILM_SCORES.name, edits, FILM_SCORES.key)
+    merge_rows(warehouse, FILM_SCORES.name, edits, FILM_SCORES.key)
 
 
 def _plus_stored(

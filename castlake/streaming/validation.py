@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from castlake.catalog import FILMS
 from castlake.operators.data_tests import OFFENDER_KEY, find_offenders, report_offenders
+from castlake.plans.edits import current_rows, merge_rows
 from castlake.plans.inserts import judge_film_rows
 from castlake.plans.models import MODEL_TESTS
 from castlake.runtime.concurrency import run_together
@@ -63,5 +64,6 @@ def _sort_offered_films(warehouse: Warehouse, batch: DataFrame) -> None:
 
 def _update_test_report(warehouse: Warehouse, offenders: DataFrame) -> None:
     # These counts are absolute, so writing them again is harmless, and it advances the state.
-    warehouse.tagged(None).merge(TEST_OFFENDERS, offenders, OFFENDER_KEY)
-    warehouse.replace(TEST_REPORT, report_offenders(warehouse.read(TEST_OFFENDERS), FILM_TESTS))
+    merge_rows(warehouse.tagged(None), TEST_OFFENDERS, offenders, OFFENDER_KEY)
+    report = report_offenders(current_rows(warehouse, TEST_OFFENDERS), FILM_TESTS)
+    warehouse.replace(TEST_REPORT, report)

@@ -11,6 +11,9 @@ from castlake.sources.warehouse import Warehouse
 from tests.awkward_catalog import ALL_TABLES, awkward_tables
 from tests.support import write_tables
 
+# Tiny tables never repay the optimizing compiler.
+SHORT_JOB_JVM = ("-XX:+UseParallelGC", "-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=1g")
+
 settings.register_profile(
     "spark",
     max_examples=5,
@@ -30,7 +33,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.extraJavaOptions": " ".join(SHORT_JOB_JVM),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("sql")),
         },
     )
@@ -64,13 +67,20 @@ def warehouse(spark, tmp_path):
 
 
 @pytest.fixture(scope="session")
-def small_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def sample_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", returncode=2)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def small_dir(sample_root):
+    return str(sample_root / "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def medium_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def medium_dir(sample_root):
+    return str(sample_root / "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
 import datetime
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from decimal import Decimal
@@ -73,6 +74,16 @@ def stop_at_commit(table_name: str) -> Iterator[None]:
             yield
 
 
+@contextmanager
+def rows_written(warehouse: Warehouse) -> Iterator[Counter]:
+    """After the block, how many rows it wrote to each table that got any."""
+    root, counts = Path(warehouse.folder.path), Counter()
+    before = set(root.rglob("*.parquet"))
+    yield counts
+    for path in set(root.rglob("*.parquet")) - before:
+        counts += {path.relative_to(root).parts[0]: pq.read_metadata(path).num_rows}
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run SQL in DuckDB over the Parquet tables of a folder."""
     with duckdb.connect() as connection:

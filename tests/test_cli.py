@@ -5,8 +5,9 @@ import pytest
 from castlake.catalog import FILM_CHANGES, LOADED_FILMS, SOURCE_NAMES
 from castlake.cli import main
 from castlake.learning.proposals import QUALITY_LOG
+from castlake.plans.upkeep import CurrentTables
 from castlake.queries import definition
-from castlake.sources.jdbc import embedded_database
+from castlake.sources.embedded import embedded_database
 from tests.awkward_catalog import DUMP, awkward_tables
 from tests.support import assert_same_rows, rows, run_sql, write_tables
 
@@ -22,7 +23,7 @@ def run(spark, capsys):
 
 def test_a_night_and_the_morning_after(run, awkward_dir, warehouse, tmp_path):
     models = warehouse.layer("model")
-    run("elt", "--source", awkward_dir, "--warehouse", warehouse.folder.path, "--title", "%_")
+    run("elt", "--source", awkward_dir, "--destination", warehouse.folder.path, "--title", "%_")
     assert "specific_movie" in run("totals", "--source", models.folder.path)
     assert "film_ratings.rating:string  Age" in run("describe", "--source", models.folder.path)
     statement = "SELECT DISTINCT lower(title) || '!' FROM specific_movie"
@@ -34,7 +35,11 @@ def test_a_night_and_the_morning_after(run, awkward_dir, warehouse, tmp_path):
     run("refresh", "--source", awkward_dir, "--warehouse", models.folder.path)
     run("check", "--source", models.folder.path, "--suite", suite)
     expected = run_sql(awkward_dir, definition("refresh_film_ratings"))
+    assert_same_rows(CurrentTables(models).read("film_ratings"), expected)
+    assert "film_ratings" in run("fold", "--warehouse", models.folder.path).splitlines()
+    assert run("expire", "--warehouse", models.folder.path) == ""
     assert_same_rows(models.read("film_ratings"), expected)
+    assert "null_count" in run("document", "--source", awkward_dir, "--warehouse", models.folder.path)
 
 
 def test_a_table_travels_through_dump_and_database(spark, run, awkward_dir, warehouse, tmp_path):
@@ -52,7 +57,9 @@ def test_restoring_one_table_from_a_script(run, awkward_dir, warehouse, tmp_path
         run("restore", script, "--destination", warehouse.folder.path, "--tables", "films")
     expected = run_sql(awkward_dir, definition("restore_films_from_dump"))
     assert_same_rows(warehouse.read("films"), expected)
-    assert len(run("superseded", "--warehouse", warehouse.folder.path).splitlines()) == 2
+    run("restore-any", script, "--destination", warehouse.folder.path)
+    assert warehouse.read("shop.1").columns == ["b", "select", "a"]
+    assert rows(warehouse.read("shop.1")) == [("", None, None), ("\U0001f3ac", None, "x")]
 
 
 def test_tables_are_copied_from_a_schema_of_the_catalog(spark, run, awkward_dir, warehouse):
@@ -84,7 +91,7 @@ def test_a_copy_verifies_until_changes_are_merged(run, copied, awkward_dir, ware
     run("merge", *copied)
     run("verify", *both_sides, "--tables", "films", status=1)
     expected = run_sql(awkward_dir, definition("merge_cast_changes"))
-    assert_same_rows(warehouse.read("film_actors"), expected)
+    assert_same_rows(CurrentTables(warehouse).read("film_actors"), expected)
 
 
 def test_upkeep_of_a_warehouse(run, copied, awkward_dir, warehouse):
@@ -102,7 +109,7 @@ def test_a_stream_catches_up_and_stops(run, copied, awkward_dir, warehouse, tmp_
     write_tables(tmp_path / FILM_CHANGES.name, {FILM_CHANGES: awkward_tables()[FILM_CHANGES]})
     run("stream", "film_replica", "--landing", tmp_path, "--warehouse", warehouse.folder.path)
     expected = run_sql(awkward_dir, definition("merge_film_changes"))
-    assert_same_rows(warehouse.read("films"), expected)
+    assert_same_rows(CurrentTables(warehouse).read("films"), expected)
 
 
 def test_a_development_catalog_from_sample_to_publication(run, awkward_dir, warehouse):

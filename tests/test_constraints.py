@@ -13,7 +13,7 @@ from castlake.operators.constraints import (
     check_type_bounds,
 )
 from castlake.plans.inserts import REFUSED_FILM_BATCHES, insert_cast_batches, insert_film_batches
-from castlake.sources.inserts import insert_rows, seed_database
+from castlake.plans.typed_inserts import insert_rows, seed_database
 from tests.support import film, rows, table
 
 CONVERSIONS = {

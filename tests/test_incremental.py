@@ -7,15 +7,20 @@ from castlake.catalog import (
     FILM_ACTORS,
     FILM_CATEGORY,
     FILM_CHANGES,
+    FILM_INSERTS,
     FILMS,
     LOADED_FILMS,
 )
+from castlake.plans import refresh
 from castlake.plans.duplicates import MERGED_ACTOR_IDS, merge_namesake_actors
+from castlake.plans.edits import current_rows
 from castlake.plans.elt import build_models
 from castlake.plans.incremental import merge_changes, purge_withdrawn_films
+from castlake.plans.inserts import insert_film_batches
 from castlake.plans.models import FILM_RATINGS
-from castlake.plans.refresh import refresh_film_ratings, track_film_ratings
+from castlake.plans.refresh import read_film_ratings, refresh_film_ratings, track_film_ratings
 from castlake.plans.repairs import SYNC_LOG, WITHOUT_ID, dedupe_loaded_films, sync_loaded_films
+from castlake.plans.upkeep import CHANGE_LOGS, fold_change_logs, fold_tables
 from castlake.queries import definition
 from castlake.queries.inputs import read, warehouse_with
 from castlake.sources.tables import ParquetFolder
@@ -26,6 +31,7 @@ from tests.support import (
     failing,
     film,
     rows,
+    rows_written,
     run_sql,
     stop_at_commit,
     table,
@@ -50,7 +56,7 @@ def test_a_feed_may_be_merged_in_any_order_and_again(spark, awkward_dir):
     merge_changes(warehouse, FILMS, feed)
     assert versions(warehouse) == merged
     expected = run_sql(awkward_dir, definition("merge_film_changes"))
-    assert_same_rows(warehouse.read("films"), expected)
+    assert_same_rows(current_rows(warehouse, "films"), expected)
 
 
 def test_a_refresh_reaches_co_stars_films_and_no_further(spark, warehouse):
@@ -59,13 +65,13 @@ def test_a_refresh_reaches_co_stars_films_and_no_further(spark, warehouse):
     links = [(1, 1), (2, 1), (2, 2), (3, 2), (4, 3), (5, 3)]
     warehouse.replace("film_actors", table(spark, FILM_ACTORS, links))
     track_film_ratings(warehouse)
-    first_files = set(warehouse.read(FILM_RATINGS).inputFiles())
 
     edits = [film(1, "5.0"), film(4, "3.0", title="Renamed")]
     feed = [(change_id, "update", *row, at(), at()) for change_id, row in enumerate(edits)]
     feeds = table(spark, FILM_CHANGES, feed), table(spark, CAST_CHANGES, [])
-    refresh_film_ratings(warehouse, *feeds)
-    refreshed = warehouse.read(FILM_RATINGS)
+    with rows_written(warehouse) as written:
+        refresh_film_ratings(warehouse, *feeds)
+    refreshed = read_film_ratings(warehouse)
     assert rows(refreshed.select("film_id", "title", "actors", "avg_actor_rating")) == [
         (1, "Film", None, 4.0),
         (2, "Film", None, 3.5),
@@ -73,23 +79,97 @@ def test_a_refresh_reaches_co_stars_films_and_no_further(spark, warehouse):
         (4, "Renamed", None, 3.0),
         (5, "Film", None, 3.0),
     ]
-    rewritten = spark.read.parquet(*set(refreshed.inputFiles()) - first_files)
-    assert rows(rewritten.select("film_id")) == [(1,), (2,), (4,)]
-
-
-@pytest.mark.parametrize("unwritten", ["films", "film_actors", "film_ratings"])
-def test_a_stopped_refresh_is_finished_by_the_next(spark, awkward_dir, warehouse, unwritten):
+    assert written == {
+        refresh.LAST_REFRESH: 2,
+        "films_edits": 2,
+        "film_ratings_edits": 2,
+        refresh.ACTOR_TOTALS: 1,
+        refresh.FILM_TOTALS: 2,
+    }
+
+
+@pytest.mark.parametrize(
+    "unwritten",
+    [refresh.LAST_REFRESH, "films_edits", "film_actors_edits", "film_ratings_edits"]
+    + list(refresh.LEDGER_KEYS),
+)
+def test_a_stopped_refresh_is_finished_without_a_rebuild(spark, awkward_dir, warehouse, unwritten):
     build_models(ParquetFolder(spark, awkward_dir), warehouse)
     track_film_ratings(warehouse)
+    built = warehouse.version(FILM_RATINGS)
     feeds = read(spark, awkward_dir, FILM_CHANGES, CAST_CHANGES)
     with stop_at_commit(unwritten):
         refresh_film_ratings(warehouse, *feeds)
     refresh_film_ratings(warehouse, *feeds)
     finished = versions(warehouse)
     refresh_film_ratings(warehouse, *feeds)
-    assert versions(warehouse) == finished
+    assert versions(warehouse) == finished and finished[FILM_RATINGS] == built
+    expected = run_sql(awkward_dir, definition("refresh_film_ratings"))
+    assert_same_rows(read_film_ratings(warehouse), expected)
+
+
+def test_refreshes_go_on_after_a_fold_and_notice_other_writers(large_scale, awkward_dir, monkeypatch):
+    monkeypatch.setattr("castlake.operators.lookups.MAX_LISTED_KEYS", 3)
+    warehouse = warehouse_with(large_scale, awkward_dir, *refresh.MODEL_INPUTS)
+    feeds = read(large_scale, awkward_dir, FILM_CHANGES, CAST_CHANGES)
+    refresh_film_ratings(warehouse, *(feed.where("hash(change_id) > 0") for feed in feeds))
+    fold_tables(warehouse)
+    folded = warehouse.version(FILM_RATINGS)
+    refresh_film_ratings(warehouse, *feeds)
     expected = run_sql(awkward_dir, definition("refresh_film_ratings"))
-    assert_same_rows(warehouse.read(FILM_RATINGS), expected)
+    assert_same_rows(read_film_ratings(warehouse), expected)
+    assert warehouse.version(FILM_RATINGS) == folded
+
+    warehouse.replace("actors", table(large_scale, ACTORS, []))
+    refresh_film_ratings(warehouse, *feeds)
+    assert rows(read_film_ratings(warehouse).select("actors").distinct()) == [(None,)]
+
+
+@pytest.mark.parametrize("is_merged_first", [True, False])
+def test_a_late_change_revives_nothing_after_a_purge(spark, warehouse, is_merged_first):
+    def feed(spec, change_id, change_type, *row):
+        return table(spark, spec, [(change_id, change_type, *row, at(), at())])
+
+    warehouse.replace("films", table(spark, FILMS, [film(1), film(2)]))
+    warehouse.replace("film_actors", table(spark, FILM_ACTORS, [(1, 1), (2, 1), (2, 2)]))
+    warehouse.replace("film_category", table(spark, FILM_CATEGORY, []))
+    merge_changes(warehouse, FILM_ACTORS, feed(CAST_CHANGES, 10, "delete", 2, 2))
+    if is_merged_first:
+        merge_changes(warehouse, FILMS, feed(FILM_CHANGES, 10, "delete", *film(1)))
+    purge_withdrawn_films(warehouse, feed(FILM_CHANGES, 10, "delete", *film(1)))
+
+    merge_changes(warehouse, FILMS, feed(FILM_CHANGES, 5, "update", *film(1)))
+    merge_changes(warehouse, FILM_ACTORS, feed(CAST_CHANGES, 5, "insert", 2, 2))
+    assert rows(current_rows(warehouse, "films").select("film_id")) == [(2,)]
+    assert rows(current_rows(warehouse, "film_actors").select(*FILM_ACTORS.key)) == [(2, 1)]
+
+
+@pytest.mark.parametrize("unwritten", ["films", "cast_changes"])
+def test_folded_logs_and_tables_still_give_the_same_state(spark, awkward_dir, unwritten):
+    specs, cutoff = (*CHANGE_LOGS, *CHANGE_LOGS.values()), at(days=1)
+    stopped, unbroken = (warehouse_with(spark, awkward_dir, *specs) for _ in range(2))
+    fold_change_logs(unbroken, cutoff)
+    with stop_at_commit(unwritten):
+        fold_change_logs(stopped, cutoff, keep=0)
+    fold_change_logs(stopped, cutoff, keep=0)
+
+    for (spec, feed), name in zip(CHANGE_LOGS.items(), ("merge_film_changes", "merge_cast_changes")):
+        log, [whole] = stopped.read(feed.name), read(spark, awkward_dir, feed)
+        assert rows(log) == rows(unbroken.read(feed.name))
+        assert rows(stopped.read(spec.name)) == rows(unbroken.read(spec.name))
+        assert sum(1 + row.expired_changes for row in log.collect()) == whole.distinct().count()
+        for delivery in (log.where("state = 'pending'"), whole.join(log, "change_id", "anti")):
+            merge_changes(stopped, spec, delivery)
+            assert_same_rows(current_rows(stopped, spec.name), run_sql(awkward_dir, definition(name)))
+
+
+def test_a_repeated_insert_run_returns_the_same_films(spark, awkward_dir):
+    run = warehouse_with(spark, awkward_dir, FILMS).tagged("monday")
+    offered = read(spark, awkward_dir, FILM_INSERTS)
+    expected = run_sql(awkward_dir, definition("insert_film_batches"))
+    for _ in range(2):
+        assert_same_rows(insert_film_batches(run, *offered), expected)
+    assert expected.num_rows and run.version("films") == 2
 
 
 def test_a_stopped_purge_leaves_no_orphans_and_is_finished_by_a_rerun(spark, awkward_dir):
@@ -111,7 +191,7 @@ def test_a_sync_makes_the_copy_equal_and_keeps_load_times(spark, awkward_dir):
     warehouse = warehouse_with(spark, awkward_dir, LOADED_FILMS)
     films, loaded = read(spark, awkward_dir, FILMS, LOADED_FILMS)
     log = sync_loaded_films(warehouse, films)
-    synced = warehouse.read(LOADED_FILMS.name)
+    synced = current_rows(warehouse, LOADED_FILMS.name)
     assert rows(synced.drop("loaded_at")) == rows(films)
     assert synced.where("loaded_at IS NULL").isEmpty()
     untouched = rows(loaded.where("film_id IS NOT NULL").join(log, "film_id", "left_anti"))
@@ -125,7 +205,8 @@ def test_deduplication_keeps_whole_rows_and_sets_null_ids_aside(spark, warehouse
     older, winner = (*film(1, "5.0", "Z"), at()), (*film(1, None, "B"), at(days=1))
     tied, without_id = (*film(1, "4.0", None), at(days=1)), (*film(None), at())
     loaded = table(spark, LOADED_FILMS, [older, winner, tied, tied, without_id, without_id])
-    assert rows(dedupe_loaded_films(loaded, warehouse)) == [(*winner, 4)]
+    for _ in range(2):
+        assert rows(dedupe_loaded_films(loaded, warehouse)) == [(*winner, 4)]
     assert rows(warehouse.read(LOADED_FILMS.name)) == [winner]
     assert rows(warehouse.read(WITHOUT_ID)) == [without_id] * 2
 
@@ -137,3 +218,9 @@ def test_merging_namesakes_stores_survivors_links_and_the_mapping(spark, warehou
     assert rows(warehouse.read(MERGED_ACTOR_IDS)) == [(3, 2)]
     assert rows(warehouse.read("actors")) == [(2, "Éva Lee"), (4, ""), (5, " ")]
     assert rows(warehouse.read("film_actors")) == [(1, 2), (7, 2), (7, 5), (7, 99)]
+
+    merge_namesake_actors(warehouse.read("actors"), warehouse.read("film_actors"), warehouse)
+    assert rows(warehouse.read(MERGED_ACTOR_IDS)) == [(3, 2)]
+    with_older = warehouse.read("actors").union(table(spark, ACTORS, [(1, "éva lee")]))
+    merge_namesake_actors(with_older, warehouse.read("film_actors"), warehouse)
+    assert rows(warehouse.read(MERGED_ACTOR_IDS)) == [(2, 1), (3, 1)]

@@ -25,6 +25,8 @@ def repeats_dir(tmp_path_factory):
         "top_actors_per_category",
         "dump_drift",
         "insert_cast_batches",
+        "merge_cast_changes",
+        "seed_database",
     ],
 )
 def test_results_about_sets_of_credits_ignore_repeats(any_scale, awkward_dir, repeats_dir, name):

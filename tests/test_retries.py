@@ -5,6 +5,7 @@ from pyspark import TaskContext
 
 from castlake.catalog import ACTORS, FILM_ACTORS, FILM_CHANGES, FILMS
 from castlake.operators.ordering import assign_serial_ids
+from castlake.plans.edits import current_rows
 from castlake.plans.incremental import merge_changes
 from castlake.plans.models import film_ratings
 from castlake.queries import definition
@@ -46,4 +47,4 @@ def test_a_copy_and_a_merge_double_nothing(spark, awkward_dir, warehouse):
     warehouse.replace(FILMS.name, films)
     merge_changes(warehouse, FILMS, feed)
     expected = run_sql(awkward_dir, definition("merge_film_changes"))
-    assert_same_rows(warehouse.read(FILMS.name), expected)
+    assert_same_rows(current_rows(warehouse, FILMS.name), expected)

@@ -2,17 +2,19 @@
 
 import random
 import time
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from castlake.catalog import FILM_CHANGES, FILMS
 from castlake.plans.elt import build_models
+from castlake.plans.upkeep import CurrentTables
 from castlake.queries import definition
 from castlake.sources.tables import ParquetFolder
+from castlake.sources.warehouse import Warehouse
 from castlake.streaming import timelines, totals, validation
 from castlake.streaming.jobs import STREAM_JOBS, start_stream
-from castlake.streaming.runner import read_feed
 from tests.awkward_catalog import awkward_tables
 from tests.support import (
     arrow_table,
@@ -63,14 +65,14 @@ def run_with_a_stop(job, warehouse, landing, unwritten):
 @pytest.mark.parametrize(
     ("job", "result", "unwritten", "expected"),
     [
-        ("film_replica", "films", "films", "merge_film_changes"),
-        ("film_ratings", "film_ratings", "film_actors", "refresh_film_ratings"),
-        ("data_tests", validation.TEST_REPORT, validation.TEST_OFFENDERS, None),
+        ("film_replica", "films", "films_edits", "merge_film_changes"),
+        ("film_ratings", "film_ratings", "film_actors_edits", "refresh_film_ratings"),
+        ("data_tests", validation.TEST_REPORT, "film_test_offenders_edits", None),
         ("data_tests", validation.TEST_REPORT, validation.TEST_REPORT, None),
         ("change_counts", totals.HOURLY_CHANGES, totals.HOURLY_CHANGES, None),
-        ("rating_category_counts", totals.BAND_COUNTS, totals.FILM_SCORES.name, None),
+        ("rating_category_counts", totals.BAND_COUNTS, "film_scores_edits", None),
         ("rating_category_moves", timelines.BAND_MOVES, timelines.BAND_STATES, None),
-        ("new_film_casting", timelines.NEW_FILM_CASTING, timelines.NEW_FILM_CASTING, None),
+        ("new_film_casting", timelines.NEW_FILM_CASTING, "new_film_casting_edits", None),
     ],
 )
 def test_a_stopped_job_resumes_without_losing_or_doubling(
@@ -82,7 +84,7 @@ def test_a_stopped_job_resumes_without_losing_or_doubling(
         build_models(source, warehouse)
     delivered = run_with_a_stop(job, warehouse, landing, unwritten)
     sql = definition(expected or f"stream_{job}")
-    assert_same_rows(warehouse.read(result), run_sql(delivered, sql))
+    assert_same_rows(CurrentTables(warehouse).read(result), run_sql(delivered, sql))
 
 
 def test_each_offered_film_lands_once_in_one_output(awkward_dir, warehouse, landing):
@@ -111,7 +113,8 @@ def test_a_late_change_amends_and_then_withdraws_a_move(spark, warehouse, landin
     def log_after(change_id, score):
         deliver(landing, FILM_CHANGES, [(change_id, "update", *film(1, score), at(), at())])
         running.processAllAvailable()
-        return rows(warehouse.read(timelines.BAND_MOVES).drop("film_id", "changed_at"))
+        log = CurrentTables(warehouse).read(timelines.BAND_MOVES)
+        return rows(log.drop("film_id", "changed_at"))
 
     (landing / FILM_CHANGES.name).mkdir(parents=True)
     running = start_stream("rating_category_moves", warehouse, str(landing), "100 milliseconds")
@@ -123,16 +126,23 @@ def test_a_late_change_amends_and_then_withdraws_a_move(spark, warehouse, landin
         running.stop()
 
 
-def test_bounded_lateness_forgets_old_changes_but_keeps_their_counts(spark, warehouse, landing):
-    def remembered_after(*days):
+def test_a_plain_session_counts_very_late_changes_with_its_state_on_disk(spark, tmp_path, landing):
+    warehouse = Warehouse(spark.newSession(), str(tmp_path / "warehouse"))
+    for days in ((1, 1, 900), (0, 1)):
         changes = [(day, "update", *film(1), at(days=day), at(days=day)) for day in days]
         deliver(landing, FILM_CHANGES, changes)
-        feed = read_feed(spark, str(landing / FILM_CHANGES.name), FILM_CHANGES)
-        job = totals.start_change_counts(warehouse, feed, max_lateness="7 days")
+        job = start_stream("change_counts", warehouse, str(landing))
         job.awaitTermination()
-        return job.lastProgress.stateOperators[0].numRowsTotal
-
-    assert remembered_after(0, 1, 1) == 2
-    assert remembered_after(1, 20) == 1
+    assert "rocksdbPutCount" in job.lastProgress.stateOperators[0].customMetrics
     counts = warehouse.read(totals.HOURLY_CHANGES).select("window_start", "change_count")
-    assert rows(counts) == [(at(days=day), 1) for day in (0, 1, 20)]
+    assert rows(counts) == [(at(days=day), 1) for day in (0, 1, 900)]
+
+
+def test_a_job_with_a_new_checkpoint_applies_its_first_batch(spark, warehouse, tmp_path):
+    warehouse.replace("films", table(spark, FILMS, []))
+    for film_id in (1, 2):
+        landing = tmp_path / f"landing-{film_id}"
+        deliver(landing, FILM_CHANGES, [(film_id, "insert", *film(film_id), at(), at())])
+        catch_up("film_replica", warehouse, landing)
+        Path(warehouse.folder.path, "_checkpoints").rename(tmp_path / f"retired-{film_id}")
+    assert rows(CurrentTables(warehouse).read("films").select("film_id")) == [(1,), (2,)]

@@ -1,13 +1,16 @@
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from castlake.plans.edits import add_rows, current_rows, merge_rows
+from castlake.plans.upkeep import expire_versions, fold_tables
 from castlake.runtime.folders import Folder
-from castlake.sources import warehouse as warehouse_module
 from castlake.sources.commits import CommitLog
 from castlake.sources.tables import MissingTable, materialize_table, scan_source
-from tests.support import FAULT, failing, rows, table
+from castlake.sources.warehouse import Warehouse
+from tests.support import FAULT, failing, rows, rows_written, table
 
 COLUMNS = "k bigint, v string"
 CHANGES = f"{COLUMNS}, _deleted boolean"
@@ -21,7 +24,11 @@ def stored(spark, warehouse):
 
 
 def data_folders(warehouse):
-    return set(Path(warehouse.folder.path, "t").glob("data-*"))
+    return set(Path(warehouse.folder.path).glob("*/data-*"))
+
+
+def merge(warehouse, name, changes):
+    merge_rows(warehouse, name, changes, ["k"])
 
 
 def test_a_table_can_be_replaced_from_itself(stored):
@@ -29,13 +36,12 @@ def test_a_table_can_be_replaced_from_itself(stored):
     assert rows(doubled) == [(2, "a"), (4, None), (4, None)]
 
 
-@pytest.mark.parametrize("write", ["replace", "append", "merge"])
+@pytest.mark.parametrize("write", [Warehouse.replace, Warehouse.append, merge])
 def test_a_failed_write_leaves_no_trace(stored, write):
     before = data_folders(stored)
-    key = [["k"]] if write == "merge" else []
     with pytest.raises(Exception, match=FAULT):
-        getattr(stored, write)("t", failing(stored.read("t")).coalesce(1), *key)
-    assert rows(stored.read("t")) == FIRST
+        write(stored, "t", failing(stored.read("t")).coalesce(1))
+    assert rows(current_rows(stored, "t")) == FIRST
     assert data_folders(stored) == before
 
 
@@ -44,7 +50,19 @@ def test_a_reader_keeps_its_version_until_the_folder_is_retired(spark, stored):
     stored.replace("t", table(spark, "other int", []))
     assert rows(reader) == FIRST
     assert stored.read("t").dtypes == [("other", "int")]
-    assert stored.superseded_paths("t") == [str(old_folder)]
+    assert stored.expire("t", keep=0) == [] and not old_folder.exists()
+
+
+def test_expiry_bounds_the_versions_and_spares_what_others_wrote(spark, stored):
+    foreign = Path(stored.folder.path, "t", "data-of-another-run")
+    foreign.mkdir()
+    for night in range(5):
+        stored.replace("t", table(spark, COLUMNS, [(night, "loaded")]))
+        stored.append("t", table(spark, COLUMNS, [(night, "more")]))
+        assert expire_versions(stored, keep=1) == [str(foreign)]
+        assert len(data_folders(stored)) <= 5
+    before = stored.as_of({"t": stored.replaced_at("t") - 1})
+    assert rows(before.read("t")) == [(3, "loaded"), (3, "more")] and foreign.exists()
 
 
 def test_files_of_a_killed_write_are_never_read(spark, stored):
@@ -66,40 +84,52 @@ def test_appending_may_add_a_column_but_not_change_a_type(spark, stored):
 def test_a_merge_writes_only_its_own_rows(spark, stored):
     stored.append("t", table(spark, COLUMNS, [(None, "no key"), (3, "c")]))
     changes = [(2, "b", False), (None, None, True), (3, None, True), (4, "d", None)]
-    stored.merge("t", table(spark, CHANGES, changes), ["k"])
-    assert rows(stored.read("t")) == [(1, "a"), (2, "b"), (4, "d")]
-    assert stored.superseded_paths("t") == []
+    with rows_written(stored) as written:
+        merge(stored, "t", table(spark, CHANGES, changes))
+    assert written == {"t_edits": 4}
+    assert rows(current_rows(stored, "t")) == [(1, "a"), (2, "b"), (4, "d")]
     with pytest.raises(ValueError):
-        stored.merge("t", table(spark, CHANGES, changes), ["v"])
+        merge_rows(stored, "t", table(spark, CHANGES, changes), ["v"])
+
+
+def test_a_deleted_key_can_be_added_again_by_writing_one_row(spark, stored):
+    merge(stored, "t", table(spark, CHANGES, [(2, None, True)]))
+    with rows_written(stored) as written:
+        add_rows(stored, "t", table(spark, COLUMNS, [(2, "back")]))
+    assert written == {"t_edits": 1}
+    assert rows(current_rows(stored, "t")) == [(1, "a"), (2, "back")]
 
 
-def test_a_deleted_key_can_be_appended_again(spark, stored):
-    stored.merge("t", table(spark, CHANGES, [(2, None, True)]), ["k"])
-    stored.append("t", table(spark, COLUMNS, [(2, "back")]))
-    assert rows(stored.read("t")) == [(1, "a"), (2, "back")]
+def test_a_reload_voids_earlier_edits(spark, stored):
+    merge(stored, "t", table(spark, CHANGES, [(2, None, True)]))
+    stored.replace("t", table(spark, COLUMNS, FIRST))
+    assert rows(current_rows(stored, "t")) == FIRST
+    merge(stored, "t", table(spark, CHANGES, [(1, None, True)]))
+    assert rows(current_rows(stored, "t")) == FIRST[1:]
 
 
 @pytest.mark.parametrize("stored_rows", [0, 1000])
-def test_many_merges_are_compacted_without_losing_deletions(
-    spark, warehouse, monkeypatch, stored_rows
-):
-    monkeypatch.setattr(warehouse_module, "MAX_PARTS", 4)
+def test_many_merges_are_folded_without_losing_deletions(spark, warehouse, stored_rows):
     expected = {100 + k: "old" for k in range(stored_rows)}
     warehouse.replace("t", table(spark, COLUMNS, expected.items()))
     for step in range(7):
         changes = [(step, "new", False), (step - 2, None, True), (50, str(step), False)]
-        warehouse.merge("t", table(spark, CHANGES, changes), ["k"])
-    assert dict(rows(warehouse.read("t"))) == {**expected, 5: "new", 6: "new", 50: "6"}
-    assert warehouse.read_with_bookkeeping("t").where("_deleted").count() == 7
-    assert len(data_folders(warehouse)) - len(warehouse.superseded_paths("t")) <= 5
+        merge(warehouse, "t", table(spark, CHANGES, changes))
+        if step == 3:
+            assert fold_tables(warehouse) == ["t"] and fold_tables(warehouse) == []
+    assert dict(rows(current_rows(warehouse, "t"))) == {**expected, 5: "new", 6: "new", 50: "6"}
+    fold_tables(warehouse)
+    expire_versions(warehouse, keep=0)
+    assert len(data_folders(warehouse)) == 2 and warehouse.read("t").count() == stored_rows + 3
 
 
-def test_many_appends_are_compacted(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MAX_PARTS", 4)
+def test_many_appends_are_folded_and_their_last_run_stays_done(spark, warehouse):
     for step in range(7):
-        warehouse.append("t", table(spark, COLUMNS, [(step, "x")]))
+        warehouse.tagged(str(step)).append("t", table(spark, COLUMNS, [(step, "x")]))
+    fold_tables(warehouse)
+    expire_versions(warehouse, keep=0)
     assert rows(warehouse.read("t")) == [(step, "x") for step in range(7)]
-    assert len(data_folders(warehouse)) - len(warehouse.superseded_paths("t")) <= 4
+    assert len(data_folders(warehouse)) == 1 and warehouse.tagged("6").has_written("t")
 
 
 def test_a_tagged_write_happens_once(spark, stored):
@@ -114,9 +144,11 @@ def test_a_table_name_cannot_leave_the_warehouse(spark, warehouse, name):
         warehouse.replace(name, spark.range(1))
 
 
-def test_the_second_of_two_writers_is_refused(spark, tmp_path):
+def test_all_but_one_of_racing_writers_are_refused(spark, tmp_path):
     log = CommitLog(Folder(spark, str(tmp_path)))
-    log.commit({"number": 1, "writer": "first"})
-    with pytest.raises(FileExistsError):
-        log.commit({"number": 1, "writer": "second"})
-    assert log.latest()["writer"] == "first"
+    with ThreadPoolExecutor(8) as pool:
+        for number in range(1, 20):
+            attempts = [pool.submit(log.commit, {"number": number, "writer": n}) for n in range(8)]
+            failures = [attempt.exception() for attempt in attempts]
+            assert sum(isinstance(failure, FileExistsError) for failure in failures) == 7
+            assert log.latest()["writer"] == failures.index(None)
