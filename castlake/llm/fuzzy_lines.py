@@ -3,10 +3,10 @@
 Distinct lines that share a MinHash band are candidates, the exact Jaccard similarity of their
 character shingles decides, and union-find turns the links into groups.
 
-A bucket's pairs are never listed. Each line is first verified against its bucket's shortest line,
-which settles a group of near copies of any size in linear time. Only lines that then lie outside
-their bucket's largest group meet the other members, in tiles and behind an exact bound. The groups
-are those that verifying every pair of every bucket would give.
+A bucket's pairs are never listed. Each line is first verified against its bucket's most typical
+line, which settles a group of near copies of any size in linear time. Only lines that then lie
+outside their bucket's largest group meet the other members, in tiles and behind an exact bound. The
+groups are those that verifying every pair of every bucket would give.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -17,9 +17,9 @@ from castlake.llm.frames import DOCUMENT_KEY, document_key, named, with_lookup
 from castlake.llm.line_signatures import (
     LineMatching,
     band_keys,
+    may_be_similar,
     parity_maps,
     shingle_set,
-    similarity_ceiling,
 )
 from castlake.llm.union_find import union_find, with_roots
 from castlake.operators.skew import HotKeys, skew_join
@@ -96,29 +96,38 @@ def _surplus_lines(lines: DataFrame, matching: LineMatching) -> DataFrame:
 
 @keeps_only_result
 def _shared_buckets(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """``bucket`` and ``line_id`` for every bucket of two or more distinct lines."""
+    """``bucket``, ``line_id`` and the number of ``lines``, for buckets of several distinct lines."""
     keys = materialize(band_keys(lines, matching))
     entries = keys.select(F.explode("buckets").alias("bucket"), "line_id")
     counted = HotKeys(entries, "bucket").with_totals(entries, lines=F.count("*"))
-    return counted.where(F.col("lines") > 1).select("bucket", "line_id")
+    return counted.where(F.col("lines") > 1)
 
 
 def _group_candidates(members: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
     """The union-find forest of the lines that share a bucket and are similar."""
     by_bucket = HotKeys(members, "bucket")
-    # Where lines share a passage, the shortest adds the least to it and is nearest to all others.
-    measured = members.join(texts.select("line_id", F.length("line").alias("chars")), "line_id")
-    shortest = F.min(F.struct("chars", "line_id"))["line_id"]
-    centers = materialize(measured.groupBy("bucket").agg(shortest.alias("center")))
-    spokes = by_bucket.join(members, centers).select("line_id", "center")
-    forest = union_find(_verified(spokes, texts, matching))
-
-    rooted = materialize(with_roots(members, "line_id", forest))
+    spokes = materialize(_with_centers(members, by_bucket, texts))
+    forest = union_find(_verified(spokes.select("line_id", "center"), texts, matching))
+
+    rest = spokes.where("lines > 2 AND line_id != center").select("bucket", "line_id")
+    rooted = materialize(with_roots(rest, "line_id", forest))
     doubtful = _pairs_across_groups(rooted, by_bucket, texts, matching)
     bridges = save(_verified(doubtful, texts, matching))
     return union_find(forest.union(bridges.rows)) if bridges.count else forest
 
 
+def _with_centers(members: DataFrame, by_bucket: HotKeys, texts: DataFrame) -> DataFrame:
+    """Add each bucket's ``center``: the line whose buckets hold the most lines, then the shortest.
+
+    Among near copies that is the original, and around a shared passage the line that adds least.
+    """
+    company = members.groupBy("line_id").agg(F.sum("lines").alias("company"))
+    standing = company.join(texts.select("line_id", (-F.length("line")).alias("brevity")), "line_id")
+    center = F.max(F.struct("company", "brevity", "line_id"))
+    centered = by_bucket.with_totals(members.join(standing, "line_id"), center=center)
+    return centered.select(*members.columns, F.col("center.line_id").alias("center"))
+
+
 def _pairs_across_groups(
     members: DataFrame, by_bucket: HotKeys, texts: DataFrame, matching: LineMatching
 ) -> DataFrame:
@@ -143,7 +152,7 @@ def _pairs_across_groups(
     return (
         strays.join(others, ["bucket", "tile_row", "tile_column"])
         .where("other.root = other.main_root OR other.root < stray.root")
-        .where(similarity_ceiling("stray", "other") >= matching.similarity)
+        .where(may_be_similar("stray", "other", matching))
         .select("stray.line_id", "other.line_id")
     )
 

@@ -10,8 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-PARITY_WORDS = 32
-
+_PARITY_WORDS = [f"parity_{index}" for index in range(32)]
 _CHAR_BYTES = 4
 _LENDERS_PER_BIN = 7
 
@@ -74,27 +73,29 @@ def band_keys(lines: DataFrame, matching: LineMatching) -> DataFrame:
 
 
 def parity_maps(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """Per ``line_id``, the ``size`` of its shingle set and ``parity``: one bit flipped per shingle."""
-    shingles = lines.select("line_id", F.explode(shingle_set(F.col("line"), matching)).alias("hash"))
-    bits = shingles.selectExpr(
+    """Per ``line_id``, the ``size`` of its shingle set and words in which each shingle flips a bit."""
+    shingles = F.explode(shingle_set(F.col("line"), matching))
+    bits = lines.select("line_id", shingles.alias("hash")).selectExpr(
         "line_id",
-        f"pmod(hash >> 6, {PARITY_WORDS}) AS word",
+        f"pmod(hash >> 6, {len(_PARITY_WORDS)}) AS word",
         "shiftleft(1L, int(hash & 63)) AS bit",
     )
-    words = (f"coalesce(bit_xor(bit) FILTER (WHERE word = {i}), 0)" for i in range(PARITY_WORDS))
-    return bits.groupBy("line_id").agg(
-        F.count("*").alias("size"), F.array(*map(F.expr, words)).alias("parity")
+    words = (
+        F.expr(f"coalesce(bit_xor(bit) FILTER (WHERE word = {index}), 0) AS {name}")
+        for index, name in enumerate(_PARITY_WORDS)
     )
+    return bits.groupBy("line_id").agg(F.count("*").alias("size"), *words)
 
 
-def similarity_ceiling(a: str, b: str) -> Column:
-    """A bound that the Jaccard similarity of two lines can't exceed, from their parity maps.
+def may_be_similar(a: str, b: str, matching: LineMatching) -> Column:
+    """False only if the parity maps of the rows named ``a`` and ``b`` prove them too different.
 
     Each differing bit needs a shingle that only one of them has, and so does a difference in size.
     """
-    bits = (f"bit_count({a}.parity[{i}] ^ {b}.parity[{i}])" for i in range(PARITY_WORDS))
-    unshared = f"greatest(abs({a}.size - {b}.size), {' + '.join(bits)})"
-    return F.expr(f"2 / (1 + {unshared} / ({a}.size + {b}.size)) - 1 + 1e-9")
+    share = (1 - matching.similarity) / (1 + matching.similarity) + 1e-9
+    permitted = F.expr(f"{a}.size + {b}.size") * share
+    differing = F.expr(" + ".join(f"bit_count({a}.{word} ^ {b}.{word})" for word in _PARITY_WORDS))
+    return (F.expr(f"abs({a}.size - {b}.size)") <= permitted) & (differing <= permitted)
 
 
 def _offsets(chars: Column, matching: LineMatching) -> Column:
