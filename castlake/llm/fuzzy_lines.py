@@ -22,7 +22,7 @@ from castlake.llm.line_signatures import (
     shingle_set,
 )
 from castlake.llm.union_find import union_find, with_roots
-from castlake.operators.skew import HotKeys, skew_join
+from castlake.operators.skew import HotKeys
 from castlake.runtime.scratch import keeps_only_result, materialize, save
 from castlake.runtime.session import SHORT_METHODS, default_settings
 from castlake.runtime.sizing import shuffle_partitions
@@ -40,7 +40,8 @@ def drop_fuzzy_duplicate_lines(
     orders equal ids. ``removed_lines`` holds the original line numbers, from 0. Blank lines stay,
     and so do null and empty texts. Rows equal in id and text are one document and get one result.
 
-    Lines are told apart by 64-bit hashes: among 10¹¹ lines, one in 200 million is taken for another.
+    Lines are told apart by 64-bit hashes: among 10¹¹ lines, one in 200 million is taken for
+    another.
     """
 
     def without_lines(found: Column) -> Column:
@@ -63,7 +64,7 @@ def drop_fuzzy_duplicate_lines(
 
 def _lines(docs: DataFrame) -> DataFrame:
     line = F.trim("line")
-    has_ink = (F.ascii(line) > 32) | line.rlike(r"\S")
+    has_ink = (F.ascii("line") > 32) | F.col("line").rlike(r"\S")
     return (
         docs.select(*named(document_key()), "text")
         .select(*DOCUMENT_KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
@@ -87,18 +88,16 @@ def _surplus_lines(lines: DataFrame, matching: LineMatching) -> DataFrame:
 
     place = F.struct(*DOCUMENT_KEY, "line_no")
     grouped = materialize(with_roots(places.drop("line"), "line_id", forest).drop("line_id"))
-    groups = grouped.groupBy("root").agg(F.min(place).alias("first"), F.count("*").alias("lines"))
-    firsts = materialize(groups.where(F.col("lines") > 1).drop("lines"))
-    surplus = skew_join(grouped, firsts, "root").where(place != F.col("first"))
+    ranked = HotKeys(grouped, "root").with_totals(grouped, first=F.min(place))
+    surplus = ranked.where(place != F.col("first"))
     numbers = F.sort_array(F.collect_set("line_no"))
     return surplus.groupBy(*DOCUMENT_KEY).agg(numbers.alias("removed_lines"))
 
 
 @keeps_only_result
 def _shared_buckets(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """``bucket``, ``line_id`` and the number of ``lines``, for buckets of several distinct lines."""
-    keys = materialize(band_keys(lines, matching))
-    entries = keys.select(F.explode("buckets").alias("bucket"), "line_id")
+    """``bucket``, ``line_id`` and the number of ``lines``, where a bucket has several."""
+    entries = band_keys(lines, matching)
     counted = HotKeys(entries, "bucket").with_totals(entries, lines=F.count("*"))
     return counted.where(F.col("lines") > 1)
 
@@ -122,7 +121,9 @@ def _with_centers(members: DataFrame, by_bucket: HotKeys, texts: DataFrame) -> D
     Among near copies that is the original, and around a shared passage the line that adds least.
     """
     company = members.groupBy("line_id").agg(F.sum("lines").alias("company"))
-    standing = company.join(texts.select("line_id", (-F.length("line")).alias("brevity")), "line_id")
+    standing = company.join(
+        texts.select("line_id", (-F.length("line")).alias("brevity")), "line_id"
+    )
     center = F.max(F.struct("company", "brevity", "line_id"))
     centered = by_bucket.with_totals(members.join(standing, "line_id"), center=center)
     return centered.select(*members.columns, F.col("center.line_id").alias("center"))
@@ -140,7 +141,9 @@ def _pairs_across_groups(
     )
     divided = materialize(buckets.where(F.col("tile_rows") > 0))
     unsettled = materialize(by_bucket.join(members, divided))
-    maps = materialize(parity_maps(_spread(texts.join(unsettled, "line_id", "left_semi")), matching))
+    maps = materialize(
+        parity_maps(_spread(texts.join(unsettled, "line_id", "left_semi")), matching)
+    )
     mapped = unsettled.join(maps, "line_id")
 
     def in_tiles(rows: DataFrame, own: str, every: str) -> DataFrame:
@@ -163,15 +166,15 @@ def _verified(pairs: DataFrame, texts: DataFrame, matching: LineMatching) -> Dat
     first = HotKeys(distinct, "a").join(distinct, texts.toDF("a", "line_a"))
     both = HotKeys(distinct, "b").join(first, texts.toDF("b", "line_b"))
 
-    def is_similar(sets: Column) -> Column:
-        return F.exists(
-            F.array(F.size(F.array_intersect(sets[0], sets[1]))),
-            lambda both: both / (F.size(sets[0]) + F.size(sets[1]) - both) >= matching.similarity,
-        )
-
-    sets = F.array(*(shingle_set(F.col(line), matching) for line in ("line_a", "line_b")))
-    verdicts = _spread(both).select("a", "b", F.exists(F.array(sets), is_similar).alias("similar"))
-    return materialize(verdicts).where("similar").select("a", "b")
+    sets = {name: shingle_set(F.col(name), matching) for name in ("line_a", "line_b")}
+    sizes = _spread(both).withColumns(sets).selectExpr(
+        "a",
+        "b",
+        "size(line_a) + size(line_b) AS total",
+        "size(array_intersect(line_a, line_b)) AS shared",
+    )
+    similarity = F.expr("shared / (total - shared)")
+    return materialize(sizes).where(similarity >= matching.similarity).select("a", "b")
 
 
 def _spread(rows: DataFrame) -> DataFrame:

@@ -4,15 +4,19 @@ A line is held in UTF-32, where a shingle is a slice at a known offset and costs
 in a line of any length. A line shorter than a shingle is its own only shingle.
 """
 
+import math
 import random
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from castlake.llm.frames import named
+from castlake.runtime.scratch import materialize
+
 _PARITY_WORDS = [f"parity_{index}" for index in range(32)]
 _CHAR_BYTES = 4
-_LENDERS_PER_BIN = 7
+_BANDS_PER_PART = 3
 
 
 @dataclass(frozen=True)
@@ -40,40 +44,43 @@ def shingle_set(line: Column, matching: LineMatching) -> Column:
 
 
 def band_keys(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """Per distinct ``line_id``, ``buckets``: one hash for each band of its MinHash signature.
+    """``line_id`` and ``bucket``: a hash for each band of each distinct line's MinHash signature.
 
     The signature takes one permutation: a shingle's hash assigns it to one bin, and each bin keeps
-    its least hash. A shingle thus costs one update, however long the signature is. An empty bin
-    borrows from others in a fixed random order, which keeps the chance that two lines agree in a
-    bin equal to their Jaccard similarity.
+    its least hash. The bins are aggregated in parts of a few bands, so a shingle costs the same
+    however long the signature is. An empty bin borrows from its part's others in a fixed random
+    order, which keeps the chance that two lines agree in a bin equal to their Jaccard similarity.
     """
-    size = matching.bands * matching.band_rows
-    bins = [f"bin_{index}" for index in range(size)]
+    parts = math.ceil(matching.bands / _BANDS_PER_PART)
+    bins = [f"bin_{index}" for index in range(_BANDS_PER_PART * matching.band_rows)]
     chars = F.col("chars")
     shingles = (
         lines.select("line_id", F.encode("line", "UTF-32").alias("chars"))
         .withColumn("at", F.explode(_offsets(chars, matching)))
         .select("line_id", _shingle(chars, F.col("at"), matching).alias("hash"))
-        .selectExpr("line_id", "hash >>> 40 AS lot", f"((hash & 65535) * {size}) >> 16 AS bin")
+        .selectExpr(
+            "line_id",
+            f"((hash & 65535) * {parts}) >> 16 AS part",
+            f"(((hash >> 16) & 65535) * {len(bins)}) >> 16 AS bin",
+            "hash >>> 40 AS lot",
+        )
     )
     minima = (f"min(lot) FILTER (WHERE bin = {i}) AS {name}" for i, name in enumerate(bins))
-    signatures = shingles.groupBy("line_id").agg(*map(F.expr, minima))
+    signatures = shingles.groupBy("line_id", "part").agg(*map(F.expr, minima))
 
-    def filled(index: int) -> str:
-        lenders = random.Random(index).sample(bins, min(_LENDERS_PER_BIN, size))
-        return f"coalesce({bins[index]}, {', '.join(lenders)}, least_of_all)"
+    def filled(name: str) -> Column:
+        return F.coalesce(name, *random.Random(name).sample(bins, len(bins)))
 
-    keys = (
-        F.expr(f"xxhash64({band}, {', '.join(map(filled, range(band, size, matching.bands)))})")
-        for band in range(matching.bands)
-    )
-    return signatures.withColumn("least_of_all", F.array_min(F.array(*bins))).select(
-        "line_id", F.array(*keys).alias("buckets")
-    )
+    keys = {
+        f"band_{band}": F.xxhash64("part", F.lit(band), *map(filled, bins[band::_BANDS_PER_PART]))
+        for band in range(_BANDS_PER_PART)
+    }
+    stored = materialize(signatures.select("line_id", *named(keys)))
+    return stored.select(F.explode(F.array(*keys)).alias("bucket"), "line_id")
 
 
 def parity_maps(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """Per ``line_id``, the ``size`` of its shingle set and words in which each shingle flips a bit."""
+    """Per ``line_id``, its shingle set's ``size`` and words in which each shingle flips a bit."""
     shingles = F.explode(shingle_set(F.col("line"), matching))
     bits = lines.select("line_id", shingles.alias("hash")).selectExpr(
         "line_id",
