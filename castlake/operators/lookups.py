@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from castlake.operators.skew import skew_join
 
-# Up to this many keys become a filter that skips Parquet pages. More are joined, to the same result.
+# Up to this many keys become a filter that skips Parquet pages. More are joined, to the same
+# result.
 MAX_LISTED_KEYS = 500
 
 

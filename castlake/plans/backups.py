@@ -64,9 +64,10 @@ def restore_report(
 def restore_any_dump(script: DataFrame, destination: Destination) -> list[str]:
     """Restore every table of a script as text, knowing nothing beforehand. Returns their names.
 
-    A table is named ``SCHEMA.TABLE`` and has all columns that its blocks list, in the order of first
-    mention; a block that lacks one leaves it null. A line with another number of fields than its
-    block lists goes to ``rejected_lines``. The script is decoded once, however many tables it has.
+    A table is named ``SCHEMA.TABLE`` and has all columns that its blocks list, in the order of
+    first mention; a block that lacks one leaves it null. A line with another number of fields than
+    its block lists goes to ``rejected_lines``. The script is decoded once, however many tables it
+    has.
     """
     layouts = materialize(block_layouts(script))
     mentions = layouts.select("table_name", "line_no", F.posexplode("columns").alias("at", "name"))
@@ -78,7 +79,9 @@ def restore_any_dump(script: DataFrame, destination: Destination) -> list[str]:
     placed = skew_join(lines_by_layout(script), layouts.drop("line_no"), "layout")
     split = with_costly_columns(placed, {"fields": decode_line(F.col("line_text"))})
     if_rejected = F.when(F.size("fields") != F.size("columns"), F.col("line_text"))
-    lines = materialize(split.withColumn("line_text", if_rejected).sortWithinPartitions("table_name"))
+    lines = materialize(
+        split.withColumn("line_text", if_rejected).sortWithinPartitions("table_name")
+    )
     is_rejected, row = F.col("line_text").isNotNull(), F.map_from_arrays("columns", "fields")
     outputs = {
         table: lines.where((F.col("table_name") == table) & ~is_rejected).select(
@@ -92,7 +95,7 @@ def restore_any_dump(script: DataFrame, destination: Destination) -> list[str]:
 
 
 def column_report(destination: Destination, tables: Sequence[str]) -> DataFrame:
-    """Account for :func:`restore_any_dump`: per column, the rows, rejected lines, nulls and text."""
+    """Account for :func:`restore_any_dump`: rows, rejected lines, nulls and text per column."""
     rejected = group_count(destination.read(REJECTED_LINES), "table_name", "rejected")
     measured = [labeled(_measure_columns(destination.read(t)), table_name=t) for t in tables]
     none = labeled(_measure_columns(rejected), table_name="").limit(0)

@@ -1,4 +1,4 @@
-"""A data catalog: what each stored table and column holds, where it comes from and how full it is."""
+"""A data catalog: what each table and column holds, where it comes from and how full it is."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

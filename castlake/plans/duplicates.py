@@ -60,8 +60,8 @@ def merge_namesake_actors(
     """Fold actors with one cleaned name into their smallest id, and move their credits to it.
 
     Adds to ``merged_actor_ids``, which maps every id ever retired to its present survivor. Then
-    stores ``film_actors`` and last ``actors``, so that no credit dangles in between. Returns the new
-    credits with the number of ``source_links`` behind each and how many were ``moved_links``.
+    stores ``film_actors`` and last ``actors``, so that no credit dangles in between. Returns the
+    new credits with the number of ``source_links`` behind each and how many were ``moved_links``.
     """
     named = actors.select("actor_id", clean_name("actor_name").alias("name"))
     retired = (

@@ -37,7 +37,8 @@ def insert_film_batches(warehouse: Warehouse, offered: DataFrame) -> DataFrame:
 
     They get consecutive ids after the greatest stored one, by batch and then by row. The table
     ``refused_film_batches`` lists this run's other batches, each with its first violation. The
-    range of ids is stored with the films, so a repeated run of a tagged warehouse returns them again.
+    range of ids is stored with the films, so a repeated run of a tagged warehouse returns them
+    again.
     """
     rows = materialize(judge_film_rows(offered.distinct()))
     violations = rows.where(F.col("failed_rule").isNotNull()).groupBy("batch_id")

@@ -118,7 +118,9 @@ def film_ratings_of(
     credits = materialize(by_film.join(links, film_ids, "left_semi"))
     cast = credits.select("actor_id").distinct()
     careers = skew_join(links, cast, "actor_id", "left_semi")
-    named, totals = actors.join(cast, "actor_id", "left_semi"), actor_totals(films, careers, by_film)
+    named, totals = actors.join(
+        cast, "actor_id", "left_semi"
+    ), actor_totals(films, careers, by_film)
     casts = cast_summaries(credits, named, totals, by_film)
     return rating_rows(films.join(film_ids, "film_id", "left_semi"), casts)
 
@@ -131,7 +133,7 @@ def actor_totals(films: DataFrame, links: DataFrame, by_film: HotKeys) -> DataFr
 def cast_summaries(
     links: DataFrame, actors: DataFrame, totals: DataFrame, by_film: HotKeys
 ) -> DataFrame:
-    """Per credited film id, its cast's names, their number and their summed :func:`actor_totals`."""
+    """Per credited film id, its cast's names, number and summed :func:`actor_totals`."""
     # Names and totals are joined first, so that the links, the largest table, meet both at once.
     named = actors.select("actor_id", "actor_name", F.lit(True).alias("exists"))
     per_actor = named.join(totals, "actor_id", "full")

@@ -97,7 +97,9 @@ def track_film_ratings(warehouse: Warehouse) -> None:
             warehouse.spark,
             store_model,
             lambda: warehouse.replace(CREDITS_BY_ACTOR, by_actor),
-            lambda: rewrite_table(warehouse, FILM_ACTORS.name, links.sortWithinPartitions("film_id")),
+            lambda: rewrite_table(
+                warehouse, FILM_ACTORS.name, links.sortWithinPartitions("film_id")
+            ),
         )
     mark_as_refreshed(warehouse)
 
@@ -121,7 +123,7 @@ def refresh_film_ratings(
 
 
 def finish_last_refresh(warehouse: Warehouse) -> bool:
-    """Complete a refresh that stopped. False if there was none, or another job has written since."""
+    """Complete the last refresh. False if there was none, or another job has written since."""
     notes, run = warehouse.notes(LAST_REFRESH), _last_run(warehouse)
     written = {name for name in notes.get("due", ()) if run.has_written(name)}
     expected = {name: at + (name in written) for name, at in notes.get("versions", {}).items()}

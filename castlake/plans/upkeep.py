@@ -45,7 +45,7 @@ class CurrentTables:
 
 
 def fold_tables(warehouse: Warehouse) -> list[str]:
-    """Rewrite each edited or appended table in one piece, with the same rows. Returns their names."""
+    """Rewrite each edited or appended table in one piece. Returns their names."""
     warehouse = warehouse.tagged(None)
     is_refreshed = refresh.finish_last_refresh(warehouse)
     current = CurrentTables(warehouse)
@@ -70,8 +70,9 @@ def fold_change_logs(warehouse: Warehouse, cutoff: datetime.datetime, keep: int
 
     Each key's last such change stays in its log with the ``state`` folded, and counts the key's
     earlier changes in ``expired_changes``. Those leave the log, however late they were received,
-    and lose to the folded one if they come again. All other changes stay pending. A table is written
-    before its log, so a rerun finishes a stopped run. ``keep`` replaced versions stay readable.
+    and lose to the folded one if they come again. All other changes stay pending. A table is
+    written before its log, so a rerun finishes a stopped run. ``keep`` replaced versions stay
+    readable.
     """
     warehouse = warehouse.tagged(None)
 

@@ -186,7 +186,9 @@ class _Draw(random.Random):
         entries = []
         for step in range(160):
             spec = self.choice(catalog.SOURCE_TABLES)
-            keyed, valued = (dict(zip(spec.names, self.choice(tables[spec][:12]))) for _ in range(2))
+            keyed, valued = (
+                dict(zip(spec.names, self.choice(tables[spec][:12]))) for _ in range(2)
+            )
             write = {**valued, spec.key[0]: keyed[spec.key[0]], "table_name": spec.name}
             kind = self.choice(["insert", "update", "delete"])
             entries.append({**write, "txn_id": step // 4 + self.randrange(3), "entry_type": kind})

@@ -39,7 +39,9 @@ def test_a_night_and_the_morning_after(run, awkward_dir, warehouse, tmp_path):
     assert "film_ratings" in run("fold", "--warehouse", models.folder.path).splitlines()
     assert run("expire", "--warehouse", models.folder.path) == ""
     assert_same_rows(models.read("film_ratings"), expected)
-    assert "null_count" in run("document", "--source", awkward_dir, "--warehouse", models.folder.path)
+    assert "null_count" in run(
+        "document", "--source", awkward_dir, "--warehouse", models.folder.path
+    )
 
 
 def test_a_table_travels_through_dump_and_database(spark, run, awkward_dir, warehouse, tmp_path):

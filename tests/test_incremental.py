@@ -108,7 +108,9 @@ def test_a_stopped_refresh_is_finished_without_a_rebuild(spark, awkward_dir, war
     assert_same_rows(read_film_ratings(warehouse), expected)
 
 
-def test_refreshes_go_on_after_a_fold_and_notice_other_writers(large_scale, awkward_dir, monkeypatch):
+def test_refreshes_go_on_after_a_fold_and_notice_other_writers(
+    large_scale, awkward_dir, monkeypatch
+):
     monkeypatch.setattr("castlake.operators.lookups.MAX_LISTED_KEYS", 3)
     warehouse = warehouse_with(large_scale, awkward_dir, *refresh.MODEL_INPUTS)
     feeds = read(large_scale, awkward_dir, FILM_CHANGES, CAST_CHANGES)
@@ -153,14 +155,18 @@ def test_folded_logs_and_tables_still_give_the_same_state(spark, awkward_dir, un
         fold_change_logs(stopped, cutoff, keep=0)
     fold_change_logs(stopped, cutoff, keep=0)
 
-    for (spec, feed), name in zip(CHANGE_LOGS.items(), ("merge_film_changes", "merge_cast_changes")):
+    for (spec, feed), name in zip(
+        CHANGE_LOGS.items(), ("merge_film_changes", "merge_cast_changes")
+    ):
         log, [whole] = stopped.read(feed.name), read(spark, awkward_dir, feed)
         assert rows(log) == rows(unbroken.read(feed.name))
         assert rows(stopped.read(spec.name)) == rows(unbroken.read(spec.name))
         assert sum(1 + row.expired_changes for row in log.collect()) == whole.distinct().count()
         for delivery in (log.where("state = 'pending'"), whole.join(log, "change_id", "anti")):
             merge_changes(stopped, spec, delivery)
-            assert_same_rows(current_rows(stopped, spec.name), run_sql(awkward_dir, definition(name)))
+            assert_same_rows(
+                current_rows(stopped, spec.name), run_sql(awkward_dir, definition(name))
+            )
 
 
 def test_a_repeated_insert_run_returns_the_same_films(spark, awkward_dir):

@@ -143,7 +143,9 @@ def test_a_category_that_is_fourth_for_every_actor_can_win(spark):
     """Each actor of film 0 has three categories of their own three times, and Farce twice."""
     careers = {a: [f"{a}{kind}" for kind in "xyz"] * 3 + ["Farce"] * 2 for a in range(8)}
     known = [(a, name) for a, names in careers.items() for name in names]
-    numbered = [(5 * n + 1, *entry) for n, entry in enumerate(known + [(99, c) for c in "ABC" * 20])]
+    numbered = [
+        (5 * n + 1, *entry) for n, entry in enumerate(known + [(99, c) for c in "ABC" * 20])
+    ]
     proposals = film_details.suggest_categories(
         table(spark, FILMS, [film(0), *(film(film_id) for film_id, _, _ in numbered)]),
         table(spark, FILM_ACTORS, [(0, a) for a in careers] + [row[:2] for row in numbered]),
