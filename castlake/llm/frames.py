@@ -62,8 +62,8 @@ def with_lookup(
     """Add the fields of the struct that ``results`` makes from each row's entry in ``lookup``.
 
     ``key`` gives the row's value for each key column of the lookup, which has at most one entry per
-    key. A missing entry is null. Both sides come straight from a shuffle, so Spark splits a key that
-    many rows share.
+    key. A missing entry is null. Both sides come straight from a shuffle, so Spark splits a key
+    that many rows share.
     """
     name = spare_name(rows, "lookup_entry")
     entries = lookup.select(F.struct("*").alias(name))

@@ -43,9 +43,9 @@ _FURNITURE_ROLES = frozenset(
 )
 _FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments"
-    " consent cookie cookies disqus footer gdpr masthead menu modal nav navbar navigation newsletter"
-    " notice pager pagination popup promo related replies reply share sharing sidebar signup social"
-    " sponsor sponsored subscribe toolbar widget".split()
+    " consent cookie cookies disqus footer gdpr masthead menu modal nav navbar navigation"
+    " newsletter notice pager pagination popup promo related replies reply share sharing sidebar"
+    " signup social sponsor sponsored subscribe toolbar widget".split()
 )
 _ARTICLE_NAMES = frozenset(
     "article article-body article-content articlebody entry-content post-body post-content".split()
@@ -63,7 +63,7 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _NAME_WORD = re.compile(r"[a-z]+")
 _STATE_NAME = re.compile(r"(has|with|no|is|tag|category)[-_]")
 
-_PLAIN, _FURNITURE, _HEADER, _MAIN, _ARTICLE = range(5)
+_PLAIN, _LINK, _FURNITURE, _HEADER, _MAIN, _ARTICLE = range(6)
 _MAX_LINK_SHARE = 0.5
 
 
@@ -193,7 +193,8 @@ class _Page:
                 parent.block.has_blocks = True
             parent.chars += element.chars
             parent.has_headline |= element.has_headline
-            parent.has_main |= element.has_main or (element.role == _ARTICLE and element.has_headline)
+            is_headed_article = element.role == _ARTICLE and element.has_headline
+            parent.has_main |= element.has_main or is_headed_article
             self._open_counts[element.tag] -= 1
         self._current = parent
         return element.tag
@@ -207,7 +208,7 @@ class _Page:
             element.is_dropped = parent.is_dropped or (role == _FURNITURE and not is_frame)
             element.in_header = parent.in_header or (role == _HEADER and not element.has_main)
             element.in_headline = parent.in_headline or element.tag in ("h1", "h2")
-            element.in_link = parent.in_link or element.tag == "a"
+            element.in_link = parent.in_link or role == _LINK
             own = 2 + element.has_headline if role == _ARTICLE else int(role == _MAIN)
             element.standing = max(parent.standing, own)
 
@@ -234,5 +235,7 @@ def _role(tag: str, attribute_text: str) -> int:
         return _FURNITURE
     if tag == "header" or ("header" in words and tag in ("div", "section", "table", "td")):
         return _HEADER
+    if tag == "a" and "href" in attributes:
+        return _LINK
     is_article = "article" in (tag, role) or not _ARTICLE_NAMES.isdisjoint(names)
     return _ARTICLE if is_article and tag in _BLOCKS else _PLAIN

@@ -33,11 +33,11 @@ def pack_sequences(
 ) -> DataFrame:
     """Place every token of every document. ``costs`` gives the permitted lengths and their prices.
 
-    Returns one row per piece: ``piece_tokens`` tokens of ``doc_id`` from ``piece_start`` on stand at
-    ``position`` in the sequence ``sequence_id``, which has room for ``sequence_length``. Rows equal
-    in id and size, null ids included, are packed separately and told apart by ``copy``, from 0. A
-    document whose size is null or not positive gets one row of no tokens and no sequence. The result
-    doesn't depend on the order or partitioning of the input.
+    Returns one row per piece: ``piece_tokens`` tokens of ``doc_id`` from ``piece_start`` on stand
+    at ``position`` in the sequence ``sequence_id``, which has room for ``sequence_length``. Rows
+    equal in id and size, null ids included, are packed separately and told apart by ``copy``, from
+    0. A document whose size is null or not positive gets one row of no tokens and no sequence. The
+    result doesn't depend on the order or partitioning of the input.
     """
     if not costs or min(costs) < 1:
         raise ValueError("costs must name at least one length, and only positive ones")
@@ -46,7 +46,9 @@ def pack_sequences(
     size = F.greatest(tokens.cast("bigint"), F.lit(0))
     piece_count = F.greatest(F.ceil(F.col("size") / longest), F.lit(1))
     sized = docs.select(F.col("doc_id").cast("bigint"), size.alias("size"))
-    kinds = save(sized.groupBy("doc_id", "size").count(), pieces=F.sum(F.col("count") * piece_count))
+    kinds = save(
+        sized.groupBy("doc_id", "size").count(), pieces=F.sum(F.col("count") * piece_count)
+    )
 
     groups = math.ceil((kinds.metrics["pieces"] or 1) / group_pieces)
     start = F.col("piece") * longest

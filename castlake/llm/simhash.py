@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
 from castlake.functions.scalar import constant
-from castlake.llm.frames import DOCUMENT_KEY, document_key, named, spare_name, with_lookup
+from castlake.llm.frames import DOCUMENT_KEY, document_key, named, spare_name
 from castlake.llm.tiles import TileGrid, into_tiles, local_roots
 from castlake.llm.union_find import with_least_of_set
 from castlake.llm.workers import per_row, ship_library
@@ -90,11 +90,10 @@ def drop_near_duplicates(
     """
     firsts = _first_of_groups(_fingerprints(docs, shingle_words), max_distance)
     keepers = firsts.where(F.col("first") == F.col("least")).select("first.*")
-    key = spare_name(docs, "keeper")
-    marked = with_lookup(
-        docs, document_key(), keepers.select(DOCUMENT_KEY), lambda found: F.struct(found.alias(key))
-    )
-    return marked.where(F.col(key).isNotNull()).dropDuplicates([key]).drop(key)
+    key = {spare_name(docs, name): value for name, value in document_key().items()}
+    # Repeated rows are combined before the one shuffle, which the join then reuses.
+    distinct = docs.withColumns(key).dropDuplicates(list(key))
+    return distinct.join(keepers.select(DOCUMENT_KEY).toDF(*key), list(key), "left_semi").drop(*key)
 
 
 def fingerprint_links(

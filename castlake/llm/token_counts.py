@@ -34,7 +34,8 @@ def with_token_counts(docs: DataFrame, model_path: str) -> DataFrame:
     spark = docs.sparkSession
     ship_library(spark)
     vocabulary = PieceVocabulary.from_model(SentencePieceProcessor(model_file=model_path))
-    # Its size follows from the vocabulary alone. A worker keeps it, and what it compiles, between tasks.
+    # Its size follows from the vocabulary alone. A worker keeps it, and what it compiles, between
+    # tasks.
     transducer = spark.sparkContext.broadcast(TokenTransducer(vocabulary))
 
     @F.arrow_udf("bigint")

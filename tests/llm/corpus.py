@@ -30,7 +30,9 @@ def prose(seed, words: int = 80, lines: int = 1) -> str:
         stem = "".join(draw.choices(_SYLLABLES, k=draw.randint(1, 4)))
         return stem + draw.choice([".", ",", *[""] * 10])
 
-    return "\n".join(" ".join(word() for _ in range(words)).capitalize() + "." for _ in range(lines))
+    return "\n".join(
+        " ".join(word() for _ in range(words)).capitalize() + "." for _ in range(lines)
+    )
 
 
 def ascii_words(text: str | None) -> list[str]:

@@ -37,7 +37,7 @@ def checked_fill(found, sizes, lengths):
 
 
 def test_a_case_worked_by_hand():
-    """12 needs the long bin, 7 opens the cheapest per token, 3 fits there best, the last shrinks."""
+    """12 needs the long bin, 7 opens the cheapest per token, and the last bin shrinks."""
     placed = best_fit([12, 7, 4, 4, 3], COSTS)
     assert placed == [(0, 16, 0), (1, 10, 0), (0, 16, 12), (2, 4, 0), (1, 10, 7)]
     assert best_fit([8, 8, 3, 2, 2, 1], COSTS)[2] == (2, 4, 0)

@@ -45,7 +45,9 @@ def test_every_text_has_finite_statistics(text):
 
 
 def test_sums_over_partitions_solve_the_ridge_problem_of_all_rows(spark):
-    model = fit_quality_model(documents(spark, TEXTS).repartition(7), table(spark, LABELS, VERDICTS))
+    model = fit_quality_model(
+        documents(spark, TEXTS).repartition(7), table(spark, LABELS, VERDICTS)
+    )
     inputs = model.features(np.array([text_statistics(text) for text in TEXTS]))
     gradient = inputs.T @ (np.array(VERDICTS)[:, 1] - inputs @ model.weights)
     penalty = gradient[-1] / model.weights[-1]
@@ -82,7 +84,9 @@ def test_held_out_documents_are_judged_well_and_teach_nothing(spark, medium_dir,
     assert np.mean([row.predicted == truth[row.doc_id] for row in tested]) >= 0.95
     assert np.mean([(row.score - truth[row.doc_id]) ** 2 for row in tested]) <= 0.04
 
-    docs, labels = (spark.read.parquet(f"{medium_dir}/{n}.parquet") for n in ("documents", "labels"))
+    docs, labels = (
+        spark.read.parquet(f"{medium_dir}/{n}.parquet") for n in ("documents", "labels")
+    )
     flip = F.col("doc_id").isin([row.doc_id for row in tested]).cast("int")
     flipped = labels.withColumn("quality", F.col("quality").bitwiseXOR(flip))
     flipped.write.parquet(f"{tmp_path}/labels.parquet")

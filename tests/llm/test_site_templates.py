@@ -28,12 +28,12 @@ def extract(spark, pages):
 @pytest.mark.parametrize(
     ("markup", "expected"),
     [
-        ("<p>a &amp;amp; b&nbsp;&#x1F3AC;\n\t c &bogus; 1 < 2</p>", ["a &amp; b 🎬 c &bogus; 1 < 2"]),
+        ("<p>a &amp;amp; b&nbsp;&#x1F3AC;\n\t c &zz; 1 < 2</p>", ["a &amp; b 🎬 c &zz; 1 < 2"]),
         ("<P>in<B>line</b> <i>one<p>two<br>three</b></div>", ["inline one", "two", "three"]),
         ('<script>x="</p><p>no"</script><style>p{}</style><!-- <p>no --><p title="a>b">ok', ["ok"]),
         ("<title>no</title><ul><li>a<li>b</ul><table><tr><td>c<td>d<tr><td>e", list("abcde")),
         ('<div class="ad-slot">no</div><div class="adept">yes</div><p hidden>no', ["yes"]),
-        ('<ul><li><a href="/">Home</a></ul><p>Much text with <a>a link</a>', ["Much text with a link"]),
+        ('<li><a href="/">Home</a><li>Text with <a href=x>a link</a>', ["Text with a link"]),
         ("<header><h1>Site</h1></header><article><header><h1>T</h1>By X</header>t", ["T", "t"]),
         ('<article><h1>T</h1><section id="comments"><article>no</article></section>', ["T"]),
         ("<p>no<main><p>no<article>no</article><article><h1>T</h1></article></main>", ["T"]),

@@ -49,7 +49,9 @@ def test_texts_that_are_cut_anywhere(agrees, chunk_chars):
 
 def test_runs_whose_state_depends_on_their_distant_start(agrees):
     runs = ["a", " ", "-", "=", "ab", "abc", "*/", "\r"]
-    agrees([start + run * size for run in runs for start in ("", "x", "xy") for size in (999, 4001)])
+    agrees(
+        [start + run * size for run in runs for start in ("", "x", "xy") for size in (999, 4001)]
+    )
 
 
 def test_random_sequences_of_pieces(agrees, model):
