@@ -139,9 +139,8 @@ def flag_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
 
 def flag_repeated_rows(flagged: DataFrame, spec: TableSpec) -> DataFrame:
     """After :func:`flag_violations`, fail all but one copy of each valid row as ``primary_key``."""
-    copies = repeat_rows(
-        group_count(flagged, flagged.columns, "_copies"), F.col("_copies"), "_copy"
-    )
+    counted = group_count(flagged, flagged.columns, "_copies")
+    copies = repeat_rows(counted, F.col("_copies"), "_copy")
     is_surplus = (F.col("_copy") > 0) & F.col("failed_rule").isNull()
     verdict = {"failed_column": ",".join(spec.key), "failed_rule": "primary_key"}
     failed = {

@@ -44,6 +44,5 @@ def _meetings(
     is_heavy = by_group.is_among_heaviest(heavy_groups)
     met = materialize(by_group.join(items, labels.where(~is_heavy)))
     to_check = materialize(met.select(*pair).distinct().join(items.where(is_heavy), item))
-    return union_all(
-        [met, skew_join(to_check, materialize(labels.where(is_heavy)), [group, label])]
-    )
+    postponed = materialize(labels.where(is_heavy))
+    return union_all([met, skew_join(to_check, postponed, [group, label])])

@@ -118,10 +118,8 @@ def film_ratings_of(
     credits = materialize(by_film.join(links, film_ids, "left_semi"))
     cast = credits.select("actor_id").distinct()
     careers = skew_join(links, cast, "actor_id", "left_semi")
-    named, totals = actors.join(
-        cast, "actor_id", "left_semi"
-    ), actor_totals(films, careers, by_film)
-    casts = cast_summaries(credits, named, totals, by_film)
+    named = actors.join(cast, "actor_id", "left_semi")
+    casts = cast_summaries(credits, named, actor_totals(films, careers, by_film), by_film)
     return rating_rows(films.join(film_ids, "film_id", "left_semi"), casts)
 
 

@@ -91,15 +91,14 @@ def track_film_ratings(warehouse: Warehouse) -> None:
             lambda: store_rows(rating_rows(films, casts), warehouse),
         )
 
+    in_film_order = current_rows(warehouse, FILM_ACTORS.name).sortWithinPartitions("film_id")
     by_actor = links.withColumn("copies", F.lit(1).cast("bigint")).sortWithinPartitions("actor_id")
     with scratch_scope(warehouse.spark):
         run_together(
             warehouse.spark,
             store_model,
             lambda: warehouse.replace(CREDITS_BY_ACTOR, by_actor),
-            lambda: rewrite_table(
-                warehouse, FILM_ACTORS.name, links.sortWithinPartitions("film_id")
-            ),
+            lambda: rewrite_table(warehouse, FILM_ACTORS.name, in_film_order),
         )
     mark_as_refreshed(warehouse)
 

@@ -63,9 +63,7 @@ class Folder:
         try:
             if system.getUri().getScheme() == "file":
                 # A local rename overwrites its target, whereas a link doesn't.
-                os.link(
-                    *(system.makeQualified(path).toUri().getPath() for path in (source, target))
-                )
+                os.link(*(system.makeQualified(p).toUri().getPath() for p in (source, target)))
             elif system.exists(target) or not system.rename(source, target):
                 raise FileExistsError(f"{self.path}/{name} was written by another job")
         finally:

@@ -97,10 +97,8 @@ class Warehouse:
             return
         with self._log(name).staging() as folder:
             df.write.parquet(folder.path)
-        number, tag = current.number + 1, self._tag or current.tag
-        self._commit(
-            name, _Version(number, number, df.schema.jsonValue(), [folder.name], notes, tag)
-        )
+        number, schema, tag = current.number + 1, df.schema.jsonValue(), self._tag or current.tag
+        self._commit(name, _Version(number, number, schema, [folder.name], notes, tag))
 
     def append(self, name: str, df: DataFrame, **notes: Any) -> None:
         """Add rows and notes, creating the table if need be. Only the new rows are written."""
