@@ -19,10 +19,11 @@ from castlake.llm.workers import per_row
 from castlake.operators.skew import skew_join
 from castlake.runtime.scratch import keeps_only_result, materialize
 
+_DIGEST = ["digest", "digest_tail"]
 _OWNER_KEY = ["owner_rank", "owner_hash"]
 _OWNER_RANGE = ["owner_start", "owner_end"]
 
-_UNITS = "array<struct<digest: binary, start: int, end: int, is_echoed: boolean>>"
+_UNITS = "array<struct<digest: bigint, digest_tail: int, start: int, end: int, is_echoed: boolean>>"
 _CHAINS = (
     "array<struct<start: int, end: int, owner_rank: bigint, owner_hash: bigint, owner_start: int>>"
 )
@@ -34,14 +35,14 @@ def drop_repeated_text(docs: DataFrame, rules: UnitRules = UnitRules()) -> DataF
     """Cut repeats out of each ``text``; add ``removed_spans`` and ``removed_chars``.
 
     A span is a ``start`` and an exclusive ``end`` in code points of the original text. The earliest
-    occurrence has the smallest ``doc_id``, nulls last, and then the smallest offset. Rows with equal
-    ids rank equally and take nothing from each other. Null and empty texts stay as they are.
+    occurrence has the smallest ``doc_id``, nulls last, and then the smallest offset. Rows with
+    equal ids rank equally and take nothing from each other. Null and empty texts stay as they are.
     """
     cut = per_row(docs.sparkSession, partial(text_units.cut, rules=rules), _CUT)
 
     def without_repeats(found: Column) -> Column:
         # Only texts that lose something are sent to Python.
-        result = cut(F.when(found.isNotNull(), F.col("text")), found["repeats"])
+        result = cut(F.when(found.isNotNull(), F.col("text")), found["repeats"], found["echoes"])
         removed = F.length(whole_text()) - F.length(result["text"])
         return F.struct(
             F.coalesce(result["text"], "text").alias("text"),
@@ -66,31 +67,38 @@ def _repeats(texts: DataFrame, rules: UnitRules) -> DataFrame:
         .groupBy(*DOCUMENT_KEY)
         .agg(F.collect_list(F.struct("start", "end", "before", "after")).alias("repeats"))
     )
-    return losers.select(DOCUMENT_KEY).join(repeats, DOCUMENT_KEY, "left")
+    return losers.drop("chains").join(repeats, DOCUMENT_KEY, "left")
 
 
 @keeps_only_result
 def _chains_of_units(texts: DataFrame, rules: UnitRules) -> DataFrame:
-    """Per document that loses text, the ``chains`` of units that earlier documents own."""
+    """Per document that loses text, the ``chains`` that earlier ones own, and if it ``echoes``."""
     spark = texts.sparkSession
     units_of = per_row(spark, partial(text_units.first_units, rules=rules), _UNITS)
     units = materialize(texts.select(*DOCUMENT_KEY, F.inline(units_of("text"))))
 
+    # Nearly all units occur once. The start of each digest is enough to set those aside.
+    counts = units.groupBy("digest").count()
+    recurring = materialize(counts.where(F.col("count") > 1).drop("count"))
+    shared = materialize(skew_join(units.drop("is_echoed"), recurring, "digest", "left_semi"))
+
     place = F.struct(
         F.col("rank").alias("owner_rank"),
         F.col("text_hash").alias("owner_hash"),
         F.col("start").alias("owner_start"),
     )
-    groups = units.groupBy("digest").agg(F.min(place).alias("owner"), F.max("rank").alias("last"))
-    owners = materialize(groups.where("owner.owner_rank < last").select("digest", "owner.*"))
-    later = skew_join(units, owners, "digest").where("rank > owner_rank")
+    firsts = shared.groupBy(*_DIGEST).agg(F.min(place).alias("owner"))
+    owners = materialize(firsts.select(*_DIGEST, "owner.*"))
+    later = skew_join(shared, owners, _DIGEST).where("rank > owner_rank")
 
     repeat = F.struct("start", "end", *_OWNER_KEY, "owner_start").alias("repeat")
     echoing = units.where("is_echoed").select(DOCUMENT_KEY)
     losses = later.select(*DOCUMENT_KEY, repeat).unionByName(echoing, allowMissingColumns=True)
-    by_document = losses.groupBy(*DOCUMENT_KEY).agg(F.collect_set("repeat").alias("repeats"))
+    by_document = losses.groupBy(*DOCUMENT_KEY).agg(
+        F.collect_set("repeat").alias("repeats"), F.bool_or(F.isnull("repeat")).alias("echoes")
+    )
     chained = per_row(spark, text_units.chained, _CHAINS)
-    return by_document.select(*DOCUMENT_KEY, chained("repeats").alias("chains"))
+    return by_document.select(*DOCUMENT_KEY, "echoes", chained("repeats").alias("chains"))
 
 
 def _surroundings(texts: DataFrame, chains: DataFrame, rules: UnitRules) -> DataFrame:
@@ -98,5 +106,7 @@ def _surroundings(texts: DataFrame, chains: DataFrame, rules: UnitRules) -> Data
     ranges = F.collect_set(F.struct(*_OWNER_RANGE))
     wanted = materialize(chains.groupBy(*_OWNER_KEY).agg(ranges.alias("ranges")))
     read = per_row(texts.sparkSession, partial(text_units.surroundings, rules=rules), _SURROUNDINGS)
-    owners = texts.toDF(*_OWNER_KEY, "text").join(wanted, _OWNER_KEY)
+    # Stored arrays are far smaller than they are in memory, so their size mustn't invite a
+    # broadcast.
+    owners = texts.toDF(*_OWNER_KEY, "text").join(wanted.hint("merge"), _OWNER_KEY)
     return materialize(owners.select(*_OWNER_KEY, F.inline(read("text", "ranges"))).distinct())

@@ -5,6 +5,7 @@ repeats are ranges of word numbers, with the end excluded.
 """
 
 import re
+import struct
 import unicodedata
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -17,7 +18,7 @@ from xxhash import xxh3_128_digest, xxh32_intdigest
 from castlake.llm.syncmers import ClosedSyncmers
 
 _WORD = re.compile(r"\S+")
-_DIGEST_BYTES = 12
+_DIGEST_PARTS = struct.Struct(">qi")
 _SELECTING_WORDS = 2
 
 
@@ -36,7 +37,7 @@ class UnitRules:
 
 
 class Unit(NamedTuple):
-    digest: bytes
+    digest: tuple[int, int]
     start: int
     end: int
 
@@ -59,18 +60,15 @@ def units(text: str, rules: UnitRules) -> list[Unit]:
         symbols = np.fromiter(map(xxh32_intdigest, words), np.uint32, len(words))
         starts = ClosedSyncmers(rules.window_words, _SELECTING_WORDS).positions(symbols)
         ranges.update((start, start + rules.window_words) for start in starts.tolist())
-    return [
-        Unit(xxh3_128_digest(" ".join(words[start:end]))[:_DIGEST_BYTES], start, end)
-        for start, end in sorted(ranges)
-    ]
+    return [Unit(_digest(words[start:end]), start, end) for start, end in sorted(ranges)]
 
 
-def first_units(text: str | None, rules: UnitRules) -> list[tuple[bytes, int, int, bool]]:
+def first_units(text: str | None, rules: UnitRules) -> list[tuple[int, int, int, int, bool]]:
     """The first occurrence of each distinct unit, and whether the text itself repeats it."""
-    found: dict[bytes, tuple] = {}
-    for unit in units(text or "", rules):
-        earlier = found.get(unit.digest)
-        found[unit.digest] = (*earlier[:3], True) if earlier else (*unit, False)
+    found: dict[tuple, tuple] = {}
+    for digest, start, end in units(text or "", rules):
+        earlier = found.get(digest)
+        found[digest] = (*earlier[:-1], True) if earlier else (*digest, start, end, False)
     return list(found.values())
 
 
@@ -100,11 +98,13 @@ def surroundings(text: str, ranges: list[dict], rules: UnitRules) -> list[tuple]
     return found
 
 
-def cut(text: str | None, repeats: list[dict] | None, rules: UnitRules) -> tuple | None:
+def cut(
+    text: str | None, repeats: list[dict] | None, echoes: bool, rules: UnitRules
+) -> tuple | None:
     """The text without its repeats, and their ranges in code points of the original.
 
     A repeat of another text first grows over the words that agree with that text's surroundings.
-    Units that the text repeats within itself go too, but never a word of their first occurrence.
+    If the text ``echoes`` units of its own, those go too, but no word of their first occurrence.
     """
     if text is None:
         return None
@@ -114,8 +114,8 @@ def cut(text: str | None, repeats: list[dict] | None, rules: UnitRules) -> tuple
         before, after = repeat["before"].split(), repeat["after"].split()
         start -= _agreeing(reversed(words[max(0, start - len(before)) : start]), reversed(before))
         ranges.append((start, end + _agreeing(words[end : end + len(after)], after)))
-    firsts: dict[bytes, Unit] = {}
-    for unit in units(text, rules):
+    firsts: dict[tuple, Unit] = {}
+    for unit in units(text, rules) if echoes else ():
         if (first := firsts.setdefault(unit.digest, unit)) is not unit:
             ranges.append((max(unit.start, first.end), unit.end))
 
@@ -124,6 +124,11 @@ def cut(text: str | None, repeats: list[dict] | None, rules: UnitRules) -> tuple
     return "".join(text[start:end] for start, end in zip(edges[::2], edges[1::2])), spans
 
 
+def _digest(words: list[str]) -> tuple[int, int]:
+    """96 bits, so that among a trillion units no two are likely to collide."""
+    return _DIGEST_PARTS.unpack_from(xxh3_128_digest(" ".join(words)))
+
+
 def _normal(text: str) -> str:
     return unicodedata.normalize("NFC", text.casefold())
 
