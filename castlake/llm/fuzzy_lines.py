@@ -1,4 +1,4 @@
-"""Keep one of every group of nearly equal lines in a corpus. No Python runs on the executors.
+"""Keep one of every group of nearly equal lines in a corpus.
 
 Distinct lines that share a MinHash band are candidates, the exact Jaccard similarity of their
 character shingles decides, and union-find turns the links into groups.
@@ -9,23 +9,21 @@ outside their bucket's largest group meet the other members, in tiles and behind
 groups are those that verifying every pair of every bucket would give.
 """
 
+from types import ModuleType
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castlake.functions.scalar import coalesce_default
+from castlake.llm import line_kernels, line_signatures
 from castlake.llm.frames import DOCUMENT_KEY, document_key, named, with_lookup
-from castlake.llm.line_signatures import (
-    LineMatching,
-    band_keys,
-    may_be_similar,
-    parity_maps,
-    shingle_set,
-)
+from castlake.llm.line_signatures import LineMatching, may_be_similar
 from castlake.llm.union_find import union_find, with_roots
-from castlake.operators.skew import HotKeys
-from castlake.runtime.scratch import keeps_only_result, materialize, save
+from castlake.operators.relational import union_all
+from castlake.operators.skew import HotKeys, skew_join
+from castlake.runtime.scratch import keeps_only_result, materialize
 from castlake.runtime.session import SHORT_METHODS, default_settings
-from castlake.runtime.sizing import shuffle_partitions
+from castlake.runtime.sizing import partitions_for
 
 _PIECE_LINES = 512
 
@@ -76,47 +74,52 @@ def _lines(docs: DataFrame) -> DataFrame:
 @keeps_only_result
 def _surplus_lines(lines: DataFrame, matching: LineMatching) -> DataFrame:
     """Per document that loses any, ``removed_lines``."""
-    members = _shared_buckets(lines, matching)
-    candidates = materialize(members.select("line_id", F.lit(True).alias("wanted")).distinct())
-    places = materialize(
-        lines.join(candidates, "line_id", "left")
-        .withColumn("line", F.when(F.col("wanted"), F.col("line")))
-        .drop("wanted")
-    )
+    keys = materialize(_steps(matching).band_keys(lines, matching))
+    buckets = F.array(keys.drop("line_id", "copies").columns)
+    entries = keys.select(F.explode(buckets).alias("bucket"), "line_id")
+    counted = HotKeys(entries, "bucket").with_totals(entries, lines=F.count("*"))
+    members = materialize(counted.where(F.col("lines") > 1))
+    places = _places_of(lines, candidates=members, repeated=keys.where(F.col("copies") > 1))
     texts = materialize(places.select("line_id", "line").dropna().distinct())
-    forest = _group_candidates(members, texts, matching)
+    forest = union_find(_links(members, texts, matching))
 
     place = F.struct(*DOCUMENT_KEY, "line_no")
     grouped = materialize(with_roots(places.drop("line"), "line_id", forest).drop("line_id"))
-    ranked = HotKeys(grouped, "root").with_totals(grouped, first=F.min(place))
-    surplus = ranked.where(place != F.col("first"))
+    firsts = materialize(grouped.groupBy("root").agg(F.min(place).alias("first")))
+    surplus = skew_join(grouped, firsts, "root").where(place != F.col("first"))
     numbers = F.sort_array(F.collect_set("line_no"))
     return surplus.groupBy(*DOCUMENT_KEY).agg(numbers.alias("removed_lines"))
 
 
-@keeps_only_result
-def _shared_buckets(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """``bucket``, ``line_id`` and the number of ``lines``, where a bucket has several."""
-    entries = band_keys(lines, matching)
-    counted = HotKeys(entries, "bucket").with_totals(entries, lines=F.count("*"))
-    return counted.where(F.col("lines") > 1)
+def _places_of(lines: DataFrame, candidates: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Every occurrence of two kinds of line ids. Only candidates keep their text."""
+    kinds = [candidates.selectExpr("line_id", "true"), repeated.selectExpr("line_id", "false")]
+    ids = union_all(kind.toDF("line_id", "is_candidate") for kind in kinds).groupBy("line_id")
+    wanted = materialize(ids.agg(F.bool_or("is_candidate").alias("is_candidate")))
+    found = lines.join(wanted, "line_id").withColumn("line", F.expr("if(is_candidate, line, NULL)"))
+    return materialize(found.drop("is_candidate"))
 
 
-def _group_candidates(members: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
-    """The union-find forest of the lines that share a bucket and are similar."""
+def _links(members: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
+    """Enough pairs to connect all lines that share a bucket and are similar."""
     by_bucket = HotKeys(members, "bucket")
-    spokes = materialize(_with_centers(members, by_bucket, texts))
-    forest = union_find(_verified(spokes.select("line_id", "center"), texts, matching))
+    centered = materialize(_with_centers(members, by_bucket, texts))
+    spokes = _verified(
+        centered.selectExpr("line_id AS a", "center AS b", "company"), texts, matching
+    )
 
-    rest = spokes.where("lines > 2 AND line_id != center").select("bucket", "line_id")
-    rooted = materialize(with_roots(rest, "line_id", forest))
-    doubtful = _pairs_across_groups(rooted, by_bucket, texts, matching)
-    bridges = save(_verified(doubtful, texts, matching))
-    return union_find(forest.union(bridges.rows)) if bridges.count else forest
+    # Lines whose best-known center is the same are connected through it.
+    known = materialize(spokes.groupBy("a").agg(F.max(F.struct("company", "b"))["b"].alias("b")))
+    rest = centered.where("lines > 2 AND line_id != center")
+    grouped = rest.join(known.toDF("line_id", "group"), "line_id", "left").selectExpr(
+        "bucket", "line_id", "coalesce(group, line_id) AS group"
+    )
+    doubtful = _pairs_across_groups(materialize(grouped), by_bucket, texts, matching)
+    return spokes.drop("company").union(_verified(doubtful, texts, matching))
 
 
 def _with_centers(members: DataFrame, by_bucket: HotKeys, texts: DataFrame) -> DataFrame:
-    """Add each bucket's ``center``: the line whose buckets hold the most lines, then the shortest.
+    """Add each bucket's ``center``: the line with the most ``company``, then the shortest.
 
     Among near copies that is the original, and around a shared passage the line that adds least.
     """
@@ -126,57 +129,54 @@ def _with_centers(members: DataFrame, by_bucket: HotKeys, texts: DataFrame) -> D
     )
     center = F.max(F.struct("company", "brevity", "line_id"))
     centered = by_bucket.with_totals(members.join(standing, "line_id"), center=center)
-    return centered.select(*members.columns, F.col("center.line_id").alias("center"))
+    return centered.select(
+        *members.columns, F.col("center.line_id").alias("center"), "center.company"
+    )
 
 
 def _pairs_across_groups(
     members: DataFrame, by_bucket: HotKeys, texts: DataFrame, matching: LineMatching
 ) -> DataFrame:
-    """Lines of one bucket and different ``root``s that may be similar."""
-    groups = members.groupBy("bucket", "root").agg(F.count("*").alias("lines"))
+    """Lines ``a`` and ``b`` of one bucket and different ``group``s that may be similar."""
+    groups = members.groupBy("bucket", "group").agg(F.count("*").alias("lines"))
     buckets = groups.groupBy("bucket").agg(
-        F.max(F.struct("lines", "root"))["root"].alias("main_root"),
+        F.max_by("group", "lines").alias("main_group"),
         F.ceil((F.sum("lines") - F.max("lines")) / _PIECE_LINES).alias("tile_rows"),
         F.ceil(F.sum("lines") / _PIECE_LINES).alias("tile_columns"),
     )
     divided = materialize(buckets.where(F.col("tile_rows") > 0))
     unsettled = materialize(by_bucket.join(members, divided))
-    maps = materialize(
-        parity_maps(_spread(texts.join(unsettled, "line_id", "left_semi")), matching)
-    )
-    mapped = unsettled.join(maps, "line_id")
+    needed = _spread(texts.join(unsettled, "line_id", "left_semi"), "line_id")
+    mapped = unsettled.join(materialize(_steps(matching).parity_maps(needed, matching)), "line_id")
 
     def in_tiles(rows: DataFrame, own: str, every: str) -> DataFrame:
         placed = rows.withColumn(own, F.pmod("line_id", f"{own}s"))
         return placed.withColumn(every, F.explode(F.sequence(F.lit(0), F.col(f"{every}s") - 1)))
 
-    strays = in_tiles(mapped.where("root != main_root"), "tile_row", "tile_column").alias("stray")
+    strays = in_tiles(mapped.where("group != main_group"), "tile_row", "tile_column").alias("stray")
     others = in_tiles(mapped, "tile_column", "tile_row").alias("other")
     return (
         strays.join(others, ["bucket", "tile_row", "tile_column"])
-        .where("other.root = other.main_root OR other.root < stray.root")
+        .where("other.group = other.main_group OR other.group < stray.group")
         .where(may_be_similar("stray", "other", matching))
-        .select("stray.line_id", "other.line_id")
+        .selectExpr("stray.line_id AS a", "other.line_id AS b")
     )
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
-    """The distinct pairs of line ids whose exact Jaccard similarity reaches the threshold."""
-    distinct = materialize(pairs.toDF("a", "b").where("a != b").distinct())
+    """The distinct rows whose lines ``a`` and ``b`` are similar by their exact Jaccard."""
+    distinct = materialize(pairs.where("a != b").distinct())
     first = HotKeys(distinct, "a").join(distinct, texts.toDF("a", "line_a"))
-    both = HotKeys(distinct, "b").join(first, texts.toDF("b", "line_b"))
-
-    sets = {name: shingle_set(F.col(name), matching) for name in ("line_a", "line_b")}
-    sizes = _spread(both).withColumns(sets).selectExpr(
-        "a",
-        "b",
-        "size(line_a) + size(line_b) AS total",
-        "size(array_intersect(line_a, line_b)) AS shared",
-    )
-    similarity = F.expr("shared / (total - shared)")
-    return materialize(sizes).where(similarity >= matching.similarity).select("a", "b")
+    both = _spread(HotKeys(distinct, "b").join(first, texts.toDF("b", "line_b")), "a", "b")
+    measured = _steps(matching).with_similarity(both, matching).select(*pairs.columns, "similarity")
+    is_similar = F.col("similarity") >= matching.similarity
+    return materialize(measured).where(is_similar).drop("similarity")
+
+
+def _steps(matching: LineMatching) -> ModuleType:
+    return line_kernels if matching.use_numpy else line_signatures
 
 
-def _spread(rows: DataFrame) -> DataFrame:
+def _spread(rows: DataFrame, *key: str) -> DataFrame:
     """Use all tasks for rows that are small, which Spark would merge, but costly to process."""
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *rows.columns)
+    return rows.repartition(partitions_for(rows), *key)

@@ -12,9 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castlake.llm.frames import named
-from castlake.runtime.scratch import materialize
 
-_PARITY_WORDS = [f"parity_{index}" for index in range(32)]
+PARITY_WORDS = [f"word_{index}" for index in range(32)]
 _CHAR_BYTES = 4
 _BANDS_PER_PART = 3
 
@@ -24,49 +23,40 @@ class LineMatching:
     """When two lines are the same, and how such lines are searched.
 
     Lines of similarity s share a band with probability 1 - (1 - s ** band_rows) ** bands. The
-    defaults give 99.8% at 0.8 and all but one in 350,000 at 0.9.
+    defaults give 99.8% at 0.8 and all but one in 350,000 at 0.9. Bands come in threes.
+
+    No Python runs on the executors unless ``use_numpy`` allows it for the work on single shingles.
     """
 
     similarity: float = 0.8
     shingle_chars: int = 8
     bands: int = 12
     band_rows: int = 4
-
-
-def shingle_set(line: Column, matching: LineMatching) -> Column:
-    """The 64-bit hashes of a line's distinct shingles."""
-
-    def hashes(chars: Column) -> Column:
-        return F.transform(_offsets(chars, matching), lambda at: _shingle(chars, at, matching))
-
-    # The outer lambda names the encoded line, which would otherwise be encoded once per shingle.
-    return F.array_distinct(F.transform(F.array(F.encode(line, "UTF-32")), hashes)[0])
+    use_numpy: bool = False
 
 
 def band_keys(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """``line_id`` and ``bucket``: a hash for each band of each distinct line's MinHash signature.
+    """A few rows per distinct ``line_id``, with a column for each band that the row holds.
 
     The signature takes one permutation: a shingle's hash assigns it to one bin, and each bin keeps
     its least hash. The bins are aggregated in parts of a few bands, so a shingle costs the same
     however long the signature is. An empty bin borrows from its part's others in a fixed random
     order, which keeps the chance that two lines agree in a bin equal to their Jaccard similarity.
+
+    One of a line's rows has its number of ``copies``, and the others zero.
     """
     parts = math.ceil(matching.bands / _BANDS_PER_PART)
     bins = [f"bin_{index}" for index in range(_BANDS_PER_PART * matching.band_rows)]
-    chars = F.col("chars")
     shingles = (
         lines.select("line_id", F.encode("line", "UTF-32").alias("chars"))
-        .withColumn("at", F.explode(_offsets(chars, matching)))
-        .select("line_id", _shingle(chars, F.col("at"), matching).alias("hash"))
-        .selectExpr(
-            "line_id",
-            f"((hash & 65535) * {parts}) >> 16 AS part",
-            f"(((hash >> 16) & 65535) * {len(bins)}) >> 16 AS bin",
-            "hash >>> 40 AS lot",
-        )
+        .withColumn("at", F.explode(_offsets(F.col("chars"), matching)))
+        .withColumn("hash", _shingle(F.col("chars"), F.col("at"), matching))
+        .withColumn("part", F.expr(f"((hash & 65535) * {parts}) >> 16"))
+        .withColumn("bin", F.expr(f"(((hash >> 16) & 65535) * {len(bins)}) >> 16"))
     )
-    minima = (f"min(lot) FILTER (WHERE bin = {i}) AS {name}" for i, name in enumerate(bins))
-    signatures = shingles.groupBy("line_id", "part").agg(*map(F.expr, minima))
+    minima = (f"min(hash >>> 40) FILTER (WHERE bin = {i}) AS {name}" for i, name in enumerate(bins))
+    copies = F.expr("count(*) FILTER (WHERE at = 1) AS copies")
+    signatures = shingles.groupBy("line_id", "part").agg(copies, *map(F.expr, minima))
 
     def filled(name: str) -> Column:
         return F.coalesce(name, *random.Random(name).sample(bins, len(bins)))
@@ -75,23 +65,33 @@ def band_keys(lines: DataFrame, matching: LineMatching) -> DataFrame:
         f"band_{band}": F.xxhash64("part", F.lit(band), *map(filled, bins[band::_BANDS_PER_PART]))
         for band in range(_BANDS_PER_PART)
     }
-    stored = materialize(signatures.select("line_id", *named(keys)))
-    return stored.select(F.explode(F.array(*keys)).alias("bucket"), "line_id")
+    return signatures.select("line_id", "copies", *named(keys))
+
+
+def with_similarity(pairs: DataFrame, matching: LineMatching) -> DataFrame:
+    """Add the Jaccard ``similarity`` of ``line_a`` and ``line_b``."""
+    sets = {f"set_{side}": _shingle_set(F.col(f"line_{side}"), matching) for side in "ab"}
+    return (
+        pairs.withColumns(sets)
+        .withColumn("shared", F.size(F.array_intersect(*sets)))
+        .withColumn("similarity", F.expr("shared / (size(set_a) + size(set_b) - shared)"))
+        .drop("shared", *sets)
+    )
 
 
 def parity_maps(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """Per ``line_id``, its shingle set's ``size`` and words in which each shingle flips a bit."""
-    shingles = F.explode(shingle_set(F.col("line"), matching))
-    bits = lines.select("line_id", shingles.alias("hash")).selectExpr(
+    """Per ``line_id``, its shingle set's ``size`` and ``parity``: a bit flipped per shingle."""
+    hashes = F.explode(_shingle_set(F.col("line"), matching))
+    bits = lines.withColumn("hash", hashes).selectExpr(
         "line_id",
-        f"pmod(hash >> 6, {len(_PARITY_WORDS)}) AS word",
+        f"pmod(hash >> 6, {len(PARITY_WORDS)}) AS word",
         "shiftleft(1L, int(hash & 63)) AS bit",
     )
     words = (
         F.expr(f"coalesce(bit_xor(bit) FILTER (WHERE word = {index}), 0) AS {name}")
-        for index, name in enumerate(_PARITY_WORDS)
+        for index, name in enumerate(PARITY_WORDS)
     )
-    return bits.groupBy("line_id").agg(F.count("*").alias("size"), *words)
+    return bits.groupBy("line_id").agg(F.count("*").alias("size"), F.struct(*words).alias("parity"))
 
 
 def may_be_similar(a: str, b: str, matching: LineMatching) -> Column:
@@ -101,8 +101,19 @@ def may_be_similar(a: str, b: str, matching: LineMatching) -> Column:
     """
     share = (1 - matching.similarity) / (1 + matching.similarity) + 1e-9
     permitted = F.expr(f"{a}.size + {b}.size") * share
-    differing = F.expr(" + ".join(f"bit_count({a}.{word} ^ {b}.{word})" for word in _PARITY_WORDS))
-    return (F.expr(f"abs({a}.size - {b}.size)") <= permitted) & (differing <= permitted)
+    bits = (f"bit_count({a}.parity.{word} ^ {b}.parity.{word})" for word in PARITY_WORDS)
+    sizes_agree = F.expr(f"abs({a}.size - {b}.size)") <= permitted
+    return sizes_agree & (F.expr(" + ".join(bits)) <= permitted)
+
+
+def _shingle_set(line: Column, matching: LineMatching) -> Column:
+    """The 64-bit hashes of a line's distinct shingles."""
+
+    def hashes(chars: Column) -> Column:
+        return F.transform(_offsets(chars, matching), lambda at: _shingle(chars, at, matching))
+
+    # The outer lambda names the encoded line, which would otherwise be encoded once per shingle.
+    return F.array_distinct(F.transform(F.array(F.encode(line, "UTF-32")), hashes)[0])
 
 
 def _offsets(chars: Column, matching: LineMatching) -> Column:

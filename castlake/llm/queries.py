@@ -12,6 +12,7 @@ from castlake.functions.scalar import coalesce_default
 from castlake.llm.embedding_links import embedding_groups
 from castlake.llm.frames import whole_text, word_count
 from castlake.llm.fuzzy_lines import drop_fuzzy_duplicate_lines
+from castlake.llm.line_signatures import LineMatching
 from castlake.llm.mixing import Recipe, plan_mix
 from castlake.llm.packing import pack_sequences
 from castlake.llm.quality import QualityModel, fit_quality_model, with_quality
@@ -22,6 +23,7 @@ from castlake.llm.token_counts import with_token_counts
 from castlake.sources.tables import ParquetFolder
 
 TRAINING_MIX = Recipe(weights=(5, 2, 1), volume=1.5, max_epochs=2)
+FAST_LINE_MATCHING = LineMatching(use_numpy=True)
 TOKENIZER_MODEL = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
 
@@ -47,7 +49,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def texts_without_fuzzy_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that nearly equal an earlier line."""
-    cleaned = drop_fuzzy_duplicate_lines(read_documents(spark, data_dir))
+    cleaned = drop_fuzzy_duplicate_lines(read_documents(spark, data_dir), FAST_LINE_MATCHING)
     return cleaned.select("doc_id", "text", "removed_lines")
 
 

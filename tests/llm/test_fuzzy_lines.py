@@ -5,10 +5,10 @@ from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
+from castlake.llm import line_kernels, line_signatures
 from castlake.llm.fuzzy_lines import drop_fuzzy_duplicate_lines
-from castlake.llm.line_signatures import LineMatching, band_keys
+from castlake.llm.line_signatures import LineMatching
 from castlake.llm.union_find import union_find
 from tests.llm.corpus import (
     DOCUMENTS,
@@ -18,7 +18,7 @@ from tests.llm.corpus import (
     smallest_reachable,
     with_clashing_columns,
 )
-from tests.support import physical_plan, rows, table
+from tests.support import rows, table
 
 WIDTH = LineMatching().shingle_chars
 
@@ -49,7 +49,8 @@ def by_all_pairs(texts):
     return [(d, "\n".join(lines[p] for p in kept if p[0] == d)) for d in range(len(texts))]
 
 
-def test_groups_equal_those_of_all_pairs(any_scale):
+@pytest.mark.parametrize(("session", "use_numpy"), [("large_scale", False), ("spark", True)])
+def test_groups_equal_those_of_all_pairs(request, session, use_numpy):
     """Near copies on both sides of the threshold, a drifting chain and a widely shared passage."""
     draw = random.Random(3)
     lines = [mistyped(prose(n % 12, 40), draw, n % 6) for n in range(150)]
@@ -59,29 +60,34 @@ def test_groups_equal_those_of_all_pairs(any_scale):
     lines += ["", " \t", "ok", " ok ", "no"] * 3
     draw.shuffle(lines)
     texts = ["\n".join(lines[start : start + 6]) for start in range(0, len(lines), 6)]
-    found = drop_fuzzy_duplicate_lines(documents(any_scale, texts))
+    docs = documents(request.getfixturevalue(session), texts)
+    found = drop_fuzzy_duplicate_lines(docs, LineMatching(use_numpy=use_numpy))
     assert rows(found.select("doc_id", "text")) == by_all_pairs(texts)
 
 
 @pytest.mark.parametrize("chars", [25, 60, 700])
-def test_lines_just_at_the_threshold_nearly_always_share_a_band(spark, chars):
+@pytest.mark.parametrize("steps", [line_signatures, line_kernels])
+def test_lines_just_at_the_threshold_nearly_always_share_a_band(spark, steps, chars):
     longer = WIDTH - 1 + (chars - WIDTH + 1) * 5 // 4
     lines = [prose(n // 2, 200)[: longer if n % 2 else chars] for n in range(2000)]
-    keys = band_keys(table(spark, "line_id bigint, line string", enumerate(lines)), LineMatching())
-    buckets = [
-        set(found) for _, found in rows(keys.groupBy("line_id").agg(F.collect_set("bucket")))
-    ]
+    given = table(spark, "line_id bigint, line string", enumerate(lines))
+    buckets = [set() for _ in lines]
+    for line_id, _, *keys in rows(steps.band_keys(given, LineMatching())):
+        buckets[line_id].update(keys)
     assert np.mean([bool(a & b) for a, b in zip(buckets[::2], buckets[1::2])]) >= 0.98
     assert not any(a & b for a, b in zip(buckets[1::2], buckets[2::2]))
 
 
-def test_odd_rows_and_extra_columns_without_python(spark):
+@pytest.mark.parametrize("use_numpy", [False, True])
+def test_odd_rows_and_extra_columns(spark, monkeypatch, use_numpy):
+    if not use_numpy:
+        monkeypatch.delattr("pyspark.sql.functions.arrow_udf")
     long = prose(1, 60_000)
     data = [(None, "a\nb"), (1, None), (2, ""), (3, "\n\n"), *[(4, "a\n\na")] * 2]
     data += [(5, long), (6, f"x\n{long}!\ny"), (7, "\n".join(["z"] * 50_000))]
-    result = drop_fuzzy_duplicate_lines(with_clashing_columns(table(spark, DOCUMENTS, data)))
-    found = result.collect()
-    assert has_clashing_columns_intact(found) and "Python" not in physical_plan(result)
+    docs = with_clashing_columns(table(spark, DOCUMENTS, data))
+    found = drop_fuzzy_duplicate_lines(docs, LineMatching(use_numpy=use_numpy)).collect()
+    assert has_clashing_columns_intact(found)
     assert rows((row.doc_id, row.text, row.removed_lines) for row in found) == [
         *[(None, "b", [0]), (1, None, []), (2, "", []), (3, "\n\n", []), *[(4, "a\n", [2])] * 2],
         *[(5, long, []), (6, "x\ny", [1]), (7, "z", list(range(1, 50_000)))],
@@ -89,7 +95,7 @@ def test_odd_rows_and_extra_columns_without_python(spark):
 
 
 def test_an_empty_table(spark):
-    assert drop_fuzzy_duplicate_lines(documents(spark, [])).isEmpty()
+    assert drop_fuzzy_duplicate_lines(documents(spark, []), LineMatching(use_numpy=True)).isEmpty()
 
 
 def test_union_find_on_chains_and_a_star(large_scale):
