@@ -135,9 +135,8 @@ class _TransitionTable:
         """Insert distinct new keys, keeping at least two thirds of the slots free."""
         if 3 * (self.size + len(keys)) > len(self._keys):
             used = self._keys != self._FREE
-            keys, values = np.append(self._keys[used], keys), np.vstack(
-                [self._values[used], values]
-            )
+            keys = np.append(self._keys[used], keys)
+            values = np.vstack([self._values[used], values])
             self._allocate((3 * len(keys)).bit_length())
         self.size += len(keys)
         while len(keys):
