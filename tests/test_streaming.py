@@ -112,7 +112,9 @@ def test_a_late_change_amends_and_then_withdraws_a_move(spark, warehouse, landin
 
     def log_after(change_id, score):
         deliver(landing, FILM_CHANGES, [(change_id, "update", *film(1, score), at(), at())])
-        running.processAllAvailable()
+        # The first wait may end on a listing that began before the delivery.
+        for _ in range(2):
+            running.processAllAvailable()
         log = CurrentTables(warehouse).read(timelines.BAND_MOVES)
         return rows(log.drop("film_id", "changed_at"))
 
