@@ -137,16 +137,11 @@ def flag_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
-def flag_repeated_rows(flagged: DataFrame, spec: TableSpec) -> DataFrame:
-    """After :func:`flag_violations`, fail all but one copy of each valid row as ``primary_key``."""
-    counted = group_count(flagged, flagged.columns, "_copies")
-    copies = repeat_rows(counted, F.col("_copies"), "_copy")
-    is_surplus = (F.col("_copy") > 0) & F.col("failed_rule").isNull()
-    verdict = {"failed_column": ",".join(spec.key), "failed_rule": "primary_key"}
-    failed = {
-        name: F.when(is_surplus, text).otherwise(F.col(name)) for name, text in verdict.items()
-    }
-    return copies.withColumns(failed).drop("_copies", "_copy")
+def with_surplus_copies(flagged: DataFrame, spec: TableSpec) -> DataFrame:
+    """Expand flagged distinct rows to their ``row_count``; further copies break the key."""
+    surplus = repeat_rows(flagged.where(F.col("row_count") > 1), F.col("row_count") - 1, "_copy")
+    failed = surplus.fillna({"failed_column": ",".join(spec.key), "failed_rule": "primary_key"})
+    return union_all([flagged, failed]).drop("row_count", "_copy")
 
 
 def count_violations(

@@ -12,7 +12,6 @@ those. After a stop, the next refresh makes the missing writes in the same way.
 
 import logging
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -83,23 +82,22 @@ def track_film_ratings(warehouse: Warehouse) -> None:
         by_film = HotKeys(links, "film_id")
         totals = actor_totals(films, links, by_film).sortWithinPartitions("actor_id")
         totals = materialize_table(totals, warehouse, ACTOR_TOTALS)
-        casts = materialize(cast_summaries(links, actors, totals, by_film))
-        store_rows = partial(MODELS[FILM_RATINGS].store, is_tracked=True)
+        rows = rating_rows(films, cast_summaries(links, actors, totals, by_film))
+        of_casts = skew_join(links, totals, "actor_id").drop("actor_id")
         run_together(
             warehouse.spark,
-            lambda: warehouse.replace(FILM_TOTALS, casts.select("film_id", *TOTALS)),
-            lambda: store_rows(rating_rows(films, casts), warehouse),
+            lambda: warehouse.replace(FILM_TOTALS, balance(of_casts, FILM_TOTALS)),
+            lambda: MODELS[FILM_RATINGS].store(rows, warehouse, is_tracked=True),
         )
 
     in_film_order = current_rows(warehouse, FILM_ACTORS.name).sortWithinPartitions("film_id")
     by_actor = links.withColumn("copies", F.lit(1).cast("bigint")).sortWithinPartitions("actor_id")
-    with scratch_scope(warehouse.spark):
-        run_together(
-            warehouse.spark,
-            store_model,
-            lambda: warehouse.replace(CREDITS_BY_ACTOR, by_actor),
-            lambda: rewrite_table(warehouse, FILM_ACTORS.name, in_film_order),
-        )
+    run_together(
+        warehouse.spark,
+        store_model,
+        lambda: warehouse.replace(CREDITS_BY_ACTOR, by_actor),
+        lambda: rewrite_table(warehouse, FILM_ACTORS.name, in_film_order),
+    )
     mark_as_refreshed(warehouse)
 
 

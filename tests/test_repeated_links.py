@@ -2,8 +2,10 @@
 
 import pytest
 
-from castlake.catalog import FILM_ACTORS
+from castlake.catalog import FILM_ACTORS, SOURCE_TABLES
+from castlake.plans.typed_inserts import seed_database
 from castlake.queries import all_queries, definition
+from castlake.queries.inputs import read_by_name
 from tests.awkward_catalog import awkward_tables
 from tests.support import assert_same_rows, rows, run_sql, write_tables
 
@@ -44,3 +46,11 @@ def test_repeats_add_paths_but_no_related_films(spark, awkward_dir, repeats_dir)
     query = all_queries()["approx_related_film_counts"]
     once, repeated = (query(spark, path).drop("path_count") for path in (awkward_dir, repeats_dir))
     assert dict(rows(repeated)) == pytest.approx(dict(rows(once)), abs=1)
+
+
+def test_seeding_sets_further_copies_of_a_link_aside(spark, repeats_dir, warehouse):
+    given = read_by_name(spark, repeats_dir)
+    seed_database(given, SOURCE_TABLES, warehouse)
+    stored, rejected = map(warehouse.read, ("film_actors", "film_actors_rejected"))
+    assert stored.count() + rejected.count() == given["film_actors"].count()
+    assert not rejected.where("failed_rule = 'primary_key'").isEmpty()
