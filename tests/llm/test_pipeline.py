@@ -2,7 +2,6 @@ import pytest
 
 import corpus_pipeline
 from castlake.llm.queries import read_documents
-from castlake.runtime.scratch import materialize
 from tests.llm.corpus import (
     SOURCED,
     ascii_words,
@@ -15,17 +14,27 @@ from tests.support import rows, run_sql, table
 COLUMNS = f"{SOURCED}, n_chars bigint, score string, size string, taken string"
 
 
-def through_all_stages(spark, docs, data_dir):
-    outputs = []
-    for _, stage in corpus_pipeline.STAGES:
-        outputs.append(materialize(stage(spark, outputs[-1] if outputs else docs, data_dir)))
-    assert all(output.dtypes == docs.dtypes for output in outputs[:-1])
-    return [output.collect() for output in outputs]
+@pytest.fixture
+def inputs_of_stages(monkeypatch):
+    """What each stage is given during a run."""
+    seen = []
 
+    def recording(stage):
+        def run(spark, docs, data_dir):
+            seen.append((docs.dtypes, docs.collect()))
+            return stage(spark, docs, data_dir)
 
-def test_every_stage_takes_effect_and_the_run_equals_them(spark, medium_dir):
-    docs = read_documents(spark, medium_dir)
-    good, trimmed, distinct, mixed, packed = through_all_stages(spark, docs, medium_dir)
+        return run
+
+    stages = [(name, recording(stage)) for name, stage in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    return seen
+
+
+def test_every_stage_takes_effect(spark, medium_dir, inputs_of_stages):
+    packed = corpus_pipeline.run(spark, medium_dir).collect()
+    columns, (_, good, trimmed, distinct, mixed) = zip(*inputs_of_stages)
+    assert all(found == read_documents(spark, medium_dir).dtypes for found in columns)
     labels = dict(rows(run_sql(medium_dir, "SELECT doc_id, quality FROM labels")))
     passed = {row.doc_id for row in good}
     assert sum((doc_id in passed) == label for doc_id, label in labels.items()) > 0.97 * len(labels)
@@ -38,7 +47,7 @@ def test_every_stage_takes_effect_and_the_run_equals_them(spark, medium_dir):
     before, after = (sum(len(ascii_words(r.text)) for r in found) for found in (distinct, mixed))
     assert after == pytest.approx(1.5 * before, rel=0.002)
     assert sum(row.piece_tokens for row in packed) == after
-    assert rows(corpus_pipeline.run(spark, medium_dir)) == rows(packed)
+    assert {row.doc_id for row in packed} == {row.doc_id for row in mixed}
 
 
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES[:-1]))
@@ -54,5 +63,6 @@ def test_odd_rows_and_extra_columns(spark, small_dir, name):
     assert ids == expected[name] if name in expected else not {0, 1, 2} & set(ids)
 
 
-def test_an_empty_table_passes_every_stage(spark, small_dir):
-    assert through_all_stages(spark, table(spark, COLUMNS, []), small_dir) == [[]] * 5
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_an_empty_table_passes_every_stage(spark, small_dir, name):
+    assert dict(corpus_pipeline.STAGES)[name](spark, table(spark, COLUMNS, []), small_dir).isEmpty()
