@@ -81,7 +81,7 @@ def _surplus_lines(lines: DataFrame, matching: LineMatching) -> DataFrame:
     members = materialize(counted.where(F.col("lines") > 1))
     places = _places_of(lines, candidates=members, repeated=keys.where(F.col("copies") > 1))
     texts = materialize(places.select("line_id", "line").dropna().distinct())
-    forest = union_find(_links(members, texts, matching))
+    forest = _group_candidates(members, texts, matching)
 
     place = F.struct(*DOCUMENT_KEY, "line_no")
     grouped = materialize(with_roots(places.drop("line"), "line_id", forest).drop("line_id"))
@@ -100,26 +100,20 @@ def _places_of(lines: DataFrame, candidates: DataFrame, repeated: DataFrame) ->
     return materialize(found.drop("is_candidate"))
 
 
-def _links(members: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
-    """Enough pairs to connect all lines that share a bucket and are similar."""
+def _group_candidates(members: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
+    """The union-find forest of the lines that share a bucket and are similar."""
     by_bucket = HotKeys(members, "bucket")
     centered = materialize(_with_centers(members, by_bucket, texts))
-    spokes = _verified(
-        centered.selectExpr("line_id AS a", "center AS b", "company"), texts, matching
-    )
+    forest = union_find(_verified(centered.select("line_id", "center"), texts, matching))
 
-    # Lines whose best-known center is the same are connected through it.
-    known = materialize(spokes.groupBy("a").agg(F.max(F.struct("company", "b"))["b"].alias("b")))
-    rest = centered.where("lines > 2 AND line_id != center")
-    grouped = rest.join(known.toDF("line_id", "group"), "line_id", "left").selectExpr(
-        "bucket", "line_id", "coalesce(group, line_id) AS group"
-    )
-    doubtful = _pairs_across_groups(materialize(grouped), by_bucket, texts, matching)
-    return spokes.drop("company").union(_verified(doubtful, texts, matching))
+    rest = centered.where("lines > 2 AND line_id != center").select("bucket", "line_id")
+    grouped = materialize(with_roots(rest, "line_id", forest).withColumnRenamed("root", "group"))
+    bridges = _verified(_pairs_across_groups(grouped, by_bucket, texts, matching), texts, matching)
+    return forest if bridges.isEmpty() else union_find(forest.union(bridges))
 
 
 def _with_centers(members: DataFrame, by_bucket: HotKeys, texts: DataFrame) -> DataFrame:
-    """Add each bucket's ``center``: the line with the most ``company``, then the shortest.
+    """Add each bucket's ``center``: the line whose buckets hold the most lines, then the shortest.
 
     Among near copies that is the original, and around a shared passage the line that adds least.
     """
@@ -129,15 +123,13 @@ def _with_centers(members: DataFrame, by_bucket: HotKeys, texts: DataFrame) -> D
     )
     center = F.max(F.struct("company", "brevity", "line_id"))
     centered = by_bucket.with_totals(members.join(standing, "line_id"), center=center)
-    return centered.select(
-        *members.columns, F.col("center.line_id").alias("center"), "center.company"
-    )
+    return centered.select(*members.columns, F.col("center.line_id").alias("center"))
 
 
 def _pairs_across_groups(
     members: DataFrame, by_bucket: HotKeys, texts: DataFrame, matching: LineMatching
 ) -> DataFrame:
-    """Lines ``a`` and ``b`` of one bucket and different ``group``s that may be similar."""
+    """Lines of one bucket and different ``group``s that may be similar."""
     groups = members.groupBy("bucket", "group").agg(F.count("*").alias("lines"))
     buckets = groups.groupBy("bucket").agg(
         F.max_by("group", "lines").alias("main_group"),
@@ -153,22 +145,27 @@ def _pairs_across_groups(
         placed = rows.withColumn(own, F.pmod("line_id", f"{own}s"))
         return placed.withColumn(every, F.explode(F.sequence(F.lit(0), F.col(f"{every}s") - 1)))
 
-    strays = in_tiles(mapped.where("group != main_group"), "tile_row", "tile_column").alias("stray")
-    others = in_tiles(mapped, "tile_column", "tile_row").alias("other")
+    # Similar lines are of similar size, so they lie in the same or in neighboring classes.
+    size_class = F.floor(F.log(1.01 / matching.similarity, "size"))
+    nearby = F.explode(F.sequence(size_class - 1, size_class + 1))
+    strays = in_tiles(mapped.where("group != main_group"), "tile_row", "tile_column")
+    strays = strays.withColumn("size_class", nearby).alias("stray")
+    others = in_tiles(mapped, "tile_column", "tile_row")
+    others = others.withColumn("size_class", size_class).alias("other")
     return (
-        strays.join(others, ["bucket", "tile_row", "tile_column"])
+        strays.join(others, ["bucket", "tile_row", "tile_column", "size_class"])
         .where("other.group = other.main_group OR other.group < stray.group")
         .where(may_be_similar("stray", "other", matching))
-        .selectExpr("stray.line_id AS a", "other.line_id AS b")
+        .select("stray.line_id", "other.line_id")
     )
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
-    """The distinct rows whose lines ``a`` and ``b`` are similar by their exact Jaccard."""
-    distinct = materialize(pairs.where("a != b").distinct())
+    """The distinct pairs of line ids whose exact Jaccard similarity reaches the threshold."""
+    distinct = materialize(pairs.toDF("a", "b").where("a != b").distinct())
     first = HotKeys(distinct, "a").join(distinct, texts.toDF("a", "line_a"))
     both = _spread(HotKeys(distinct, "b").join(first, texts.toDF("b", "line_b")), "a", "b")
-    measured = _steps(matching).with_similarity(both, matching).select(*pairs.columns, "similarity")
+    measured = _steps(matching).with_similarity(both, matching).select("a", "b", "similarity")
     is_similar = F.col("similarity") >= matching.similarity
     return materialize(measured).where(is_similar).drop("similarity")
 
