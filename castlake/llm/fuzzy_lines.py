@@ -74,7 +74,7 @@ def _lines(docs: DataFrame) -> DataFrame:
 @keeps_only_result
 def _surplus_lines(lines: DataFrame, matching: LineMatching) -> DataFrame:
     """Per document that loses any, ``removed_lines``."""
-    keys = materialize(_steps(matching).band_keys(lines, matching))
+    keys = _steps(matching).band_keys(lines, matching)
     buckets = F.array(keys.drop("line_id", "copies").columns)
     entries = keys.select(F.explode(buckets).alias("bucket"), "line_id")
     counted = HotKeys(entries, "bucket").with_totals(entries, lines=F.count("*"))

@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from castlake.llm.line_signatures import PARITY_WORDS, LineMatching
 from castlake.llm.workers import code_points, per_row, ship_library
+from castlake.runtime.scratch import materialize
 
 _LINES_AT_ONCE = 64
 _EMPTY_BIN = np.uint64(2**64 - 1)
 
 
 def band_keys(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """Per distinct ``line_id``, its ``copies`` and a column for each band of its signature."""
+    """A stored row per distinct ``line_id``, with its ``copies`` and a column for each band."""
     ship_library(lines.sparkSession)
     names = [f"band_{band}" for band in range(matching.bands)]
 
@@ -34,7 +35,7 @@ def band_keys(lines: DataFrame, matching: LineMatching) -> DataFrame:
 
     keyed = lines.select("line_id", bands("line").alias("keys")).groupBy("line_id")
     keys = (F.min(f"keys.{name}").alias(name) for name in names)
-    return keyed.agg(F.count("*").alias("copies"), *keys)
+    return materialize(keyed.agg(F.count("*").alias("copies"), *keys))
 
 
 def with_similarity(pairs: DataFrame, matching: LineMatching) -> DataFrame:

@@ -12,11 +12,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castlake.llm.frames import named
+from castlake.runtime.scratch import materialize
+from castlake.runtime.session import default_settings
 
 PARITY_WORDS = [f"word_{index}" for index in range(32)]
 _CHAR_BYTES = 4
 _BANDS_PER_PART = 3
 
+# Every shingle looks its signature up in a hash map. These settings keep a task's signatures in
+# Spark's compiled map, of about 50 MB. The slower general map takes whatever doesn't fit.
+_SIGNATURE_SETTINGS = {
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19",
+    "spark.sql.codegen.aggregate.map.vectorized.enable": "true",
+    "spark.sql.codegen.aggregate.splitAggregateFunc.enabled": "false",
+}
+
 
 @dataclass(frozen=True)
 class LineMatching:
@@ -36,7 +47,7 @@ class LineMatching:
 
 
 def band_keys(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """A few rows per distinct ``line_id``, with a column for each band that the row holds.
+    """A few stored rows per distinct ``line_id``, with a column for each band that the row holds.
 
     The signature takes one permutation: a shingle's hash assigns it to one bin, and each bin keeps
     its least hash. The bins are aggregated in parts of a few bands, so a shingle costs the same
@@ -51,10 +62,11 @@ def band_keys(lines: DataFrame, matching: LineMatching) -> DataFrame:
         lines.select("line_id", F.encode("line", "UTF-32").alias("chars"))
         .withColumn("at", F.explode(_offsets(F.col("chars"), matching)))
         .withColumn("hash", _shingle(F.col("chars"), F.col("at"), matching))
-        .withColumn("part", F.expr(f"((hash & 65535) * {parts}) >> 16"))
+        .withColumn("part", F.expr(f"int(((hash & 65535) * {parts}) >> 16)"))
         .withColumn("bin", F.expr(f"(((hash >> 16) & 65535) * {len(bins)}) >> 16"))
+        .withColumn("value", F.expr("int(hash >>> 40)"))
     )
-    minima = (f"min(hash >>> 40) FILTER (WHERE bin = {i}) AS {name}" for i, name in enumerate(bins))
+    minima = (f"min(value) FILTER (WHERE bin = {i}) AS {name}" for i, name in enumerate(bins))
     copies = F.expr("count(*) FILTER (WHERE at = 1) AS copies")
     signatures = shingles.groupBy("line_id", "part").agg(copies, *map(F.expr, minima))
 
@@ -65,7 +77,8 @@ def band_keys(lines: DataFrame, matching: LineMatching) -> DataFrame:
         f"band_{band}": F.xxhash64("part", F.lit(band), *map(filled, bins[band::_BANDS_PER_PART]))
         for band in range(_BANDS_PER_PART)
     }
-    return signatures.select("line_id", "copies", *named(keys))
+    with default_settings(lines.sparkSession, _SIGNATURE_SETTINGS):
+        return materialize(signatures.select("line_id", "copies", *named(keys)))
 
 
 def with_similarity(pairs: DataFrame, matching: LineMatching) -> DataFrame:
