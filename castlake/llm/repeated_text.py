@@ -23,7 +23,9 @@ _DIGEST = ["digest", "digest_tail"]
 _OWNER_KEY = ["owner_rank", "owner_hash"]
 _OWNER_RANGE = ["owner_start", "owner_end"]
 
-_UNITS = "array<struct<digest: bigint, digest_tail: int, start: int, end: int, is_echoed: boolean>>"
+_UNITS = (
+    "array<struct<digest: bigint, digest_tail: int, start: int, end: int, needed: int, times: int>>"
+)
 _CHAINS = (
     "array<struct<start: int, end: int, owner_rank: bigint, owner_hash: bigint, owner_start: int>>"
 )
@@ -72,15 +74,15 @@ def _repeats(texts: DataFrame, rules: UnitRules) -> DataFrame:
 
 @keeps_only_result
 def _chains_of_units(texts: DataFrame, rules: UnitRules) -> DataFrame:
-    """Per document that loses text, the ``chains`` that earlier ones own, and if it ``echoes``."""
+    """Per document that loses text, the ``chains`` that earlier ones own, and its ``echoes``."""
     spark = texts.sparkSession
     units_of = per_row(spark, partial(text_units.first_units, rules=rules), _UNITS)
     units = materialize(texts.select(*DOCUMENT_KEY, F.inline(units_of("text"))))
 
     # Nearly all units occur once. The start of each digest is enough to set those aside.
-    counts = units.groupBy("digest").count()
-    recurring = materialize(counts.where(F.col("count") > 1).drop("count"))
-    shared = materialize(skew_join(units.drop("is_echoed"), recurring, "digest", "left_semi"))
+    counts = units.groupBy("digest").agg((F.sum("times") >= F.min("needed")).alias("recurs"))
+    recurring = materialize(counts.where("recurs").drop("recurs"))
+    shared = materialize(skew_join(units.drop("needed"), recurring, "digest", "left_semi"))
 
     place = F.struct(
         F.col("rank").alias("owner_rank"),
@@ -92,10 +94,11 @@ def _chains_of_units(texts: DataFrame, rules: UnitRules) -> DataFrame:
     later = skew_join(shared, owners, _DIGEST).where("rank > owner_rank")
 
     repeat = F.struct("start", "end", *_OWNER_KEY, "owner_start").alias("repeat")
-    echoing = units.where("is_echoed").select(DOCUMENT_KEY)
+    echo = F.struct("start", "end").alias("echo")
+    echoing = shared.where("times > 1").select(*DOCUMENT_KEY, echo)
     losses = later.select(*DOCUMENT_KEY, repeat).unionByName(echoing, allowMissingColumns=True)
     by_document = losses.groupBy(*DOCUMENT_KEY).agg(
-        F.collect_set("repeat").alias("repeats"), F.bool_or(F.isnull("repeat")).alias("echoes")
+        F.collect_set("repeat").alias("repeats"), F.collect_set("echo").alias("echoes")
     )
     chained = per_row(spark, text_units.chained, _CHAINS)
     return by_document.select(*DOCUMENT_KEY, "echoes", chained("repeats").alias("chains"))

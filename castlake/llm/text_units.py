@@ -7,6 +7,7 @@ repeats are ranges of word numbers, with the end excluded.
 import re
 import struct
 import unicodedata
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import accumulate, pairwise, takewhile
@@ -24,15 +25,19 @@ _SELECTING_WORDS = 2
 
 @dataclass(frozen=True)
 class UnitRules:
-    """What is long enough to count as a repeat.
+    """What counts as a repeat.
 
-    A line is a unit if it has ``min_line_chars`` characters once normalised. To find passages that
-    stand inside other lines, about 2 in ``window_words`` of all runs of so many words are units as
-    well, chosen by their own content. A passage of twice that length always holds one. With
-    ``window_words=None`` only whole lines are compared.
+    Every non-blank line, every paragraph and the whole text are units, and a unit that occurs twice
+    is a repeat. Only lines of up to ``chance_words`` words, which unrelated texts share by chance,
+    have to occur ``boilerplate_count`` times in the corpus.
+
+    To find passages that stand inside other lines, about 2 in ``window_words`` of all runs of so
+    many words are units as well, chosen by their own content. A passage of twice that length always
+    holds one. With ``window_words=None`` only whole lines are compared.
     """
 
-    min_line_chars: int = 100
+    chance_words: int = 2
+    boilerplate_count: int = 10
     window_words: int | None = 25
 
 
@@ -40,6 +45,7 @@ class Unit(NamedTuple):
     digest: tuple[int, int]
     start: int
     end: int
+    needed: int
 
 
 def normal_words(text: str) -> list[str]:
@@ -47,28 +53,33 @@ def normal_words(text: str) -> list[str]:
 
 
 def units(text: str, rules: UnitRules) -> list[Unit]:
-    """All units of a text, in the order of their starts."""
-    lines = [line.split() for line in _normal(text).split("\n")]
+    """All units of a text in the order of their starts, with the occurrences ``needed`` to cut."""
+    lines = _normal_lines(text)
     words = [word for line in lines for word in line]
-    bounds = pairwise(accumulate(map(len, lines), initial=0))
-    ranges = {
-        bound
-        for bound, line in zip(bounds, lines)
-        if line and len(" ".join(line)) >= rules.min_line_chars
-    }
+    edges = list(accumulate(map(len, lines), initial=0))
+    paragraphs = pairwise([0, *(edge for edge, line in zip(edges, lines) if not line), len(words)])
+    ranges = {*pairwise(edges), *paragraphs, (0, len(words))}
     if rules.window_words:
         symbols = np.fromiter(map(xxh32_intdigest, words), np.uint32, len(words))
         starts = ClosedSyncmers(rules.window_words, _SELECTING_WORDS).positions(symbols)
         ranges.update((start, start + rules.window_words) for start in starts.tolist())
-    return [Unit(_digest(words[start:end]), start, end) for start, end in sorted(ranges)]
+
+    # A copy of a whole text is no chance however brief it is, so it gets a digest unlike a line's.
+    is_brief = 0 < len(words) <= rules.chance_words
+    found = [Unit(_digest(["", *words]), 0, len(words), 2)] if is_brief else []
+    for start, end in sorted(ranges):
+        if start < end:
+            needed = 2 if end - start > rules.chance_words else rules.boilerplate_count
+            found.append(Unit(_digest(words[start:end]), start, end, needed))
+    return found
 
 
-def first_units(text: str | None, rules: UnitRules) -> list[tuple[int, int, int, int, bool]]:
-    """The first occurrence of each distinct unit, and whether the text itself repeats it."""
+def first_units(text: str | None, rules: UnitRules) -> list[tuple[int, ...]]:
+    """The first occurrence of each distinct unit, and how many times the text holds it."""
     found: dict[tuple, tuple] = {}
-    for digest, start, end in units(text or "", rules):
-        earlier = found.get(digest)
-        found[digest] = (*earlier[:-1], True) if earlier else (*digest, start, end, False)
+    for digest, start, end, needed in units(text or "", rules):
+        seen = found.get(digest)
+        found[digest] = (*seen[:-1], seen[-1] + 1) if seen else (*digest, start, end, needed, 1)
     return list(found.values())
 
 
@@ -99,24 +110,33 @@ def surroundings(text: str, ranges: list[dict], rules: UnitRules) -> list[tuple]
 
 
 def cut(
-    text: str | None, repeats: list[dict] | None, echoes: bool, rules: UnitRules
+    text: str | None, repeats: list[dict] | None, echoes: list[dict] | None, rules: UnitRules
 ) -> tuple | None:
     """The text without its repeats, and their ranges in code points of the original.
 
     A repeat of another text first grows over the words that agree with that text's surroundings.
-    If the text ``echoes`` units of its own, those go too, but no word of their first occurrence.
+    One that stays shorter than a window takes whole lines only, since a word beside it may agree by
+    chance. ``echoes`` are first occurrences of units that the text itself repeats. Their later
+    occurrences go too, but no word of the first.
     """
     if text is None:
         return None
-    words, ranges = normal_words(text), []
+    lines, ranges = _normal_lines(text), []
+    words = [word for line in lines for word in line]
+    breaks = list(accumulate(map(len, lines), initial=0))
     for repeat in repeats or ():
         start, end = repeat["start"], repeat["end"]
         before, after = repeat["before"].split(), repeat["after"].split()
         start -= _agreeing(reversed(words[max(0, start - len(before)) : start]), reversed(before))
-        ranges.append((start, end + _agreeing(words[end : end + len(after)], after)))
+        end += _agreeing(words[end : end + len(after)], after)
+        if end - start < (rules.window_words or 0):
+            start, end = breaks[bisect_left(breaks, start)], breaks[bisect_right(breaks, end) - 1]
+        ranges.append((start, end))
+    echoed = {(echo["start"], echo["end"]) for echo in echoes or ()}
     firsts: dict[tuple, Unit] = {}
-    for unit in units(text, rules) if echoes else ():
-        if (first := firsts.setdefault(unit.digest, unit)) is not unit:
+    for unit in units(text, rules) if echoed else ():
+        first = firsts.setdefault(unit.digest, unit)
+        if first is not unit and (first.start, first.end) in echoed:
             ranges.append((max(unit.start, first.end), unit.end))
 
     spans = _character_spans(text, _merged(ranges))
@@ -133,6 +153,10 @@ def _normal(text: str) -> str:
     return unicodedata.normalize("NFC", text.casefold())
 
 
+def _normal_lines(text: str) -> list[list[str]]:
+    return [line.split() for line in _normal(text).split("\n")]
+
+
 def _agreeing(ours: Iterable[str], theirs: Iterable[str]) -> int:
     return sum(1 for _ in takewhile(lambda pair: pair[0] == pair[1], zip(ours, theirs)))
 

@@ -1,9 +1,12 @@
+from collections import Counter
+
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from castlake.llm.queries import texts_without_repeats
 from castlake.llm.repeated_text import drop_repeated_text
-from castlake.llm.text_units import UnitRules, cut, normal_words
+from castlake.llm.text_units import UnitRules, cut, normal_words, units
 from tests.llm.corpus import (
     DOCUMENTS,
     documents,
@@ -13,7 +16,7 @@ from tests.llm.corpus import (
 )
 from tests.support import rows, run_sql, table
 
-EVERY_LINE = UnitRules(min_line_chars=1, window_words=None)
+EVERY_LINE = UnitRules(chance_words=0, window_words=None)
 
 
 def cleaned(spark, texts, *rules):
@@ -28,14 +31,28 @@ def without_spans(text, spans):
     return text
 
 
-def test_whole_lines_against_a_sequential_pass(any_scale):
+@pytest.mark.parametrize("rules", [EVERY_LINE, UnitRules()])
+def test_whole_lines_against_a_sequential_pass(any_scale, rules):
     texts = ["\n".join(prose(n * k % 23, 3) for k in range(7)) for n in range(40)]
     seen, expected = set(), []
     for text in texts:
         fresh = [line for line in dict.fromkeys(text.split("\n")) if line not in seen]
         seen.update(fresh)
         expected.append("\n".join(fresh))
-    assert cleaned(any_scale, texts, EVERY_LINE) == expected
+    assert cleaned(any_scale, texts, rules) == expected
+
+
+def test_short_lines_paragraphs_and_texts_are_cut_and_their_neighbours_are_not(spark):
+    # The notice and the menu are made up for the test.
+    firsts = ["The cat\nAll rights reserved.\nThe end", "Hi", "Home\nShop\nHelp\n\nOne"]
+    later = ["A cat\nAll rights reserved.\nThe start", "hi", "Home\nShop\nHelp\n\nTwo", "Hi\nyou"]
+    assert cleaned(spark, firsts + later) == [*firsts, "A cat\nThe start", "", "Two", "Hi\nyou"]
+
+
+def test_the_count_in_the_corpus_tells_brief_boilerplate_from_chance(spark):
+    texts = [f"Read more\n{prose(n, 9)}\nRead more" for n in range(5)] + ["Yes\nWhy\nYes"]
+    expected = [f"Read more\n{prose(0, 9)}", *(prose(n, 9) for n in range(1, 5)), texts[-1]]
+    assert cleaned(spark, texts) == expected
 
 
 def test_case_spacing_and_composition_hide_no_repeat(spark):
@@ -68,7 +85,8 @@ def test_a_text_that_repeats_itself_keeps_the_first_time(spark):
 @settings(max_examples=300)
 @given(st.text(" \n\r\x1c\x85\xa0 abİß́", max_size=60))
 def test_spans_always_lead_from_the_original_to_the_result(text):
-    result, spans = cut(text, None, True, UnitRules(min_line_chars=1, window_words=3))
+    rules = UnitRules(chance_words=0, window_words=3)
+    result, spans = cut(text, None, [unit._asdict() for unit in units(text, rules)], rules)
     assert without_spans(text, spans) == result
     assert set(normal_words(result)) == set(normal_words(text))
 
@@ -87,7 +105,7 @@ def test_odd_rows_and_extra_columns(spark):
 
 def test_no_long_passage_is_left_twice_in_the_sample(spark, medium_dir):
     originals = dict(rows(run_sql(medium_dir, "SELECT doc_id, text FROM documents")))
-    holder, earlier = {}, ""
+    holder, earlier, lines = {}, "", Counter()
     for row in sorted(texts_without_repeats(spark, medium_dir).collect()):
         original, words = originals[row.doc_id], normal_words(row.text)
         assert without_spans(original, row.removed_spans) == row.text
@@ -97,3 +115,6 @@ def test_no_long_passage_is_left_twice_in_the_sample(spark, medium_dir):
             opening = " ".join(normal_words(original[start:end])[:5])
             assert opening in earlier or opening in " ".join(normal_words(original[: end - 2]))
         earlier += " ".join(normal_words(original))
+        whole = set(original.split("\n"))
+        lines.update(tuple(normal_words(line)) for line in row.text.split("\n") if line in whole)
+    assert all(count < (2 if len(line) > 2 else 10) for line, count in lines.items() if line)
