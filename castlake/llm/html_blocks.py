@@ -1,8 +1,8 @@
 """The blocks of text in one web page, each with the hash of the element subtree that holds it.
 
 Markup may be broken in any way: unclosed elements end with their parent, and stray end tags are
-ignored. What a page itself declares to be furniture, by tag, role, class or id, is left out, since
-adverts and comments differ from page to page and no count would reveal them.
+ignored. Every block is hashed, so that a site's template can be counted. What a page declares to
+be furniture, by tag, role, class or id, gives no text even if it never recurs, as with comments.
 """
 
 import re
@@ -98,17 +98,28 @@ def page_blocks(html: str | None) -> list[Block]:
     If the page marks its article, only that is returned. If not, everything but furniture and
     blocks that consist mostly of links is.
     """
-    page = _Page(html or "")
+    return [block for block in all_blocks(html) if block.text]
+
+
+def all_blocks(html: str | None) -> list[Block]:
+    """Every block of the page. Those that :func:`page_blocks` leaves out have an empty text."""
     blocks = []
-    for holder, runs in page.blocks:
+    for holder, runs in _Page(html or "").blocks:
         shown = [(text, element) for text, element in runs if _is_shown(element)]
-        if text := " ".join("".join(text for text, _ in shown).split()):
-            linked = sum(len(text.strip()) for text, element in shown if element.in_link)
-            if holder.standing > 1 or linked <= _MAX_LINK_SHARE * len(text):
-                blocks.append((text, holder))
-    best = max((holder.standing for _, holder in blocks), default=0)
-    chosen = (block for block in blocks if block[1].standing == best)
-    return [Block(text, _subtree(text, holder), best > 1) for text, holder in chosen]
+        text = _joined(shown)
+        linked = sum(len(text.strip()) for text, element in shown if element.in_link)
+        is_prose = holder.standing > 1 or linked <= _MAX_LINK_SHARE * len(text)
+        subtree = _subtree(text or _joined(runs), holder)
+        blocks.append((text if is_prose else "", subtree, holder.standing))
+    best = max((standing for text, _, standing in blocks if text), default=0)
+    return [
+        Block(text if standing == best else "", subtree, bool(text) and standing == best > 1)
+        for text, subtree, standing in blocks
+    ]
+
+
+def _joined(runs: list[tuple[str, _Element]]) -> str:
+    return " ".join("".join(text for text, _ in runs).split())
 
 
 def _subtree(text: str, holder: _Element) -> int:

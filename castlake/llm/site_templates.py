@@ -2,7 +2,8 @@
 
 Element subtrees are hashed and counted per host, and those that recur on many of the host's pages
 are deleted. Whatever lies in a recurring subtree recurs at least as often, so it is enough to count
-the innermost block element around each piece of text.
+the innermost block element around each piece of text. All blocks are counted, marked as furniture
+or not, so a template that only some pages mark is also deleted from the others.
 
 Counts are combined before they are shuffled, and verdicts return to the pages by page and not by
 host, so a host with a third of all pages is spread over all tasks. Markup is never shuffled.
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from castlake.functions.scalar import coalesce_default
 from castlake.llm.frames import named, spare_name, with_lookup
-from castlake.llm.html_blocks import page_blocks
+from castlake.llm.html_blocks import all_blocks
 from castlake.llm.workers import per_row
 from castlake.operators.skew import skew_join
 from castlake.runtime.scratch import keeps_only_result, materialize
@@ -30,43 +31,50 @@ class Recurrence:
     """A subtree is template from this number, and this share, of its host's distinct pages."""
 
     pages: int
-    share: float
+    share: float = 0.0
 
-    def is_reached(self) -> Column:
-        return F.col("pages") >= F.greatest(F.lit(self.pages), self.share * F.col("host_pages"))
+    def is_reached(self, count: str) -> Column:
+        return F.col(count) >= F.greatest(F.lit(self.pages), self.share * F.col("host_pages"))
 
 
 def extract_main_text(
     pages: DataFrame,
-    anywhere: Recurrence = Recurrence(pages=3, share=0.3),
+    anywhere: Recurrence = Recurrence(pages=3),
     in_articles: Recurrence = Recurrence(pages=5, share=0.7),
 ) -> DataFrame:
     """Replace ``html`` by ``text``, its blocks joined by line feeds; add ``n_chars`` and
     ``template_blocks``, the number of blocks deleted as template.
 
-    Articles quote each other, so inside an element marked as the article a subtree has to recur
-    more. Pages of a host that have the same blocks count once, so a page under many addresses, or a
-    repeated row, keeps its text. A page whose ``url`` is null or names no host has no template.
-    Null ``html`` gives empty text. Ids are not read.
+    Outside an element marked as the article, a number of pages is enough whatever the host's size.
+    Articles quote each other, so inside one a subtree has to recur in the main text of most of the
+    host's pages. Pages of a host that have the same main text count once, so a page under many
+    addresses, or a repeated row, keeps its text. A page whose ``url`` is null or names no host has
+    no template. Null ``html`` gives empty text. Ids are not read.
     """
     blocks = spare_name(pages, "blocks")
-    parse = per_row(pages.sparkSession, page_blocks, _BLOCKS)
+    parse = per_row(pages.sparkSession, all_blocks, _BLOCKS)
     parsed = pages.withColumn(blocks, parse("html")).drop("html")
     host = F.translate(F.regexp_extract("url", _HOST, 1), ascii_uppercase, ascii_lowercase)
+    subtrees, in_article = F.col(blocks)["subtree"], F.col(blocks)["in_article"]
+    is_main = F.transform(blocks, lambda block: block["text"] != "")
     key = {
         "host": F.when(host != "", F.xxhash64(host)).otherwise(0),
-        "content": F.xxhash64(F.col(blocks)["subtree"], F.col(blocks)["in_article"]),
+        "outline": F.xxhash64(subtrees, in_article, is_main),
     }
+    main = F.filter(blocks, lambda block: block["text"] != "")
     outlines = parsed.select(
         *named(key),
-        F.col(blocks)["subtree"].alias("subtrees"),
-        F.get(F.col(blocks)["in_article"], 0).alias("in_article"),
+        F.when(F.size(main) > 0, F.xxhash64(main["subtree"], main["in_article"])).alias("content"),
+        F.arrays_zip(
+            subtrees.alias("subtree"), in_article.alias("in_article"), is_main.alias("is_main")
+        ).alias("blocks"),
     )
 
     def without_template(found: Column) -> Column:
         deleted, texts = coalesce_default(found["positions"], F.array()), F.col(blocks)
         kept = F.array_except(F.transform(texts, lambda _, position: position), deleted)
-        text = F.array_join(F.transform(kept, lambda position: texts[position]["text"]), "\n")
+        lines = F.transform(kept, lambda position: texts[position]["text"])
+        text = F.array_join(F.array_remove(lines, ""), "\n")
         return F.struct(text.alias("text"), F.size(deleted).alias("template_blocks"))
 
     templates = _template_positions(outlines, anywhere, in_articles)
@@ -78,19 +86,24 @@ def extract_main_text(
 def _template_positions(
     outlines: DataFrame, anywhere: Recurrence, in_articles: Recurrence
 ) -> DataFrame:
-    """Per ``host`` and ``content`` of a page, the ``positions`` of its template blocks."""
-    distinct = materialize(outlines.distinct()).where("host != 0 AND size(subtrees) > 0")
-    hosts = materialize(distinct.groupBy("host").agg(F.count("*").alias("host_pages")))
-    subtrees = distinct.select("host", F.explode(F.array_distinct("subtrees")).alias("subtree"))
-    counts = subtrees.groupBy("host", "subtree").agg(F.count("*").alias("pages"))
-    recurring = materialize(counts.where(F.col("pages") >= min(anywhere.pages, in_articles.pages)))
-    templates = materialize(
-        skew_join(recurring, hosts, "host").where(anywhere.is_reached() | in_articles.is_reached())
+    """Per ``host`` and ``outline`` of a page, the ``positions`` of its template blocks."""
+    distinct = materialize(outlines.distinct()).where("host != 0")
+    hosts = materialize(
+        distinct.groupBy("host").agg(F.count_distinct("content").alias("host_pages"))
     )
-
     placed = distinct.select(
-        "host", "content", "in_article", F.posexplode("subtrees").alias("position", "subtree")
+        "host", "outline", "content", F.posexplode("blocks").alias("position", "block")
+    ).select("host", "outline", "content", "position", "block.*")
+    counts = (
+        placed.groupBy("host", "subtree", "content")
+        .agg(F.bool_or("is_main").alias("is_main"))
+        .groupBy("host", "subtree")
+        .agg(F.count("*").alias("pages"), F.count_if("is_main").alias("main_texts"))
     )
-    recurs = F.when(F.col("in_article"), in_articles.is_reached()).otherwise(anywhere.is_reached())
+    recurring = materialize(counts.where(F.col("pages") >= min(anywhere.pages, in_articles.pages)))
+    outside, inside = anywhere.is_reached("pages"), in_articles.is_reached("main_texts")
+    templates = materialize(skew_join(recurring, hosts, "host").where(outside | inside))
+
+    recurs = F.when(F.col("in_article"), inside).otherwise(outside)
     deleted = skew_join(placed, templates, ["host", "subtree"]).where(recurs)
-    return deleted.groupBy("host", "content").agg(F.collect_list("position").alias("positions"))
+    return deleted.groupBy("host", "outline").agg(F.collect_list("position").alias("positions"))

@@ -75,6 +75,26 @@ def test_an_unmarked_template_goes_only_where_its_host_repeats_it(any_scale):
     assert found[12:] == [f"Welcome\nOpen daily\n{prose(n)}\nImprint" for n in range(12, 17)]
 
 
+def test_each_section_of_a_large_host_loses_its_own_template(any_scale):
+    pages = [f"<div>Welcome to section {n % 8}</div><p>{prose(n)}" for n in range(80)]
+    found = extract(any_scale, [("http://large.test/", page) for page in pages])
+    assert found == [prose(n) for n in range(80)]
+
+
+def test_marked_furniture_counts_towards_the_template(spark):
+    frames = [*["<footer><p>Open daily</footer>"] * 2, "<div><p>Open daily</div>"]
+    data = [(n, "http://a.test/", f"<p>{prose(n)}{frame}") for n, frame in enumerate(frames)]
+    found = extract_main_text(table(spark, PAGES, data))
+    expected = [(n, prose(n), 1) for n in range(3)]
+    assert rows(found.select("page_id", "text", "template_blocks")) == expected
+
+
+def test_an_article_keeps_the_lead_that_other_pages_show_as_a_teaser(spark):
+    leads = [prose(n) for n in range(8)]
+    pages = [f"<aside><p>{leads[0]}</aside><article><p>{lead}</article>" for lead in leads]
+    assert extract(spark, [("http://news.test/", page) for page in pages]) == leads
+
+
 def test_inside_articles_a_standing_notice_goes_and_a_popular_quote_stays(spark):
     quotes = ["<p>Often quoted" * (n < 6) for n in range(12)]
     pages = [f"<article><p>{prose(n)}{quotes[n]}<p>Mail us!</article>" for n in range(12)]
