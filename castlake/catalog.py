@@ -23,6 +23,9 @@ CERTIFICATES = ("ALL", "7+", "12+", "16+", "18+")
 PLACEHOLDER_NAME = "Name Withheld"
 PLACEHOLDER_DATES = (datetime.date(1900, 1, 1), datetime.date(2099, 12, 31))
 
+# The record under which all unnamed members of a cast are credited. It is no person.
+COLLECTIVE_NAME = "Uncredited Ensemble"
+
 _ID, _TEXT, _DATE, _INSTANT = LongType(), StringType(), DateType(), TimestampType()
 _FILM, _ACTOR = Parent("films", "film_id"), Parent("actors", "actor_id")
 
