@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from castlake.catalog import CERTIFICATES, FILMS
 from castlake.learning import evidence
 from castlake.learning.clue_model import ClueModel
-from castlake.learning.evidence import SMOOTHING, film_clues, is_held_out
+from castlake.learning.evidence import SMOOTHING, film_clues, is_held_out, with_clue_values
 from castlake.learning.proposals import Proposals
 from castlake.operators.relational import group_count, top_per_group
 from castlake.operators.skew import HotKeys, skew_join
 from castlake.plans.measures import categorized
-from castlake.runtime.scratch import materialize, save
+from castlake.runtime.scratch import bounded_job, bounded_tasks, materialize, save
 
 _SHARED_CLUES = (evidence.ACTOR, evidence.CATEGORY, evidence.DECADE, evidence.PRICE)
 SCORE_CLUES = (*_SHARED_CLUES, evidence.CERTIFICATE)
@@ -92,23 +92,38 @@ def suggest_categories(
     credit costs at most one row per category name.
     The clue that all films have makes sure that a film without a cast gets suggestions too.
     """
-    assigned = materialize(categorized(films.select("film_id"), film_category))
-    training = assigned.where(~is_held_out())
-    clues = film_clues(films, film_actors, film_category, CATEGORY_CLUES).drop("kind")
-    by_film, by_clue = HotKeys(clues, "film_id"), HotKeys(clues, "clue")
+    with bounded_tasks(films, film_actors, film_category):
+        assigned = materialize(categorized(films.select("film_id"), film_category))
+        clues = film_clues(films, film_actors, film_category, CATEGORY_CLUES)
+        suggested = _most_voted(films, clues, assigned.where(~is_held_out()), n)
+        return Proposals("categories", suggested, _hit_rates(suggested, assigned))
 
+
+@bounded_job
+def _most_voted(films: DataFrame, clues: DataFrame, training: DataFrame, n: int) -> DataFrame:
+    """A clue's votes travel as one row, and are unfolded in the task that counts them."""
+    by_film = HotKeys(clues, "film_id")
     met = group_count(by_film.join(clues, training), ["clue", "category_name"], "meetings")
-    typical = by_clue.with_totals(materialize(met), total=F.sum("meetings"))
-    share = F.col("meetings") / (F.col("total") + SMOOTHING)
-    # Decimal votes add up the same in any order, so ties break the same way in every run.
-    votes = typical.select("clue", "category_name", share.cast("decimal(7,6)").alias("vote"))
+    typical = met.groupBy("clue").agg(
+        F.collect_list(F.struct("category_name", "meetings")).alias("met"),
+        F.sum("meetings").alias("total"),
+    )
+
+    # Whole millionths add up the same in any order, so ties break the same way in every run.
+    def vote(meetings: Column) -> Column:
+        share = meetings / (F.col("total") + SMOOTHING)
+        return (share.cast("decimal(7,6)") * 10**6).cast("int")
+
+    shares = F.transform("met.meetings", vote).alias("vote")
+    votes = materialize(typical.select("clue", "met.category_name", shares))
 
     wanted = films.select("film_id").join(training.select("film_id").distinct(), "film_id", "anti")
-    ballots = by_clue.join(by_film.join(clues, wanted, "left_semi"), votes)
+    own = materialize(by_film.join(clues, wanted, "left_semi"))
+    unfolded = F.inline(F.arrays_zip("category_name", "vote"))
+    ballots = with_clue_values(own, votes, clues).select("film_id", unfolded)
     tallies = ballots.groupBy("film_id", "category_name").agg(F.sum("vote").alias("votes"))
     best = top_per_group(tallies, "film_id", [F.desc("votes"), "category_name"], n)
-    suggested = materialize(best.select("film_id", "place", "category_name"))
-    return Proposals("categories", suggested, _hit_rates(suggested, assigned))
+    return best.select("film_id", "place", "category_name")
 
 
 def _hit_rates(suggested: DataFrame, assigned: DataFrame) -> dict[str, float | None]:

@@ -9,8 +9,48 @@ from pyspark.sql import DataFrameWriter
 
 from castlake.catalog import ACTORS, FILM_ACTORS, FILM_CATEGORY, FILMS
 from castlake.plans.identities import judge_actor_pairs
+from castlake.queries import all_queries
+from castlake.runtime import sizing
 from castlake.runtime.scratch import scratch_folder, scratch_scope
-from tests.support import film, rows, table
+from tests.support import film, physical_plan, rows, table
+
+SIZED_QUERIES = [
+    "suggest_categories",
+]
+
+
+@pytest.fixture
+def plans(monkeypatch):
+    """The plans of all tables that the test writes."""
+    found, write = [], DataFrameWriter.parquet
+
+    def record(writer, path):
+        found.append(physical_plan(writer._df.select("*")))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return found
+
+
+@pytest.mark.parametrize("name", SIZED_QUERIES)
+def test_shuffles_are_divided_by_the_size_of_the_input(
+    spark, awkward_dir, plans, monkeypatch, name
+):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    settings = session.conf.getAll
+    monkeypatch.setattr(sizing, "_LEAST_BYTES_PER_TASK", 400)
+    all_queries()[name](session, awkward_dir)
+    counts = re.findall(r"hashpartitioning\(.*, (\d+)\), ENSURE_REQUIREMENTS", "".join(plans))
+    assert counts and min(map(int, counts)) > 1
+    assert session.conf.getAll == settings
+
+
+def test_votes_are_not_shuffled_one_by_one(spark, awkward_dir, plans):
+    all_queries()["suggest_categories"](spark, awkward_dir)
+    [count] = [plan for plan in plans if "sum(vote" in plan]
+    assert not re.search(r"hashpartitioning\(film_id#\w+, category_name", count)
 
 
 def test_judging_namesakes_stores_no_sketches_and_keeps_one_table(spark, monkeypatch):
