@@ -12,7 +12,7 @@ from castlake.operators.relational import labeled, union_all
 from castlake.operators.skew import skew_join
 from castlake.plans.measures import score_mean, score_units
 from castlake.plans.models import specific_movie
-from castlake.runtime.scratch import materialize
+from castlake.runtime.scratch import bounded_job, materialize
 
 
 def film_cast_rows(films: DataFrame, film_actors: DataFrame, actors: DataFrame) -> DataFrame:
@@ -63,6 +63,7 @@ def actor_separation(films: DataFrame, film_actors: DataFrame, title: str) -> Da
     return placed.withColumnRenamed("via", "via_actor_id")
 
 
+@bounded_job
 def actor_influence(film_actors: DataFrame) -> DataFrame:
     """Each actor's PageRank over shared films, scaled to average 1 and exact to 1%."""
     return random_walk_share(film_actors, "film_id", "actor_id").toDF("actor_id", "influence")

@@ -17,6 +17,7 @@ from tests.support import film, physical_plan, rows, table
 SIZED_QUERIES = [
     "suggest_categories",
     "recommend_cast",
+    "actor_influence",
 ]
 
 
