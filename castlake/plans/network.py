@@ -86,6 +86,7 @@ def propagate_ratings(films: DataFrame, film_actors: DataFrame) -> DataFrame:
     )
 
 
+@bounded_job
 def actor_communities(film_actors: DataFrame) -> DataFrame:
     """The circles of actors and films that mostly work among themselves."""
     of_films, of_actors = find_communities(film_actors, "film_id", "actor_id")

@@ -18,6 +18,7 @@ SIZED_QUERIES = [
     "suggest_categories",
     "recommend_cast",
     "actor_influence",
+    "actor_communities",
 ]
 
 
