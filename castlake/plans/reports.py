@@ -25,7 +25,7 @@ from castlake.plans.measures import (
     score_units,
 )
 from castlake.plans.models import rating_category
-from castlake.runtime.scratch import materialize
+from castlake.runtime.scratch import bounded_job, materialize
 
 _CUBE_AXES = ("decade", "rating", "rating_category")
 
@@ -193,6 +193,7 @@ def top_films_per_category(films: DataFrame, film_category: DataFrame, n: int =
     return best.select("category_name", "place", *scored.columns)
 
 
+@bounded_job
 def top_actors_per_category(
     actors: DataFrame,
     film_actors: DataFrame,
