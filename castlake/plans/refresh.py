@@ -34,7 +34,7 @@ from castlake.plans.models import (
     rating_rows,
 )
 from castlake.runtime.concurrency import run_together
-from castlake.runtime.scratch import materialize, save, scratch_scope
+from castlake.runtime.scratch import bounded_tasks, materialize, save, scratch_scope
 from castlake.sources.tables import materialize_table
 from castlake.sources.warehouse import Warehouse
 
@@ -92,12 +92,13 @@ def track_film_ratings(warehouse: Warehouse) -> None:
 
     in_film_order = current_rows(warehouse, FILM_ACTORS.name).sortWithinPartitions("film_id")
     by_actor = links.withColumn("copies", F.lit(1).cast("bigint")).sortWithinPartitions("actor_id")
-    run_together(
-        warehouse.spark,
-        store_model,
-        lambda: warehouse.replace(CREDITS_BY_ACTOR, by_actor),
-        lambda: rewrite_table(warehouse, FILM_ACTORS.name, in_film_order),
-    )
+    with bounded_tasks(films, links, actors):
+        run_together(
+            warehouse.spark,
+            store_model,
+            lambda: warehouse.replace(CREDITS_BY_ACTOR, by_actor),
+            lambda: rewrite_table(warehouse, FILM_ACTORS.name, in_film_order),
+        )
     mark_as_refreshed(warehouse)
 
 
@@ -112,7 +113,7 @@ def refresh_film_ratings(
     track_film_ratings(warehouse)
     feeds = {FILMS: film_changes, FILM_ACTORS: cast_changes}
     parts = (labeled(pending_changes(warehouse, s, df), table=s.name) for s, df in feeds.items())
-    with scratch_scope(warehouse.spark):
+    with scratch_scope(warehouse.spark), bounded_tasks(*_read_inputs(warehouse), *feeds.values()):
         edits = save(union_all(parts))
         if edits.count:
             warehouse.replace(LAST_REFRESH, edits.rows, versions=_versions(warehouse), due=_OUTPUTS)
@@ -127,7 +128,7 @@ def finish_last_refresh(warehouse: Warehouse) -> bool:
     if _versions(warehouse) != expected:
         return False
     if written != set(notes["due"]):
-        with scratch_scope(warehouse.spark):
+        with scratch_scope(warehouse.spark), bounded_tasks(*_read_inputs(warehouse)):
             _apply_stored_edits(warehouse)
     return True
 
