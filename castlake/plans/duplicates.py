@@ -14,7 +14,7 @@ from castlake.operators.overlaps import similar_sets
 from castlake.operators.relational import union_all
 from castlake.operators.skew import skew_join
 from castlake.plans.edits import rewrite_table
-from castlake.runtime.scratch import materialize
+from castlake.runtime.scratch import bounded_job, materialize
 from castlake.sources.tables import materialize_table
 from castlake.sources.warehouse import Warehouse
 
@@ -28,6 +28,7 @@ def duplicate_films(films: DataFrame) -> DataFrame:
     return groups.select("film_id", F.col("kept_id").alias("kept_film_id"), "group_size")
 
 
+@bounded_job
 def near_duplicate_casts(
     film_actors: DataFrame, threshold: Fraction = Fraction(4, 5), min_cast: int = 3
 ) -> DataFrame:
