@@ -10,6 +10,7 @@ from castlake.operators.relational import labeled, union_all
 from castlake.plans import audits, incremental, refresh, upkeep
 from castlake.plans.edits import current_rows
 from castlake.queries.inputs import new_warehouse, read, read_by_name, warehouse_with
+from castlake.runtime.scratch import bounded_tasks
 from castlake.sources.tables import materialize_table
 
 RECOVERY_POINT = datetime.datetime(2026, 3, 2, tzinfo=datetime.timezone.utc)
@@ -51,14 +52,18 @@ def fold_change_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def film_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every version of each film with the period in which it held."""
-    history = version_history(*read(spark, data_dir, FILMS, FILM_CHANGES), FILMS)
-    return materialize_table(history, new_warehouse(spark), "film_history")
+    tables = read(spark, data_dir, FILMS, FILM_CHANGES)
+    with bounded_tasks(*tables):
+        history = version_history(*tables, FILMS)
+        return materialize_table(history, new_warehouse(spark), "film_history")
 
 
 def cast_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every period in which each actor was credited on each film."""
-    history = version_history(*read(spark, data_dir, FILM_ACTORS, CAST_CHANGES), FILM_ACTORS)
-    return materialize_table(history, new_warehouse(spark), "cast_history")
+    tables = read(spark, data_dir, FILM_ACTORS, CAST_CHANGES)
+    with bounded_tasks(*tables):
+        history = version_history(*tables, FILM_ACTORS)
+        return materialize_table(history, new_warehouse(spark), "cast_history")
 
 
 def films_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,8 @@ SIZED_QUERIES = [
     "top_actors_per_category",
     "refresh_film_ratings",
     "near_duplicate_casts",
+    "cast_history",
+    "film_history",
 ]
 
 
