@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from castlake.functions.scalar import coalesce_default
-from castlake.learning.evidence import SMOOTHING, is_of_kind
-from castlake.operators.skew import HotKeys, skew_join
+from castlake.learning.evidence import SMOOTHING, is_of_kind, with_clue_values
+from castlake.operators.skew import skew_join
 from castlake.runtime.folders import Folder
 from castlake.runtime.scratch import materialize, save
 from castlake.sources.commits import CommitLog
@@ -45,23 +45,26 @@ class ClueModel:
         )
         averages = known.metrics["means"] if known.count else [default] * len(targets)
         means = dict(zip(targets, averages))
-        centered = known.rows.withColumns({name: F.col(name) - means[name] for name in targets})
-        seen = materialize(skew_join(clues, centered, "film_id"))
+        seen = materialize(skew_join(clues, known.rows, "film_id"))
         totals = materialize(
             seen.groupBy("clue").agg(
                 F.count("*").alias("films"), *(F.sum(name).alias(f"{name}_sum") for name in targets)
             )
         )
 
+        # Plain values and sums compress far better, so the means come off after the shuffles.
+        values = {name: F.col(name) - means[name] for name in targets}
+        sums = {f"{t}_sum": F.col(f"{t}_sum") - F.col("films") * means[t] for t in targets}
         weights = dict.fromkeys(kinds, 0.0)
         if known.metrics["spread"]:
-            weights = _fit_weights(skew_join(seen, totals, "clue"), targets, kinds)
-        effects = [(F.col(f"{t}_sum") / (F.col("films") + SMOOTHING)).alias(t) for t in targets]
+            centered = with_clue_values(seen, totals, clues).withColumns(values | sums)
+            weights = _fit_weights(centered, targets, kinds)
+        effects = [(sums[f"{t}_sum"] / (F.col("films") + SMOOTHING)).alias(t) for t in targets]
         return ClueModel(means, weights, totals.select("clue", *effects))
 
     def predict(self, films: DataFrame, clues: DataFrame) -> DataFrame:
         """Add one column per target to ``films``. Clues that training never saw have no effect."""
-        own = skew_join(clues, films.select("film_id"), "film_id", "left_semi")
+        own = materialize(skew_join(clues, films.select("film_id"), "film_id", "left_semi"))
         shifts = [
             sum(
                 weight * _mean_of_kind(kind, coalesce_default(target, 0.0))
@@ -69,7 +72,7 @@ class ClueModel:
             ).alias(target)
             for target in self.means
         ]
-        found = HotKeys(clues, "clue").join(own, self.effects, "left")
+        found = with_clue_values(own, self.effects, clues)
         return films.join(found.groupBy("film_id").agg(*shifts), "film_id", "left").withColumns(
             {name: mean + coalesce_default(name, 0.0) for name, mean in self.means.items()}
         )

@@ -24,6 +24,7 @@ SIZED_QUERIES = [
     "near_duplicate_casts",
     "cast_history",
     "film_history",
+    "predict_certificate",
 ]
 
 
