@@ -73,12 +73,16 @@ def extract_main_text(
     def without_template(found: Column) -> Column:
         deleted, texts = coalesce_default(found["positions"], F.array()), F.col(blocks)
         kept = F.array_except(F.transform(texts, lambda _, position: position), deleted)
-        lines = F.transform(kept, lambda position: texts[position]["text"])
+        lines = F.transform(kept, lambda position: texts[position])
         text = F.array_join(F.array_remove(lines, ""), "\n")
         return F.struct(text.alias("text"), F.size(deleted).alias("template_blocks"))
 
-    templates = _template_positions(outlines, anywhere, in_articles)
-    extracted = with_lookup(parsed, key, templates, without_template).drop(blocks)
+    # There is a verdict for nearly every page, and their stored size understates their memory.
+    templates = _template_positions(outlines, anywhere, in_articles).hint("merge")
+    page = spare_name(pages, "page")
+    texts = parsed.withColumns({page: F.struct(*named(key)), blocks: F.col(blocks)["text"]})
+    of_page = {name: F.col(page)[name] for name in key}
+    extracted = with_lookup(texts, of_page, templates, without_template).drop(blocks, page)
     return extracted.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
