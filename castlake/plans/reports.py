@@ -36,6 +36,7 @@ def rating_category_counts(films: DataFrame) -> DataFrame:
     return group_count(banded, "rating_category", "film_count")
 
 
+@bounded_job
 def actor_ratings(actors: DataFrame, film_actors: DataFrame, films: DataFrame) -> DataFrame:
     """Each actor's number of films, their mean score, first and last release, and best film."""
     details = films.select("film_id", "release_date", "user_rating")

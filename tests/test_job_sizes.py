@@ -25,6 +25,7 @@ SIZED_QUERIES = [
     "cast_history",
     "film_history",
     "predict_certificate",
+    "actor_ratings",
 ]
 
 
