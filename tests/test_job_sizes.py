@@ -26,6 +26,7 @@ SIZED_QUERIES = [
     "film_history",
     "predict_certificate",
     "actor_ratings",
+    "predict_user_rating",
 ]
 
 
