@@ -39,6 +39,7 @@ def costar_pairs(film_actors: DataFrame, films: DataFrame) -> DataFrame:
     )
 
 
+@bounded_job
 def similar_films(film_actors: DataFrame, films: DataFrame, n: int = 5) -> DataFrame:
     """For each film, the ``n`` films that share the most actors with it, and at least two."""
     known = films.select("film_id")

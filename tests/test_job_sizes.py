@@ -27,6 +27,7 @@ SIZED_QUERIES = [
     "predict_certificate",
     "actor_ratings",
     "predict_user_rating",
+    "similar_films",
 ]
 
 
