@@ -17,7 +17,7 @@ from castlake.operators.profiling import exact_percentiles
 from castlake.operators.relational import group_count, labeled, union_all
 from castlake.operators.skew import HotKeys
 from castlake.operators.temporal import as_of_join
-from castlake.runtime.scratch import materialize
+from castlake.runtime.scratch import bounded_tasks, materialize
 from castlake.schema import TableSpec
 
 # What the source tables should meet beyond their keys and required columns.
@@ -41,7 +41,8 @@ def dangling_rows(
             child = tables[spec.name].select(*shown)
             rows = check_foreign_key(child, column.name, tables[parent], key)
             broken.append(labeled(rows, table_name=spec.name, column_name=column.name))
-    return union_all(broken)
+    with bounded_tasks(*tables.values()):
+        return materialize(union_all(broken))
 
 
 def audit_loads(loaded: DataFrame) -> DataFrame:
