@@ -29,6 +29,7 @@ SIZED_QUERIES = [
     "predict_user_rating",
     "similar_films",
     "check_foreign_keys",
+    "run_elt",
 ]
 
 
