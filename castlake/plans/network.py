@@ -28,6 +28,7 @@ def shared_actor_paths(films: DataFrame, film_actors: DataFrame, title: str) ->
     return shared_member_join(film_actors, details, "film_id", "actor_id", origins)
 
 
+@bounded_job
 def costar_pairs(film_actors: DataFrame, films: DataFrame) -> DataFrame:
     """Actors who share at least two existing films, with the mean score of those films."""
     scores = films.select("film_id", score_units().alias("weight"))

@@ -30,6 +30,7 @@ SIZED_QUERIES = [
     "similar_films",
     "check_foreign_keys",
     "run_elt",
+    "costar_pairs",
 ]
 
 
