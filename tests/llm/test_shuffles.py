@@ -2,6 +2,9 @@
 
 import re
 
+from pyspark.sql import functions as F
+
+from castlake.llm.queries import texts_without_fuzzy_lines
 from castlake.llm.site_templates import extract_main_text
 from tests.support import physical_plan, rows, table
 
@@ -12,3 +15,12 @@ def test_pages_meet_their_verdicts_without_block_hashes_or_a_broadcast(spark):
     plan = physical_plan(extracted)
     assert "Broadcast" not in plan and not re.search(r"Exchange .*subtree", plan)
     assert rows(extracted.select("text")) == [(f"Story {n}",) for n in range(4)]
+
+
+def test_the_line_query_runs_no_python_on_executors(spark, tmp_path, monkeypatch):
+    line = "The harbour office opens at nine and closes when the last ferry of the day has left."
+    docs = table(spark, "doc_id bigint, text string", [(1, line), (2, f"{line}!")])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    monkeypatch.delattr(F, "arrow_udf")
+    cleaned = texts_without_fuzzy_lines(spark, str(tmp_path))
+    assert rows(cleaned.select("doc_id", "text")) == [(1, line), (2, "")]
