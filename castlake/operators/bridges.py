@@ -83,10 +83,17 @@ def member_totals(
     places = _places(entities.schema[measure].dataType)
     measured = entities.where(F.col(measure).isNotNull())
     units = measured.select(*by_entity.key, to_units(measure, places).alias("_units"))
+    links = by_entity.join(bridge.select(*by_entity.key, member_key), units)
+    return measure_totals(links, member_key, "_units")
+
+
+def measure_totals(links: DataFrame, member_key: str, measure: str) -> DataFrame:
+    """:func:`member_totals` from links that already carry their entity's measure."""
+    units = to_units(measure, _places(links.schema[measure].dataType))
     return (
-        by_entity.join(bridge.select(*by_entity.key, member_key), units)
+        links.where(F.col(measure).isNotNull())
         .groupBy(member_key)
-        .agg(F.sum("_units").alias("measure_units"), F.count("*").alias("measure_count"))
+        .agg(F.sum(units).alias("measure_units"), F.count("*").alias("measure_count"))
     )
 
 

@@ -48,9 +48,14 @@ def not_yet_applied(changes: DataFrame, applied: DataFrame, key: Sequence[str])
 
 def without_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key doesn't occur in ``keys``. Here a null key equals a null key."""
-    others = keys.select(*(F.col(name).alias(f"_other_{name}") for name in key))
-    same_key = all_of(F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in key)
-    return rows.join(others, same_key, "left_anti")
+    return rows.join(*_other_keys(keys, key), "left_anti")
+
+
+def mark_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str], name: str) -> DataFrame:
+    """Add whether the row's key is among ``keys``, which have each once. Nulls are equal."""
+    others, same_key = _other_keys(keys, key)
+    joined = rows.join(others.withColumn(name, F.lit(True)), same_key, "left")
+    return joined.select(*rows.columns, F.col(name).isNotNull().alias(name))
 
 
 def apply_changes(table: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -124,6 +129,12 @@ def change_order() -> list[Column]:
     return [F.col("change_id").isNotNull().cast("int"), coalesce_default("change_id", 0)]
 
 
+def _other_keys(keys: DataFrame, key: Sequence[str]) -> tuple[DataFrame, Column]:
+    """The key columns under other names, and the condition on which a row joins them."""
+    others = keys.select(*(F.col(name).alias(f"_other_{name}") for name in key))
+    return others, all_of(F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in key)
+
+
 def _transitions(table: DataFrame, feed: DataFrame, spec: TableSpec, groups: HotKeys) -> DataFrame:
     """Each row of ``table`` and each distinct change as a ``state``, with the ``previous`` one."""
     present = ~is_delete()

@@ -1,9 +1,9 @@
-"""Finding the rows of some keys in a large table that is stored in the order of its key."""
+"""Finding the rows of some keys in a large table that is stored in sorted buckets of its key."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from castlake.operators.skew import skew_join
+from castlake.sources.buckets import KeyedTable
 
 # Up to this many keys become a filter that skips Parquet pages. More are joined, to the same
 # result.
@@ -14,17 +14,17 @@ class KeyFilter:
     """The values of the integer column ``key`` in a stored table of ``keys``."""
 
     def __init__(self, keys: DataFrame, key: str):
-        self._key = key
+        self.key = key
         self._keys = keys.select(key).dropna().distinct()
         listed = [value for (value,) in self._keys.take(MAX_LISTED_KEYS + 1)]
         self._listed = listed if len(listed) <= MAX_LISTED_KEYS else None
 
-    def narrow(self, rows: DataFrame) -> DataFrame:
+    def narrow(self, table: KeyedTable) -> KeyedTable:
         """At least the rows that have one of the keys, without a shuffle."""
-        return rows if self._listed is None else rows.where(F.col(self._key).isin(self._listed))
+        return table if self._listed is None else table.where(F.col(self.key).isin(self._listed))
 
-    def select_from(self, rows: DataFrame) -> DataFrame:
+    def select_from(self, table: KeyedTable) -> DataFrame:
         """Exactly the rows that have one of the keys."""
         if self._listed is None:
-            return skew_join(rows, self._keys, self._key, "left_semi")
-        return self.narrow(rows)
+            return table.join(self._keys, "left_semi").select(*table.rows().columns)
+        return self.narrow(table).rows()

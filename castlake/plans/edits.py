@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from castlake.operators.changes import LAST_CHANGE, live_rows, without_keys
+from castlake.operators.lookups import KeyFilter
 from castlake.operators.relational import latest_per_key, union_all
+from castlake.runtime.sizing import partitions_for
+from castlake.sources.buckets import Buckets, KeyedTable
 from castlake.sources.warehouse import Warehouse
 
 _EDIT_NUMBER = "_edit"
@@ -23,19 +26,43 @@ def edits_of(name: str) -> str:
     return f"{name}_edits"
 
 
-def current_rows(warehouse: Warehouse, name: str) -> DataFrame:
-    """The table with the edits applied that aren't folded into it yet."""
-    stored, log = warehouse.read(name), _edit_notes(warehouse, name)
-    folded = warehouse.notes(name).get("folded_edit", 0)
-    waiting = log.get("last_edit", folded) - folded
+def current_rows(warehouse: Warehouse, name: str, only: KeyFilter | None = None) -> DataFrame:
+    """The table, or ``only`` some keys, with the edits applied that aren't folded into it yet."""
+
+    def read(table: str) -> DataFrame:
+        if only is None:
+            return warehouse.read(table)
+        return only.select_from(warehouse.read_by(table, only.key))
+
+    stored, log = read(name), _edit_notes(warehouse, name)
+    folded, waiting = _backlog(warehouse, name, log)
     if not waiting:
         return stored
-    edits = warehouse.read(edits_of(name)).where(F.col(_EDIT_NUMBER) > folded)
+    edits = read(edits_of(name)).where(F.col(_EDIT_NUMBER) > folded)
     latest = edits if waiting == 1 else latest_per_key(edits, log["key"], _EDIT_NUMBER)
     untouched = without_keys(stored, edits, log["key"])
     return union_all([untouched, live_rows(latest).drop(_EDIT_NUMBER)])
 
 
+def current_rows_by(warehouse: Warehouse, name: str, key: str) -> KeyedTable:
+    """:func:`current_rows` of a table that is merged by ``key`` alone, left in their buckets."""
+    stored = warehouse.read_by(name, key)
+    folded, waiting = _backlog(warehouse, name, _edit_notes(warehouse, name))
+    if not waiting:
+        return stored
+    edits = warehouse.read(edits_of(name)).where(F.col(_EDIT_NUMBER) > folded)
+    beside = stored.buckets.colocated(edits)
+    latest = beside if waiting == 1 else latest_per_key(beside, key, _EDIT_NUMBER)
+    # A join in which nulls are equal can't use the buckets, so they are compared apart.
+    is_null = F.col(key).isNull()
+    parts = [
+        stored.where(~is_null).join(edits.select(key), "left_anti"),
+        without_keys(stored.rows().where(is_null), edits.where(is_null), [key]),
+        live_rows(latest).drop(_EDIT_NUMBER),
+    ]
+    return KeyedTable(stored.buckets, [(rows, stored.buckets) for rows in parts])
+
+
 def merge_rows(
     warehouse: Warehouse, name: str, rows: DataFrame, key: Sequence[str], **notes: Any
 ) -> None:
@@ -69,12 +96,20 @@ def add_rows(warehouse: Warehouse, name: str, rows: DataFrame, **notes: Any) ->
     return notes
 
 
-def rewrite_table(warehouse: Warehouse, name: str, rows: DataFrame) -> None:
-    """Replace the current rows. Unlike a reload, this remembers which changes were applied."""
+def rewrite_table(
+    warehouse: Warehouse, name: str, rows: DataFrame, buckets: Buckets | None = None
+) -> None:
+    """Replace the current rows. Unlike a reload, this remembers which changes were applied.
+
+    Unless it gets new ``buckets``, the table keeps its own, in a number that grows with it.
+    """
+    if buckets is None and (own := warehouse.buckets(name)):
+        grown = Buckets(own.column, max(own.count, partitions_for(rows)))
+        buckets = grown.sparing_hot_keys(warehouse.read(name))
     notes = dict(warehouse.notes(name))
     if log := _edit_notes(warehouse, name):
         notes |= {"load": log["load"], "folded_edit": log["last_edit"]}
-    warehouse.replace(name, rows, **notes)
+    warehouse.replace(name, rows, buckets=buckets, **notes)
 
 
 def fold_edits(warehouse: Warehouse, name: str, rows: DataFrame) -> None:
@@ -107,6 +142,12 @@ def _edit_notes(warehouse: Warehouse, name: str) -> Mapping[str, Any]:
     return notes if "load" in notes and notes["load"] == _load(warehouse, name) else {}
 
 
+def _backlog(warehouse: Warehouse, name: str, log: Mapping[str, Any]) -> tuple[int, int]:
+    """The number of the table's last folded edit, and how many have followed it."""
+    folded = warehouse.notes(name).get("folded_edit", 0)
+    return folded, log.get("last_edit", folded) - folded
+
+
 def _load(warehouse: Warehouse, name: str) -> int:
     """The version at which the table was last loaded in full."""
     return warehouse.notes(name).get("load") or warehouse.replaced_at(name)

@@ -133,20 +133,25 @@ def cast_summaries(
 ) -> DataFrame:
     """Per credited film id, its cast's names, number and summed :func:`actor_totals`."""
     # Names and totals are joined first, so that the links, the largest table, meet both at once.
-    named = actors.select("actor_id", "actor_name", F.lit(True).alias("exists"))
-    per_actor = named.join(totals, "actor_id", "full")
+    per_actor = actor_names(actors).join(totals, "actor_id", "full")
     credits = skew_join(links.select(*FILM_ACTORS.names), per_actor, "actor_id")
-    return by_film.colocated(credits).groupBy("film_id").agg(
-        sorted_list("actor_name").alias("actors"),
-        F.count("exists").alias("actor_count"),
-        *summed_totals(),
-    )
+    return by_film.colocated(credits).groupBy("film_id").agg(*cast_listing(), *summed_totals())
+
+
+def actor_names(actors: DataFrame) -> DataFrame:
+    """What a credit needs of its actor for :func:`cast_listing`."""
+    return actors.select("actor_id", "actor_name", F.lit(True).alias("exists"))
+
+
+def cast_listing() -> list[Column]:
+    """Aggregate a film's credits into the names and the number of its actors."""
+    return [sorted_list("actor_name").alias("actors"), F.count("exists").alias("actor_count")]
 
 
-def rating_rows(films: DataFrame, casts: DataFrame) -> DataFrame:
-    """The model's rows from films and their :func:`cast_summaries`."""
+def rating_rows(films: DataFrame, *casts: DataFrame) -> DataFrame:
+    """The model's rows from films and their :func:`cast_summaries`, in one table or several."""
     return project_columns(
-        enrich_left_join(films.select(*FILMS.names), [casts], "film_id"),
+        enrich_left_join(films.select(*FILMS.names), casts, "film_id"),
         keep=FILMS.names,
         derived={
             "rating_category": rating_category(),

@@ -3,39 +3,41 @@
 A film's cast score is a quotient of two sums over its actors' totals, and sums can be corrected by
 differences. So the totals per actor and per film are narrow ledgers to which a refresh appends its
 differences. Whole rows, with their cast lists, are written only for the films that a change names.
-The credits are kept sorted by film and, in a third ledger, by actor, so that a lookup in either
-direction skips most of them.
+The credits are kept by film and, in a third ledger, by actor. All these tables lie in sorted
+buckets of their key, so a refresh shuffles only the rows that its changes reach.
 
 A refresh first stores its edits with the versions of all tables, and derives every write from
 those. After a stop, the next refresh makes the missing writes in the same way.
 """
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from castlake.catalog import ACTORS, FILM_ACTORS, FILMS
-from castlake.functions.scalar import any_of
-from castlake.operators.bridges import TOTALS
-from castlake.operators.changes import DELETED, LAST_CHANGE, apply_changes
+from castlake.functions.scalar import any_of, coalesce_default
+from castlake.operators.bridges import TOTALS, measure_totals
+from castlake.operators.changes import DELETED, LAST_CHANGE, apply_changes, live_rows, mark_keys
 from castlake.operators.lookups import KeyFilter
 from castlake.operators.relational import filter_equals, labeled, union_all
 from castlake.operators.skew import HotKeys, skew_join
-from castlake.plans.edits import current_rows, edits_of, merge_rows, rewrite_table
+from castlake.plans.edits import current_rows, current_rows_by, edits_of, merge_rows, rewrite_table
 from castlake.plans.incremental import pending_changes
 from castlake.plans.models import (
     FILM_RATINGS,
     MODELS,
-    actor_totals,
+    actor_names,
+    cast_listing,
     cast_mean,
-    cast_summaries,
     rating_rows,
 )
-from castlake.runtime.concurrency import run_together
+from castlake.runtime.concurrency import run_for_each, run_together
 from castlake.runtime.scratch import bounded_tasks, materialize, save, scratch_scope
-from castlake.sources.tables import materialize_table
+from castlake.runtime.sizing import partitions_for
+from castlake.schema import TableSpec
+from castlake.sources.buckets import Buckets
 from castlake.sources.warehouse import Warehouse
 
 ACTOR_TOTALS = "actor_score_totals"
@@ -51,6 +53,7 @@ LEDGER_KEYS = {
     CREDITS_BY_ACTOR: ["actor_id", "film_id"],
 }
 
+_AMOUNTS = {ACTOR_TOTALS: TOTALS, FILM_TOTALS: TOTALS, CREDITS_BY_ACTOR: ("copies",)}
 _EDITED = (FILMS.name, FILM_ACTORS.name, FILM_RATINGS)
 _OUTPUTS = (*map(edits_of, _EDITED), *LEDGER_KEYS)
 _WATCHED = (*_OUTPUTS, *_EDITED, ACTORS.name, edits_of(ACTORS.name))
@@ -60,45 +63,38 @@ logger = logging.getLogger(__name__)
 
 def read_film_ratings(warehouse: Warehouse) -> DataFrame:
     """The stored model as of its last refresh."""
-    rows = current_rows(warehouse, FILM_RATINGS)
     if not warehouse.notes(FILM_RATINGS).get("is_tracked"):
-        return rows
-    scored = rows.join(balance(warehouse.read(FILM_TOTALS), FILM_TOTALS), "film_id", "left")
-    return scored.withColumn("avg_actor_rating", cast_mean(rows)).select(*rows.columns)
+        return current_rows(warehouse, FILM_RATINGS)
+    model = current_rows_by(warehouse, FILM_RATINGS, "film_id")
+    ledger, by_film = warehouse.read_by(FILM_TOTALS, "film_id"), model.buckets
+    sums = [balance(by_film.colocated(entries), FILM_TOTALS) for entries, _ in ledger.parts]
+    return union_all(_with_cast_mean(rows, sums, by_film) for rows, _ in model.parts)
 
 
-def track_film_ratings(warehouse: Warehouse) -> None:
+def track_film_ratings(warehouse: Warehouse, inputs: Sequence[DataFrame] = ()) -> None:
     """Make ``film_ratings`` and its ledgers reflect the stored inputs.
 
-    That takes a full build only the first time, and after another job has written an input.
+    That takes a full build only the first time, and after another job has written an input. New
+    ``inputs``, in the order of ``MODEL_INPUTS``, are first loaded straight into their buckets.
     """
     warehouse = warehouse.tagged(None)
-    if finish_last_refresh(warehouse):
+    if not inputs and finish_last_refresh(warehouse):
         return
     logger.info("%s doesn't reflect its stored inputs and is built in full", FILM_RATINGS)
-    films, links, actors = _read_inputs(warehouse)
-
-    def store_model() -> None:
-        by_film = HotKeys(links, "film_id")
-        totals = actor_totals(films, links, by_film).sortWithinPartitions("actor_id")
-        totals = materialize_table(totals, warehouse, ACTOR_TOTALS)
-        rows = rating_rows(films, cast_summaries(links, actors, totals, by_film))
-        of_casts = skew_join(links, totals, "actor_id").drop("actor_id")
-        run_together(
-            warehouse.spark,
-            lambda: warehouse.replace(FILM_TOTALS, balance(of_casts, FILM_TOTALS)),
-            lambda: MODELS[FILM_RATINGS].store(rows, warehouse, is_tracked=True),
-        )
-
-    in_film_order = current_rows(warehouse, FILM_ACTORS.name).sortWithinPartitions("film_id")
-    by_actor = links.withColumn("copies", F.lit(1).cast("bigint")).sortWithinPartitions("actor_id")
-    with bounded_tasks(films, links, actors):
-        run_together(
-            warehouse.spark,
-            store_model,
-            lambda: warehouse.replace(CREDITS_BY_ACTOR, by_actor),
-            lambda: rewrite_table(warehouse, FILM_ACTORS.name, in_film_order),
-        )
+    stored = (current_rows(warehouse, spec.name) for spec in MODEL_INPUTS)
+    tables = dict(zip(MODEL_INPUTS, inputs or stored, strict=True))
+
+    def store_input(spec: TableSpec) -> None:
+        buckets = Buckets(spec.key[0], count).sparing_hot_keys(tables[spec])
+        if inputs:
+            warehouse.replace(spec.name, tables[spec], buckets=buckets)
+        else:
+            rewrite_table(warehouse, spec.name, tables[spec], buckets)
+
+    with bounded_tasks(*tables.values()):
+        count = partitions_for(union_all(df.select(*spec.names) for spec, df in tables.items()))
+        run_for_each(warehouse.spark, tables, store_input)
+        _build(warehouse, Buckets("film_id", count), Buckets("actor_id", count))
     mark_as_refreshed(warehouse)
 
 
@@ -141,12 +137,43 @@ def mark_as_refreshed(warehouse: Warehouse) -> None:
 
 def balance(entries: DataFrame, ledger: str) -> DataFrame:
     """The sums of a ledger's entries, for the keys whose entries don't cancel out."""
-    key = LEDGER_KEYS[ledger]
-    amounts = [name for name in entries.columns if name not in key]
+    key, amounts = LEDGER_KEYS[ledger], _AMOUNTS[ledger]
     sums = entries.groupBy(*key).agg(*(F.sum(name).alias(name) for name in amounts))
     return sums.where(any_of(F.col(name) != 0 for name in amounts))
 
 
+def _with_cast_mean(rows: DataFrame, sums: Sequence[DataFrame], by_film: Buckets) -> DataFrame:
+    """The model's rows with the cast score to which their totals in all of ``sums`` add up."""
+    scored = rows.withColumns(dict.fromkeys(TOTALS, F.lit(0)))
+    added = {name: F.col(name) + coalesce_default(f"_more.{name}", 0) for name in TOTALS}
+    for totals in sums:
+        more = totals.select("film_id", F.struct(*TOTALS).alias("_more"))
+        scored = by_film.join(scored, more, "left").withColumns(added).drop("_more")
+    return scored.withColumn("avg_actor_rating", cast_mean(rows)).drop(*TOTALS)
+
+
+def _build(warehouse: Warehouse, by_film: Buckets, by_actor: Buckets) -> None:
+    films, links, actors = (warehouse.read_by(spec.name, spec.key[0]) for spec in MODEL_INPUTS)
+
+    # The scores travel with the credits, so that the totals are summed without another shuffle.
+    scored = links.join(films.rows().select("film_id", "user_rating"), "left").select(
+        *FILM_ACTORS.names,
+        F.lit(1).cast("bigint").alias("copies"),
+        F.col("user_rating").alias("opening_score"),
+    )
+    warehouse.replace(CREDITS_BY_ACTOR, scored, buckets=by_actor.sparing_hot_keys(links.rows()))
+    credits = warehouse.read_by(CREDITS_BY_ACTOR, "actor_id")
+    careers = (measure_totals(rows, "actor_id", "opening_score") for rows, _ in credits.parts)
+    warehouse.replace(ACTOR_TOTALS, union_all(careers), buckets=by_actor)
+
+    of_casts = credits.join(warehouse.read_by(ACTOR_TOTALS, "actor_id").rows())
+    warehouse.replace(FILM_TOTALS, balance(of_casts, FILM_TOTALS), buckets=by_film)
+    named = by_film.colocated(credits.join(actor_names(actors.rows())))
+    casts = named.groupBy("film_id").agg(*cast_listing())
+    rows = rating_rows(films.rows(), casts, warehouse.read_by(FILM_TOTALS, "film_id").rows())
+    MODELS[FILM_RATINGS].store(rows, warehouse, buckets=by_film, is_tracked=True)
+
+
 def _apply_stored_edits(warehouse: Warehouse) -> None:
     spark, run = warehouse.spark, _last_run(warehouse)
     before = warehouse.as_of(warehouse.notes(LAST_REFRESH)["versions"])
@@ -155,36 +182,36 @@ def _apply_stored_edits(warehouse: Warehouse) -> None:
         filter_equals(edits, "table", spec.name).select(*spec.names, LAST_CHANGE, DELETED)
         for spec in (FILMS, FILM_ACTORS)
     )
-    films, links, actors = _read_inputs(before)
     edited_films = KeyFilter(edits, "film_id")
+    films, links = (
+        current_rows(before, spec.name, edited_films).select(*spec.names)
+        for spec in (FILMS, FILM_ACTORS)
+    )
     old_films, old_casts, *_ = run_together(
         spark,
-        lambda: materialize(edited_films.select_from(films)),
-        lambda: materialize(edited_films.select_from(links)),
+        lambda: materialize(films),
+        lambda: materialize(mark_keys(links, link_edits, FILM_ACTORS.key, "is_edited")),
         lambda: merge_rows(run, FILMS.name, film_edits, FILMS.key),
         lambda: merge_rows(run, FILM_ACTORS.name, link_edits, FILM_ACTORS.key),
     )
-    new_films = apply_changes(old_films, film_edits, FILMS.key)
-    new_casts = apply_changes(old_casts, link_edits, FILM_ACTORS.key)
-    credited = union_all([old_casts, link_edits])
-    by_film = HotKeys(credited, "film_id")
+    new_films = materialize(apply_changes(old_films, film_edits, FILMS.key))
+    kept, withdrawn, added = (
+        casts.select(*FILM_ACTORS.names, F.lit(1).alias("copies"))
+        for casts in (
+            old_casts.where("NOT is_edited"),
+            old_casts.where("is_edited"),
+            live_rows(link_edits),
+        )
+    )
 
     def list_casts_again() -> None:
-        named = KeyFilter(credited, "actor_id").select_from(actors)
-        casts = cast_summaries(new_casts, named, before.read(ACTOR_TOTALS).limit(0), by_film)
-        rows = rating_rows(new_films, casts).drop("avg_actor_rating")
+        rows = _listed_rows(before, new_films, union_all([kept, added]))
         deleted = film_edits.where(DELETED).select("film_id", DELETED)
         merge_rows(run, FILM_RATINGS, union_all([rows, deleted]), FILMS.key)
 
     def post_differences() -> None:
-        sides = ((new_films, new_casts), (old_films, old_casts))
-        totals = [actor_totals(*side, by_film) for side in sides]
-        credits = [casts.withColumn("copies", F.lit(1)) for _, casts in sides]
-        shifts, moves = run_together(
-            spark,
-            lambda: materialize(_difference(*totals, ACTOR_TOTALS)),
-            lambda: materialize(_difference(*credits, CREDITS_BY_ACTOR)),
-        )
+        moves = materialize(_difference(added, withdrawn, CREDITS_BY_ACTOR))
+        shifts = materialize(_actor_shifts(old_films, new_films, old_casts, moves))
         run_together(
             spark,
             lambda: run.append(FILM_TOTALS, _film_shifts(before, shifts, moves)),
@@ -195,20 +222,42 @@ def _apply_stored_edits(warehouse: Warehouse) -> None:
     run_together(spark, list_casts_again, post_differences)
 
 
+def _listed_rows(before: Warehouse, films: DataFrame, credits: DataFrame) -> DataFrame:
+    """The model's rows without their cast score, which is read from its ledger."""
+    actors = KeyFilter(credits, "actor_id").narrow(current_rows_by(before, ACTORS.name, "actor_id"))
+    named = actors.buckets.sparing_hot_keys(credits).join(credits, actor_names(actors.rows()))
+    casts = HotKeys(credits, "film_id").colocated(named).groupBy("film_id").agg(*cast_listing())
+    unscored = casts.withColumns(dict.fromkeys(TOTALS, F.lit(0)))
+    return rating_rows(films, unscored).drop("avg_actor_rating")
+
+
 def _difference(new: DataFrame, old: DataFrame, ledger: str) -> DataFrame:
-    key = LEDGER_KEYS[ledger]
-    taken_back = old.withColumns({name: -F.col(name) for name in old.columns if name not in key})
-    return balance(union_all([new, taken_back]), ledger).sortWithinPartitions(*key)
+    taken_back = old.withColumns({name: -F.col(name) for name in _AMOUNTS[ledger]})
+    return balance(union_all([new, taken_back]), ledger).sortWithinPartitions(*LEDGER_KEYS[ledger])
+
+
+def _actor_shifts(
+    old_films: DataFrame, new_films: DataFrame, old_casts: DataFrame, moves: DataFrame
+) -> DataFrame:
+    """An old credit passes on its film's change of score; an added or withdrawn one, the score."""
+    old, new = (measure_totals(films, "film_id", "user_rating") for films in (old_films, new_films))
+    rescored = skew_join(old_casts, _difference(new, old, FILM_TOTALS), "film_id")
+    passed_on = [rescored.withColumn("copies", F.lit(1)), skew_join(moves, new, "film_id")]
+    return _posted(passed_on, ACTOR_TOTALS).sortWithinPartitions("actor_id")
 
 
 def _film_shifts(before: Warehouse, shifts: DataFrame, moves: DataFrame) -> DataFrame:
     """An old credit passes on its actor's shift; an added or withdrawn one, the whole new total."""
-    careers = KeyFilter(shifts, "actor_id").narrow(before.read(CREDITS_BY_ACTOR))
-    old_totals = KeyFilter(moves, "actor_id").select_from(before.read(ACTOR_TOTALS))
+    careers = KeyFilter(shifts, "actor_id").narrow(before.read_by(CREDITS_BY_ACTOR, "actor_id"))
+    old_totals = KeyFilter(moves, "actor_id").select_from(before.read_by(ACTOR_TOTALS, "actor_id"))
     new_totals = balance(union_all([old_totals, shifts]), ACTOR_TOTALS)
-    passed_on = [skew_join(careers, shifts, "actor_id"), skew_join(moves, new_totals, "actor_id")]
-    amounts = [(F.col(name) * F.col("copies")).alias(name) for name in TOTALS]
-    return balance(union_all(passed_on).select("film_id", *amounts), FILM_TOTALS)
+    return _posted([careers.join(shifts), skew_join(moves, new_totals, "actor_id")], FILM_TOTALS)
+
+
+def _posted(credits: Sequence[DataFrame], ledger: str) -> DataFrame:
+    """A ledger's entries for credits that each pass on their totals once per copy."""
+    amounts = {name: F.col(name) * F.col("copies") for name in TOTALS}
+    return balance(union_all(credits).withColumns(amounts), ledger)
 
 
 def _read_inputs(warehouse: Warehouse) -> list[DataFrame]:

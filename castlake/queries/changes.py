@@ -34,8 +34,8 @@ def merge_cast_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_film_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the main model, then update it from both feeds without rebuilding it."""
-    warehouse = warehouse_with(spark, data_dir, *refresh.MODEL_INPUTS)
-    refresh.track_film_ratings(warehouse)
+    warehouse = new_warehouse(spark)
+    refresh.track_film_ratings(warehouse, read(spark, data_dir, *refresh.MODEL_INPUTS))
     refresh.refresh_film_ratings(warehouse, *read(spark, data_dir, FILM_CHANGES, CAST_CHANGES))
     return refresh.read_film_ratings(warehouse)
 

@@ -30,8 +30,8 @@ def stream_film_replica(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_film_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main model, kept current from both change streams."""
-    warehouse = warehouse_with(spark, data_dir, *MODEL_INPUTS)
-    track_film_ratings(warehouse)
+    warehouse = new_warehouse(spark)
+    track_film_ratings(warehouse, read(spark, data_dir, *MODEL_INPUTS))
     job = partial(replicas.start_film_ratings, warehouse)
     _replay(spark, data_dir, job, FILM_CHANGES, CAST_CHANGES)
     return read_film_ratings(warehouse)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import copy
 from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import asdict, dataclass
 from typing import Any
 
@@ -12,13 +13,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from castlake.runtime.folders import Folder
+from castlake.runtime.sizing import partitions_for
+from castlake.sources.buckets import Buckets, KeyedTable
 from castlake.sources.commits import CommitLog
 from castlake.sources.tables import MissingTable
 
 
 @dataclass(frozen=True)
 class _Version:
-    """A table as of one commit. ``replaced_at`` is the number of its last replacement."""
+    """A table as of one commit. ``replaced_at`` is the number of its last replacement.
+
+    ``buckets`` are the column and the count by which the first folder is divided, if it is.
+    """
 
     number: int
     replaced_at: int
@@ -26,6 +32,7 @@ class _Version:
     folders: Sequence[str]
     notes: Mapping[str, Any]
     tag: str | None
+    buckets: tuple[str, int] | None = None
 
 
 _NO_VERSION = _Version(0, 1, StructType().jsonValue(), (), {}, None)
@@ -79,6 +86,10 @@ class Warehouse:
     def notes(self, name: str) -> Mapping[str, Any]:
         return self._current(name).notes
 
+    def buckets(self, name: str) -> Buckets | None:
+        stored = self._current(name).buckets
+        return Buckets(*stored) if stored else None
+
     def has_written(self, name: str) -> bool:
         """Whether the run with this warehouse's tag has written the table."""
         return self._is_done(self._current(name))
@@ -90,15 +101,42 @@ class Warehouse:
         reader = self.spark.read.schema(StructType.fromJson(current.schema))
         return reader.parquet(*map(self._log(name).path, current.folders))
 
-    def replace(self, name: str, df: DataFrame, **notes: Any) -> None:
-        """Make ``df`` the table's contents and ``notes`` its only notes."""
+    def read_by(self, name: str, key: str) -> KeyedTable:
+        """The table for joins on ``key``, which don't move the rows that are bucketed by it."""
+        current = self._current(name)
+        buckets = Buckets(*current.buckets) if current.buckets else None
+        if buckets is None or buckets.column != key:
+            rows = self.read(name)
+            buckets = Buckets(key, partitions_for(rows))
+            return KeyedTable(buckets, [(rows, buckets.sparing_hot_keys(rows))])
+        schema = StructType.fromJson(current.schema)
+        first, *others = map(self._log(name).path, current.folders)
+        parts = [(buckets.read(Folder(self.spark, first), schema), buckets)]
+        if others:
+            rows = self.spark.read.schema(schema).parquet(*others)
+            parts.append((rows, buckets.sparing_hot_keys(rows)))
+        return KeyedTable(buckets, parts)
+
+    def replace(
+        self, name: str, df: DataFrame, *, buckets: Buckets | None = None, **notes: Any
+    ) -> None:
+        """Make ``df`` the table's contents, in any ``buckets``, and ``notes`` its only notes."""
         current = self._current(name)
         if self._is_done(current):
             return
-        with self._log(name).staging() as folder:
-            df.write.parquet(folder.path)
+        bucketed, plain = buckets.split(df) if buckets else (None, df)
+        folders = []
+        with ExitStack() as staged:
+            if bucketed is not None:
+                folders.append(staged.enter_context(self._log(name).staging()))
+                buckets.write(bucketed, folders[-1])
+            if plain is not None:
+                folders.append(staged.enter_context(self._log(name).staging()))
+                plain.write.parquet(folders[-1].path)
         number, schema, tag = current.number + 1, df.schema.jsonValue(), self._tag or current.tag
-        self._commit(name, _Version(number, number, schema, [folder.name], notes, tag))
+        names = [folder.name for folder in folders]
+        division = (buckets.column, buckets.count) if buckets else None
+        self._commit(name, _Version(number, number, schema, names, notes, tag, division))
 
     def append(self, name: str, df: DataFrame, **notes: Any) -> None:
         """Add rows and notes, creating the table if need be. Only the new rows are written."""
@@ -114,7 +152,8 @@ class Warehouse:
             folders = current.folders
         if (folders, schema, tag) != (current.folders, current.schema, current.tag):
             number, notes = current.number + 1, {**current.notes, **notes}
-            self._commit(name, _Version(number, current.replaced_at, schema, folders, notes, tag))
+            since, buckets = current.replaced_at, current.buckets
+            self._commit(name, _Version(number, since, schema, folders, notes, tag, buckets))
 
     def expire(self, name: str, keep: int) -> list[str]:
         """Free all but the ``keep`` last replaced contents of a table, while no job writes it.

@@ -7,12 +7,14 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from castlake.catalog import ACTORS, FILM_ACTORS, FILM_CATEGORY, FILMS
+from castlake.catalog import ACTORS, CAST_CHANGES, FILM_ACTORS, FILM_CATEGORY, FILM_CHANGES, FILMS
 from castlake.plans.identities import judge_actor_pairs
+from castlake.plans.refresh import read_film_ratings, refresh_film_ratings, track_film_ratings
 from castlake.queries import all_queries
 from castlake.runtime import sizing
 from castlake.runtime.scratch import scratch_folder, scratch_scope
-from tests.support import film, physical_plan, rows, table
+from castlake.sources.warehouse import Warehouse
+from tests.support import at, film, physical_plan, rows, table
 
 SIZED_QUERIES = [
     "suggest_categories",
@@ -62,6 +64,42 @@ def test_shuffles_are_divided_by_the_size_of_the_input(
     assert session.conf.getAll == settings
 
 
+def shuffled_bytes(spark, job):
+    """The size of the shuffle files that a job leaves behind."""
+    disks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def files():
+        return {path for root in disks.localDirsString() for path in Path(root).rglob("*.data")}
+
+    before = files()
+    job()
+    return sum(path.stat().st_size for path in files() - before)
+
+
+def test_refreshing_and_reading_the_model_leave_its_tables_in_place(spark, tmp_path, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "false")
+    monkeypatch.setattr("castlake.operators.lookups.MAX_LISTED_KEYS", 0)
+    warehouse, ids = Warehouse(session, str(tmp_path)), range(50_000)
+    warehouse.replace("films", table(session, FILMS, [film(id_, "3.0") for id_ in ids]))
+    warehouse.replace("actors", table(session, ACTORS, [(id_, f"Actor {id_}") for id_ in ids]))
+    warehouse.replace("film_actors", table(session, FILM_ACTORS, zip(ids, ids)))
+    track_film_ratings(warehouse)
+    feeds = (
+        table(session, FILM_CHANGES, [(1, "update", *film(1, "5.0"), at(), at())]),
+        table(session, CAST_CHANGES, [(1, "insert", 2, 1, at(), at())]),
+    )
+
+    # Shuffling any one of the stored tables would take several bytes a film.
+    model = []
+    assert shuffled_bytes(session, lambda: refresh_film_ratings(warehouse, *feeds)) < len(ids)
+    refreshed = read_film_ratings(warehouse).select("film_id", "actors", "avg_actor_rating")
+    assert shuffled_bytes(session, lambda: model.extend(rows(refreshed))) < len(ids)
+    assert len(model) == len(ids)
+    assert model[1:4] == [(1, "Actor 1", 4.0), (2, "Actor 1,Actor 2", 11 / 3), (3, "Actor 3", 3.0)]
+
+
 def test_votes_are_not_shuffled_one_by_one(spark, awkward_dir, plans):
     all_queries()["suggest_categories"](spark, awkward_dir)
     [count] = [plan for plan in plans if "sum(vote" in plan]
