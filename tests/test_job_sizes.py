@@ -1,5 +1,6 @@
 """What jobs store and shuffle on the way, and into how many tasks they divide it."""
 
+import random
 import re
 from pathlib import Path
 from urllib.parse import urlparse
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 
 from castlake.catalog import ACTORS, CAST_CHANGES, FILM_ACTORS, FILM_CATEGORY, FILM_CHANGES, FILMS
 from castlake.plans.identities import judge_actor_pairs
+from castlake.plans.network import similar_films
 from castlake.plans.refresh import read_film_ratings, refresh_film_ratings, track_film_ratings
 from castlake.queries import all_queries
 from castlake.runtime import sizing
@@ -100,6 +102,18 @@ def test_refreshing_and_reading_the_model_leave_its_tables_in_place(spark, tmp_p
     assert model[1:4] == [(1, "Actor 1", 4.0), (2, "Actor 1,Actor 2", 11 / 3), (3, "Actor 3", 3.0)]
 
 
+def test_films_that_cannot_place_are_not_shuffled(spark):
+    session, draw = spark.newSession(), random.Random(7)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "false")
+    ids = range(3000)
+    links = [(id_, actor_id) for id_ in ids for actor_id in draw.sample(range(200), 8)]
+    tables = table(session, FILM_ACTORS, links), table(session, FILMS, map(film, ids))
+
+    # Each credit meets about 120 others, and passing one on takes several bytes.
+    assert shuffled_bytes(session, lambda: similar_films(*tables)) < 200 * len(links)
+
+
 def test_votes_are_not_shuffled_one_by_one(spark, awkward_dir, plans):
     all_queries()["suggest_categories"](spark, awkward_dir)
     [count] = [plan for plan in plans if "sum(vote" in plan]

@@ -3,11 +3,12 @@
 import pytest
 
 from castlake.catalog import FILM_ACTORS, SOURCE_TABLES
+from castlake.plans.network import similar_films
 from castlake.plans.typed_inserts import seed_database
 from castlake.queries import all_queries, definition
 from castlake.queries.inputs import read_by_name
 from tests.awkward_catalog import awkward_tables
-from tests.support import assert_same_rows, rows, run_sql, write_tables
+from tests.support import assert_same_rows, rows, run_sql, table, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -37,6 +38,15 @@ def test_results_about_sets_of_credits_ignore_repeats(any_scale, awkward_dir, re
     assert_same_rows(all_queries()[name](any_scale, repeats_dir), without_repeats)
 
 
+def test_null_repeated_and_dangling_credits_make_no_films_similar(any_scale):
+    casts = {1: [7, 8, None], 2: [7, 8, 8], 3: [7, 7, None], 4: [9], 5: [7, 8], None: [7, 8]}
+    credits = [(film_id, actor_id) for film_id, cast in casts.items() for actor_id in cast]
+    links = table(any_scale, "film_id bigint, actor_id bigint", credits)
+    films = table(any_scale, "film_id bigint", [(1,), (2,), (2,), (3,), (4,), (None,)])
+    assert rows(similar_films(links, films)) == [(1, 1, 2, 2), (2, 1, 1, 2)]
+    assert rows(similar_films(links.limit(0), films)) == []
+
+
 def test_the_main_model_counts_every_stored_link(any_scale, repeats_dir):
     rated = all_queries()["film_ratings"](any_scale, repeats_dir)
     assert_same_rows(rated, run_sql(repeats_dir, definition("film_ratings")))
