@@ -14,6 +14,7 @@ from castlake.functions.scalar import all_of, coalesce_default, names_where
 from castlake.operators.ordering import first_after, last_before, sum_before, with_running
 from castlake.operators.relational import latest_per_key, union_all
 from castlake.operators.skew import HotKeys
+from castlake.runtime.sizing import fits_broadcast
 from castlake.schema import TableSpec
 
 LAST_CHANGE = "last_change_id"
@@ -41,7 +42,11 @@ def deciding_changes(feed: DataFrame, spec: TableSpec) -> DataFrame:
 
 def not_yet_applied(changes: DataFrame, applied: DataFrame, key: Sequence[str]) -> DataFrame:
     """Drop the deciding changes that the ``last_change_id`` of their key has reached or passed."""
-    applied = applied.join(changes.select(*key), list(key), "left_semi").toDF(*key, "_applied")
+    changed = changes.select(*key)
+    # Narrowing computes the changes twice, and spares ``applied`` its shuffle only as a broadcast.
+    if fits_broadcast(changed):
+        applied = applied.join(changed, list(key), "left_semi")
+    applied = applied.select(*key, F.col(LAST_CHANGE).alias("_applied"))
     is_newer = F.col("_applied").isNull() | (F.col(LAST_CHANGE) > F.col("_applied"))
     return changes.join(applied, list(key), "left").where(is_newer).select(*changes.columns)
 

@@ -9,14 +9,21 @@ from castlake.sources.buckets import KeyedTable
 # result.
 MAX_LISTED_KEYS = 500
 
+# So many rows nearly always are the whole table or have too many keys, which saves a full scan.
+_PROBED_ROWS = 8 * MAX_LISTED_KEYS
+
 
 class KeyFilter:
     """The values of the integer column ``key`` in a stored table of ``keys``."""
 
     def __init__(self, keys: DataFrame, key: str):
         self.key = key
-        self._keys = keys.select(key).dropna().distinct()
-        listed = [value for (value,) in self._keys.take(MAX_LISTED_KEYS + 1)]
+        values = keys.select(key).dropna()
+        self._keys = values.distinct()
+        found = values.take(_PROBED_ROWS)
+        if len(found) == _PROBED_ROWS and len(set(found)) <= MAX_LISTED_KEYS:
+            found = self._keys.take(MAX_LISTED_KEYS + 1)
+        listed = sorted({value for (value,) in found})
         self._listed = listed if len(listed) <= MAX_LISTED_KEYS else None
 
     def narrow(self, table: KeyedTable) -> KeyedTable:

@@ -8,8 +8,9 @@ are salted explicitly. A sample decides only how the work is divided, never what
 import math
 from collections.abc import Sequence
 from functools import cached_property
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -178,6 +179,53 @@ class HotKeys:
         return F.when(piece > 0, F.xxhash64(self._fingerprint, piece)).otherwise(unsalted)
 
 
+class HotIds(HotKeys):
+    """The hot keys of a single id column, which are known by value and not only by fingerprint.
+
+    A filter on them reaches the scan, which skips the buckets and Parquet pages that it rules out.
+    """
+
+    @classmethod
+    def of_each(cls, df: DataFrame, *columns: str) -> list[Self]:
+        """The hot ids of each of the columns, measured at once and in one scan."""
+        measured, found = [cls(df, column) for column in columns], []
+        if not reads_at_most(df, _UNSAMPLED_BYTES):
+            threshold = int(df.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+            rate = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
+            found = (
+                df.select(*columns)
+                .sample(rate, seed=0)
+                .select(F.inline(F.array(*(ids._entry for ids in measured))))
+                .groupBy("column", "id", "fingerprint")
+                .agg((F.count("*") / rate).alias("rows"))
+                .where(F.col("rows") >= threshold)
+                .orderBy(F.desc("rows"))
+                .take(MAX_HOT_KEYS * len(columns))
+            )
+        for column, ids in zip(columns, measured):
+            ids._heaviest = [row for row in found if row.column == column][:MAX_HOT_KEYS]
+        return measured
+
+    def is_among_heaviest(self, n: int) -> Column:
+        column, ids = F.col(*self.key), [row.id for row in self._heaviest[:n]]
+        is_listed = column.isin([id_ for id_ in ids if id_ is not None])
+        return column.isNull() | is_listed if None in ids else column.isNotNull() & is_listed
+
+    @cached_property
+    def row_estimates(self) -> dict[int, float]:
+        return {row.fingerprint: row.rows for row in self._heaviest}
+
+    @cached_property
+    def _heaviest(self) -> list[Row]:
+        [measured] = self.of_each(self._values, *self.key)
+        return measured._heaviest
+
+    @property
+    def _entry(self) -> Column:
+        fields = dict(column=F.lit(*self.key), id=F.col(*self.key), fingerprint=self._fingerprint)
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
 def skew_join(rows: DataFrame, lookup: DataFrame, key: Key, how: str = "inner") -> DataFrame:
     """A one-off :meth:`HotKeys.join`, for ``rows`` that are cheap to scan twice."""
     return HotKeys(rows, key).join(rows, lookup, how)

@@ -22,7 +22,7 @@ from castlake.operators.bridges import TOTALS, measure_totals
 from castlake.operators.changes import DELETED, LAST_CHANGE, apply_changes, live_rows, mark_keys
 from castlake.operators.lookups import KeyFilter
 from castlake.operators.relational import filter_equals, labeled, union_all
-from castlake.operators.skew import HotKeys, skew_join
+from castlake.operators.skew import HotIds, HotKeys, skew_join
 from castlake.plans.edits import current_rows, current_rows_by, edits_of, merge_rows, rewrite_table
 from castlake.plans.incremental import pending_changes
 from castlake.plans.models import (
@@ -203,15 +203,16 @@ def _apply_stored_edits(warehouse: Warehouse) -> None:
             live_rows(link_edits),
         )
     )
+    by_film, by_actor = HotIds.of_each(union_all([old_casts, added]), "film_id", "actor_id")
 
     def list_casts_again() -> None:
-        rows = _listed_rows(before, new_films, union_all([kept, added]))
+        rows = _listed_rows(before, new_films, union_all([kept, added]), by_film, by_actor)
         deleted = film_edits.where(DELETED).select("film_id", DELETED)
         merge_rows(run, FILM_RATINGS, union_all([rows, deleted]), FILMS.key)
 
     def post_differences() -> None:
         moves = materialize(_difference(added, withdrawn, CREDITS_BY_ACTOR))
-        shifts = materialize(_actor_shifts(old_films, new_films, old_casts, moves))
+        shifts = materialize(_actor_shifts(old_films, new_films, old_casts, moves, by_film))
         run_together(
             spark,
             lambda: run.append(FILM_TOTALS, _film_shifts(before, shifts, moves)),
@@ -222,11 +223,14 @@ def _apply_stored_edits(warehouse: Warehouse) -> None:
     run_together(spark, list_casts_again, post_differences)
 
 
-def _listed_rows(before: Warehouse, films: DataFrame, credits: DataFrame) -> DataFrame:
+def _listed_rows(
+    before: Warehouse, films: DataFrame, credits: DataFrame, by_film: HotKeys, by_actor: HotKeys
+) -> DataFrame:
     """The model's rows without their cast score, which is read from its ledger."""
     actors = KeyFilter(credits, "actor_id").narrow(current_rows_by(before, ACTORS.name, "actor_id"))
-    named = actors.buckets.sparing_hot_keys(credits).join(credits, actor_names(actors.rows()))
-    casts = HotKeys(credits, "film_id").colocated(named).groupBy("film_id").agg(*cast_listing())
+    buckets = Buckets("actor_id", actors.buckets.count, by_actor)
+    named = buckets.join(credits, actor_names(actors.rows()))
+    casts = by_film.colocated(named).groupBy("film_id").agg(*cast_listing())
     unscored = casts.withColumns(dict.fromkeys(TOTALS, F.lit(0)))
     return rating_rows(films, unscored).drop("avg_actor_rating")
 
@@ -237,12 +241,16 @@ def _difference(new: DataFrame, old: DataFrame, ledger: str) -> DataFrame:
 
 
 def _actor_shifts(
-    old_films: DataFrame, new_films: DataFrame, old_casts: DataFrame, moves: DataFrame
+    old_films: DataFrame,
+    new_films: DataFrame,
+    old_casts: DataFrame,
+    moves: DataFrame,
+    by_film: HotKeys,
 ) -> DataFrame:
     """An old credit passes on its film's change of score; an added or withdrawn one, the score."""
     old, new = (measure_totals(films, "film_id", "user_rating") for films in (old_films, new_films))
-    rescored = skew_join(old_casts, _difference(new, old, FILM_TOTALS), "film_id")
-    passed_on = [rescored.withColumn("copies", F.lit(1)), skew_join(moves, new, "film_id")]
+    rescored = by_film.join(old_casts, _difference(new, old, FILM_TOTALS))
+    passed_on = [rescored.withColumn("copies", F.lit(1)), by_film.join(moves, new)]
     return _posted(passed_on, ACTOR_TOTALS).sortWithinPartitions("actor_id")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from castlake.operators.relational import union_all
-from castlake.operators.skew import HotKeys
+from castlake.operators.skew import HotIds, HotKeys
 from castlake.runtime.folders import Folder
 
 
@@ -26,7 +26,7 @@ class Buckets:
 
     def sparing_hot_keys(self, rows: DataFrame) -> Buckets:
         """The same buckets, without the keys of ``rows`` that would overfill one."""
-        return Buckets(self.column, self.count, HotKeys(rows, self.column))
+        return Buckets(self.column, self.count, HotIds(rows, self.column))
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         """The rows that belong in buckets, and those of the hot keys if there are any."""
