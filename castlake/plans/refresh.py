@@ -67,7 +67,10 @@ def read_film_ratings(warehouse: Warehouse) -> DataFrame:
         return current_rows(warehouse, FILM_RATINGS)
     model = current_rows_by(warehouse, FILM_RATINGS, "film_id")
     ledger, by_film = warehouse.read_by(FILM_TOTALS, "film_id"), model.buckets
-    sums = [balance(by_film.colocated(entries), FILM_TOTALS) for entries, _ in ledger.parts]
+    entries = [part for part, _ in ledger.parts]
+    # A build or a fold leaves sums in the buckets, so only the entries beside them are added up.
+    sums = [entries.pop(0)] if warehouse.buckets(FILM_TOTALS) else []
+    sums += [balance(by_film.colocated(part), FILM_TOTALS) for part in entries]
     return union_all(_with_cast_mean(rows, sums, by_film) for rows, _ in model.parts)
 
 
@@ -85,7 +88,8 @@ def track_film_ratings(warehouse: Warehouse, inputs: Sequence[DataFrame] = ()) -
     tables = dict(zip(MODEL_INPUTS, inputs or stored, strict=True))
 
     def store_input(spec: TableSpec) -> None:
-        buckets = Buckets(spec.key[0], count).sparing_hot_keys(tables[spec])
+        # The other inputs are divided by their primary key, which fills the buckets evenly.
+        buckets = Buckets(spec.key[0], count, hot_films if spec is FILM_ACTORS else None)
         if inputs:
             warehouse.replace(spec.name, tables[spec], buckets=buckets)
         else:
@@ -93,8 +97,9 @@ def track_film_ratings(warehouse: Warehouse, inputs: Sequence[DataFrame] = ()) -
 
     with bounded_tasks(*tables.values()):
         count = partitions_for(union_all(df.select(*spec.names) for spec, df in tables.items()))
+        hot_films, hot_actors = HotIds.of_each(tables[FILM_ACTORS], "film_id", "actor_id")
         run_for_each(warehouse.spark, tables, store_input)
-        _build(warehouse, Buckets("film_id", count), Buckets("actor_id", count))
+        _build(warehouse, Buckets("film_id", count), Buckets("actor_id", count), hot_actors)
     mark_as_refreshed(warehouse)
 
 
@@ -152,7 +157,7 @@ def _with_cast_mean(rows: DataFrame, sums: Sequence[DataFrame], by_film: Buckets
     return scored.withColumn("avg_actor_rating", cast_mean(rows)).drop(*TOTALS)
 
 
-def _build(warehouse: Warehouse, by_film: Buckets, by_actor: Buckets) -> None:
+def _build(warehouse: Warehouse, by_film: Buckets, by_actor: Buckets, hot_actors: HotKeys) -> None:
     films, links, actors = (warehouse.read_by(spec.name, spec.key[0]) for spec in MODEL_INPUTS)
 
     # The scores travel with the credits, so that the totals are summed without another shuffle.
@@ -161,8 +166,9 @@ def _build(warehouse: Warehouse, by_film: Buckets, by_actor: Buckets) -> None:
         F.lit(1).cast("bigint").alias("copies"),
         F.col("user_rating").alias("opening_score"),
     )
-    warehouse.replace(CREDITS_BY_ACTOR, scored, buckets=by_actor.sparing_hot_keys(links.rows()))
-    credits = warehouse.read_by(CREDITS_BY_ACTOR, "actor_id")
+    sparing_hot_actors = Buckets("actor_id", by_actor.count, hot_actors)
+    warehouse.replace(CREDITS_BY_ACTOR, scored, buckets=sparing_hot_actors)
+    credits = warehouse.read_by(CREDITS_BY_ACTOR, "actor_id", hot_actors)
     careers = (measure_totals(rows, "actor_id", "opening_score") for rows, _ in credits.parts)
     warehouse.replace(ACTOR_TOTALS, union_all(careers), buckets=by_actor)
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from castlake.operators.skew import HotKeys
 from castlake.runtime.folders import Folder
 from castlake.runtime.sizing import partitions_for
 from castlake.sources.buckets import Buckets, KeyedTable
@@ -101,20 +102,29 @@ class Warehouse:
         reader = self.spark.read.schema(StructType.fromJson(current.schema))
         return reader.parquet(*map(self._log(name).path, current.folders))
 
-    def read_by(self, name: str, key: str) -> KeyedTable:
-        """The table for joins on ``key``, which don't move the rows that are bucketed by it."""
+    def read_by(self, name: str, key: str, hot_keys: HotKeys | None = None) -> KeyedTable:
+        """The table for joins on ``key``, which don't move the rows that are bucketed by it.
+
+        The other rows are sampled for their ``hot_keys``, unless the caller knows them.
+        """
+
+        def beside(buckets: Buckets, rows: DataFrame) -> tuple[DataFrame, Buckets]:
+            if hot_keys is None:
+                return rows, buckets.sparing_hot_keys(rows)
+            return rows, Buckets(key, buckets.count, hot_keys)
+
         current = self._current(name)
         buckets = Buckets(*current.buckets) if current.buckets else None
         if buckets is None or buckets.column != key:
             rows = self.read(name)
             buckets = Buckets(key, partitions_for(rows))
-            return KeyedTable(buckets, [(rows, buckets.sparing_hot_keys(rows))])
+            return KeyedTable(buckets, [beside(buckets, rows)])
         schema = StructType.fromJson(current.schema)
         first, *others = map(self._log(name).path, current.folders)
         parts = [(buckets.read(Folder(self.spark, first), schema), buckets)]
         if others:
             rows = self.spark.read.schema(schema).parquet(*others)
-            parts.append((rows, buckets.sparing_hot_keys(rows)))
+            parts.append(beside(buckets, rows))
         return KeyedTable(buckets, parts)
 
     def replace(

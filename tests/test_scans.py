@@ -3,15 +3,20 @@
 import pytest
 from pyspark.sql import functions as F
 
-from castlake.catalog import CAST_CHANGES, FILM_CHANGES, FILMS
+from castlake.catalog import ACTORS, CAST_CHANGES, FILM_ACTORS, FILM_CHANGES, FILMS
 from castlake.operators import lookups
 from castlake.operators.skew import HotIds
 from castlake.plans.incremental import merge_changes, pending_changes
-from castlake.plans.refresh import MODEL_INPUTS, refresh_film_ratings, track_film_ratings
+from castlake.plans.refresh import (
+    MODEL_INPUTS,
+    read_film_ratings,
+    refresh_film_ratings,
+    track_film_ratings,
+)
 from castlake.queries.inputs import read, warehouse_with
 from castlake.sources.buckets import Buckets
 from castlake.sources.warehouse import Warehouse
-from tests.support import FAULT, physical_plan, rows, table
+from tests.support import FAULT, at, film, physical_plan, rows, table
 
 
 @pytest.fixture
@@ -33,6 +38,37 @@ def sampled(large_scale, monkeypatch):
     return found
 
 
+def test_a_build_samples_once_and_its_totals_are_not_summed_again(large_scale, warehouse, sampled):
+    films, links = [film(id_, "3.0") for id_ in range(9)], [(id_, 1) for id_ in range(9)]
+    inputs = {FILMS: films, FILM_ACTORS: links, ACTORS: [(1, "Ann")]}
+    track_film_ratings(warehouse, [table(large_scale, *item) for item in inputs.items()])
+    assert len(sampled) == 1
+    model = read_film_ratings(warehouse)
+    assert "Aggregate" not in physical_plan(model)
+    assert rows(model.select("actors", "avg_actor_rating")) == [("Ann", 3.0)] * 9
+
+
+def test_null_repeated_and_dangling_ids_count_in_a_build_as_in_a_refresh(large_scale, warehouse):
+    films = [film(1, "2.0"), film(2, "5.0"), film(3), film(4, "1.0"), film(None, "4.0")]
+    links = [(1, 1), (1, 2), (2, 2), (2, None), (3, 3), (4, None), (9, 1), (None, 1)]
+    actors = [(1, "Ann"), (1, "Anne"), (3, None), (None, "Nobody")]
+    inputs = {FILMS: films, FILM_ACTORS: links, ACTORS: actors}
+    track_film_ratings(warehouse, [table(large_scale, *item) for item in inputs.items()])
+    columns = ["film_id", "actors", "actor_count", "avg_actor_rating"]
+    built = [
+        (None, None, 0, 4.0),
+        (1, "Ann,Anne", 2, 3.0),
+        (2, None, 0, 3.5),
+        (3, None, 1, None),
+        (4, None, 0, 1.0),
+    ]
+    assert rows(warehouse.read("film_ratings").select(*columns)) == built
+
+    feed = table(large_scale, FILM_CHANGES, [(1, "insert", *film(9), at(), at())])
+    refresh_film_ratings(warehouse, feed, table(large_scale, CAST_CHANGES, []))
+    assert rows(read_film_ratings(warehouse).select(*columns)) == [*built, (9, "Ann,Anne", 2, 2.0)]
+
+
 def test_a_batch_samples_its_credits_once(large_scale, awkward_dir, warehouse, sampled):
     track_film_ratings(warehouse, read(large_scale, awkward_dir, *MODEL_INPUTS))
     refresh_film_ratings(warehouse, *read(large_scale, awkward_dir, FILM_CHANGES, CAST_CHANGES))
